@@ -1,26 +1,16 @@
-"""Connected and strongly connected components."""
+"""Connected components, by repeated contraction."""
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.sql import exprs
-from shelfmark.graph.links import both_ways, product_links
-from shelfmark.graph.propagation import lowest_reaching, with_self_loops
-from shelfmark.operators.frames import union_all
+from shelfmark.graph.links import both_ways, product_links, with_end_values, with_self_loops
 from shelfmark.operators.joins import lookup
 from shelfmark.scratch import save
-from shelfmark.session import map_concurrently
-
-# A piece of the graph with at most this many edges is finished inside one task.
-LOCAL_EDGES = 100_000
 
-_LOWEST = -(2**63)
+RADIUS = 4
 
 
 def similar_components(product: DataFrame, product_similar: DataFrame) -> DataFrame:
@@ -29,12 +19,6 @@ def similar_components(product: DataFrame, product_similar: DataFrame) -> DataFr
     return cover_products(product, labels, "id_component", "component_size")
 
 
-def similar_strong_components(product: DataFrame, product_similar: DataFrame) -> DataFrame:
-    """Each product's set of products that all reach each other: its lowest id and its size."""
-    labels = label_strong_components(product_links(product, product_similar))
-    return cover_products(product, labels, "id_component", "component_size")
-
-
 def name_groups(labels: DataFrame, name: str, size: str) -> DataFrame:
     """Turn ``(node, label)`` into ``id_product`` with its group's lowest id and size."""
     groups = labels.groupBy("label").agg(*exprs(f"min(node) AS {name}", f"count(*) AS {size}"))
@@ -49,94 +33,25 @@ def cover_products(product: DataFrame, labels: DataFrame, name: str, size: str)
 
 
 def label_components(edges: DataFrame) -> DataFrame:
-    """``(node, label)`` for the ends of ``(src, dst)`` edges; connected nodes share a label."""
-    graph = save(with_self_loops(both_ways(edges)))
-    return _unscrambled(graph, lowest_reaching(_scrambled(graph)))
-
-
-def label_strong_components(edges: DataFrame, local_edges: int = LOCAL_EDGES) -> DataFrame:
-    """``(node, label)`` for at least the nodes on cycles; those that reach each other share one.
-
-    All nodes of a component agree on their lowest ancestor and on their lowest descendant. Where
-    these are the same node, that node's component is found. The other nodes fall into pieces by
-    the pair, and edges between pieces are on no cycle. Small pieces are finished inside tasks, and
-    large ones are split again.
-    """
-    found = []
-    while True:
-        graph = save(with_self_loops(edges))
-        colours = save(_colour(graph))
-        settled = colours.where("above = below")
-        pivots = settled.groupBy("above").agg(F.expr("min(node) AS label"))
-        found.append(lookup(settled, pivots, ["above"]).select("node", "label"))
-
-        pieces = colours.where("above != below").selectExpr("node", "xxhash64(above, below) AS piece")
-        from_piece = lookup(graph.where("src != dst"), pieces.toDF("src", "piece"), ["src"])
-        inner = lookup(from_piece, pieces.toDF("dst", "piece"), ["dst", "piece"], "left_semi")
-        sized = save(lookup(inner, inner.groupBy("piece").count(), ["piece"]))
-        small, large = sized.selectExpr(
-            f"count_if(count <= {local_edges})", f"count_if(count > {local_edges})"
-        ).first()
-        if small:
-            found.append(_finish_locally(sized.where(f"count <= {local_edges}"), small // local_edges))
-        if not large:
-            return save(union_all(found))
-        edges = sized.where(f"count > {local_edges}")
-
-
-def _colour(graph: DataFrame) -> DataFrame:
-    """Each node's lowest ancestor (``above``) and descendant (``below``) in a scrambled order.
+    """``(node, label)`` for the ends of ``(src, dst)`` edges; connected nodes share a label.
 
-    A node with many links both in and out comes first, since it most likely lies in a big component.
+    Every node joins the first node, in a scrambled order, within ``RADIUS`` edges. The graph
+    between those is solved in the same way. Even a chain shrinks by a factor of ``RADIUS + 1``
+    per level, so the number of levels is logarithmic.
     """
-    ends = graph.selectExpr("posexplode(array(src, dst)) AS (incoming, node)")
-    balance = ends.groupBy("node").agg(F.expr("least(sum(incoming), sum(1 - incoming)) AS links"))
-    pivot = balance.selectExpr("max(struct(links, xxhash64(node) AS code)).code").first()[0]
-    key = (pivot or 0) ^ _LOWEST
-    forward = _scrambled(graph, key)
-    backward = forward.selectExpr("dst AS src", "src AS dst")
-    above, below = map_concurrently(graph.sparkSession, lowest_reaching, [forward, backward])
-    return _unscrambled(graph, above.toDF("node", "above").join(below.toDF("node", "below"), "node"), key)
-
-
-def _scrambled(graph: DataFrame, key: int = 0) -> DataFrame:
-    return graph.selectExpr(f"{_code('src', key)} AS src", f"{_code('dst', key)} AS dst")
-
-
-def _unscrambled(graph: DataFrame, rows: DataFrame, key: int = 0) -> DataFrame:
-    nodes = graph.where("src = dst").selectExpr("src AS node", f"{_code('src', key)} AS code")
-    return nodes.join(rows.withColumnRenamed("node", "code"), "code").drop("code")
-
-
-def _code(node: str, key: int) -> str:
-    # On a single 64-bit value this hash is a permutation, so two nodes never share a code.
-    return f"xxhash64({node}) ^ {key}L"
-
-
-def _finish_locally(edges: DataFrame, full_bins: int) -> DataFrame:
-    bins = full_bins + edges.sparkSession.sparkContext.defaultParallelism
-
-    def finish(piece: pa.Table) -> pa.Table:
-        """Kosaraju's two searches. Defined here so that executors need not import the package."""
-        onward, backward = defaultdict(list), defaultdict(list)
-        for src, dst in zip(piece["src"].to_pylist(), piece["dst"].to_pylist()):
-            onward[src].append(dst)
-            backward[dst].append(src)
-
-        def search(starts: Iterable[int], links: dict[int, list[int]]) -> Iterator[tuple[int, int]]:
-            seen = set()
-            for start in starts:
-                path = [] if start in seen else [start]
-                while path:
-                    seen.add(path[-1])
-                    if not links[path[-1]]:
-                        yield path.pop(), start
-                    elif (node := links[path[-1]].pop()) not in seen:
-                        path.append(node)
-
-        finished = [node for node, _ in search(list(onward), onward)]
-        labels = dict(search(reversed(finished), backward))
-        return pa.table({"node": list(labels), "label": list(labels.values())})
-
-    binned = edges.selectExpr("src", "dst", f"pmod(piece, {bins}) AS bin")
-    return binned.groupBy("bin").applyInArrow(finish, "node BIGINT, label BIGINT")
+    graph = save(with_self_loops(both_ways(edges)))
+    labels = _first_label(graph.selectExpr("dst", "src AS label"))
+    if graph.isEmpty():
+        return labels
+    for _ in range(RADIUS - 1):
+        labels = _first_label(lookup(graph, labels.withColumnRenamed("node", "src"), ["src"]))
+    labels = save(labels)
+    crossing = with_end_values(graph.where("src < dst"), labels, "label").where("src_label != dst_label")
+    coarse = label_components(crossing.selectExpr("src_label AS src", "dst_label AS dst"))
+    merged = lookup(labels, coarse.toDF("label", "coarse"), ["label"], "left")
+    return merged.selectExpr("node", "coalesce(coarse, label) AS label")
+
+
+def _first_label(offers: DataFrame) -> DataFrame:
+    first = F.expr("min_by(label, xxhash64(label)) AS label")
+    return offers.groupBy(F.expr("dst AS node")).agg(first)

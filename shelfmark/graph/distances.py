@@ -2,24 +2,19 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 
 from shelfmark.graph.links import product_links
-from shelfmark.graph.propagation import relax
-from shelfmark.operators.frames import count_by
-from shelfmark.operators.joins import lookup
+from shelfmark.graph.propagation import spread_lowest
 from shelfmark.scratch import save
 
-# Passes after which the search is taken to be crawling along a long chain.
-_PATIENCE = 5
-
 
-def hops_to_best_seller(product: DataFrame, product_similar: DataFrame, top_rank: int = 100) -> DataFrame:
+def hops_to_best_seller(
+    product: DataFrame, product_similar: DataFrame, top_rank: int = 100
+) -> DataFrame:
     """Each product's fewest links to a product ranked 1 to ``top_rank``, and the lowest such id."""
     nodes = product.selectExpr(
-        "id_product AS node", f"coalesce(salesrank BETWEEN 1 AND {top_rank:d}, false) AS is_target"
+        "id_product AS node", f"salesrank BETWEEN 1 AND {top_rank:d} AS is_target"
     )
     return nearest_target(nodes, product_links(product, product_similar)).selectExpr(
         "node AS id_product", "hops", "target AS id_best_seller"
@@ -29,34 +24,10 @@ def hops_to_best_seller(product: DataFrame, product_similar: DataFrame, top_rank
 def nearest_target(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, hops, target)`` for ``(node, is_target)`` rows; nulls if no target can be reached.
 
-    A breadth-first search runs backwards from all targets at once. If it drags on, shortcuts that
-    double in length with every pass are added between the nodes not yet reached.
+    A breadth-first search runs backwards from all targets at once.
     """
     backward = edges.selectExpr("dst AS src", "src AS dst", "1 AS length")
     graph = save(backward.union(nodes.selectExpr("node", "node", "0")))
-    labels = nodes.selectExpr(
-        "node", "IF(is_target, struct(0 AS hops, node AS target), NULL) AS label", "is_target AS fresh"
-    )
-    longest = None
-    for passes in count(1):
-        relaxed = relax(labels, graph, "struct(label.hops + length AS hops, label.target)")
-        labels = save(relaxed.selectExpr("node", "label", "NOT label <=> old AS fresh"))
-        if labels.where("fresh").isEmpty():
-            return labels.selectExpr("node", "label.*")
-        if passes == _PATIENCE:
-            unreached = labels.where("label IS NULL").selectExpr("node AS dst")
-            longest = lookup(graph.where("length = 1"), unreached, ["dst"], "left_semi")
-        if longest is not None and (longest := _doubled(longest, 4 * graph.count())) is not None:
-            graph = graph.union(longest)
-            labels = labels.selectExpr("node", "label", "label IS NOT NULL AS fresh")
-
-
-def _doubled(edges: DataFrame, max_rows: int) -> DataFrame | None:
-    """Shortcuts over two of these equally long edges; None if there would be too many to help."""
-    through = count_by(edges, "dst", "arriving").toDF("src", "arriving").join(count_by(edges, "src", "leaving"), "src")
-    rows = through.selectExpr("sum(DOUBLE(arriving) * leaving)").first()[0]
-    if rows is None or rows > max_rows:
-        return None
-    second = edges.selectExpr("src AS via", "dst")
-    walks = lookup(edges.withColumnRenamed("dst", "via"), second, ["via"]).where("src != dst")
-    return save(walks.selectExpr("src", "dst", "2 * length AS length").distinct())
+    start = nodes.selectExpr("node", "IF(is_target, struct(0L AS hops, node AS target), NULL) AS label")
+    reached = spread_lowest(start, graph, "struct(label.hops + length AS hops, label.target)")
+    return reached.selectExpr("node", "INT(label.hops) AS hops", "label.target")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from shelfmark.functions.sql import exprs
 from shelfmark.operators.joins import lookup
 
 
@@ -28,3 +29,22 @@ def undirected(links: DataFrame) -> DataFrame:
 def both_ways(links: DataFrame) -> DataFrame:
     """Each link and its reverse."""
     return links.selectExpr("inline(array(struct(src, dst), struct(dst AS src, src AS dst)))")
+
+
+def with_self_loops(links: DataFrame) -> DataFrame:
+    """The distinct links, and one from each of their nodes to itself."""
+    loops = "struct(src, src AS dst), struct(dst AS src, dst)"
+    return links.selectExpr(f"inline(array(struct(src, dst), {loops}))").distinct()
+
+
+def degrees(links: DataFrame) -> DataFrame:
+    """``(node, incoming, outgoing)`` for every node with a link."""
+    ends = links.selectExpr("posexplode(array(src, dst)) AS (arrives, node)")
+    return ends.groupBy("node").agg(*exprs("sum(arrives) AS incoming", "sum(1 - arrives) AS outgoing"))
+
+
+def with_end_values(links: DataFrame, values: DataFrame, name: str) -> DataFrame:
+    """Add ``src_<name>`` and ``dst_<name>`` from ``(node, <name>)``; drop links that lack either."""
+    for end in ("src", "dst"):
+        links = lookup(links, values.selectExpr(f"node AS {end}", f"{name} AS {end}_{name}"), [end])
+    return links

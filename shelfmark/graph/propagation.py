@@ -1,32 +1,62 @@
-"""Spread the lowest label along edges until nothing changes.
+"""Spread the lowest label along directed edges until nothing changes.
 
 Only labels that just fell are sent on, and several hops share one Spark job, in which the edges
-are shuffled or broadcast once.
+are shuffled or broadcast once. If the labels are still moving after a few such passes, they are
+crawling along chains; from then on every pass adds shortcuts of twice the length along them.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.graph.links import degrees
 from shelfmark.operators.joins import lookup
 from shelfmark.scratch import save
 
-HOPS_PER_PASS = 6
+HOPS_PER_PASS = 7
+PASSES_BEFORE_SHORTCUTS = 6
+
+# Shortcuts lead only over nodes with at most this many ways through, which keeps their number
+# linear. A link of a two-way chain has four.
+THIN = 4
 
 
-def relax(
-    labels: DataFrame, edges: DataFrame, message: str = "label", hops: int = HOPS_PER_PASS
+def spread_lowest(
+    labels: DataFrame, edges: DataFrame, message: str = "label", leap: bool = False
 ) -> DataFrame:
-    """Send the ``fresh`` ones of ``(node, label, fresh)`` up to ``hops`` edges from src to dst.
+    """Each node's lowest label among its own and all that reach it.
 
-    ``message`` is what an edge makes of its source's label. Every node needs an edge to itself
-    that leaves the label as it is. A null label is above all others. Returns every node's new
-    ``label`` and its ``old`` one.
+    Args:
+        labels: ``(node, label)`` for every node. A null label is above all others.
+        edges: Stored ``(src, dst, length)`` rows: real edges of length 1, and one of length 0 from
+            every node to itself.
+        message: SQL for what an edge makes of its source's ``label``.
+        leap: Whether labels are nodes that reach their holder. A node then also adopts its label's
+            label after each pass, which saves many hops.
     """
+    labels = labels.selectExpr("node", "label", "label IS NOT NULL AS fresh")
+    longest = edges.where("length = 1")
+    for passes in count(1):
+        relaxed = save(_relax(labels, edges, message))
+        if relaxed.where("NOT label <=> old").isEmpty():
+            return relaxed.drop("old")
+        if leap:
+            leaps = relaxed.selectExpr("node AS label", "label AS leap")
+            relaxed = lookup(relaxed, leaps, ["label"]).selectExpr("node", "leap AS label", "old")
+        labels = relaxed.selectExpr("node", "label", "NOT label <=> old AS fresh")
+        if passes >= PASSES_BEFORE_SHORTCUTS and not longest.isEmpty():
+            longest = save(_doubled(longest))
+            edges = edges.unionByName(longest)
+            labels = labels.withColumn("fresh", F.expr("label IS NOT NULL"))
+
+
+def _relax(labels: DataFrame, edges: DataFrame, message: str) -> DataFrame:
     current = labels.selectExpr("node", "label AS old")
     wave = labels.where("fresh")
-    for _ in range(hops):
+    for _ in range(HOPS_PER_PASS):
         wave = (
             lookup(edges, wave.selectExpr("node AS src", "label"), ["src"])
             .groupBy(F.expr("dst AS node"))
@@ -39,21 +69,9 @@ def relax(
     )
 
 
-def lowest_reaching(edges: DataFrame) -> DataFrame:
-    """``(node, label)``, the label being the lowest node with a path to it over stored ``edges``.
-
-    Every node needs an edge to itself. After each pass a node also adopts its label's label, which
-    lets labels leap along chains; with nodes in random order a chain takes few passes.
-    """
-    labels = edges.where("src = dst").selectExpr("src AS node", "src AS label", "true AS fresh")
-    while not labels.where("fresh").isEmpty():
-        relaxed = save(relax(labels, edges))
-        leapt = lookup(relaxed, relaxed.selectExpr("node AS label", "label AS leap"), ["label"])
-        labels = leapt.selectExpr("node", "leap AS label", "leap < old AS fresh")
-    return labels.drop("fresh")
-
-
-def with_self_loops(edges: DataFrame) -> DataFrame:
-    """The distinct edges, and an edge from each of their nodes to itself."""
-    loops = "struct(src, src AS dst), struct(dst AS src, dst)"
-    return edges.selectExpr(f"inline(array(struct(src, dst), {loops}))").distinct()
+def _doubled(edges: DataFrame) -> DataFrame:
+    thin = degrees(edges).where(f"DOUBLE(incoming) * outgoing <= {THIN}").selectExpr("node AS via")
+    second = lookup(edges.selectExpr("src AS via", "dst"), thin, ["via"], "left_semi")
+    walks = lookup(edges.withColumnRenamed("dst", "via"), second, ["via"])
+    shortcuts = walks.selectExpr("src", "dst", "try_multiply(length, 2) AS length")
+    return shortcuts.where("src != dst AND length IS NOT NULL").distinct()

@@ -101,20 +101,24 @@ def append_reviews(warehouse: Warehouse, staged: DataFrame, batch_name: str) ->
 
 
 def merge_dump(warehouse: Warehouse, dump_path: str) -> dict[str, DataFrame]:
-    """Add a crawl's new products, and its unseen reviews of products that are then stored."""
+    """Add a crawl's new products, and its unseen reviews of products that are then stored.
+
+    If the warehouse has a customer table, the authors of those reviews are added to it.
+    """
     dump = parse_dump_files(warehouse.spark, dump_path, with_paths=False)
     admission = admit(dump, warehouse[PRODUCT.name])
     stored = narrow_to(warehouse[REVIEW.name], dump.reviews, REVIEW_IDENTITY)
     seen = stored.selectExpr(*REVIEW_IDENTITY).distinct()
     unseen = checkpoint(rows_with_new_keys(seen, admission.accepted.reviews, REVIEW_IDENTITY, DUMP_ORDER))
+    added = {
+        PRODUCT.name: admission.products.selectExpr(*PRODUCT.columns),
+        "dump_quarantine": _not_yet_in(warehouse, "dump_quarantine", admission.quarantine),
+    }
+    if CUSTOMER.name in warehouse:
+        added[CUSTOMER.name] = distinct_customers(unseen).subtract(warehouse[CUSTOMER.name])
+    added[REVIEW.name] = assign_review_ids(unseen, after=last_review_id(warehouse))
     with warehouse.transaction() as transaction:
-        return transaction.append(
-            {
-                PRODUCT.name: admission.products.selectExpr(*PRODUCT.columns),
-                REVIEW.name: assign_review_ids(unseen, after=last_review_id(warehouse)),
-                "dump_quarantine": _not_yet_in(warehouse, "dump_quarantine", admission.quarantine),
-            }
-        )
+        return transaction.append(added)
 
 
 def append_table(

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.text import read_as
-from shelfmark.operators.frames import where_parsed
 from shelfmark.operators.joins import lookup
 from shelfmark.schemas import Field
 
@@ -48,9 +47,9 @@ def check_types(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
 def list_faults(checked: DataFrame, *columns: str) -> DataFrame:
     """One row per fault that ``check_types`` found: ``columns``, field, problem and raw_text."""
+    # For a plain inline, Spark would infer a filter on faults and so parse everything again.
     return (
-        where_parsed(checked, "faults IS NOT NULL")
-        .selectExpr(*columns, "inline(faults)")
+        checked.selectExpr(*columns, "inline_outer(faults)")
         .where("problem IS NOT NULL")
         .selectExpr(*columns, "field", "problem", "IF(problem = 'missing', NULL, raw_text) AS raw_text")
     )

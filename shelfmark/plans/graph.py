@@ -4,7 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmark.graph import communities, components, distances, neighbours, pagerank
+from shelfmark.graph import (
+    communities,
+    components,
+    distances,
+    neighbours,
+    pagerank,
+    strong_components,
+)
 from shelfmark.sources.tables import read_tables
 
 
@@ -52,7 +59,7 @@ def similar_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets of products within which a shopper can browse from any one to any other."""
     tables = read_tables(spark, data_dir, "product", "product_similar")
-    return components.similar_strong_components(**tables)
+    return strong_components.similar_strong_components(**tables)
 
 
 def similar_communities(spark: SparkSession, data_dir: str) -> DataFrame:

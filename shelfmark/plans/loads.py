@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.jobs import dashboard, load_csv, load_dump, stage_csv
 from shelfmark.reports.products import register_stats_view
-from shelfmark.schemas import PRODUCT, TABLES
+from shelfmark.schemas import PRODUCT
 from shelfmark.scratch import new_folder
 from shelfmark.sources.archive import restore_dump, restore_staging
 from shelfmark.sources.csv_files import scan_staging_csv, write_staging_csv
-from shelfmark.sources.tables import STORED_NAMES, read_tables
+from shelfmark.sources.tables import STORED_NAMES, read_catalog
 
 
 def load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +61,6 @@ def read_product_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_catalog_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the six stored tables as staging CSV; a profile of each column as it reads back."""
     folder = new_folder(spark, "export")
-    write_staging_csv(read_tables(spark, data_dir, *(table.name for table in TABLES)), folder)
+    write_staging_csv(read_catalog(spark, data_dir), folder)
     profile = stage_csv.profile_columns(scan_staging_csv(spark, folder))
     return profile.replace(STORED_NAMES, subset="table_name")

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark import staging
 from shelfmark.reports import integrity, products, reviews
-from shelfmark.schemas import TABLES
-from shelfmark.sources.tables import read_table, read_tables
+from shelfmark.sources.tables import read_catalog, read_table, read_tables
 
 
 def check_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +26,7 @@ def check_csv_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many stored rows break each key, foreign key and length limit."""
-    return integrity.audit_catalog(read_tables(spark, data_dir, *(table.name for table in TABLES)))
+    return integrity.audit_catalog(read_catalog(spark, data_dir))
 
 
 def distinct_staged_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,8 +42,7 @@ def stream_validate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = _output(spark)
     stored = read_tables(spark, data_dir, "product", "customer")
     reviews.validate_reviews(_feed(spark, data_dir), warehouse, **stored).awaitTermination()
-    routed = warehouse[reviews.ACCEPTED].union(warehouse[reviews.QUARANTINED])
-    return routed.selectExpr("row_no", "id_product", "customer", "verdict")
+    return reviews.verdicts(warehouse)
 
 
 def stream_distinct_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +58,7 @@ def stream_weekly_group_ratings(spark: SparkSession, data_dir: str) -> DataFrame
     warehouse = _output(spark)
     product = read_table(spark, data_dir, "product")
     reviews.keep_weekly_group_ratings(_feed(spark, data_dir), warehouse, product).awaitTermination()
-    return warehouse[reviews.WEEKLY_RATINGS].drop("stars", "rated")
+    return reviews.weekly_group_ratings(warehouse)
 
 
 def stream_late_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

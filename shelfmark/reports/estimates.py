@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.sql import exprs
+from shelfmark.operators.frames import spread
 from shelfmark.operators.joins import lookup
 from shelfmark.reports.reviews import with_product_group
 
-# 2^14 HyperLogLog registers give a standard error of about 0.8%.
-_CUSTOMER_SKETCH = "hll_sketch_agg(xxhash64(customer), 14) AS sketch"
+# 2^13 HyperLogLog registers give a standard error of about 1.1%.
+_CUSTOMER_SKETCH = "hll_sketch_agg(xxhash64(customer), 13) AS sketch"
 _MERGED = ("sum(reviews) AS reviews", "hll_sketch_estimate(hll_union_agg(sketch)) AS customers")
 
 # A quantile's rank is off by at most the number of values divided by this.
@@ -33,10 +34,14 @@ def category_reviewers(product_categories: DataFrame, review: DataFrame) -> Data
 
 def active_reviewers(review: DataFrame, days: int = 30) -> DataFrame:
     """Per day with a review: the reviews of the last ``days`` days and an estimate of their authors."""
-    return (
+    daily = (
         review.where("customer IS NOT NULL AND data_review IS NOT NULL")
         .groupBy(F.expr("data_review AS day"))
         .agg(*exprs("count(*) AS reviews", _CUSTOMER_SKETCH))
+    )
+    # A task with consecutive days merges most of each window before the next shuffle.
+    return (
+        spread(daily.selectExpr("*", f"unix_date(day) DIV {days:d} AS period"), "period")
         .selectExpr("*", f"explode(sequence(0, {days - 1:d})) AS age")
         .groupBy(F.expr("date_add(day, age) AS data_review"))
         .agg(*exprs(*_MERGED, "min(age) AS youngest"))

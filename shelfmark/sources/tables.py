@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.schemas import CATEGORIES, CUSTOMER, PRODUCT, REVIEW, TABLES
@@ -36,3 +38,9 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, Da
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_tables(spark, data_dir, name)[name]
+
+
+def read_catalog(spark: SparkSession, data_dir: str) -> Mapping[str, DataFrame]:
+    """The six catalog tables of a plain folder, or whatever tables a warehouse has."""
+    warehouse = Warehouse(spark, data_dir)
+    return warehouse or read_tables(spark, data_dir, *(table.name for table in TABLES))

@@ -105,6 +105,12 @@ def validate_reviews(
     return start_stream(feed, warehouse, ACCEPTED, write_batch, every)
 
 
+def verdicts(warehouse: Warehouse) -> DataFrame:
+    """The verdict of every review that ``validate_reviews`` has routed, from both its tables."""
+    routed = warehouse[ACCEPTED].union(warehouse[QUARANTINED])
+    return routed.selectExpr("row_no", "id_product", "customer", "verdict")
+
+
 def pass_distinct_reviews(
     feed: DataFrame, warehouse: Warehouse, review: DataFrame, every: str | None = None
 ) -> StreamingQuery:
@@ -147,6 +153,11 @@ def keep_weekly_group_ratings(
     return start_stream(feed, warehouse, WEEKLY_RATINGS, write_batch, every)
 
 
+def weekly_group_ratings(warehouse: Warehouse) -> DataFrame:
+    """The figures that ``keep_weekly_group_ratings`` wrote, without the sums behind the means."""
+    return warehouse[WEEKLY_RATINGS].drop("stars", "rated")
+
+
 def flag_late_reviews(
     feed: DataFrame, warehouse: Warehouse, max_days: int = 14, every: str | None = None
 ) -> StreamingQuery:

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import csv
 import math
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import Mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from shelfmark.plans import query_sql
+from shelfmark.schemas import TABLES
+from shelfmark.sources.filesystem import Location
 from shelfmark.sources.tables import SCHEMAS, STORED_NAMES, table_path
 
 _ARROW_TYPES = {
@@ -104,3 +109,32 @@ def settings(spark, changes: dict[str, str]):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def write_text(path: Path, text: str) -> str:
+    """Write a file with exactly these line endings, and return its path."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(text.encode("utf-8"))
+    return str(path)
+
+
+def read_csv_parts(folder: Path) -> list[list[list[str]]]:
+    """The rows of each part file in name order, as Python's own CSV reader sees them."""
+    parts = []
+    for part in sorted(folder.glob("part-*")):
+        with part.open(newline="", encoding="utf-8") as stream:
+            parts.append(list(csv.reader(stream, strict=True)))
+    return parts
+
+
+def catalog_rows(tables) -> dict[str, list[tuple]]:
+    """The sorted rows of the six catalog tables."""
+    return {table.name: rows_of(tables[table.name], *table.columns) for table in TABLES}
+
+
+@contextmanager
+def stop_before_publishing():
+    """Expect the block to fail the way a job does that dies after writing but before publishing."""
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+        patch.setattr(Location, "publish_text", Mock(side_effect=OSError("stopped on purpose")))
+        yield
