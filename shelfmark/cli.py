@@ -16,7 +16,7 @@ from shelfmark.jobs import dashboard, load_csv, load_dump, merge, stage_csv
 from shelfmark.reports import integrity, products
 from shelfmark.schemas import TABLES
 from shelfmark.session import build_session
-from shelfmark.sources.csv_files import write_staging_csv
+from shelfmark.sources.csv_files import read_report_csv, write_staging_csv
 from shelfmark.sources.tables import read_catalog
 from shelfmark.sources.warehouse import Warehouse
 from shelfmark.streaming.feeds import read_dump_feed
@@ -110,13 +110,15 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> bool:
             args.product_asin, *(tables[name] for name in products.STATS_TABLES)
         )
     tables = read_catalog(spark, args.data_dir)
-    return _print_statuses(dashboard.run_reports(spark, tables, args.output_dir, reports))
+    statuses = dashboard.run_reports(spark, tables, args.output_dir, reports)
+    return _print_reports(spark, statuses, args.output_dir)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Load a dump, then save the dashboard's reports."""
     paths = (args.input, args.warehouse, args.output_dir)
-    return _print_statuses(dashboard.dump_to_reports(spark, *paths, _options(args)))
+    statuses = dashboard.dump_to_reports(spark, *paths, _options(args))
+    return _print_reports(spark, statuses, args.output_dir)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> bool:
@@ -140,9 +142,15 @@ def _print_sizes(tables: dashboard.Tables) -> bool:
     return True
 
 
-def _print_statuses(statuses: Sequence[dashboard.ReportStatus]) -> bool:
+def _print_reports(
+    spark: SparkSession, statuses: Sequence[dashboard.ReportStatus], output_dir: str
+) -> bool:
     for report, row_count, error in statuses:
-        print(f"{report}: {row_count} rows" if error is None else f"{report}: FAILED: {error}")
+        if error is None:
+            print(f"{report}: {row_count} rows")
+            read_report_csv(spark, report, output_dir).show(_SHOWN_ROWS, truncate=60)
+        else:
+            print(f"{report} failed: {error}", file=sys.stderr)
     return all(status.error is None for status in statuses)
 
 
@@ -174,7 +182,9 @@ def _parser() -> argparse.ArgumentParser:
 
     report = add("report", _report, "data-dir", "output-dir")
     report.add_argument("--product-asin", help="also save this product's details")
-    report.add_argument("--sql", type=Path, nargs="*", default=[], help="more reports, as SQL files")
+    report.add_argument(
+        "--sql", type=Path, nargs="*", default=[], help="more reports, as SQL files"
+    )
 
     query = add("query", _query, "data-dir")
     queries = plans.all_queries()
@@ -194,4 +204,6 @@ def _add_load_options(command: argparse.ArgumentParser) -> None:
         ("on_error", load_dump.OnError, "set bad rows aside, or load nothing"),
     ):
         flag = "--" + name.replace("_", "-")
-        command.add_argument(flag, choices=get_args(kind), default=getattr(defaults, name), help=meaning)
+        command.add_argument(
+            flag, choices=get_args(kind), default=getattr(defaults, name), help=meaning
+        )

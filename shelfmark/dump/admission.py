@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from shelfmark.dump.audit import overlong_nodes
 from shelfmark.dump.records import DUMP_ORDER, PLACE, RECORD_KEY, ParsedDump
 from shelfmark.operators.conflicts import first_claims, first_per_key
-from shelfmark.operators.constraints import FAULTS_IN_WORDS
+from shelfmark.operators.constraints import FAULTS_IN_WORDS, flag_orphans
 from shelfmark.operators.frames import union_all
-from shelfmark.operators.joins import broadcast_if_small, lookup, narrow_to
+from shelfmark.operators.joins import Batch, broadcast_if_small, lookup
 from shelfmark.schemas import PRODUCT
 from shelfmark.scratch import checkpoint
 
 ASIN_CLASH = "asin belongs to another product"
 QUARANTINE_SCHEMA = (
-    "file_no BIGINT, line_no BIGINT, record_no BIGINT, id_product BIGINT, item STRING, reason STRING"
+    "file_no BIGINT, line_no BIGINT, record_no BIGINT, id_product BIGINT, "
+    "item STRING, reason STRING"
 )
 
 
@@ -39,37 +40,33 @@ class Admission:
 def admit(
     dump: ParsedDump, stored: DataFrame | None = None, refused: DataFrame | None = None
 ) -> Admission:
-    """Judge a dump on its own, or as an addition to the ``stored`` products.
+    """Check a dump on its own, or as an addition to the ``stored`` products.
 
     A record with a fault in a product field is rejected. Of the others, the first of each new id
     gives the product, unless a stored or earlier product has its ASIN or the id was ``refused``
     before; then all records of that id are rejected. A rejected record takes its reviews along.
     """
-    products = checkpoint(_new_products(dump.records, stored, refused))
-    known = products.select("id_product")
-    if stored is not None:
-        known = known.union(narrow_to(stored, dump.records, ["id_product"]).select("id_product"))
+    sound_records = dump.records.where("faults IS NULL")
+    rivals = None if stored is None else _rivals(stored, sound_records)
+    products = checkpoint(_new_products(sound_records, rivals, refused))
+    known = union_all(rows.select("id_product") for rows in (products, rivals) if rows is not None)
+    flagged = flag_orphans(dump.records, "id_product", known, "id_product")
     rejected = checkpoint(
-        lookup(dump.records, known.selectExpr("id_product", "true AS known"), ["id_product"], "left")
-        .where("faults IS NOT NULL OR known IS NULL")
-        .selectExpr(
+        flagged.where("faults IS NOT NULL OR unknown_id_product").selectExpr(
             *PLACE, "'record' AS item", f"coalesce({FAULTS_IN_WORDS}, '{ASIN_CLASH}') AS reason"
         )
     )
 
-    key = list(RECORD_KEY)
-    rejected_keys = broadcast_if_small(rejected.selectExpr(*key))
-    sound_reviews = dump.reviews.where("faults IS NULL")
-    accepted = ParsedDump(
-        *(lookup(rows, rejected_keys, key, "left_anti") for rows in (dump.records, dump.paths, sound_reviews))
-    )
+    rejected_keys = broadcast_if_small(rejected.selectExpr(*RECORD_KEY))
+    sound = replace(dump, reviews=dump.reviews.where("faults IS NULL"))
+    accepted = sound.apply(lambda rows: lookup(rows, rejected_keys, RECORD_KEY, "left_anti"))
     quarantine = union_all(
         [
             rejected,
             dump.reviews.where("faults IS NOT NULL").selectExpr(
                 *PLACE, "'review' AS item", f"{FAULTS_IN_WORDS} AS reason"
             ),
-            lookup(sound_reviews, rejected_keys, key, "left_semi").selectExpr(
+            lookup(sound.reviews, rejected_keys, RECORD_KEY, "left_semi").selectExpr(
                 *PLACE, "'review' AS item", "'record rejected' AS reason"
             ),
             overlong_nodes(dump.paths).selectExpr(
@@ -85,14 +82,19 @@ def refused_ids(quarantine: DataFrame) -> DataFrame:
     return quarantine.where(f"reason = '{ASIN_CLASH}'").select("id_product").distinct()
 
 
+def _rivals(stored: DataFrame, records: DataFrame) -> DataFrame:
+    """At least the stored products that share an id or an ASIN with one of the records."""
+    batch, keys = Batch(records), stored.select("id_product", "asin")
+    by_asin = batch.narrow(keys.where("asin IS NOT NULL"), ["asin"])
+    return checkpoint(batch.narrow(keys, ["id_product"]).union(by_asin).distinct())
+
+
 def _new_products(
     records: DataFrame, stored: DataFrame | None, refused: DataFrame | None
 ) -> DataFrame:
-    sound = records.where("faults IS NULL").selectExpr("file_no", "line_no", *PRODUCT.columns)
-    candidates = first_per_key(sound, ["id_product"], DUMP_ORDER)
-    if refused is not None:
-        candidates = candidates.join(refused, "id_product", "left_anti")
-    if stored is None:
-        return first_claims(candidates, "asin", "id_product", DUMP_ORDER)
-    new = candidates.join(narrow_to(stored, records, ["id_product"]), "id_product", "left_anti")
-    return first_claims(new, "asin", "id_product", DUMP_ORDER, narrow_to(stored, records, ["asin"]))
+    placed = records.selectExpr("file_no", "line_no", *PRODUCT.columns)
+    candidates = first_per_key(placed, ["id_product"], DUMP_ORDER)
+    for settled in (stored, refused):
+        if settled is not None:
+            candidates = candidates.join(settled, "id_product", "left_anti")
+    return first_claims(candidates, "asin", "id_product", DUMP_ORDER, stored)

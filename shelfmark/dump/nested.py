@@ -9,14 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.dump.normalize import parse_category_paths
-from shelfmark.dump.records import (
-    RECORD_KEY,
-    REVIEW_FIELDS,
-    parse_attributes,
-    parse_review_lines,
-    path_lines,
-    scan_records,
-)
+from shelfmark.dump.records import RECORD_KEY, REVIEW_FIELDS, ParsedDump, scan_records
 from shelfmark.schemas import PRODUCT
 
 
@@ -29,14 +22,14 @@ def record_bodies(lines: DataFrame) -> DataFrame:
     )
 
 
-def nested_records(lines: DataFrame) -> DataFrame:
+def nested_records(dump: ParsedDump) -> DataFrame:
     """Each record's product fields and its ``similar``, ``categories`` and ``reviews`` lists."""
     key = list(RECORD_KEY)
     review = f"struct({', '.join(field.name for field in REVIEW_FIELDS)})"
+    paths = _gather(parse_category_paths(dump.paths), "pieces", "categories")
     return (
-        parse_attributes(lines)
-        .join(_gather(parse_category_paths(path_lines(lines)), "pieces", "categories"), key, "left")
-        .join(_gather(parse_review_lines(lines), review, "reviews"), key, "left")
+        dump.records.join(paths, key, "left")
+        .join(_gather(dump.reviews, review, "reviews"), key, "left")
         .selectExpr(
             *key,
             *PRODUCT.columns,

@@ -83,11 +83,14 @@ def category_edges(
     step = {"parent": -1, "child": 1}[link]
     node = f"struct({grammar.piece_id('p')} AS id, {grammar.piece_name('p')} AS name)"
     fits = "true" if max_name is None else f"coalesce(length(n.name), 0) <= {max_name}"
-    distinct = first_per_key(paths.select("file_no", "line_no", "text"), [*scope, "text"], DUMP_ORDER)
+    distinct = first_per_key(
+        paths.select("file_no", "line_no", "text"), [*scope, "text"], DUMP_ORDER
+    )
     return (
         parse_category_paths(distinct)
         .selectExpr(
-            "*", f"filter(transform(pieces, p -> {node}), n -> n.id IS NOT NULL AND {fits}) AS nodes"
+            "*",
+            f"filter(transform(pieces, p -> {node}), n -> n.id IS NOT NULL AND {fits}) AS nodes",
         )
         .selectExpr("*", "posexplode(nodes) AS (depth, node)")
         .selectExpr(
@@ -104,11 +107,13 @@ def category_edges(
 def first_categories(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Rows of the categories table: each id with the name and link of its first node."""
     first = first_per_key(edges, [*scope, "id_category"], _NODE_ORDER)
-    return first.selectExpr("id_category", "category_name", "id_linked AS id_category_father", *scope)
+    return first.selectExpr(
+        "id_category", "category_name", "id_linked AS id_category_father", *scope
+    )
 
 
 def category_tree(paths: DataFrame) -> DataFrame:
-    """``first_categories`` with true parents, and each id's distinct (name, father) ``variants``."""
+    """``first_categories`` with true parents, and each id's (name, father) ``variants``."""
     edges = category_edges(paths)
     variants = first_per_key(edges, ["id_category", "category_name", "id_linked"], _NODE_ORDER)
     first = f"min_by(struct(category_name, id_linked AS id_category_father), struct({_NODE_ORDER}))"
@@ -125,7 +130,9 @@ def explode_similar(records: DataFrame) -> DataFrame:
     return listed.where("index >= 0").selectExpr(*PLACE, "index + 1 AS pos", "asin_similar")
 
 
-def similar_in_catalog(listed: DataFrame, targets: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def similar_in_catalog(
+    listed: DataFrame, targets: DataFrame, scope: Sequence[str] = ()
+) -> DataFrame:
     """The listed ASINs that are the ``asin`` of any target, earlier or later."""
     known = targets.selectExpr("asin AS asin_similar", *scope).distinct()
     return lookup(listed, known, [*scope, "asin_similar"], "left_semi")
@@ -141,4 +148,6 @@ def similar_seen_so_far(
         .groupBy(*keys)
         .agg(F.expr("min(seen_at) AS seen_at"))
     )
-    return lookup(listed, first_seen, keys).where(f"seen_at <= struct({DUMP_ORDER})").drop("seen_at")
+    return lookup(listed, first_seen, keys).where(
+        f"seen_at <= struct({DUMP_ORDER})"
+    ).drop("seen_at")

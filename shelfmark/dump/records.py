@@ -7,7 +7,7 @@ other input. Dump order is ``file_no``, then ``line_no``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -16,9 +16,9 @@ from shelfmark.functions import dump as grammar
 from shelfmark.functions.sql import EARLIER_ROWS, ROWS_SO_FAR, exprs
 from shelfmark.functions.text import read_as, tokens, trimmed
 from shelfmark.operators.constraints import check_types
-from shelfmark.operators.ordering import CHUNK
+from shelfmark.operators.ordering import line_chunk
 from shelfmark.schemas import MAX_ASIN, MAX_CUSTOMER_ID, MAX_GROUP, MAX_TITLE, Field
-from shelfmark.scratch import checkpoint, checkpoint_all
+from shelfmark.scratch import checkpoint
 
 DUMP_ORDER = "file_no, line_no"
 RECORD_KEY = ("file_no", "record_no")
@@ -52,42 +52,71 @@ _RECORD_ID = read_as(grammar.short_value("text"), "BIGINT")
 
 @dataclass(frozen=True)
 class ParsedDump:
-    """The results of ``parse_attributes``, ``path_lines`` and ``parse_review_lines``."""
+    """What ``parse_attributes``, ``path_lines`` and ``parse_review_lines`` give for one dump."""
 
     records: DataFrame
     paths: DataFrame
     reviews: DataFrame
 
-
-def parse_dump(lines: DataFrame, with_paths: bool = True) -> ParsedDump:
-    """Parse a dump once, for jobs with several outputs. Unwanted paths are left empty."""
-    carried = checkpoint(_carried_into_chunks(lines))
-    records = _attributes(_place_lines(lines, grammar.ATTRIBUTE_KINDS, carried))
-    paths = _place_lines(lines, ["path"], carried).drop("kind")
-    reviews = _reviews(_place_lines(lines, ["review"], carried))
-    return ParsedDump(*checkpoint_all(records, paths if with_paths else paths.limit(0), reviews))
+    def apply(self, step: Callable[[DataFrame], DataFrame]) -> ParsedDump:
+        """The dump with the same step, such as a filter, applied to all three frames."""
+        return ParsedDump(step(self.records), step(self.paths), step(self.reviews))
 
 
-def parse_lazily(lines: DataFrame) -> ParsedDump:
-    """Like ``parse_dump``, but nothing is stored: for a single query that reads each part once."""
-    return ParsedDump(parse_attributes(lines), path_lines(lines), parse_review_lines(lines))
+def parse_dump(lines: DataFrame, with_paths: bool = True) -> ParsedDump:
+    """Parse a dump in one shuffle and store the result, for jobs with several outputs."""
+    kinds = [*grammar.ATTRIBUTE_KINDS, "review", *(["path"] if with_paths else [])]
+    parsed = checkpoint(_with_review_fields(scan_records(lines, kinds)))
+    return ParsedDump(
+        records=checkpoint(_attributes(parsed.where("kind NOT IN ('path', 'review')"))),
+        paths=parsed.where("kind = 'path'").selectExpr(*PLACE, "text"),
+        reviews=parsed.where("kind = 'review'").drop("kind", "text"),
+    )
 
 
 def scan_records(lines: DataFrame, kinds: Sequence[str] | None = None) -> DataFrame:
     """The non-empty lines inside records, or only those of ``kinds``: place, kind, trimmed text.
 
-    ``record_no`` counts a file's records from 1; ``id_product`` is null if it is unreadable.
+    ``record_no`` counts a file's records from 1; ``id_product`` is null if it is unreadable. Each
+    chunk of a file hands its ``Id:`` lines down to the lines below them, and one summary row per
+    chunk does the same from chunk to chunk.
     """
-    return _place_lines(lines, kinds, _carried_into_chunks(lines))
+    candidates, wanted = lines, "text != ''"
+    if kinds is not None:
+        candidates = lines.where(grammar.may_be("line_text", {"id", *kinds}))
+        wanted = f"kind IN ({', '.join(map(repr, kinds))})"
+    chunk = line_chunk(lines.sparkSession)
+    so_far = f"OVER (PARTITION BY file_no, chunk ORDER BY line_no {ROWS_SO_FAR})"
+    # The id travels in a struct, so that an unreadable one still replaces its predecessor.
+    return (
+        candidates.selectExpr("file_no", "line_no", chunk, f"{trimmed('line_text')} AS text")
+        .selectExpr("*", f"{grammar.line_kind('text')} AS kind")
+        .selectExpr(
+            "*",
+            f"count_if(kind = 'id') {so_far} AS records_here",
+            f"last(IF(kind = 'id', struct({_RECORD_ID} AS id), NULL), true) {so_far} AS opened",
+        )
+        .where(wanted)
+        .join(_carried_into_chunks(lines, chunk), ["file_no", "chunk"], "left")
+        .where("opened IS NOT NULL OR opened_before IS NOT NULL")
+        .selectExpr(
+            "file_no",
+            "line_no",
+            "records_before + records_here AS record_no",
+            "coalesce(opened, opened_before).id AS id_product",
+            "kind",
+            "text",
+        )
+    )
 
 
-def parse_attributes(lines: DataFrame) -> DataFrame:
-    """One row per record, at the place of its ``Id:`` line.
+def parse_attributes(lines: DataFrame, kinds: Sequence[str] = grammar.ATTRIBUTE_KINDS) -> DataFrame:
+    """One row per record, at the place of its ``Id:`` line. Lines not of ``kinds`` are not read.
 
     It has the product fields with their ``faults``, the declared counts, the listed ASINs as
-    ``similar``, and for each kind of attribute line the number of the one that counts.
+    ``similar``, and as ``<kind>_line`` the number of the last line of each kind.
     """
-    return _attributes(scan_records(lines, grammar.ATTRIBUTE_KINDS))
+    return _attributes(scan_records(lines, ["id", *kinds]))
 
 
 def path_lines(lines: DataFrame) -> DataFrame:
@@ -97,7 +126,7 @@ def path_lines(lines: DataFrame) -> DataFrame:
 
 def parse_review_lines(lines: DataFrame) -> DataFrame:
     """One row per review line: its place, its five typed fields and their ``faults``."""
-    return _reviews(scan_records(lines, ["review"]))
+    return _with_review_fields(scan_records(lines, ["review"])).drop("kind", "text")
 
 
 def first_n_records(lines: DataFrame, n: int) -> DataFrame:
@@ -115,19 +144,15 @@ def _opens_record(line: str) -> str:
     return f"{grammar.may_be(line, ['id'])} AND startswith({trimmed(line)}, '{prefix}')"
 
 
-def _carried_into_chunks(lines: DataFrame) -> DataFrame:
+def _carried_into_chunks(lines: DataFrame, chunk: str) -> DataFrame:
     """For each chunk, how many records the file has before it and the id of the last of them."""
     earlier = f"OVER (PARTITION BY file_no ORDER BY chunk {EARLIER_ROWS})"
     opening = f"CASE WHEN {_opens_record('line_text')} THEN {trimmed('line_text')} END AS text"
+    last_id = f"max_by({_RECORD_ID}, IF(text IS NULL, NULL, line_no)) AS id"
     return (
-        lines.selectExpr("file_no", "line_no", CHUNK, opening)
+        lines.selectExpr("file_no", "line_no", chunk, opening)
         .groupBy("file_no", "chunk")
-        .agg(
-            *exprs(
-                "count(text) AS records",
-                f"max_by({_RECORD_ID}, IF(text IS NULL, NULL, line_no)) AS id",
-            )
-        )
+        .agg(*exprs("count(text) AS records", last_id))
         .selectExpr(
             "file_no",
             "chunk",
@@ -137,35 +162,6 @@ def _carried_into_chunks(lines: DataFrame) -> DataFrame:
     )
 
 
-def _place_lines(lines: DataFrame, kinds: Sequence[str] | None, carried: DataFrame) -> DataFrame:
-    wanted = "text != ''"
-    if kinds is not None:
-        lines = lines.where(grammar.may_be("line_text", dict.fromkeys([*kinds, "id"])))
-        wanted = f"kind IN ({', '.join(map(repr, kinds))})"
-    so_far = f"OVER (PARTITION BY file_no, chunk ORDER BY line_no {ROWS_SO_FAR})"
-    # The id travels in a struct, so that an unreadable one still replaces its predecessor.
-    return (
-        lines.selectExpr("file_no", "line_no", CHUNK, f"{trimmed('line_text')} AS text")
-        .selectExpr("*", f"{grammar.line_kind('text')} AS kind")
-        .selectExpr(
-            "*",
-            f"count_if(kind = 'id') {so_far} AS records_here",
-            f"last(IF(kind = 'id', struct({_RECORD_ID} AS id), NULL), true) {so_far} AS opened",
-        )
-        .where(wanted)
-        .join(carried, ["file_no", "chunk"], "left")
-        .where("opened IS NOT NULL OR opened_before IS NOT NULL")
-        .selectExpr(
-            "file_no",
-            "line_no",
-            "records_before + records_here AS record_no",
-            "coalesce(opened, opened_before).id AS id_product",
-            "kind",
-            "text",
-        )
-    )
-
-
 def _attributes(attribute_lines: DataFrame) -> DataFrame:
     kinds = grammar.ATTRIBUTE_KINDS
     last_lines = attribute_lines.groupBy(*RECORD_KEY).agg(
@@ -197,11 +193,13 @@ def _attributes(attribute_lines: DataFrame) -> DataFrame:
     return check_types(raw, list(PRODUCT_FIELDS)).drop("readable")
 
 
-def _reviews(review_lines: DataFrame) -> DataFrame:
-    raw = review_lines.selectExpr(*PLACE, f"{tokens('text')} AS words").selectExpr(
-        *PLACE, *(f"{_token('words', n)} AS raw_{field.name}" for field, n in REVIEW_FIELDS.items())
-    )
-    return check_types(raw, list(REVIEW_FIELDS)).drop("readable")
+def _with_review_fields(placed: DataFrame) -> DataFrame:
+    """Turn the text of review lines into fields. Other lines keep their text and get nulls."""
+    kept = (*PLACE, "kind", "IF(kind = 'review', NULL, text) AS text")
+    words = f"IF(kind = 'review', {tokens('text')}, NULL) AS words"
+    raw = (f"{_token('words', n)} AS raw_{field.name}" for field, n in REVIEW_FIELDS.items())
+    cut = placed.selectExpr("*", words).selectExpr(*kept, *raw)
+    return check_types(cut, list(REVIEW_FIELDS)).drop("readable")
 
 
 def _token(words: str, n: int) -> str:

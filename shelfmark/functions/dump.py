@@ -16,9 +16,9 @@ All functions but ``may_be`` take a trimmed line.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
-from shelfmark.functions.text import WHITE_SPACE, read_as, trimmed
+from shelfmark.functions.text import read_as, trimmed
 
 # What each kind of line starts with. Any other line is a review if it holds both review words,
 # the first of which the dump format misspells.
@@ -48,10 +48,11 @@ def line_kind(text: str) -> str:
     return f"CASE {prefixed} WHEN {is_review} THEN 'review' END"
 
 
-def may_be(line: str, kinds: Iterable[str]) -> str:
+def may_be(line: str, kinds: Collection[str]) -> str:
     """A cheap test on an untrimmed line that all lines of these kinds pass, and few others."""
-    marks = (REVIEW_WORDS[0] if kind == "review" else PREFIXES[kind] for kind in kinds)
-    return "(" + " OR ".join(f"contains({line}, '{mark}')" for mark in marks) + ")"
+    marks = {"review": REVIEW_WORDS[0], **PREFIXES}
+    tests = (f"contains({line}, '{mark}')" for kind, mark in marks.items() if kind in kinds)
+    return f"({' OR '.join(tests)})"
 
 
 def short_value(text: str) -> str:
@@ -66,7 +67,7 @@ def long_value(text: str) -> str:
 
 def path_pieces(text: str) -> str:
     """The array of trimmed, non-empty pieces between the pipes of a category path."""
-    visible = f"[^|{WHITE_SPACE}]"
+    visible = r"[^|\p{IsWhite_Space}]"
     return f"regexp_extract_all({text}, r'{visible}(?:[^|]*{visible})?', 0)"
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.sql import exprs
 from shelfmark.graph.links import both_ways, product_links, with_end_values, with_self_loops
-from shelfmark.operators.joins import lookup
+from shelfmark.operators.joins import broadcast_if_small, lookup
 from shelfmark.scratch import save
 
 RADIUS = 4
@@ -43,10 +43,13 @@ def label_components(edges: DataFrame) -> DataFrame:
     labels = _first_label(graph.selectExpr("dst", "src AS label"))
     if graph.isEmpty():
         return labels
+    onward = broadcast_if_small(graph)
     for _ in range(RADIUS - 1):
-        labels = _first_label(lookup(graph, labels.withColumnRenamed("node", "src"), ["src"]))
+        labels = _first_label(lookup(labels.withColumnRenamed("node", "src"), onward, ["src"]))
     labels = save(labels)
-    crossing = with_end_values(graph.where("src < dst"), labels, "label").where("src_label != dst_label")
+    crossing = with_end_values(
+        graph.where("src < dst"), labels, "label"
+    ).where("src_label != dst_label")
     coarse = label_components(crossing.selectExpr("src_label AS src", "dst_label AS dst"))
     merged = lookup(labels, coarse.toDF("label", "coarse"), ["label"], "left")
     return merged.selectExpr("node", "coalesce(coarse, label) AS label")

@@ -28,6 +28,8 @@ def nearest_target(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     backward = edges.selectExpr("dst AS src", "src AS dst", "1 AS length")
     graph = save(backward.union(nodes.selectExpr("node", "node", "0")))
-    start = nodes.selectExpr("node", "IF(is_target, struct(0L AS hops, node AS target), NULL) AS label")
+    start = nodes.selectExpr(
+        "node", "IF(is_target, struct(0L AS hops, node AS target), NULL) AS label"
+    )
     reached = spread_lowest(start, graph, "struct(label.hops + length AS hops, label.target)")
     return reached.selectExpr("node", "INT(label.hops) AS hops", "label.target")

@@ -40,11 +40,13 @@ def with_self_loops(links: DataFrame) -> DataFrame:
 def degrees(links: DataFrame) -> DataFrame:
     """``(node, incoming, outgoing)`` for every node with a link."""
     ends = links.selectExpr("posexplode(array(src, dst)) AS (arrives, node)")
-    return ends.groupBy("node").agg(*exprs("sum(arrives) AS incoming", "sum(1 - arrives) AS outgoing"))
+    return ends.groupBy("node").agg(
+        *exprs("sum(arrives) AS incoming", "sum(1 - arrives) AS outgoing")
+    )
 
 
 def with_end_values(links: DataFrame, values: DataFrame, name: str) -> DataFrame:
-    """Add ``src_<name>`` and ``dst_<name>`` from ``(node, <name>)``; drop links that lack either."""
+    """Add ``src_<name>`` and ``dst_<name>`` from ``(node, <name>)`` by inner joins."""
     for end in ("src", "dst"):
         links = lookup(links, values.selectExpr(f"node AS {end}", f"{name} AS {end}_{name}"), [end])
     return links

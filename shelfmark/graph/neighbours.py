@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.sql import exprs, zero_if_null
-from shelfmark.graph.links import both_ways, product_links, undirected
+from shelfmark.graph.links import degrees, product_links, undirected, with_end_values
 from shelfmark.operators.frames import count_by
 from shelfmark.operators.joins import lookup
 from shelfmark.operators.ordering import number_within_groups
@@ -25,9 +25,16 @@ def better_selling_similars(product: DataFrame, product_similar: DataFrame) -> D
         "dst_title AS similar_title",
         "dst_salesrank AS similar_salesrank",
     )
-    placed = number_within_groups(better, ["id_product"], ["similar_salesrank", "id_similar"], "pos")
+    placed = number_within_groups(
+        better, ["id_product"], ["similar_salesrank", "id_similar"], "pos"
+    )
     return placed.selectExpr(
-        "id_product", "id_similar", "INT(pos) AS pos", "salesrank", "similar_title", "similar_salesrank"
+        "id_product",
+        "id_similar",
+        "INT(pos) AS pos",
+        "salesrank",
+        "similar_title",
+        "similar_salesrank",
     )
 
 
@@ -81,7 +88,9 @@ def reviewer_suggestions(
 ) -> DataFrame:
     """For each customer, the ``k`` unreviewed products that most of their liked products list."""
     reviewed = review.where("customer IS NOT NULL AND id_product IS NOT NULL")
-    liked = reviewed.where(FAVOURABLE).selectExpr("customer AS owner", "id_product AS via").distinct()
+    liked = reviewed.where(FAVOURABLE).selectExpr(
+        "customer AS owner", "id_product AS via"
+    ).distinct()
     known = reviewed.selectExpr("customer AS owner", "id_product AS item").distinct()
     links = save(product_links(product, product_similar))
     best = suggest(liked, links.toDF("via", "item"), known, k)
@@ -96,22 +105,28 @@ def similar_triangles(product: DataFrame, product_similar: DataFrame) -> DataFra
     (Suri and Vassilvitskii, WWW 2011). A triangle is found once, where two such lists intersect.
     """
     edges = save(undirected(product_links(product, product_similar)))
-    degrees = count_by(both_ways(edges), "src", "neighbours")
-    weighed = lookup(lookup(edges, degrees.toDF("src", "n_src"), ["src"]), degrees.toDF("dst", "n_dst"), ["dst"])
+    sizes = degrees(edges).selectExpr("node", "incoming + outgoing AS neighbours")
+    climbs = "src_neighbours <= dst_neighbours"
     onward = (
-        weighed.selectExpr("IF(n_src <= n_dst, src, dst) AS src", "IF(n_src <= n_dst, dst, src) AS dst")
+        with_end_values(edges, sizes, "neighbours")
+        .selectExpr(f"IF({climbs}, src, dst) AS src", f"IF({climbs}, dst, src) AS dst")
         .groupBy("src")
         .agg(F.expr("collect_list(dst) AS ahead"))
     )
     steps = onward.selectExpr("*", "explode_outer(ahead) AS dst")
-    triangles = (
+    corners = (
         lookup(steps, onward.toDF("dst", "further"), ["dst"])
         .selectExpr("src", "dst", "explode(array_intersect(ahead, further)) AS third")
-        .selectExpr("explode(array(src, dst, third)) AS id_product")
+        .selectExpr("explode(array(src, dst, third)) AS node")
     )
-    share = "coalesce(try_divide(2 * triangles, neighbours * (neighbours - 1D)), 0) AS clustering_share"
+    share = "try_divide(2 * triangles, neighbours * (neighbours - 1D))"
     return (
-        product.join(degrees.withColumnRenamed("src", "id_product"), "id_product", "left")
-        .join(count_by(triangles, "id_product", "triangles"), "id_product", "left")
-        .selectExpr("id_product", *zero_if_null("neighbours", "triangles"), share)
+        product.selectExpr("id_product AS node")
+        .join(sizes, "node", "left")
+        .join(count_by(corners, "node", "triangles"), "node", "left")
+        .selectExpr(
+            "node AS id_product",
+            *zero_if_null("neighbours", "triangles"),
+            f"coalesce({share}, 0) AS clustering_share",
+        )
     )

@@ -9,7 +9,7 @@ the weights follow afterwards from the waves' totals.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions.sql import exprs
 from shelfmark.graph.links import product_links
 from shelfmark.operators.frames import count_by, union_all
-from shelfmark.operators.joins import lookup
+from shelfmark.operators.joins import broadcast_if_small, lookup
 from shelfmark.scratch import save
 
 WAVES_PER_JOB = 5
@@ -37,41 +37,41 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
     shares = lookup(edges, count_by(edges, "src", "degree"), ["src"]).selectExpr(
         "src", "dst", f"{damping!r}D / degree AS share"
     )
-    graph = save(shares.union(nodes.selectExpr("node", "node", "NULL")))
-    latest = nodes.selectExpr("node", "1D AS mass")
-    waves = [latest.selectExpr("*", "0 AS wave")]
+    graph = broadcast_if_small(save(shares.union(nodes.selectExpr("node", "node", "NULL"))))
+    blocks = [nodes.selectExpr("node", "1D AS wave_0")]
     for first in range(1, iterations + 1, WAVES_PER_JOB):
         numbers = range(first, min(first + WAVES_PER_JOB, iterations + 1))
-        pushed = save(_push(latest, graph, numbers))
-        pairs = ", ".join(f"{number}, wave_{number}" for number in numbers)
-        waves.append(pushed.selectExpr("node", f"stack({len(numbers)}, {pairs}) AS (wave, mass)"))
-        latest = pushed.selectExpr("node", f"wave_{numbers[-1]} AS mass")
+        blocks.append(save(_push(blocks[-1], graph, numbers)))
 
-    masses = union_all(waves).where("mass IS NOT NULL")
-    totals = dict(masses.groupBy("wave").sum("mass").collect())
-    weights = ", ".join(f"{weight!r}D" for weight in _wave_weights(totals, iterations))
-    return masses.groupBy("node").agg(F.expr(f"sum(mass * array({weights})[wave]) AS score"))
+    waves = [f"wave_{number}" for number in range(iterations + 1)]
+    totals = union_all(blocks, pad=True).selectExpr(*(f"coalesce(sum({w}), 0)" for w in waves))
+    weights = dict(zip(waves, _weights(totals.first())))
 
+    def weighted(block: DataFrame) -> DataFrame:
+        terms = (f"{weights[wave]!r}D * coalesce({wave}, 0)" for wave in block.columns[1:])
+        return block.selectExpr("node", f"{' + '.join(terms)} AS part")
 
-def _push(start: DataFrame, graph: DataFrame, numbers: range) -> DataFrame:
-    """The next waves as columns. Finished ones ride along on the self-loops, which have no share."""
-    state, last, done = start, "mass", []
+    return union_all(map(weighted, blocks)).groupBy("node").agg(F.expr("sum(part) AS score"))
+
+
+def _push(state: DataFrame, graph: DataFrame, numbers: range) -> DataFrame:
+    """These waves as columns. Finished ones ride along on the self-loops, which have no share."""
     for number in numbers:
-        kept = (f"sum(IF(share IS NULL, {wave}, NULL)) AS {wave}" for wave in done)
+        finished = range(numbers.start, number)
+        kept = (f"sum(IF(share IS NULL, wave_{n}, NULL)) AS wave_{n}" for n in finished)
         state = (
-            lookup(graph, state.withColumnRenamed("node", "src"), ["src"])
+            lookup(state.withColumnRenamed("node", "src"), graph, ["src"])
             .groupBy(F.expr("dst AS node"))
-            .agg(*exprs(*kept, f"sum(share * {last}) AS wave_{number}"))
+            .agg(*exprs(*kept, f"sum(share * wave_{number - 1}) AS wave_{number}"))
         )
-        last = f"wave_{number}"
-        done.append(last)
     return state
 
 
-def _wave_weights(totals: Mapping[int, float], iterations: int) -> list[float]:
+def _weights(totals: Sequence[float]) -> list[float]:
     """Each iteration ages all waves by one, and a new wave makes up the mass that is missing."""
+    nodes, *aged = totals
     weights: list[float] = []
-    for _ in range(iterations + 1):
-        pushed = sum(weight * totals.get(age, 0.0) for age, weight in enumerate(weights, 1))
-        weights.insert(0, (1 - pushed) / totals.get(0, 1.0))
+    for _ in totals:
+        pushed = sum(weight * total for weight, total in zip(weights, aged))
+        weights.insert(0, (1 - pushed) / (nodes or 1))
     return weights

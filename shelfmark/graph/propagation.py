@@ -12,12 +12,13 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.functions.sql import exprs
 from shelfmark.graph.links import degrees
-from shelfmark.operators.joins import lookup
+from shelfmark.operators.joins import broadcast_if_small, lookup
 from shelfmark.scratch import save
 
 HOPS_PER_PASS = 7
-PASSES_BEFORE_SHORTCUTS = 6
+PASSES_BEFORE_SHORTCUTS = 7
 
 # Shortcuts lead only over nodes with at most this many ways through, which keeps their number
 # linear. A link of a two-way chain has four.
@@ -38,9 +39,9 @@ def spread_lowest(
             label after each pass, which saves many hops.
     """
     labels = labels.selectExpr("node", "label", "label IS NOT NULL AS fresh")
-    longest = edges.where("length = 1")
+    longest, graph = edges.where("length = 1"), broadcast_if_small(edges)
     for passes in count(1):
-        relaxed = save(_relax(labels, edges, message))
+        relaxed = save(_relax(labels, graph, message))
         if relaxed.where("NOT label <=> old").isEmpty():
             return relaxed.drop("old")
         if leap:
@@ -50,21 +51,29 @@ def spread_lowest(
         if passes >= PASSES_BEFORE_SHORTCUTS and not longest.isEmpty():
             longest = save(_doubled(longest))
             edges = edges.unionByName(longest)
+            graph = broadcast_if_small(edges)
             labels = labels.withColumn("fresh", F.expr("label IS NOT NULL"))
 
 
 def _relax(labels: DataFrame, edges: DataFrame, message: str) -> DataFrame:
+    """Every node's ``label`` after one pass, and its ``old`` one.
+
+    The wave holds the labels that fell in this pass. Those that did not fall in the last hop have
+    nothing new to send, and only stay in the wave by their self-loop.
+    """
     current = labels.selectExpr("node", "label AS old")
     wave = labels.where("fresh")
     for _ in range(HOPS_PER_PASS):
         wave = (
-            lookup(edges, wave.selectExpr("node AS src", "label"), ["src"])
+            lookup(wave.withColumnRenamed("node", "src"), edges, ["src"])
+            .where("fresh OR length = 0")
             .groupBy(F.expr("dst AS node"))
-            .agg(F.expr(f"min({message}) AS label"))
+            .agg(*exprs(f"min({message}) AS label", "min(IF(length = 0, label, NULL)) AS own"))
             .join(current, "node", "left")
             .where("old IS NULL OR label < old")
+            .selectExpr("node", "label", "NOT label <=> own AS fresh")
         )
-    return current.join(wave.drop("old"), "node", "left").selectExpr(
+    return current.join(wave, "node", "left").selectExpr(
         "node", "coalesce(label, old) AS label", "old"
     )
 

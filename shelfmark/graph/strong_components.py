@@ -47,7 +47,9 @@ def label_strong_components(edges: DataFrame, local_edges: int = LOCAL_EDGES) ->
         found.append(lookup(settled, names, ["above"]).select("node", "label"))
 
         inner = save(_edges_within_pieces(graph, ends.where("above != below")))
-        small, large = inner.selectExpr(f"count_if({is_small})", f"count_if(NOT {is_small})").first()
+        small, large = inner.selectExpr(
+            f"count_if({is_small})", f"count_if(NOT {is_small})"
+        ).first()
         if small:
             found.append(_finish_locally(inner.where(is_small), small // local_edges))
         if not large:
@@ -77,7 +79,7 @@ def _first_above_and_below(graph: DataFrame) -> DataFrame:
 
 
 def _edges_within_pieces(graph: DataFrame, ends: DataFrame) -> DataFrame:
-    """``(src, dst, piece, size)``. Should two pieces share a hash, they are merely solved as one."""
+    """``(src, dst, piece, size)``. Two pieces that share a hash are merely solved as one."""
     pieces = ends.selectExpr("node", "xxhash64(above, below) AS piece")
     inner = (
         with_end_values(graph.where("src != dst"), pieces, "piece")

@@ -30,7 +30,9 @@ REVIEW_COUNT = "03_quantidade_de_review"
 
 DASHBOARD: Mapping[str, Report] = {
     PRODUCT_COUNT: lambda tables: products.count_products(tables["product"]),
-    TOP_REVIEWED: lambda tables: products.top_reviewed_products(tables["product"], tables["review"]),
+    TOP_REVIEWED: lambda tables: products.top_reviewed_products(
+        tables["product"], tables["review"]
+    ),
     REVIEW_COUNT: lambda tables: products.count_reviews(tables["review"]),
 }
 

@@ -64,7 +64,9 @@ def load_staging_csv(spark: SparkSession, staging_dir: str, warehouse_dir: str)
             written |= transaction.replace(
                 {table.name: _table_rows(rows, table) for table, rows in zip(tables, judged)}
             )
-        quarantine = union_all(rows.selectExpr(*LINE_KEY, "reason", "line_text") for rows in rejected)
+        quarantine = union_all(
+            rows.selectExpr(*LINE_KEY, "reason", "line_text") for rows in rejected
+        )
         transaction.replace(
             {"csv_quarantine": quarantine, "load_summary": _summary(lines, written, quarantine)}
         )
@@ -104,7 +106,9 @@ def _reject_later_claims(rows: DataFrame, column: str, key: str) -> DataFrame:
 
 
 def _without_orphaned_branches(kept: DataFrame, key: ForeignKey) -> DataFrame:
-    orphaned = orphaned_nodes(kept.selectExpr(f"{key.parent_column} AS node", f"{key.column} AS parent"))
+    orphaned = orphaned_nodes(
+        kept.selectExpr(f"{key.parent_column} AS node", f"{key.column} AS parent")
+    )
     return kept.join(orphaned.toDF(key.parent_column), key.parent_column, "left_anti")
 
 
@@ -115,7 +119,9 @@ def _table_rows(judged: DataFrame, table: Table) -> DataFrame:
     return kept.selectExpr(*table.columns)
 
 
-def _summary(lines: DataFrame, written: Mapping[str, DataFrame], quarantine: DataFrame) -> DataFrame:
+def _summary(
+    lines: DataFrame, written: Mapping[str, DataFrame], quarantine: DataFrame
+) -> DataFrame:
     names = ", ".join(f"'{table.csv_name}'" for table in TABLES)
     files = lines.sparkSession.sql(f"SELECT explode(array({names})) AS file_name")
     loaded = union_all(

@@ -23,6 +23,7 @@ from shelfmark.sources.warehouse import Warehouse, create_warehouse
 Similar = Literal["catalog", "seen"]
 OnError = Literal["quarantine", "fail"]
 
+_LINK_RULES = {"catalog": normalize.similar_in_catalog, "seen": normalize.similar_seen_so_far}
 _EXAMPLES = 5
 
 
@@ -77,7 +78,9 @@ def load_catalog(
     if options.on_error == "fail":
         _refuse_if_any(admission.quarantine)
     tables = _catalog_tables(admission.accepted, admission.products, options)
-    return create_warehouse(spark, warehouse_dir, {**tables, "dump_quarantine": admission.quarantine})
+    return create_warehouse(
+        spark, warehouse_dir, {**tables, "dump_quarantine": admission.quarantine}
+    )
 
 
 def load_files_strictly(spark: SparkSession, dump_path: str, warehouse_dir: str) -> Warehouse:
@@ -96,7 +99,9 @@ def load_files_strictly(spark: SparkSession, dump_path: str, warehouse_dir: str)
         )
     counted = {"record_count": dump.records, "fault_count": faults, "asin_clashes": clashes}
     verdicts = checkpoint(
-        with_counts(files, "file_no", counted).selectExpr("*", "fault_count + asin_clashes = 0 AS loaded")
+        with_counts(files, "file_no", counted).selectExpr(
+            "*", "fault_count + asin_clashes = 0 AS loaded"
+        )
     )
     violations = faults.unionByName(
         clashes.selectExpr("file_no", "'asin' AS field", "'shared' AS problem", "asin AS raw_text"),
@@ -105,9 +110,7 @@ def load_files_strictly(spark: SparkSession, dump_path: str, warehouse_dir: str)
 
     scope = ["file_no"]
     sound = broadcast_if_small(verdicts.where("loaded").select(*scope))
-    accepted = ParsedDump(
-        *(lookup(rows, sound, scope, "left_semi") for rows in (dump.records, dump.paths, dump.reviews))
-    )
+    accepted = dump.apply(lambda rows: lookup(rows, sound, scope, "left_semi"))
     products = first_per_key(accepted.records, [*scope, "id_product"], DUMP_ORDER)
     tables = _catalog_tables(accepted, products, LoadOptions(), scope)
     warehouse = Warehouse(spark, warehouse_dir)
@@ -131,8 +134,8 @@ def _catalog_tables(
         f"coalesce(length(category_name), 0) <= {MAX_CATEGORY_NAME}"
     )
     edges = normalize.category_edges(accepted.paths, options.link, MAX_CATEGORY_NAME, scope)
-    resolve = normalize.similar_seen_so_far if options.similar == "seen" else normalize.similar_in_catalog
-    links = resolve(normalize.explode_similar(accepted.records), products, scope)
+    listed = normalize.explode_similar(accepted.records)
+    links = _LINK_RULES[options.similar](listed, products, scope)
     return {
         "product": products.selectExpr(*PRODUCT.columns, *scope),
         "categories": normalize.first_categories(edges, scope),

@@ -15,7 +15,7 @@ from shelfmark.jobs.load_dump import parse_dump_files
 from shelfmark.operators.conflicts import first_claims, rows_with_new_keys
 from shelfmark.operators.constraints import flag_orphans
 from shelfmark.operators.hierarchy import orphaned_nodes
-from shelfmark.operators.joins import narrow_to
+from shelfmark.operators.joins import Batch
 from shelfmark.operators.ordering import number_rows
 from shelfmark.schemas import (
     CATEGORIES,
@@ -39,7 +39,9 @@ def merge_products(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     candidates = checkpoint(rows_with_new_keys(stored, staged, PRODUCT.primary_key, "row_no"))
     added = first_claims(candidates, "asin", "id_product", "row_no", stored)
     rejected = candidates.join(added.select("row_no"), "row_no", "left_anti")
-    return append_table(warehouse, PRODUCT, added, rejected.selectExpr("*", f"'{ASIN_CLASH}' AS reason"))
+    return append_table(
+        warehouse, PRODUCT, added, rejected.selectExpr("*", f"'{ASIN_CLASH}' AS reason")
+    )
 
 
 def merge_categories(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
@@ -60,7 +62,8 @@ def merge_categories(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     # A stored father is as good as a root, so the walk only passes through candidates.
     orphaned = orphaned_nodes(
         candidates.selectExpr(
-            "id_category AS node", "IF(unknown_id_category_father, id_category_father, NULL) AS parent"
+            "id_category AS node",
+            "IF(unknown_id_category_father, id_category_father, NULL) AS parent",
         )
     ).toDF("id_category")
     hanging = candidates.join(orphaned, "id_category", "left_semi")
@@ -107,9 +110,11 @@ def merge_dump(warehouse: Warehouse, dump_path: str) -> dict[str, DataFrame]:
     """
     dump = parse_dump_files(warehouse.spark, dump_path, with_paths=False)
     admission = admit(dump, warehouse[PRODUCT.name])
-    stored = narrow_to(warehouse[REVIEW.name], dump.reviews, REVIEW_IDENTITY)
+    stored = Batch(dump.records).narrow(warehouse[REVIEW.name], ["id_product"])
     seen = stored.selectExpr(*REVIEW_IDENTITY).distinct()
-    unseen = checkpoint(rows_with_new_keys(seen, admission.accepted.reviews, REVIEW_IDENTITY, DUMP_ORDER))
+    unseen = checkpoint(
+        rows_with_new_keys(seen, admission.accepted.reviews, REVIEW_IDENTITY, DUMP_ORDER)
+    )
     added = {
         PRODUCT.name: admission.products.selectExpr(*PRODUCT.columns),
         "dump_quarantine": _not_yet_in(warehouse, "dump_quarantine", admission.quarantine),

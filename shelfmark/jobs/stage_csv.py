@@ -7,11 +7,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.dump import audit, normalize
-from shelfmark.dump.records import HAS_ID
+from shelfmark.dump.records import HAS_ID, ParsedDump
 from shelfmark.functions.sql import exprs
 from shelfmark.jobs.load_dump import parse_dump_files
 from shelfmark.operators.frames import union_all
-from shelfmark.schemas import TABLES, Field, Table
+from shelfmark.schemas import CATEGORIES, TABLES, Field, Table
 from shelfmark.sources.csv_files import export_report_csv, write_staging_csv
 
 PROBLEMS_REPORT = "staging_problems"
@@ -24,22 +24,15 @@ def stage_dump(spark: SparkSession, dump_path: str, staging_dir: str) -> None:
     with their place, in the report ``staging_problems`` beside the datasets.
     """
     dump = parse_dump_files(spark, dump_path)
-    records, paths, reviews = (rows.where(HAS_ID) for rows in (dump.records, dump.paths, dump.reviews))
-    edges = normalize.category_edges(paths)
-    tables = {
-        "product": records,
-        "categories": edges.selectExpr(
-            "id_category", "category_name", "id_linked AS id_category_father"
-        ).distinct(),
-        "customer": normalize.distinct_customers(reviews),
-        "product_categories": normalize.link_product_categories(normalize.explode_category_nodes(paths)),
-        "product_similar": normalize.similar_in_catalog(normalize.explode_similar(records), records),
-        "review": reviews,
-    }
-    write_staging_csv(tables, staging_dir)
-    problems = audit.faults(dump).where("field = 'id_product' OR problem = 'unreadable'")
+    write_staging_csv(_staging_rows(dump.apply(lambda rows: rows.where(HAS_ID))), staging_dir)
     effect = "IF(field = 'id_product', 'record skipped', 'value dropped') AS effect"
-    export_report_csv(problems.selectExpr("*", effect).hint("rebalance"), PROBLEMS_REPORT, staging_dir)
+    problems = (
+        audit.faults(dump)
+        .where("field = 'id_product' OR problem = 'unreadable'")
+        .selectExpr("*", effect)
+        .hint("rebalance")
+    )
+    export_report_csv(problems, PROBLEMS_REPORT, staging_dir)
 
 
 def profile_files(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -78,6 +71,22 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(map(profile, TABLES))
 
 
+def _staging_rows(dump: ParsedDump) -> dict[str, DataFrame]:
+    edges = normalize.category_edges(dump.paths).withColumnRenamed(
+        "id_linked", "id_category_father"
+    )
+    nodes = normalize.explode_category_nodes(dump.paths)
+    listed = normalize.explode_similar(dump.records)
+    return {
+        "product": dump.records,
+        "categories": edges.selectExpr(*CATEGORIES.columns).distinct(),
+        "customer": normalize.distinct_customers(dump.reviews),
+        "product_categories": normalize.link_product_categories(nodes),
+        "product_similar": normalize.similar_in_catalog(listed, dump.records),
+        "review": dump.reviews,
+    }
+
+
 def _text_chars(field: Field) -> str:
     if field.type == "STRING":
         return f"coalesce(sum(length({field.name})), 0)"

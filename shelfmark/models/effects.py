@@ -78,4 +78,6 @@ def _predict_later(
     rows: DataFrame, split_day: date, factors: Mapping[str, float], fallback: float
 ) -> DataFrame:
     earlier = f"data_review < DATE '{split_day.isoformat()}'"
-    return EffectsModel.fit(rows.where(earlier), factors, fallback).predict(rows.where(f"NOT {earlier}"))
+    return EffectsModel.fit(rows.where(earlier), factors, fallback).predict(
+        rows.where(f"NOT {earlier}")
+    )

@@ -30,7 +30,12 @@ def classify_product_group(product: DataFrame) -> DataFrame:
     mentions = (
         spread(titled, "id_product")
         .selectExpr("id_product", "prod_group", f"{_WORDS} AS words")
-        .selectExpr("id_product", "prod_group", "size(words) AS length", "explode(words || array('')) AS word")
+        .selectExpr(
+            "id_product",
+            "prod_group",
+            "size(words) AS length",
+            "explode(words || array('')) AS word",
+        )
     )
     counts = save(
         mentions.where("prod_group IS NOT NULL")
@@ -50,7 +55,7 @@ def classify_product_group(product: DataFrame) -> DataFrame:
     prior = f"ln(group_titles - {own})"
     per_word = f"ln(group_words - {own} * length + {SMOOTHING * vocabulary})"
     scores = (
-        lookup(mentions, model, ["word"])
+        lookup(mentions, save(model), ["word"])
         .where(f"titles > {own}")
         .groupBy("id_product", "candidate")
         .agg(

@@ -35,6 +35,8 @@ def segment_reviewers(review: DataFrame, segments: int = 5, seed: int = 1) -> Da
         f"({feature} - {mean!r}D) / {deviation or 1.0!r}D"
         for feature, (mean, deviation) in zip(FEATURES, moments)
     )
-    points = customers.withColumn("features", array_to_vector(F.expr(f"array({', '.join(scaled)})")))
+    points = customers.withColumn(
+        "features", array_to_vector(F.expr(f"array({', '.join(scaled)})"))
+    )
     model = KMeans(k=segments, seed=seed, tol=0.01, maxIter=50, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")

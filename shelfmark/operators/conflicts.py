@@ -46,4 +46,6 @@ def first_claims(
 
 def distinct_rows(rows: DataFrame, columns: Sequence[str], order: str) -> DataFrame:
     """One row per distinct value of ``columns``, with its ``first_<order>`` and its ``copies``."""
-    return rows.groupBy(*columns).agg(*exprs(f"min({order}) AS first_{order}", "count(*) AS copies"))
+    return rows.groupBy(*columns).agg(
+        *exprs(f"min({order}) AS first_{order}", "count(*) AS copies")
+    )

@@ -13,7 +13,8 @@ from shelfmark.schemas import Field
 
 # A row's ``faults`` in words, such as "customer missing; rating unreadable: x". Null for none.
 FAULTS_IN_WORDS = """array_join(
-    transform(faults, f -> f.field || ' ' || f.problem || IF(f.raw_text = '', '', ': ' || f.raw_text)),
+    transform(faults, f -> f.field || ' ' || f.problem
+                           || IF(f.raw_text = '', '', ': ' || f.raw_text)),
     '; '
 )"""
 
@@ -51,7 +52,9 @@ def list_faults(checked: DataFrame, *columns: str) -> DataFrame:
     return (
         checked.selectExpr(*columns, "inline_outer(faults)")
         .where("problem IS NOT NULL")
-        .selectExpr(*columns, "field", "problem", "IF(problem = 'missing', NULL, raw_text) AS raw_text")
+        .selectExpr(
+            *columns, "field", "problem", "IF(problem = 'missing', NULL, raw_text) AS raw_text"
+        )
     )
 
 

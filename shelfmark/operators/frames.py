@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from shelfmark.functions.sql import zero_if_null
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, matched by column name."""
-    return reduce(lambda left, right: left.unionByName(right), frames)
+def union_all(frames: Iterable[DataFrame], pad: bool = False) -> DataFrame:
+    """All rows of all frames, matched by column name. With ``pad``, a missing column is null."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=pad), frames)
 
 
 def where_parsed(rows: DataFrame, condition: str) -> DataFrame:

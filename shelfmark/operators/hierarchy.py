@@ -53,7 +53,9 @@ def orphaned_nodes(nodes: DataFrame) -> DataFrame:
 
 def ancestors(nodes: DataFrame) -> DataFrame:
     """Every ``(node, ancestor, distance)`` of ``(node, parent)`` rows; no node is its own."""
-    parents = nodes.where("node != parent").selectExpr("node", "parent AS ancestor", "1 AS distance")
+    parents = nodes.where("node != parent").selectExpr(
+        "node", "parent AS ancestor", "1 AS distance"
+    )
     known = nodes.selectExpr("node AS ancestor")
     reach, pairs = 1, checkpoint(lookup(parents, known, ["ancestor"], "left_semi"))
     while not (farthest := pairs.where(f"distance = {reach}")).isEmpty():

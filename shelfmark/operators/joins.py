@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-BROADCAST_ROWS = 1_000_000
+from shelfmark.scratch import checkpoint
+
+BROADCAST_ROWS = 2_000_000
 
 
 def lookup(
@@ -22,32 +24,48 @@ def lookup(
 
     Adaptive execution splits an oversized partition only if both sides come straight from a
     shuffle and nothing downstream counts on the join's partitioning. That fails for the usual
-    ``table``, an aggregate by the same keys. A null-safe join partitions on other expressions
-    than the bare keys, so it always gets shuffles of its own and can always be split.
+    ``table``, an aggregate by the same keys. This join compares expressions that merely equal the
+    keys, so it gets shuffles of its own, and those can always be split.
     """
     if not nulls_match:
         table = table.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
     renamed = {key: f"_other_{key}" for key in keys}
-    same_key = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
+    equal = "{0} <=> {1}" if nulls_match else "greatest({0}, {0}) = greatest({1}, {1})"
+    same_key = F.expr(" AND ".join(equal.format(*pair) for pair in renamed.items()))
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Count a stored table of short rows, and mark it for broadcast if it is small.
+def broadcast_if_small(table: DataFrame, rows: int | None = None) -> DataFrame:
+    """Mark a stored table of short rows for broadcast if it has at most ``BROADCAST_ROWS``.
 
-    The other side of the join then needs no shuffle. A larger table is joined by shuffle.
+    The other side of the join then needs no shuffle. A larger table is joined by shuffle. The
+    ``rows`` are counted unless the caller already has.
     """
-    return F.broadcast(table) if table.count() <= max_rows else table
+    counted = table.count() if rows is None else rows
+    return F.broadcast(table) if counted <= BROADCAST_ROWS else table
 
 
-def narrow_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """At least the rows of ``stored`` that share their ``keys`` with a row of a stored ``batch``.
+def checkpoint_for_join(table: DataFrame) -> DataFrame:
+    """Checkpoint a table of short rows, counting them on the way for ``broadcast_if_small``."""
+    written = Observation()
+    stored = checkpoint(table.observe(written, F.expr("count(*) AS rows")))
+    return broadcast_if_small(stored, written.get["rows"])
 
-    A small batch broadcasts the hashes of its keys, so that a join with it scans the big table
-    but shuffles only the few rows that can match. A large batch gets the whole table.
-    """
-    if batch.count() > BROADCAST_ROWS:
-        return stored
-    key_hash = f"xxhash64({', '.join(keys)})"
-    hashes = F.broadcast(batch.selectExpr(f"{key_hash} AS _hash"))
-    return stored.join(hashes, F.expr(f"{key_hash} = _hash"), "left_semi")
+
+class Batch:
+    """Stored rows that are about to be joined with much larger tables."""
+
+    def __init__(self, rows: DataFrame):
+        self.rows = rows
+        self._is_small = rows.count() <= BROADCAST_ROWS
+
+    def narrow(self, table: DataFrame, keys: Sequence[str], own: Sequence[str] = ()) -> DataFrame:
+        """At least the rows of ``table`` whose ``keys`` occur here, by default under those names.
+
+        A small batch broadcasts the hashes of its ``own`` keys, so that the join scans the table
+        but shuffles only the few rows that can match. A large batch gets the whole table.
+        """
+        if not self._is_small:
+            return table
+        hashes = F.broadcast(self.rows.selectExpr(f"xxhash64({', '.join(own or keys)}) AS _hash"))
+        return table.join(hashes, F.expr(f"xxhash64({', '.join(keys)}) = _hash"), "left_semi")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions.sql import EARLIER_ROWS, exprs
@@ -13,9 +13,20 @@ from shelfmark.scratch import checkpoint
 
 WINDOW_ROWS = 100_000
 
-# Work that depends on line order is done within chunks of a file, then stitched chunk to chunk.
-CHUNK_LINES = 16_384
-CHUNK = f"line_no DIV {CHUNK_LINES} AS chunk"
+_CHUNK_LINES_PER_CORE = 2_048
+_MIN_CHUNK_LINES = 2**14
+_MAX_CHUNK_LINES = 2**21
+
+
+def line_chunk(spark: SparkSession) -> str:
+    """SQL for the ``chunk`` of a ``line_no``.
+
+    Work that depends on line order is done within chunks, then stitched with one row per chunk.
+    A bigger cluster gets bigger chunks, up to about a file split, so that even trillions of lines
+    leave only a million rows to stitch. No result depends on the size.
+    """
+    wanted = _CHUNK_LINES_PER_CORE * spark.sparkContext.defaultParallelism
+    return f"line_no DIV {min(max(wanted, _MIN_CHUNK_LINES), _MAX_CHUNK_LINES)} AS chunk"
 
 
 def top_k_per_group(rows: DataFrame, keys: Sequence[str], order: str, k: int) -> DataFrame:
@@ -58,7 +69,7 @@ def number_in_line_order(
     group = f"PARTITION BY {', '.join(within)}" if within else ""
     before = f"sum(count) OVER ({group} ORDER BY {file_key}, chunk) - count AS _before"
     place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY line_no) AS _place"
-    chunked = rows.selectExpr("*", CHUNK)
+    chunked = rows.selectExpr("*", line_chunk(rows.sparkSession))
     return (
         chunked.selectExpr("*", place)
         .join(chunked.groupBy(*keys).count().selectExpr(*keys, before), keys, "left")

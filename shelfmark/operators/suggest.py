@@ -29,7 +29,9 @@ def suggest(
     """
     long_lists = count_by(lists, "via", "length").where(f"length > {long_list}")
     if long_lists.isEmpty():
-        votes = lookup(seeds, lists, ["via"]).groupBy("owner", "item").agg(F.expr("count(*) AS votes"))
+        votes = lookup(seeds, lists, ["via"]).groupBy("owner", "item").agg(
+            F.expr("count(*) AS votes")
+        )
     else:
         votes = _votes_beside_long_lists(seeds, lists, long_lists, known, k)
     unknown = votes.join(known, ["owner", "item"], "left_anti")
@@ -46,7 +48,9 @@ def _votes_beside_long_lists(
     and their items are looked up in the longest.
     """
     longest = first_per_key(lookup(seeds, long_lists, ["via"]), ["owner"], "length DESC, via")
-    places = number_within_groups(lookup(lists, long_lists, ["via"], "left_semi"), ["via"], ["item"], "place")
+    places = number_within_groups(
+        lookup(lists, long_lists, ["via"], "left_semi"), ["via"], ["item"], "place"
+    )
     wanted = with_counts(longest, "owner", {"skip": known}).selectExpr(
         "owner", "via", f"explode(sequence(1, least(length, skip + {k}))) AS place"
     )

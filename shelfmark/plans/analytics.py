@@ -70,6 +70,12 @@ def category_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.category_scorecard(**tables)
 
 
+def most_helpful_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five categories whose products' favourable reviews are found most helpful."""
+    tables = read_tables(spark, data_dir, "categories", "product_categories", "review")
+    return categories.most_helpful_categories(**tables)
+
+
 def category_subtree_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products and reviews rolled up the category tree, with the missing ancestor links."""
     tables = read_tables(spark, data_dir, "categories", "product_categories", "review")

@@ -31,6 +31,14 @@ def parse_dump_products(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def parse_review_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three figures of each record's ``reviews:`` line, as declared and never recomputed."""
+    parsed = records.parse_attributes(_lines(spark, data_dir), ["summary"])
+    return parsed.where("summary_line IS NOT NULL").selectExpr(
+        *RECORD_KEY, "id_product", "total_review", "declared_downloaded", "avg_rating"
+    )
+
+
 def first_dump_records(spark: SparkSession, data_dir: str, n: int = TRIAL_RECORDS) -> DataFrame:
     """The product fields of the first ``n`` records, which are what a trial load takes."""
     head = records.parse_attributes(records.first_n_records(_lines(spark, data_dir), n))
@@ -39,7 +47,7 @@ def first_dump_records(spark: SparkSession, data_dir: str, n: int = TRIAL_RECORD
 
 def parse_nested_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the dump as one nested row per record; an outline of each stored row."""
-    tables = {"nested_records": nested.nested_records(_lines(spark, data_dir))}
+    tables = {"nested_records": nested.nested_records(records.parse_dump(_lines(spark, data_dir)))}
     warehouse = create_warehouse(spark, new_folder(spark, "nested"), tables)
     return nested.outline_records(warehouse["nested_records"])
 
@@ -73,7 +81,9 @@ def parse_category_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_category_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every node of every category path, with its place on the path."""
     nodes = normalize.explode_category_nodes(normalize.number_paths(_paths(spark, data_dir)))
-    return nodes.selectExpr(*RECORD_KEY, "path_pos", "depth", "id_product", "id_category", "category_name")
+    return nodes.selectExpr(
+        *RECORD_KEY, "path_pos", "depth", "id_product", "id_category", "category_name"
+    )
 
 
 def build_category_tree(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,12 +94,16 @@ def build_category_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_child_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category with every child it has on any path; null where a path ends."""
     edges = normalize.category_edges(_paths(spark, data_dir), link="child")
-    return edges.selectExpr("id_category", "category_name", "id_linked AS id_category_child").distinct()
+    return edges.selectExpr(
+        "id_category", "category_name", "id_linked AS id_category_child"
+    ).distinct()
 
 
 def link_product_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product of the dump under every category on its paths."""
-    return normalize.link_product_categories(normalize.explode_category_nodes(_paths(spark, data_dir)))
+    return normalize.link_product_categories(
+        normalize.explode_category_nodes(_paths(spark, data_dir))
+    )
 
 
 def explode_similar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +134,7 @@ def missing_similar_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dump_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value in the dump that the tables can't take, with its file and line."""
-    return audit.faults(records.parse_lazily(_lines(spark, data_dir)))
+    return audit.faults(records.parse_dump(_lines(spark, data_dir)))
 
 
 def dump_declared_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +144,8 @@ def dump_declared_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dump_catalog_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which products the dump adds to, changes in or lacks from the stored catalog."""
-    return audit.catalog_diff(_records(spark, data_dir), read_table(spark, data_dir, "product"))
+    crawled = where_parsed(records.parse_attributes(_lines(spark, data_dir)), HAS_ID)
+    return audit.catalog_diff(crawled, read_table(spark, data_dir, "product"))
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,9 +156,6 @@ def _paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.path_lines(_lines(spark, data_dir)).where(HAS_ID)
 
 
-def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return where_parsed(records.parse_attributes(_lines(spark, data_dir)), HAS_ID)
-
-
 def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checkpoint(_records(spark, data_dir).selectExpr(*records.PLACE, "asin", "similar"))
+    parsed = records.parse_attributes(_lines(spark, data_dir), ["asin", "similar"])
+    return checkpoint(parsed.selectExpr(*records.PLACE, "asin", "similar")).where(HAS_ID)

@@ -16,15 +16,27 @@ from shelfmark.sources.tables import STORED_NAMES, read_catalog
 def load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the dump into the six tables; each loaded product with its counts from view_review."""
     folder = new_folder(spark, "load")
-    warehouse = load_dump.load_catalog(spark, restore_dump(spark, data_dir, folder), f"{folder}/tables")
+    dump_path = restore_dump(spark, data_dir, folder)
+    warehouse = load_dump.load_catalog(spark, dump_path, f"{folder}/tables")
     return warehouse["product"].join(register_stats_view(warehouse), "id_product")
 
 
+def load_catalog_one_pass(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the dump as a one-pass loader would, without forward links; its view_review."""
+    folder = new_folder(spark, "load")
+    dump_path = restore_dump(spark, data_dir, folder)
+    options = load_dump.LoadOptions(similar="seen", link="child")
+    warehouse = load_dump.load_catalog(spark, dump_path, f"{folder}/tables", options)
+    return register_stats_view(warehouse)
+
+
 def load_dump_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each dump file all or nothing; each file's verdict and written row counts."""
     folder = new_folder(spark, "load")
     dump_path = restore_dump(spark, data_dir, folder)
-    return load_dump.strict_load_summary(load_dump.load_files_strictly(spark, dump_path, f"{folder}/tables"))
+    return load_dump.strict_load_summary(
+        load_dump.load_files_strictly(spark, dump_path, f"{folder}/tables")
+    )
 
 
 def dump_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:

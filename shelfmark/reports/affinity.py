@@ -8,34 +8,30 @@ from pyspark.sql import DataFrame
 
 from shelfmark.graph.components import label_components, name_groups
 from shelfmark.graph.links import product_links
-from shelfmark.operators.frames import count_by
-from shelfmark.operators.joins import lookup
-from shelfmark.operators.overlap import count_shared, pairs_sharing, similar_sets, similarity_clusters
-from shelfmark.scratch import save
+from shelfmark.operators import overlap
 
+_JACCARD = "try_divide(shared, size_a + size_b - shared) AS jaccard"
 
-def link_shared_reviewers(product: DataFrame, product_similar: DataFrame, review: DataFrame) -> DataFrame:
+
+def link_shared_reviewers(
+    product: DataFrame, product_similar: DataFrame, review: DataFrame
+) -> DataFrame:
     """For each similar link, the customers who reviewed both products and their Jaccard index."""
     audiences = _audiences(review)
-    links = product_links(product, product_similar).selectExpr("src AS a", "dst AS b")
-    sized = _with_sizes(links, audiences).fillna(0, ["size_a", "size_b"])
-    return count_shared(sized, audiences).selectExpr(
-        "a AS id_product",
-        "b AS id_similar",
-        "shared AS shared_customers",
-        "try_divide(shared, size_a + size_b - shared) AS jaccard",
+    links = audiences.with_sizes(product_links(product, product_similar).toDF("a", "b"))
+    return overlap.count_shared(links, audiences).selectExpr(
+        "a AS id_product", "b AS id_similar", "shared AS shared_customers", _JACCARD
     )
 
 
 def co_reviewed_pairs(review: DataFrame, min_customers: int = 3) -> DataFrame:
     """All product pairs with ``min_customers`` in common, and their lift over chance."""
     audiences = _audiences(review)
-    customers = audiences.select("member").distinct().count()
-    return _with_sizes(pairs_sharing(audiences, min_customers), audiences).selectExpr(
+    return audiences.with_sizes(overlap.pairs_sharing(audiences, min_customers)).selectExpr(
         "a AS id_a",
         "b AS id_b",
         "shared AS shared_customers",
-        f"DOUBLE(shared) * {customers} / (DOUBLE(size_a) * size_b) AS lift",
+        f"DOUBLE(shared) * {audiences.count_members()} / (DOUBLE(size_a) * size_b) AS lift",
     )
 
 
@@ -43,9 +39,8 @@ def similar_audiences(
     review: DataFrame, jaccard: Fraction = Fraction(2, 5), min_customers: int = 5
 ) -> DataFrame:
     """All pairs of products with ``min_customers`` each whose audiences reach ``jaccard``."""
-    return similar_sets(_audiences(review), jaccard, min_customers).selectExpr(
-        "a AS id_a", "b AS id_b", "shared / (size_a + size_b - shared) AS jaccard"
-    )
+    pairs = overlap.similar_sets(_audiences(review), jaccard, min_customers)
+    return pairs.selectExpr("a AS id_a", "b AS id_b", _JACCARD)
 
 
 def edition_families(
@@ -56,22 +51,10 @@ def edition_families(
     A review is known by its customer, date and rating. Two products match if they share
     ``min_shared`` reviews and reach ``jaccard``; a family is all that chains of matches join.
     """
-    shown = (
-        review.dropna(subset=["id_product", "customer", "data_review", "rating"])
-        .selectExpr("id_product AS item", "concat_ws(' ', unix_date(data_review), rating, customer) AS member")
-        .distinct()
-    )
-    families = similarity_clusters(save(shown), jaccard, min_shared, label_components)
+    shown = overlap.Sets(review, "id_product", ["customer", "data_review", "rating"])
+    families = overlap.similarity_clusters(shown, jaccard, min_shared, label_components)
     return name_groups(families, "id_family", "family_size")
 
 
-def _audiences(review: DataFrame) -> DataFrame:
-    authored = review.where("id_product IS NOT NULL AND customer IS NOT NULL")
-    return save(authored.selectExpr("id_product AS item", "customer AS member").distinct())
-
-
-def _with_sizes(pairs: DataFrame, audiences: DataFrame) -> DataFrame:
-    sizes = count_by(audiences, "item", "size")
-    for side in ("a", "b"):
-        pairs = lookup(pairs, sizes.toDF(side, f"size_{side}"), [side], "left")
-    return pairs
+def _audiences(review: DataFrame) -> overlap.Sets:
+    return overlap.Sets(review, "id_product", ["customer"])

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.sql import exprs, zero_if_null
-from shelfmark.operators.frames import count_by
+from shelfmark.operators.frames import count_by, spread
 from shelfmark.operators.hierarchy import ancestors, walk_to_root
-from shelfmark.operators.joins import lookup
+from shelfmark.operators.joins import broadcast_if_small, lookup
+from shelfmark.reports.products import favourable_helpfulness
 
 
 def category_ancestors(categories: DataFrame) -> DataFrame:
@@ -54,7 +55,7 @@ def category_scorecard(
                 "sum(reviews) AS reviews",
                 "try_divide(sum(stars), sum(rated)) AS mean_rating",
                 "try_divide(sum(helpful_votes), sum(judged)) AS mean_helpful",
-                "min(struct(-coalesce(reviews, 0) AS fewest, id_product)).id_product AS top_product",
+                "min_by(id_product, struct(-coalesce(reviews, 0), id_product)) AS top_product",
             )
         )
     )
@@ -68,6 +69,23 @@ def category_scorecard(
     )
 
 
+def most_helpful_categories(
+    categories: DataFrame, product_categories: DataFrame, review: DataFrame, k: int = 5
+) -> DataFrame:
+    """The ``k`` categories whose products' favourable reviews are found most helpful.
+
+    Each product with such a review weighs the same, so one best seller doesn't carry a category.
+    Means are compared to six decimals, which no order of summing changes; ties go to the lower id.
+    """
+    means = (
+        lookup(product_categories, favourable_helpfulness(review), ["id_product"])
+        .groupBy(F.expr("id_category_son AS id_category"))
+        .agg(*exprs("count(*) AS products", "avg(mean_helpful) AS mean_helpful"))
+    )
+    named = categories.select("id_category", "category_name").join(means, "id_category")
+    return named.orderBy(F.expr("round(mean_helpful, 6)").desc(), "id_category").limit(k)
+
+
 def category_subtree_totals(
     categories: DataFrame, product_categories: DataFrame, review: DataFrame
 ) -> DataFrame:
@@ -81,7 +99,9 @@ def category_subtree_totals(
         .union(categories.selectExpr("id_category", "id_category"))
     )
     reached = (
-        lookup(product_categories, below, ["id_category_son"])
+        lookup(
+            spread(product_categories, "id_product"), broadcast_if_small(below), ["id_category_son"]
+        )
         .groupBy("id_product", "id_category")
         .agg(F.expr("bool_or(id_category = id_category_son) AS linked"))
     )
@@ -99,5 +119,7 @@ def category_subtree_totals(
     return (
         count_by(below, "id_category", "subtree_size")
         .join(totals, "id_category", "left")
-        .selectExpr("id_category", "subtree_size", *zero_if_null("products", "reviews", "unlinked_products"))
+        .selectExpr(
+            "id_category", "subtree_size", *zero_if_null("products", "reviews", "unlinked_products")
+        )
     )

@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.sql import exprs
-from shelfmark.operators.frames import spread
 from shelfmark.operators.joins import lookup
 from shelfmark.reports.reviews import with_product_group
 
 # 2^13 HyperLogLog registers give a standard error of about 1.1%.
 _CUSTOMER_SKETCH = "hll_sketch_agg(xxhash64(customer), 13) AS sketch"
-_MERGED = ("sum(reviews) AS reviews", "hll_sketch_estimate(hll_union_agg(sketch)) AS customers")
 
 # A quantile's rank is off by at most the number of values divided by this.
 _QUANTILE_ACCURACY = 1_000
@@ -25,28 +23,45 @@ def category_reviewers(product_categories: DataFrame, review: DataFrame) -> Data
         .groupBy("id_product")
         .agg(*exprs("count(*) AS reviews", _CUSTOMER_SKETCH))
     )
+    customers = "hll_sketch_estimate(hll_union_agg(sketch)) AS customers"
     return (
         lookup(product_categories, per_product, ["id_product"])
         .groupBy(F.expr("id_category_son AS id_category"))
-        .agg(*exprs(*_MERGED))
+        .agg(*exprs("sum(reviews) AS reviews", customers))
     )
 
 
 def active_reviewers(review: DataFrame, days: int = 30) -> DataFrame:
-    """Per day with a review: the reviews of the last ``days`` days and an estimate of their authors."""
+    """Per day with a review: the reviews of the last ``days`` days, and about how many authors.
+
+    The calendar is cut into periods of ``days``. A window is then the start of one period and the
+    end of the one before, so two running unions serve all windows.
+    """
     daily = (
         review.where("customer IS NOT NULL AND data_review IS NOT NULL")
-        .groupBy(F.expr("data_review AS day"))
-        .agg(*exprs("count(*) AS reviews", _CUSTOMER_SKETCH))
+        .groupBy(F.expr("unix_date(data_review) AS day"))
+        .agg(F.expr(f"struct(count(*) AS reviews, {_CUSTOMER_SKETCH}) AS seen"))
     )
-    # A task with consecutive days merges most of each window before the next shuffle.
+    period = f"PARTITION BY floor(day / {days:d})"
+    so_far = f"OVER ({period} ORDER BY day)"
+    later = f"OVER ({period} ORDER BY day DESC RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     return (
-        spread(daily.selectExpr("*", f"unix_date(day) DIV {days:d} AS period"), "period")
-        .selectExpr("*", f"explode(sequence(0, {days - 1:d})) AS age")
-        .groupBy(F.expr("date_add(day, age) AS data_review"))
-        .agg(*exprs(*_MERGED, "min(age) AS youngest"))
-        .where("youngest = 0")
-        .drop("youngest")
+        daily.selectExpr(
+            f"stack(2, day, seen, NULL, day + {days:d}, NULL, seen) AS (day, enters, leaves)"
+        )
+        .selectExpr(
+            "date_from_unix_date(day) AS data_review",
+            "enters IS NOT NULL AS has_reviews",
+            f"sum(enters.reviews) {so_far} + coalesce(sum(leaves.reviews) {later}, 0) AS reviews",
+            f"hll_union_agg(enters.sketch) {so_far} AS entered",
+            f"hll_union_agg(leaves.sketch) {later} AS not_left",
+        )
+        .where("has_reviews")
+        .selectExpr(
+            "data_review",
+            "reviews",
+            "hll_sketch_estimate(hll_union(entered, not_left, true)) AS customers",
+        )
     )
 
 

@@ -66,7 +66,9 @@ def product_stats(
     product: DataFrame, review: DataFrame, product_similar: DataFrame, product_categories: DataFrame
 ) -> DataFrame:
     """Each product's id with the three counts of ``product_details``."""
-    return product_details(product.select("id_product"), review, product_similar, product_categories)
+    return product_details(
+        product.select("id_product"), review, product_similar, product_categories
+    )
 
 
 def register_stats_view(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -116,7 +118,9 @@ def review_ranking(product: DataFrame, review: DataFrame) -> DataFrame:
 
 def reconcile_review_totals(product: DataFrame, review: DataFrame) -> DataFrame:
     """Each product's declared review count and average beside those of its loaded reviews."""
-    loaded = review.groupBy("id_product").agg(*exprs("count(*) AS n", "avg(rating) AS loaded_rating"))
+    loaded = review.groupBy("id_product").agg(
+        *exprs("count(*) AS n", "avg(rating) AS loaded_rating")
+    )
     return product.join(loaded, "id_product", "left").selectExpr(
         "id_product",
         "total_review",
@@ -135,21 +139,25 @@ def best_sellers_per_group(product: DataFrame, k: int = 10) -> DataFrame:
     return best.selectExpr("prod_group", "pos", "id_product", "title", "salesrank")
 
 
-def most_helpful_products(product: DataFrame, review: DataFrame, k: int = 10) -> DataFrame:
-    """Per group, the ``k`` products whose favourable reviews get most helpful votes on average."""
-    means = (
+def favourable_helpfulness(review: DataFrame) -> DataFrame:
+    """Per product, its favourable reviews with a count of helpful votes, and the mean count."""
+    return (
         review.where(f"{FAVOURABLE} AND helpful IS NOT NULL")
         .groupBy("id_product")
         .agg(*exprs("count(*) AS favourable_reviews", "avg(helpful) AS mean_helpful"))
-        .join(product.where("prod_group IS NOT NULL"), "id_product")
     )
+
+
+def most_helpful_products(product: DataFrame, review: DataFrame, k: int = 10) -> DataFrame:
+    """Per group, the ``k`` products whose favourable reviews get most helpful votes on average."""
+    grouped = product.where("prod_group IS NOT NULL")
+    means = favourable_helpfulness(review).join(grouped, "id_product")
     best = top_k_per_group(means, ["prod_group"], "mean_helpful DESC, id_product", k)
     return best.selectExpr("prod_group", "pos", "id_product", "favourable_reviews", "mean_helpful")
 
 
 def product_versions(staged_product: DataFrame) -> DataFrame:
-    """The distinct staged products, each with its ``copies`` and its id's number of ``versions``."""
+    """The distinct staged products, each with its ``copies`` and its id's ``versions``."""
     distinct = distinct_rows(staged_product, PRODUCT.columns, "row_no")
-    return lookup(distinct, count_by(distinct, "id_product", "versions"), ["id_product"], "left").selectExpr(
-        "first_row_no", *PRODUCT.columns, "copies", "versions"
-    )
+    counted = lookup(distinct, count_by(distinct, "id_product", "versions"), ["id_product"], "left")
+    return counted.selectExpr("first_row_no", *PRODUCT.columns, "copies", "versions")

@@ -1,6 +1,6 @@
 """Reports on the reviews themselves: repeats, highlights, trends and totals.
 
-Windows here run over rows already summed per day, so the calendar bounds their size.
+Windows here run over rows already summed per day or year, so the calendar bounds their size.
 """
 
 from __future__ import annotations
@@ -8,12 +8,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.functions.sql import ROWS_SO_FAR, exprs
+from shelfmark.functions.sql import ROWS_SO_FAR, exprs, zero_if_null
+from shelfmark.operators.frames import union_all
 from shelfmark.operators.joins import lookup
 from shelfmark.operators.ordering import top_k_per_group
 from shelfmark.reports.products import FAVOURABLE
 from shelfmark.schemas import REVIEW
 
+_CELL = ("prod_group", "review_year")
+
+# The grains of the totals and their keys, in the order of a cube's grouping ids.
+_GRAINS = {"group_year": _CELL, "group": ("prod_group",), "year": ("review_year",), "all": ()}
+
 
 def with_product_group(rows: DataFrame, product: DataFrame, how: str = "inner") -> DataFrame:
     """Add the ``prod_group`` of each row's product."""
@@ -39,7 +45,9 @@ def most_helpful_reviews(review: DataFrame, k: int = 5) -> DataFrame:
     rated = review.where("id_product IS NOT NULL AND rating BETWEEN 1 AND 5")
     sided = rated.selectExpr("*", f"IF({FAVOURABLE}, 'favourable', 'critical') AS side")
     best = top_k_per_group(sided, ["id_product", "side"], "helpful DESC NULLS LAST, id_review", k)
-    return best.selectExpr("id_product", "side", "pos", "id_review", "customer", "rating", "helpful")
+    return best.selectExpr(
+        "id_product", "side", "pos", "id_review", "customer", "rating", "helpful"
+    )
 
 
 def daily_rating_trend(review: DataFrame) -> DataFrame:
@@ -82,35 +90,59 @@ def review_bursts(review: DataFrame, min_reviews: int = 5, days_before: int = 28
 def review_totals_by_group_year(review: DataFrame, product: DataFrame) -> DataFrame:
     """Reviews, exact distinct products and customers, and mean rating by group and year.
 
-    ``grain`` tells the four levels apart: 'group_year', 'group', 'year' and 'all'. Products and
-    customers are each reduced to their distinct years first and rolled up on their own, since one
-    cube with two distinct counts would copy every review twelve times.
+    ``grain`` tells the four levels apart: 'group_year', 'group', 'year' and 'all'. A cube with two
+    distinct counts would shuffle every review twelve times. Instead each product and customer is
+    marked once per cell of each grain, and the cube only adds up those marks.
     """
-    dated = review.selectExpr("id_product", "customer", "rating", "year(data_review) AS review_year")
-    grain = "element_at(array('group_year', 'group', 'year', 'all'), INT(grouping_id()) + 1) AS grain"
-    product_years = dated.groupBy("id_product", "review_year").agg(
+    grouped = with_product_group(review, product, "left").selectExpr(
+        "id_product", "customer", "rating", "prod_group", "year(data_review) AS review_year"
+    )
+    volumes = grouped.groupBy(*_CELL).agg(
         *exprs("count(*) AS reviews", "sum(rating) AS stars", "count(rating) AS rated")
     )
-    totals = (
-        with_product_group(product_years, product, "left")
-        .cube("prod_group", "review_year")
+    parts = [
+        volumes,
+        _first_sightings(grouped, "id_product"),
+        _first_sightings(grouped, "customer"),
+    ]
+
+    def by_grain(template: str) -> str:
+        cases = (f"WHEN {n} THEN {template.format(grain)}" for n, grain in enumerate(_GRAINS))
+        return f"CASE grouping_id() {' '.join(cases)} END"
+
+    return (
+        union_all(parts, pad=True)
+        .cube(*_CELL)
         .agg(
             *exprs(
-                grain,
+                by_grain("'{}'") + " AS grain",
                 "sum(reviews) AS reviews",
-                "count(DISTINCT id_product) AS products",
+                by_grain("sum(id_product_{})") + " AS products",
+                by_grain("sum(customer_{})") + " AS customers",
                 "try_divide(sum(stars), sum(rated)) AS mean_rating",
             )
         )
+        .selectExpr(
+            "grain", *_CELL, "reviews", *zero_if_null("products", "customers"), "mean_rating"
+        )
     )
-    customers = (
-        with_product_group(dated.where("customer IS NOT NULL"), product, "left")
-        .selectExpr("customer", "prod_group", "review_year")
-        .distinct()
-        .cube("prod_group", "review_year")
-        .agg(F.expr(grain), F.expr("count(DISTINCT customer) AS customers"))
+
+
+def _first_sightings(rows: DataFrame, column: str) -> DataFrame:
+    """Per group and year, as ``<column>_<grain>``: the values that the grain first sees there."""
+    coarser = {f"{column}_{grain}": keys for grain, keys in _GRAINS.items() if keys != _CELL}
+    in_order = f"ORDER BY {', '.join(_CELL)}"
+    sightings = (
+        f"row_number() OVER (PARTITION BY {', '.join([column, *keys])} {in_order}) AS {name}"
+        for name, keys in coarser.items()
     )
-    cell = ["grain", "prod_group", "review_year"]
-    return lookup(totals, customers, cell, "left", nulls_match=True).selectExpr(
-        *cell, "reviews", "products", "coalesce(customers, 0) AS customers", "mean_rating"
+    firsts = (f"count_if({name} = 1) AS {name}" for name in coarser)
+    return (
+        rows.where(f"{column} IS NOT NULL")
+        .select(column, *_CELL)
+        .distinct()
+        .repartition(column)
+        .selectExpr(*_CELL, *sightings)
+        .groupBy(*_CELL)
+        .agg(*exprs(f"count(*) AS {column}_group_year", *firsts))
     )

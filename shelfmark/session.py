@@ -23,6 +23,9 @@ SETTINGS = {
     # Iterative and streaming jobs checkpoint often; let Spark remove what is no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
+    # Let the like stages of an iteration share one generated class, compiled once.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -22,8 +22,10 @@ def restore_dump(spark: SparkSession, data_dir: str, folder: str) -> str:
 def restore_staging(
     spark: SparkSession, data_dir: str, folder: str, tables: Sequence[Table] = TABLES
 ) -> str:
-    """Write these tables' ``csv_lines`` as CSV files to ``<folder>/staging``, and return that path."""
+    """Write these tables' ``csv_lines`` as files to ``<folder>/staging``, and return that path."""
     path = f"{folder}/staging"
     wanted = F.col("file_name").isin([table.csv_name for table in tables])
-    write_lines(read_table(spark, data_dir, "csv_lines").where(wanted), path, ["batch_no", "file_name"])
+    write_lines(
+        read_table(spark, data_dir, "csv_lines").where(wanted), path, ["batch_no", "file_name"]
+    )
     return path

@@ -32,7 +32,9 @@ def write_staging_csv(tables: Mapping[str, DataFrame], folder: str) -> None:
     def write(table: Table) -> None:
         # A row of one empty field is written as "", because readers skip blank lines.
         empty = "''" if len(table.fields) == 1 else "NULL"
-        values = (f"coalesce({csv_value(field)}, {empty}) AS {field.name}" for field in table.fields)
+        values = (
+            f"coalesce({csv_value(field)}, {empty}) AS {field.name}" for field in table.fields
+        )
         rows = tables[table.name].selectExpr(*values)
         rows.write.csv(f"{folder}/{table.csv_name}", mode="overwrite", **_DIALECT)
 
@@ -59,8 +61,10 @@ def export_report_csv(report: DataFrame, name: str, folder: str) -> None:
     report.write.csv(path, mode="overwrite", header=True, emptyValue="", **_DIALECT)
 
 
-def read_report_csv(spark: SparkSession, name: str, folder: str, schema: str) -> DataFrame:
-    """Read a saved report, failing if its header does not name the columns of ``schema``."""
+def read_report_csv(
+    spark: SparkSession, name: str, folder: str, schema: str | None = None
+) -> DataFrame:
+    """Read a saved report as text, or with a ``schema`` that its header must agree with."""
     path = _report_path(folder, name)
     return spark.read.csv(path, schema, header=True, enforceSchema=False, **_STRICT_READ)
 

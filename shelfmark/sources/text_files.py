@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.sql import exprs
 from shelfmark.functions.text import natural_order
-from shelfmark.operators.joins import broadcast_if_small
+from shelfmark.operators.joins import checkpoint_for_join
 from shelfmark.schemas import TABLES
-from shelfmark.scratch import checkpoint, save
+from shelfmark.scratch import save
 
 # monotonically_increasing_id() keeps the task's number above this many bits.
 _ROW_BITS = 33
@@ -99,6 +99,6 @@ def _number_lines(text: DataFrame, labels: Mapping[str, str], scratch: str | Non
         f"""shiftright(place, {_ROW_BITS}) = shiftright(first_place, {_ROW_BITS})
             AND place - first_place BETWEEN 0 AND size - 1"""
     )
-    return landed.join(broadcast_if_small(checkpoint(splits)), in_split).selectExpr(
+    return landed.join(checkpoint_for_join(splits), in_split).selectExpr(
         *labels, "lines_before + place - first_place + 1 AS line_no", "line_text"
     )

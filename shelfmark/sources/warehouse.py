@@ -60,7 +60,7 @@ class Warehouse(Mapping[str, DataFrame]):
         return [f"{self.root}/{folder}" for folder in entry["folders"]]
 
     def has_applied(self, name: str, source: str, batch: int = 0) -> bool:
-        """Whether a table has taken in this or a later batch of ``source`` since it was replaced."""
+        """Whether a table holds this or a later batch of ``source``."""
         return name in self and self._manifest[name]["applied"].get(source, -1) >= batch
 
     @contextmanager

@@ -16,7 +16,7 @@ from shelfmark.operators.constraints import (
 )
 from shelfmark.operators.frames import union_all, where_parsed
 from shelfmark.operators.joins import lookup
-from shelfmark.schemas import PRODUCT, TABLES, Table
+from shelfmark.schemas import PRODUCT, TABLES, ForeignKey, Table
 from shelfmark.scratch import checkpoint_all
 
 LINE_KEY = ("batch_no", "file_name", "line_no")
@@ -37,7 +37,10 @@ def parse_lines(lines: DataFrame, table: Table) -> DataFrame:
             *LINE_KEY,
             "line_text",
             "fields IS NULL AS broken",
-            *(f"{unquoted(f'fields[{n}]')} AS raw_{name}" for n, name in enumerate(table.field_names)),
+            *(
+                f"{unquoted(f'fields[{n}]')} AS raw_{name}"
+                for n, name in enumerate(table.field_names)
+            ),
         )
     )
     broken = "array(struct('*' AS field, 'broken' AS problem, line_text AS raw_text))"
@@ -53,7 +56,9 @@ def parse_lines(lines: DataFrame, table: Table) -> DataFrame:
 def readable_rows(lines: DataFrame, tables: Sequence[Table] = TABLES) -> dict[str, DataFrame]:
     """Each table's readable lines as typed rows, parsed once."""
     parsed = (
-        where_parsed(parse_lines(lines, table), "readable").selectExpr(*LINE_KEY, *table.field_names)
+        where_parsed(parse_lines(lines, table), "readable").selectExpr(
+            *LINE_KEY, *table.field_names
+        )
         for table in tables
     )
     return {table.name: rows for table, rows in zip(tables, checkpoint_all(*parsed))}
@@ -61,7 +66,9 @@ def readable_rows(lines: DataFrame, tables: Sequence[Table] = TABLES) -> dict[st
 
 def type_violations(lines: DataFrame) -> DataFrame:
     """One row per broken line, and per unreadable or over-long field of the other lines."""
-    checked = union_all(parse_lines(lines, table).selectExpr(*LINE_KEY, "faults") for table in TABLES)
+    checked = union_all(
+        parse_lines(lines, table).selectExpr(*LINE_KEY, "faults") for table in TABLES
+    )
     return list_faults(checked, *LINE_KEY)
 
 
@@ -79,10 +86,11 @@ def key_violations(lines: DataFrame) -> DataFrame:
 def foreign_key_violations(lines: DataFrame) -> DataFrame:
     """One row per line and foreign-key field whose value no parent row has."""
     rows = readable_rows(lines)
-    return union_all(
-        check_foreign_keys(rows[table.name], key.column, rows[key.parent], key.parent_column).selectExpr(
-            *LINE_KEY, f"'{key.column}' AS field", f"CAST({key.column} AS STRING) AS missing_value"
+
+    def orphans(table: Table, key: ForeignKey) -> DataFrame:
+        child, parent = rows[table.name], rows[key.parent]
+        return check_foreign_keys(child, key.column, parent, key.parent_column).selectExpr(
+            *LINE_KEY, f"'{key.column}' AS field", f"STRING({key.column}) AS missing_value"
         )
-        for table in TABLES
-        for key in table.foreign_keys
-    )
+
+    return union_all(orphans(table, key) for table in TABLES for key in table.foreign_keys)

@@ -9,7 +9,9 @@ from shelfmark.sources.tables import SCHEMAS
 from shelfmark.sources.text_files import with_origin
 
 
-def read_feed(spark: SparkSession, path: str, table: str, max_files: int | None = None) -> DataFrame:
+def read_feed(
+    spark: SparkSession, path: str, table: str, max_files: int | None = None
+) -> DataFrame:
     """Stream the Parquet folder or file at ``path`` with the fixed schema of a staged ``table``.
 
     A micro-batch takes all new files, or the oldest ``max_files`` of them.

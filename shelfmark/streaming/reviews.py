@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfmark.functions.sql import EARLIER_ROWS, exprs
 from shelfmark.operators.constraints import flag_orphans
 from shelfmark.operators.frames import count_by, with_counts
-from shelfmark.operators.joins import lookup, narrow_to
+from shelfmark.operators.joins import Batch, lookup
 from shelfmark.operators.ordering import with_earlier_max
 from shelfmark.reports.reviews import with_product_group
 from shelfmark.schemas import MAX_CUSTOMER_ID, REVIEW
@@ -57,8 +57,10 @@ def keep_review_counts(
 
     def write_batch(streamed: DataFrame, transaction: Transaction) -> None:
         streamed = checkpoint(streamed)
-        known = REVIEW_COUNTS.read(warehouse, near=streamed).drop("new_reviews")
-        changed = REVIEW_COUNTS.upsert(warehouse, transaction, totalled(known.join(streamed, "id_product")))
+        known = REVIEW_COUNTS.read(warehouse, near=Batch(streamed)).drop("new_reviews")
+        changed = REVIEW_COUNTS.upsert(
+            warehouse, transaction, totalled(known.join(streamed, "id_product"))
+        )
         rivals = leaders(changed).unionByName(warehouse[TOP_PRODUCTS])
         latest = rivals.groupBy("id_product").agg(F.expr("max(downloaded) AS downloaded"))
         transaction.replace({TOP_PRODUCTS: leaders(latest)})
@@ -67,7 +69,9 @@ def keep_review_counts(
         products = product.selectExpr("id_product", "0L AS new_reviews")
         stored = with_counts(products, "id_product", {"stored_reviews": review})
         with warehouse.transaction() as opening:
-            opening.replace({TOP_PRODUCTS: leaders(REVIEW_COUNTS.upsert(warehouse, opening, totalled(stored)))})
+            opening.replace(
+                {TOP_PRODUCTS: leaders(REVIEW_COUNTS.upsert(warehouse, opening, totalled(stored)))}
+            )
     streamed_so_far = count_by(feed, "id_product", "new_reviews")
     return start_stream(streamed_so_far, warehouse, REVIEW_COUNTS.name, write_batch, every)
 
@@ -92,8 +96,11 @@ def validate_reviews(
                        ELSE 'accepted' END AS verdict"""
 
     def write_batch(batch: DataFrame, transaction: Transaction) -> None:
-        flagged = flag_orphans(batch, "id_product", product, "id_product")
-        flagged = flag_orphans(flagged, "customer", customer, "id_customer")
+        arrived = Batch(batch)
+        products = arrived.narrow(product, ["id_product"])
+        customers = arrived.narrow(customer, ["id_customer"], own=["customer"])
+        flagged = flag_orphans(batch, "id_product", products, "id_product")
+        flagged = flag_orphans(flagged, "customer", customers, "id_customer")
         judged = checkpoint(flagged.selectExpr(*batch.columns, verdict))
         transaction.append(
             {
@@ -122,8 +129,10 @@ def pass_distinct_reviews(
         known = review.selectExpr(*fields)
         if DISTINCT in warehouse:
             known = known.unionByName(warehouse[DISTINCT])
-        repeats = narrow_to(known, arrived, fields).distinct()
-        transaction.append({DISTINCT: lookup(arrived, repeats, fields, "left_anti", nulls_match=True)})
+        repeats = Batch(arrived).narrow(known, fields).distinct()
+        transaction.append(
+            {DISTINCT: lookup(arrived, repeats, fields, "left_anti", nulls_match=True)}
+        )
 
     return start_stream(feed, warehouse, DISTINCT, write_batch, every)
 
@@ -138,7 +147,8 @@ def keep_weekly_group_ratings(
     sums = ("reviews", "stars", "rated")
 
     def write_batch(batch: DataFrame, transaction: Transaction) -> None:
-        parts = with_product_group(batch.where("data_review IS NOT NULL"), product).selectExpr(
+        products = Batch(batch).narrow(product, ["id_product"])
+        parts = with_product_group(batch.where("data_review IS NOT NULL"), products).selectExpr(
             "date_sub(data_review, weekday(data_review)) AS week_start",
             "prod_group",
             "1 AS reviews",
@@ -147,8 +157,12 @@ def keep_weekly_group_ratings(
         )
         if WEEKLY_RATINGS in warehouse:
             parts = parts.unionByName(warehouse[WEEKLY_RATINGS].drop("mean_rating"))
-        weeks = parts.groupBy("week_start", "prod_group").agg(*exprs(*(f"sum({s}) AS {s}" for s in sums)))
-        transaction.replace({WEEKLY_RATINGS: weeks.selectExpr("*", "try_divide(stars, rated) AS mean_rating")})
+        weeks = parts.groupBy("week_start", "prod_group").agg(
+            *exprs(*(f"sum({s}) AS {s}" for s in sums))
+        )
+        transaction.replace(
+            {WEEKLY_RATINGS: weeks.selectExpr("*", "try_divide(stars, rated) AS mean_rating")}
+        )
 
     return start_stream(feed, warehouse, WEEKLY_RATINGS, write_batch, every)
 
@@ -170,7 +184,9 @@ def flag_late_reviews(
     def write_batch(batch: DataFrame, transaction: Transaction) -> None:
         carried = warehouse[FEED_CLOCK].first().feed_date if FEED_CLOCK in warehouse else None
         before_batch = F.lit(carried).cast("date")
-        dated = batch.where("data_review IS NOT NULL").selectExpr("row_no", "id_product", "data_review")
+        dated = batch.where("data_review IS NOT NULL").selectExpr(
+            "row_no", "id_product", "data_review"
+        )
         late = (
             with_earlier_max(dated, ["row_no"], "data_review", "feed_date")
             .withColumn("feed_date", F.greatest("feed_date", before_batch))
@@ -198,11 +214,13 @@ def keep_review_sprees(
             batch.where("customer IS NOT NULL AND data_review IS NOT NULL")
             .groupBy("customer", "data_review")
             .agg(F.expr("count(*) AS reviews"))
-            .selectExpr("customer", "data_review AS first_day", "data_review AS last_day", "reviews")
+            .selectExpr(
+                "customer", "data_review AS first_day", "data_review AS last_day", "reviews"
+            )
         )
         if SPREES.name in warehouse:
             spans = checkpoint(spans)
-            stored = SPREES.read(warehouse, near=spans).join(spans, "customer", "left_semi")
+            stored = SPREES.read(warehouse, near=Batch(spans)).join(spans, "customer", "left_semi")
             spans = spans.unionByName(stored)
         SPREES.upsert(warehouse, transaction, _merge_spans(spans, max_gap_days))
 

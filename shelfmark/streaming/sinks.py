@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfmark.operators.joins import narrow_to
+from shelfmark.operators.joins import Batch
 from shelfmark.sources.warehouse import Transaction, Warehouse
 
 BatchWriter = Callable[[DataFrame, Transaction], None]
@@ -60,11 +60,11 @@ class KeyedTable:
     keys: Sequence[str]
     fold_every: int = 16
 
-    def read(self, warehouse: Warehouse, near: DataFrame | None = None) -> DataFrame:
-        """The current rows; given a stored batch as ``near``, at least those with its keys."""
+    def read(self, warehouse: Warehouse, near: Batch | None = None) -> DataFrame:
+        """The current rows; given a batch as ``near``, at least those with its keys."""
         rows = warehouse[self.name]
         if near is not None:
-            rows = narrow_to(rows, near, self.keys)
+            rows = near.narrow(rows, self.keys)
         if len(warehouse.folders(self.name)) > 1:
             rows = self._latest(rows)
         return rows.drop("_version")

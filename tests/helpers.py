@@ -64,12 +64,13 @@ def sort_rows(rows) -> list[tuple]:
     return sorted(map(tuple, rows), key=key)
 
 
-def assert_same_rows(actual, expected) -> None:
+def assert_same_rows(actual, expected, where: str = "") -> None:
     """Equal as multisets, with floats equal up to the order in which they were summed."""
     actual, expected = sort_rows(actual), sort_rows(expected)
     for got, wanted in zip(actual, expected):
-        assert len(got) == len(wanted) and all(map(_close, got, wanted)), f"{got} != {wanted}"
-    assert len(actual) == len(expected)
+        same = len(got) == len(wanted) and all(map(_close, got, wanted))
+        assert same, f"{got} != {wanted} {where}"
+    assert len(actual) == len(expected), f"{len(actual)} rows, not {len(expected)} {where}"
 
 
 def _close(got, wanted) -> bool:
@@ -82,7 +83,9 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with the folder's tables as views."""
     connection = duckdb.connect()
     for name in SCHEMAS:
-        connection.read_parquet(table_path(data_dir, name)).create_view(STORED_NAMES.get(name, name))
+        connection.read_parquet(table_path(data_dir, name)).create_view(
+            STORED_NAMES.get(name, name)
+        )
     return connection
 
 
@@ -92,7 +95,7 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
         expected = connection.sql(query_sql(name))
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
         assert result.dtypes == list(zip(expected.columns, types))
-        assert_same_rows(result.collect(), expected.fetchall())
+        assert_same_rows(result.collect(), expected.fetchall(), f"in {data_dir}")
 
 
 @contextmanager
@@ -135,6 +138,8 @@ def catalog_rows(tables) -> dict[str, list[tuple]]:
 @contextmanager
 def stop_before_publishing():
     """Expect the block to fail the way a job does that dies after writing but before publishing."""
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(
+        Exception, match="stopped on purpose"
+    ):
         patch.setattr(Location, "publish_text", Mock(side_effect=OSError("stopped on purpose")))
         yield

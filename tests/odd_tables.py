@@ -161,17 +161,31 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
     asins = [None, "0473951586", "473951586", "", *(f"A{n}" for n in range(24))]
     titles = [None, "", " padded ", 'a "b", \\', '"', "two\nlines\r\nand\rmore", "NULL", "é🎵", "#"]
     groups = [None, "Book", "Book", "book", "Ｚ", "🎵"]
-    customers = [None, "", " ", "c1", "ABCDEFGHIJKLMNO", *["GUEST"] * 6, *(f"C{n}" for n in range(12))]
+    customers = [
+        None,
+        "",
+        " ",
+        "c1",
+        "ABCDEFGHIJKLMNO",
+        *["GUEST"] * 6,
+        *(f"C{n}" for n in range(12)),
+    ]
     days = [None, *(date(2023, 12, 30) + timedelta(n) for n in (-400, -29, -28, 0, 0, 1, 2, 5, 19))]
 
     def product(id_product):
-        rank, average = pick([None, -1, 0, 100, 101, 101, 500, 900]), pick([None, 3.0, 4.5, 1e-7, 1e21])
-        return id_product, pick(asins), pick(titles), pick(groups), pick([None, 0, 9]), rank, average
+        rank, average = pick([None, -1, 0, 100, 101, 101, 500, 900]), pick(
+            [None, 3.0, 4.5, 1e-7, 1e21]
+        )
+        return id_product, pick(asins), pick(titles), pick(groups), pick(
+            [None, 0, 9]
+        ), rank, average
 
     def review():
         id_product = pick([None, 999, *[7] * 12, *ids[:24]])
         votes, helpful = pick([None, -1, 0, 4]), pick([None, -2, 3, 2**31 - 1])
-        return id_product, pick(days), pick(customers), pick([None, 0, 1, 4, 5, 5, 10]), votes, helpful
+        return id_product, pick(days), pick(customers), pick(
+            [None, 0, 1, 4, 5, 5, 10]
+        ), votes, helpful
 
     reviews = [review() for _ in range(300)]
     reviews += rng.choices(reviews, k=40)
@@ -183,7 +197,13 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
     categories = [
         (1, "Root", None),
         *((n, pick([None, "", "General"]), n - 1) for n in range(2, 12)),
-        *[(20, "Loop", 21), (21, "Loop", 22), (22, "Loop", 20), (23, "Under", 22), (24, "Self", 24)],
+        *[
+            (20, "Loop", 21),
+            (21, "Loop", 22),
+            (22, "Loop", 20),
+            (23, "Under", 22),
+            (24, "Self", 24),
+        ],
         *[(30, "Orphan", 99), (31, "Under", 30)],
     ]
     staged_categories = [

@@ -75,5 +75,7 @@ SAMPLE_TABLES = {
 
 def record(id_product, asin, *customers: str) -> str:
     """A short record with one review by each of ``customers``."""
-    reviews = (f"  2020-1-1  cutomer: {name}  rating: 5  votes: 0  helpful: 0\n" for name in customers)
+    reviews = (
+        f"  2020-1-1  cutomer: {name}  rating: 5  votes: 0  helpful: 0\n" for name in customers
+    )
     return f"Id: {id_product}\nASIN: {asin}\n{''.join(reviews)}"

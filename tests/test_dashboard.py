@@ -29,7 +29,9 @@ def test_a_failed_report_does_not_stop_the_others(spark, tmp_path):
 
     assert [status.row_count for status in statuses] == [None, None, 0, 1, 4, 1]
     assert "prodcut" in statuses[0].error
-    assert read_csv_parts(output / "01_contagem_total_produtos.csv") == [[["total_de_produtos"], ["4"]]]
+    assert read_csv_parts(output / "01_contagem_total_produtos.csv") == [
+        [["total_de_produtos"], ["4"]]
+    ]
     assert read_csv_parts(output / "02_top_5_produtos_com_mais_reviews.csv") == [TOP_FIVE]
     assert read_csv_parts(output / "03_quantidade_de_review.csv") == [[["count"], ["4"]]]
 
@@ -67,7 +69,9 @@ def test_command_line_from_dump_to_reports(spark, tmp_path, capsys):
     assert main(["audit", "--data-dir", tables]) == 0
 
     broken = write_text(tmp_path / "broken.sql", "SELECT nothing FROM product")
-    assert main(["report", "--data-dir", tables, *output, "--product-asin", "NEW", "--sql", broken]) == 1
+    assert main(
+        ["report", "--data-dir", tables, *output, "--product-asin", "NEW", "--sql", broken]
+    ) == 1
     assert read_csv_parts(tmp_path / "out" / "product_by_asin.csv")[-1][1][:2] == ["4", "NEW"]
 
     assert main(["query", "category_paths", "--data-dir", tables]) == 0

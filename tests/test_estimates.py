@@ -20,14 +20,18 @@ def exact(data_dir, sql):
 
 def assert_close_counts(estimated, expected):
     assert [row[:2] for row in estimated] == [row[:2] for row in expected]
-    assert [row[2] for row in estimated] == pytest.approx([row[2] for row in expected], rel=0.04, abs=1)
+    assert [row[2] for row in estimated] == pytest.approx(
+        [row[2] for row in expected], rel=0.04, abs=1
+    )
 
 
 def test_category_reviewers(spark, data_dir):
     sql = """SELECT id_category_son, count(*), count(DISTINCT customer)
              FROM product_categories JOIN review USING (id_product)
              WHERE customer IS NOT NULL GROUP BY ALL"""
-    assert_close_counts(rows_of(analytics.approx_category_reviewers(spark, data_dir)), exact(data_dir, sql))
+    assert_close_counts(
+        rows_of(analytics.approx_category_reviewers(spark, data_dir)), exact(data_dir, sql)
+    )
 
 
 def test_active_reviewers(spark, data_dir):
@@ -35,15 +39,21 @@ def test_active_reviewers(spark, data_dir):
              SELECT today, count(*), count(DISTINCT customer)
              FROM (SELECT DISTINCT data_review AS today FROM dated)
              JOIN dated ON data_review BETWEEN today - 29 AND today GROUP BY ALL"""
-    assert_close_counts(rows_of(analytics.approx_active_reviewers(spark, data_dir)), exact(data_dir, sql))
+    assert_close_counts(
+        rows_of(analytics.approx_active_reviewers(spark, data_dir)), exact(data_dir, sql)
+    )
 
 
 def test_vote_quantiles(spark, data_dir):
     sql = """SELECT prod_group, rating, count(*), list(votes ORDER BY votes)
              FROM review JOIN product USING (id_product) WHERE votes IS NOT NULL GROUP BY ALL"""
-    estimated, expected = rows_of(analytics.approx_vote_quantiles(spark, data_dir)), exact(data_dir, sql)
+    estimated, expected = rows_of(
+        analytics.approx_vote_quantiles(spark, data_dir)
+    ), exact(data_dir, sql)
 
     assert [row[:3] for row in estimated] == [row[:3] for row in expected]
     for row, (*_, n, votes) in zip(estimated, expected):
         for q, value in zip((0.5, 0.9, 0.99), row[3:]):
-            assert value in votes[max(math.floor((q - 0.005) * n) - 1, 0) : math.ceil((q + 0.005) * n)]
+            assert value in votes[
+                max(math.floor((q - 0.005) * n) - 1, 0) : math.ceil((q + 0.005) * n)
+            ]

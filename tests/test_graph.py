@@ -22,7 +22,9 @@ def stored_graph(data_dir):
         asins = dict(tables.sql("SELECT id_product, asin FROM product").fetchall())
         listed = tables.sql("FROM product_similar").fetchall()
     owners = adjacency((asin, node) for node, asin in asins.items())
-    return list(asins), [(src, dst) for src, asin in listed if src in asins for dst in owners[asin] - {src}]
+    return list(asins), [
+        (src, dst) for src, asin in listed if src in asins for dst in owners[asin] - {src}
+    ]
 
 
 def assert_named_by_lowest_id(rows, nodes):
@@ -58,12 +60,16 @@ def test_communities_stay_inside_components(spark, odd_dir):
 
     assert_named_by_lowest_id(rows, nodes)
     islands = connected_groups(links)
-    assert all(any(group <= island for island in islands) for group in groups_of([row[:2] for row in rows]))
+    assert all(
+        any(group <= island for island in islands) for group in groups_of([row[:2] for row in rows])
+    )
 
 
 def test_communities_have_high_modularity(spark, sample_dir):
     edges = {frozenset(link) for link in stored_graph(sample_dir)[1]}
-    community = dict(rows_of(graph.similar_communities(spark, sample_dir), "id_product", "id_community"))
+    community = dict(
+        rows_of(graph.similar_communities(spark, sample_dir), "id_product", "id_community")
+    )
 
     inside = sum(community[a] == community[b] for a, b in edges) / len(edges)
     ends = Counter(community[node] for edge in edges for node in edge)
@@ -71,7 +77,9 @@ def test_communities_have_high_modularity(spark, sample_dir):
 
 
 def test_components_of_long_chains_and_a_hub(spark):
-    edges = [(n, n + 1) for n in range(3_000) if n != 1_700] + [(n, -1) for n in range(4_000, 6_000)]
+    edges = [(n, n + 1) for n in range(3_000) if n != 1_700] + [
+        (n, -1) for n in range(4_000, 6_000)
+    ]
     labels = components.label_components(frame(spark, EDGES, edges))
     assert groups_of(labels.collect()) == connected_groups(edges)
 
@@ -80,7 +88,9 @@ def test_components_of_long_chains_and_a_hub(spark):
 def test_strong_components_of_a_long_ring_and_a_chain_of_cycles(spark, local_edges):
     ring = [(n, (n + 1) % 500) for n in range(500)]
     cycles = [(n, n + 1) for n in range(499, 560)] + [(n + 2, n) for n in range(500, 558, 4)]
-    labels = strong_components.label_strong_components(frame(spark, EDGES, ring + cycles), local_edges)
+    labels = strong_components.label_strong_components(
+        frame(spark, EDGES, ring + cycles), local_edges
+    )
     assert groups_of(labels.collect()) == strong_groups(ring + cycles)
 
 
@@ -93,4 +103,6 @@ def test_nearest_target_along_long_two_way_chains(spark):
     expected = [(node, *min((hops[target][node], target) for target in targets)) for node in ids]
 
     nodes = frame(spark, "node BIGINT, is_target BOOLEAN", [(n, n in targets) for n in [-1, *ids]])
-    assert rows_of(nearest_target(nodes, frame(spark, EDGES, edges))) == [(-1, None, None), *sorted(expected)]
+    assert rows_of(
+        nearest_target(nodes, frame(spark, EDGES, edges))
+    ) == [(-1, None, None), *sorted(expected)]

@@ -93,11 +93,15 @@ def test_bad_rows_are_quarantined_and_the_rest_is_consistent(spark, odd_dir, tmp
     ]
     assert (2, 14, "node", "category_name too_long: " + "n" * 101) in quarantine
     review_lines = 13
-    assert warehouse["review"].count() + sum(row[2] == "review" for row in quarantine) == review_lines
+    assert warehouse["review"].count() + sum(
+        row[2] == "review" for row in quarantine
+    ) == review_lines
 
 
 def test_old_tables_stay_until_a_load_completes(spark, sample, tmp_path, tables_dir):
-    old = catalog_rows(load_catalog(spark, write_text(tmp_path / "old.txt", record(9, "OLD", "C")), tables_dir))
+    old = catalog_rows(
+        load_catalog(spark, write_text(tmp_path / "old.txt", record(9, "OLD", "C")), tables_dir)
+    )
 
     clashing = write_text(tmp_path / "bad.txt", record(1, "A") + record(2, "A"))
     with pytest.raises(LoadRefused, match="file 1, line 3: asin"):
@@ -151,7 +155,9 @@ def test_bulk_load_passes_rejections_down_with_reasons(spark, odd_dir, tmp_path,
     warehouse = load_staging_csv(spark, restore_staging(spark, odd_dir, str(tmp_path)), tables_dir)
 
     assert audit_catalog(warehouse).where("violations > 0").collect() == []
-    assert rows_of(warehouse["review"], "id_review", "id_product") == [(1, 1), (2, None), (3, 1), (4, 4)]
+    assert rows_of(
+        warehouse["review"], "id_review", "id_product"
+    ) == [(1, 1), (2, None), (3, 1), (4, 4)]
     reasons = dict(rows_of(warehouse["csv_quarantine"], "line_text", "reason"))
     assert reasons[",A1,no key,,,,"] == "null key"
     assert reasons["14,Chain,13"] == "id_category_father not in categories"

@@ -22,14 +22,21 @@ def append_monday(warehouse, staged):
             {"null key", "category_name too_long", "an ancestor is missing"},
         ),
         (merge.merge_customers, "customer", "staged_review", {"id_customer too_long"}),
-        (append_monday, "review", "staged_review", {"customer too_long", "id_product not in product"}),
+        (
+            append_monday,
+            "review",
+            "staged_review",
+            {"customer too_long", "id_product not in product"},
+        ),
     ],
 )
 def test_stopped_and_repeated_merges_add_rows_once(
     spark, odd_dir, tmp_path, job, table, staged_table, reasons
 ):
     root, quarantine = str(tmp_path), f"{table}_quarantine"
-    stored = create_warehouse(spark, root, read_tables(spark, odd_dir, "product", table))[table].count()
+    stored = create_warehouse(
+        spark, root, read_tables(spark, odd_dir, "product", table)
+    )[table].count()
     staged = read_table(spark, odd_dir, staged_table)
 
     with stop_before_publishing():
@@ -63,7 +70,9 @@ def test_a_new_crawl_adds_only_what_is_unseen(spark, tmp_path):
     warehouse = create_warehouse(spark, str(tmp_path / "tables"), stored)
     # A made-up second crawl: changed votes and title, a new product, a clash and a new review.
     changed = SAMPLE.replace("votes:  10", "votes:  99").replace("Night Songs", "Day Songs")
-    text = changed + record(5, "NEW", "Z", "Z") + record(6, "0000000011", "LOST") + record(1, "", "A")
+    text = changed + record(5, "NEW", "Z", "Z") + record(
+        6, "0000000011", "LOST"
+    ) + record(1, "", "A")
     crawl = write_text(tmp_path / "crawl.txt", text)
 
     for _ in range(2):
@@ -71,4 +80,6 @@ def test_a_new_crawl_adds_only_what_is_unseen(spark, tmp_path):
         assert rows_of(warehouse["product"]) == [*SAMPLE_TABLES["product"], (5, "NEW", *[None] * 5)]
         added = rows_of(warehouse["review"], "id_review", "id_product", "customer")[4:]
         assert added == [(5, 5, "Z"), (6, 1, "A")]
-        assert rows_of(warehouse["dump_quarantine"], "id_product", "item") == [(6, "record"), (6, "review")]
+        assert rows_of(
+            warehouse["dump_quarantine"], "id_product", "item"
+        ) == [(6, "record"), (6, "review")]

@@ -50,7 +50,10 @@ def test_predictions_beat_the_mean(sample, predict, usable, target, column, boun
 
 @pytest.mark.parametrize(
     "predict, usable, answer, lowest, highest",
-    [(effects.predict_ratings, RATED, "rating", 1, 5), (effects.predict_helpfulness, VOTED, "helpful", 0, 1)],
+    [
+        (effects.predict_ratings, RATED, "rating", 1, 5),
+        (effects.predict_helpfulness, VOTED, "helpful", 0, 1),
+    ],
 )
 def test_predictions_ignore_later_answers(odd, predict, usable, answer, lowest, highest):
     review = odd["review"]
@@ -74,7 +77,18 @@ def test_groups_are_predicted_better_than_by_the_largest(sample):
 
 
 def test_classifier_equals_one_refit_per_product(spark):
-    titles = ["Red river", "red HILL", "hill road", "", "blue song", "Blue tune", "song é", "river song", "?", "tune"]
+    titles = [
+        "Red river",
+        "red HILL",
+        "hill road",
+        "",
+        "blue song",
+        "Blue tune",
+        "song é",
+        "river song",
+        "?",
+        "tune",
+    ]
     groups = ["Book", "Book", "Book", "Book", "Music", "Music", "music", None, None, "Book"]
     words = [set(re.findall(r"\w+", title.lower())) for title in titles]
     smoothing, vocabulary = product_groups.SMOOTHING, len(set().union(*words)) + 1
@@ -83,22 +97,37 @@ def test_classifier_equals_one_refit_per_product(spark):
         others = [words[n] for n in range(len(titles)) if n != held_out and groups[n] == group]
         counts = Counter(word for title in others for word in title)
         total = counts.total() + smoothing * vocabulary
-        return len(others) * math.prod((counts[word] + smoothing) / total for word in words[held_out])
+        return len(others) * math.prod(
+            (counts[word] + smoothing) / total for word in words[held_out]
+        )
 
-    product = frame(spark, "product", [(n, None, *row) for n, row in enumerate(zip(titles, groups))])
-    expected = [(n, max(["Book", "Music", "music"], key=lambda g: score(n, g))) for n in range(len(titles))]
-    assert rows_of(product_groups.classify_product_group(product), "id_product", "predicted_group") == expected
+    product = frame(
+        spark, "product", [(n, None, *row) for n, row in enumerate(zip(titles, groups))]
+    )
+    expected = [
+        (n, max(["Book", "Music", "music"], key=lambda g: score(n, g))) for n in range(len(titles))
+    ]
+    assert rows_of(
+        product_groups.classify_product_group(product), "id_product", "predicted_group"
+    ) == expected
 
 
 def test_a_lone_example_teaches_others_but_not_itself(spark):
-    product = frame(spark, "product", [(1, None, "one", "Book"), (2, None, "two"), (3, None, None, "Toy")])
-    assert rows_of(product_groups.classify_product_group(product)) == [(1, "Book", None), (2, None, "Book")]
+    product = frame(
+        spark, "product", [(1, None, "one", "Book"), (2, None, "two"), (3, None, None, "Toy")]
+    )
+    assert rows_of(product_groups.classify_product_group(product)) == [
+        (1, "Book", None),
+        (2, None, "Book"),
+    ]
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_segments_are_compact(spark, data_root, scale):
     rows = segment_reviewers(read_catalog(spark, str(data_root / scale))["review"]).collect()
-    points = np.array([(math.log(r.reviews), r.mean_rating, math.log1p(r.helpful_votes)) for r in rows])
+    points = np.array(
+        [(math.log(r.reviews), r.mean_rating, math.log1p(r.helpful_votes)) for r in rows]
+    )
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     segments = np.array([row.segment for row in rows])
 
@@ -149,7 +178,9 @@ def test_every_customer_gets_ten_unreviewed_products_if_there_are_that_many(odd)
 
 
 def propose(tables, product_similar):
-    return predict_similar_links(tables["product"], product_similar, tables["product_categories"], tables["review"])
+    return predict_similar_links(
+        tables["product"], product_similar, tables["product_categories"], tables["review"]
+    )
 
 
 def test_proposed_links_recover_hidden_lists(sample):
@@ -170,7 +201,9 @@ def test_each_product_without_a_list_gets_five_other_products(odd, lists):
 
     rows = rows_of(propose(odd, product_similar))
 
-    assert [row[:2] for row in rows] == [(product, pos) for product in wanting for pos in range(1, 6)]
+    assert [row[:2] for row in rows] == [
+        (product, pos) for product in wanting for pos in range(1, 6)
+    ]
     for product, _, similar, asin, probability in rows:
         assert similar != product and asin is not None and asin == asins[similar]
         assert 0 <= probability <= 1

@@ -25,7 +25,9 @@ def test_lookup_lets_spark_split_a_hot_key(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         "spark.sql.shuffle.partitions": "32",
     }
-    rows = spark.range(0, 90_000, 1, 8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS load")
+    rows = spark.range(0, 90_000, 1, 8).selectExpr(
+        "IF(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS load"
+    )
     with settings(spark, tiny_partitions):
         joined = joins.lookup(rows, count_by(rows, "key", "n"), ["key"])
         result = joined.groupBy("key").max("n", "load").orderBy("key").limit(1)
@@ -43,24 +45,29 @@ def test_lookup_matches_nulls_only_on_request(spark, nulls_match, found):
 
 def test_nothing_above_the_size_limit_is_broadcast(spark, monkeypatch):
     stored, batch = spark.range(10), spark.range(3)
-    assert rows_of(joins.narrow_to(stored, batch, ["id"])) == [(0,), (1,), (2,)]
-    assert joins.broadcast_if_small(batch, max_rows=3) is not batch
+    assert rows_of(joins.Batch(batch).narrow(stored, ["id"])) == [(0,), (1,), (2,)]
+    assert joins.broadcast_if_small(batch) is not batch
 
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 2)
-    assert joins.narrow_to(stored, batch, ["id"]) is stored
-    assert joins.broadcast_if_small(batch, max_rows=2) is batch
+    assert joins.Batch(batch).narrow(stored, ["id"]) is stored
+    assert joins.broadcast_if_small(batch) is batch
 
 
 def test_insert_ignores_conflicts(spark):
     stored = frame(spark, "id INT, name STRING", [(1, "stored")])
-    staged = frame(spark, "n INT, id INT, name STRING", [(1, 1, "late"), (3, 2, "second"), (2, 2, None)])
+    staged = frame(
+        spark, "n INT, id INT, name STRING", [(1, 1, "late"), (3, 2, "second"), (2, 2, None)]
+    )
     merged = conflicts.insert_ignore_conflicts(stored, staged, ["id"], "n")
     assert rows_of(merged) == [(1, "stored"), (2, None)]
 
 
 def test_numbers_and_running_maxima_cross_partitions(spark):
     rng = random.Random(1)
-    rows = [(n, rng.choice([None, "hot", "hot", f"k{n % 9}"]), n + rng.randrange(300)) for n in range(400)]
+    rows = [
+        (n, rng.choice([None, "hot", "hot", f"k{n % 9}"]), n + rng.randrange(300))
+        for n in range(400)
+    ]
     table = frame(spark, "n INT, key STRING, value INT", rng.sample(rows, len(rows)))
     seen = Counter()
     places = [(n, seen.update([key]) or seen[key]) for n, key, _ in rows]
@@ -88,7 +95,9 @@ def test_walks_end_on_deep_chains_and_long_loops(spark):
         *((n, "orphan", None, None, None) for n, _ in hanging),
         *((n, "loop", None, None, None) for n, _ in loop),
     ]
-    around = [(2_000 + n, 2_000 + (n + step) % 70, step) for n in range(70) for step in range(1, 70)]
+    around = [
+        (2_000 + n, 2_000 + (n + step) % 70, step) for n in range(70) for step in range(1, 70)
+    ]
     assert rows_of(hierarchy.ancestors(nodes.where("node >= 2000"))) == sorted(around)
 
 
@@ -97,7 +106,9 @@ def sets():
     """Random sets with many frequent members, and a crowd of near copies larger than a tile."""
     rng = random.Random(2)
     weights = [1 / (rank + 1) for rank in range(200)]
-    found = {item: set(rng.choices(range(200), weights, k=rng.randrange(1, 14))) for item in range(300)}
+    found = {
+        item: set(rng.choices(range(200), weights, k=rng.randrange(1, 14))) for item in range(300)
+    }
     for item in rng.sample(range(300, 900), 330):
         found[item] = set(rng.sample(range(1_000, 1_008), rng.randrange(2, 9))) | {-item}
     return found
@@ -106,7 +117,7 @@ def sets():
 @pytest.fixture(scope="module")
 def members(spark, sets):
     rows = [(item, str(member)) for item, held in sets.items() for member in held]
-    return frame(spark, "item BIGINT, member STRING", rows)
+    return overlap.Sets(frame(spark, "id BIGINT, name STRING", rows + rows[::7]), "id", ["name"])
 
 
 def all_pairs(sets):
@@ -133,7 +144,9 @@ def test_similar_sets(sets, members, threshold, min_size):
 
 @pytest.mark.parametrize("crowd", [5, 10_000])
 def test_similarity_clusters(sets, members, crowd):
-    matches = [(a, b) for a, b, shared, jaccard in all_pairs(sets) if shared >= 3 and jaccard >= 0.5]
+    matches = [
+        (a, b) for a, b, shared, jaccard in all_pairs(sets) if shared >= 3 and jaccard >= 0.5
+    ]
     found = overlap.similarity_clusters(members, Fraction(1, 2), 3, label_components, crowd)
     assert groups_of(found.select("node", "label").collect()) == connected_groups(matches)
 
@@ -150,7 +163,9 @@ def test_suggestions_are_exact_beside_long_lists(spark, long_list):
     expected = [
         (owner, pos, item, count)
         for owner, counts in votes.items()
-        for pos, (item, count) in enumerate(sorted(counts.items(), key=lambda v: (-v[1], v[0]))[:3], 1)
+        for pos, (item, count) in enumerate(
+            sorted(counts.items(), key=lambda v: (-v[1], v[0]))[:3], 1
+        )
     ]
 
     found = suggest(

@@ -3,16 +3,18 @@
 import pytest
 
 from shelfmark.plans import all_queries, queries_with_sql
+from shelfmark.session import map_concurrently
 from tests.helpers import assert_matches_sql
 
 QUERIES = all_queries()
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", queries_with_sql())
-def test_query_matches_its_sql(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir)
+def test_query_matches_its_sql(spark, sample_dir, odd_dir, empty_dir, name):
+    def compare(data_dir: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir)
+
+    map_concurrently(spark, compare, [odd_dir, empty_dir, sample_dir])
 
 
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - set(queries_with_sql())))

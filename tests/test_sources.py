@@ -23,20 +23,37 @@ def test_lines_survive_many_parts_and_splits(spark, sample_dir, tmp_path):
         write_lines(lines.repartition(5), str(tmp_path / "dump"), ["file_no"])
     expected, parts = rows_of(lines), sorted(tmp_path.glob("dump/*/part-*"))
     assert len(parts) > len({part.parent for part in parts})
-    assert b"".join(map(Path.read_bytes, parts)).decode() == "".join(f"{row[2]}\n" for row in expected)
+    assert b"".join(map(Path.read_bytes, parts)).decode() == "".join(
+        f"{row[2]}\n" for row in expected
+    )
 
     with settings(spark, MANY_SPLITS):
         read_back = rows_of(read_dump(spark, str(tmp_path / "dump")))
     # To the reader, CR LF is one line ending.
-    assert read_back == [(file_no, line_no, text.removesuffix("\r")) for file_no, line_no, text in expected]
+    assert read_back == [
+        (file_no, line_no, text.removesuffix("\r")) for file_no, line_no, text in expected
+    ]
 
 
 def test_numbers_in_file_and_part_names_compare_by_value(spark, tmp_path):
-    files = {"d10.txt": "e\r\n\r\nf", "d9.txt": "d\n", "c/part-100000": "c\n", "c/part-99999": "a\nb\n"}
+    files = {
+        "d10.txt": "e\r\n\r\nf",
+        "d9.txt": "d\n",
+        "c/part-100000": "c\n",
+        "c/part-99999": "a\nb\n",
+    }
     for name, text in files.items():
         write_text(tmp_path / name, text)
 
-    expected = [(1, 1, "a"), (1, 2, "b"), (1, 3, "c"), (2, 1, "d"), (3, 1, "e"), (3, 2, ""), (3, 3, "f")]
+    expected = [
+        (1, 1, "a"),
+        (1, 2, "b"),
+        (1, 3, "c"),
+        (2, 1, "d"),
+        (3, 1, "e"),
+        (3, 2, ""),
+        (3, 3, "f"),
+    ]
     assert rows_of(read_dump(spark, str(tmp_path))) == expected
 
 
@@ -66,7 +83,9 @@ def test_staging_csv_round_trip_changes_only_empty_text(spark, odd_dir, tmp_path
 def test_exported_numbers_pass_the_bulk_load_checks(spark, empty_dir, tmp_path):
     averages = [5e-324, 1e-7, 0.1, 4.0, 12345678.9, 1e21]
     rows = [(n, None, None, None, None, None, average) for n, average in enumerate(averages)]
-    write_staging_csv({**read_catalog(spark, empty_dir), "product": frame(spark, "product", rows)}, str(tmp_path))
+    write_staging_csv(
+        {**read_catalog(spark, empty_dir), "product": frame(spark, "product", rows)}, str(tmp_path)
+    )
 
     parsed = staging.parse_lines(read_staging_lines(spark, str(tmp_path)), PRODUCT)
     assert rows_of(parsed.where("faults IS NULL"), *PRODUCT.columns) == rows

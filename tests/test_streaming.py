@@ -23,7 +23,11 @@ STREAMS = {
         ["product", "review"],
         reviews.current_review_counts,
     ),
-    "stream_validate_reviews": (reviews.validate_reviews, ["product", "customer"], reviews.verdicts),
+    "stream_validate_reviews": (
+        reviews.validate_reviews,
+        ["product", "customer"],
+        reviews.verdicts,
+    ),
     "stream_distinct_reviews": (
         reviews.pass_distinct_reviews,
         ["review"],
@@ -34,7 +38,11 @@ STREAMS = {
         ["product"],
         reviews.weekly_group_ratings,
     ),
-    "stream_late_reviews": (reviews.flag_late_reviews, [], lambda warehouse: warehouse[reviews.LATE]),
+    "stream_late_reviews": (
+        reviews.flag_late_reviews,
+        [],
+        lambda warehouse: warehouse[reviews.LATE],
+    ),
     "stream_review_sprees": (reviews.keep_review_sprees, [], reviews.SPREES.read),
 }
 
@@ -68,7 +76,9 @@ def test_batches_and_restarts_do_not_change_the_result(spark, odd_dir, tmp_path,
 
     def run() -> None:
         feed = read_feed(spark, str(inbox), table, max_files=1)
-        job(feed, Warehouse(spark, output), **read_tables(spark, odd_dir, *stored)).awaitTermination()
+        job(
+            feed, Warehouse(spark, output), **read_tables(spark, odd_dir, *stored)
+        ).awaitTermination()
 
     deliver(0)
     run()
@@ -84,13 +94,17 @@ def test_batches_and_restarts_do_not_change_the_result(spark, odd_dir, tmp_path,
 
 def ingest(spark, folder: Path) -> Warehouse:
     warehouse = Warehouse(spark, str(folder / "tables"))
-    products.ingest_dumps(read_dump_feed(spark, str(folder / "inbox")), warehouse).awaitTermination()
+    products.ingest_dumps(
+        read_dump_feed(spark, str(folder / "inbox")), warehouse
+    ).awaitTermination()
     return warehouse
 
 
 def test_dump_files_are_judged_against_earlier_batches(spark, tmp_path):
     # Made-up crawls. Product 2 clashes in the first, and stays out although its ASIN then changes.
-    write_text(tmp_path / "inbox/a.txt", record(1, "A", "C1") + record(2, "A", "C2") + record(3, "B" * 21))
+    write_text(
+        tmp_path / "inbox/a.txt", record(1, "A", "C1") + record(2, "A", "C2") + record(3, "B" * 21)
+    )
     stop_after_publishing(lambda: ingest(spark, tmp_path))
     stop_after_publishing(lambda: ingest(spark, tmp_path))
     write_text(tmp_path / "inbox/b.txt", record(2, "FREE", "C3") + record(1, "OTHER", "C1"))
@@ -99,8 +113,12 @@ def test_dump_files_are_judged_against_earlier_batches(spark, tmp_path):
     warehouse = ingest(spark, tmp_path)
 
     counted = with_counts(warehouse["product"], "id_product", {"reviews": warehouse["review"]})
-    assert rows_of(counted, "id_product", "asin", "file_no", "reviews") == [(1, "A", 1, 2), (3, "B", 3, 1)]
-    assert rows_of(warehouse["review"], "id_review", "customer") == [(1, "C1"), (2, "C1"), (3, "C4")]
+    assert rows_of(
+        counted, "id_product", "asin", "file_no", "reviews"
+    ) == [(1, "A", 1, 2), (3, "B", 3, 1)]
+    assert rows_of(
+        warehouse["review"], "id_review", "customer"
+    ) == [(1, "C1"), (2, "C1"), (3, "C4")]
     rejected = warehouse["dump_quarantine"].where("item = 'record'")
     assert rows_of(rejected, "file_no", "id_product") == [(1, 2), (1, 3), (2, 2), (3, 4)]
 
@@ -119,7 +137,9 @@ def test_keyed_table_folds_its_appends(spark, tmp_path):
     folders = []
     for batch in batches:
         with warehouse.transaction() as transaction:
-            written = table.upsert(warehouse, transaction, frame(spark, "customer STRING, n INT", batch))
+            written = table.upsert(
+                warehouse, transaction, frame(spark, "customer STRING, n INT", batch)
+            )
         assert rows_of(written) == batch
         folders.append(len(warehouse.folders(table.name)))
 
