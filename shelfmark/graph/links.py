@@ -9,7 +9,7 @@ from shelfmark.operators.joins import lookup
 
 
 def product_links(product: DataFrame, product_similar: DataFrame, *carry: str) -> DataFrame:
-    """One row for each product and each other product whose ASIN it lists.
+    """One row for each product and each other product whose ASIN it lists, however often.
 
     The product columns named in ``carry`` come along as ``src_<name>`` and ``dst_<name>``.
     """
@@ -17,7 +17,8 @@ def product_links(product: DataFrame, product_similar: DataFrame, *carry: str) -
     targets = product.selectExpr(
         "asin AS asin_similar", "id_product AS dst", *(f"{name} AS dst_{name}" for name in carry)
     )
-    listed = lookup(product_similar.withColumnRenamed("id_product", "src"), sources, ["src"])
+    pairs = product_similar.selectExpr("id_product AS src", "asin_similar").distinct()
+    listed = lookup(pairs, sources, ["src"])
     return lookup(listed, targets, ["asin_similar"]).where("src != dst").drop("asin_similar")
 
 

@@ -41,13 +41,14 @@ def spread_lowest(
     labels = labels.selectExpr("node", "label", "label IS NOT NULL AS fresh")
     longest, graph = edges.where("length = 1"), broadcast_if_small(edges)
     for passes in count(1):
-        relaxed = save(_relax(labels, graph, message))
-        if relaxed.where("NOT label <=> old").isEmpty():
-            return relaxed.drop("old")
+        labels = save(_relax(labels, graph, message))
+        if labels.where("fresh").isEmpty():
+            return labels.drop("fresh")
         if leap:
-            leaps = relaxed.selectExpr("node AS label", "label AS leap")
-            relaxed = lookup(relaxed, leaps, ["label"]).selectExpr("node", "leap AS label", "old")
-        labels = relaxed.selectExpr("node", "label", "NOT label <=> old AS fresh")
+            leaps = labels.selectExpr("node AS label", "label AS leap")
+            labels = lookup(labels, leaps, ["label"], "left").selectExpr(
+                "node", "leap AS label", "fresh OR leap < label AS fresh"
+            )
         if passes >= PASSES_BEFORE_SHORTCUTS and not longest.isEmpty():
             longest = save(_doubled(longest))
             edges = edges.unionByName(longest)
@@ -56,7 +57,7 @@ def spread_lowest(
 
 
 def _relax(labels: DataFrame, edges: DataFrame, message: str) -> DataFrame:
-    """Every node's ``label`` after one pass, and its ``old`` one.
+    """Every node's ``label`` after one pass; it is ``fresh`` if it has yet to be sent on.
 
     The wave holds the labels that fell in this pass. Those that did not fall in the last hop have
     nothing new to send, and only stay in the wave by their self-loop.
@@ -74,7 +75,7 @@ def _relax(labels: DataFrame, edges: DataFrame, message: str) -> DataFrame:
             .selectExpr("node", "label", "NOT label <=> own AS fresh")
         )
     return current.join(wave, "node", "left").selectExpr(
-        "node", "coalesce(label, old) AS label", "old"
+        "node", "coalesce(label, old) AS label", "fresh <=> true AS fresh"
     )
 
 

@@ -13,6 +13,7 @@ from shelfmark.operators.conflicts import first_claims, first_per_key
 from shelfmark.operators.constraints import FAULTS_IN_WORDS, flag_orphans
 from shelfmark.operators.frames import union_all, with_counts
 from shelfmark.operators.hierarchy import orphaned_nodes
+from shelfmark.reports.products import register_stats_view
 from shelfmark.schemas import CHILD_TABLES, PARENT_TABLES, TABLES, ForeignKey, Table
 from shelfmark.scratch import checkpoint, temporary_folder
 from shelfmark.session import map_concurrently
@@ -24,10 +25,11 @@ _KEPT = "reason IS NULL"
 
 
 def reset_tables(spark: SparkSession, warehouse_dir: str) -> Warehouse:
-    """Replace the six tables by empty ones with their fixed schemas."""
+    """Replace the six tables by empty ones with their fixed schemas, and renew ``view_review``."""
     warehouse = Warehouse(spark, warehouse_dir)
     with warehouse.transaction() as transaction:
         transaction.reset({table.name: table.ddl for table in TABLES})
+    register_stats_view(warehouse)
     return warehouse
 
 
@@ -59,10 +61,10 @@ def load_staging_csv(spark: SparkSession, staging_dir: str, warehouse_dir: str)
         lines = read_staging_lines(spark, staging_dir, scratch)
         written, rejected = {}, []
         for tables in (PARENT_TABLES, CHILD_TABLES):
-            judged = map_concurrently(spark, partial(_judge, lines, written), tables)
-            rejected += [rows.where(f"NOT {_KEPT}") for rows in judged]
+            checked = map_concurrently(spark, partial(_check_table, lines, written), tables)
+            rejected += [rows.where(f"NOT {_KEPT}") for rows in checked]
             written |= transaction.replace(
-                {table.name: _table_rows(rows, table) for table, rows in zip(tables, judged)}
+                {table.name: _table_rows(rows, table) for table, rows in zip(tables, checked)}
             )
         quarantine = union_all(
             rows.selectExpr(*LINE_KEY, "reason", "line_text") for rows in rejected
@@ -70,10 +72,11 @@ def load_staging_csv(spark: SparkSession, staging_dir: str, warehouse_dir: str)
         transaction.replace(
             {"csv_quarantine": quarantine, "load_summary": _summary(lines, written, quarantine)}
         )
+    register_stats_view(warehouse)
     return warehouse
 
 
-def _judge(lines: DataFrame, parents: Mapping[str, DataFrame], table: Table) -> DataFrame:
+def _check_table(lines: DataFrame, parents: Mapping[str, DataFrame], table: Table) -> DataFrame:
     """A table's lines but for the ignored ones, each with a ``reason`` if it is rejected."""
     rows = parse_lines(lines, table).selectExpr(
         *LINE_KEY, "line_text", *table.field_names, f"{FAULTS_IN_WORDS} AS reason"
@@ -112,8 +115,8 @@ def _without_orphaned_branches(kept: DataFrame, key: ForeignKey) -> DataFrame:
     return kept.join(orphaned.toDF(key.parent_column), key.parent_column, "left_anti")
 
 
-def _table_rows(judged: DataFrame, table: Table) -> DataFrame:
-    kept = judged.where(_KEPT)
+def _table_rows(checked: DataFrame, table: Table) -> DataFrame:
+    kept = checked.where(_KEPT)
     if table.serial:
         return assign_review_ids(kept, file_key="batch_no")
     return kept.selectExpr(*table.columns)

@@ -15,6 +15,7 @@ from shelfmark.operators.conflicts import first_per_key
 from shelfmark.operators.constraints import shared_values
 from shelfmark.operators.frames import with_counts
 from shelfmark.operators.joins import broadcast_if_small, lookup
+from shelfmark.reports.products import register_stats_view
 from shelfmark.schemas import MAX_CATEGORY_NAME, PRODUCT, PRODUCT_SIMILAR
 from shelfmark.scratch import checkpoint, checkpoint_all, temporary_folder
 from shelfmark.sources.text_files import read_dump
@@ -72,15 +73,17 @@ def load_catalog(
     """Replace the six tables and ``dump_quarantine`` with the dump's content, all at once.
 
     Types, lengths and keys are settled by ``admit`` before anything is written, and every foreign
-    key is drawn from the admitted rows, so the published tables satisfy all constraints.
+    key is drawn from the admitted rows, so the published tables satisfy all constraints. The
+    session gets ``view_review`` over them.
     """
     admission = admit(parse_dump_files(spark, dump_path, options.max_products))
     if options.on_error == "fail":
         _refuse_if_any(admission.quarantine)
     tables = _catalog_tables(admission.accepted, admission.products, options)
-    return create_warehouse(
-        spark, warehouse_dir, {**tables, "dump_quarantine": admission.quarantine}
-    )
+    tables["dump_quarantine"] = admission.quarantine
+    warehouse = create_warehouse(spark, warehouse_dir, tables)
+    register_stats_view(warehouse)
+    return warehouse
 
 
 def load_files_strictly(spark: SparkSession, dump_path: str, warehouse_dir: str) -> Warehouse:

@@ -50,13 +50,13 @@ def merge_categories(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     A child may arrive before its father, and a loop of new categories is accepted.
     """
     stored = warehouse[CATEGORIES.name]
-    judged = staged.selectExpr(
+    checked = staged.selectExpr(
         "*",
         f"""CASE WHEN id_category IS NULL THEN 'null key'
                  WHEN length(category_name) > {MAX_CATEGORY_NAME} THEN 'category_name too_long'
             END AS reason""",
     )
-    sound = judged.where("reason IS NULL").drop("reason")
+    sound = checked.where("reason IS NULL").drop("reason")
     new = rows_with_new_keys(stored, sound, CATEGORIES.primary_key, "row_no")
     candidates = checkpoint(flag_orphans(new, "id_category_father", stored, "id_category"))
     # A stored father is as good as a root, so the walk only passes through candidates.
@@ -67,7 +67,7 @@ def merge_categories(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
         )
     ).toDF("id_category")
     hanging = candidates.join(orphaned, "id_category", "left_semi")
-    rejected = judged.where("reason IS NOT NULL").unionByName(
+    rejected = checked.where("reason IS NOT NULL").unionByName(
         hanging.selectExpr(*staged.columns, "'an ancestor is missing' AS reason")
     )
     added = candidates.join(orphaned, "id_category", "left_anti")
@@ -92,15 +92,15 @@ def append_reviews(warehouse: Warehouse, staged: DataFrame, batch_name: str) ->
     source = f"review batch {batch_name}"
     if warehouse.has_applied(REVIEW.name, source):
         return warehouse[REVIEW.name].limit(0)
-    judged = flag_orphans(staged, "id_product", warehouse[PRODUCT.name], "id_product").selectExpr(
+    checked = flag_orphans(staged, "id_product", warehouse[PRODUCT.name], "id_product").selectExpr(
         *staged.columns,
         f"""CASE WHEN length(customer) > {MAX_CUSTOMER_ID} THEN 'customer too_long'
                  WHEN unknown_id_product THEN 'id_product not in product'
             END AS reason""",
     )
-    accepted = judged.where("reason IS NULL").drop("reason")
+    accepted = checked.where("reason IS NULL").drop("reason")
     added = number_rows(accepted, ["row_no"], "id_review", last_review_id(warehouse))
-    return append_table(warehouse, REVIEW, added, judged.where("reason IS NOT NULL"), source)
+    return append_table(warehouse, REVIEW, added, checked.where("reason IS NOT NULL"), source)
 
 
 def merge_dump(warehouse: Warehouse, dump_path: str) -> dict[str, DataFrame]:
@@ -115,15 +115,15 @@ def merge_dump(warehouse: Warehouse, dump_path: str) -> dict[str, DataFrame]:
     unseen = checkpoint(
         rows_with_new_keys(seen, admission.accepted.reviews, REVIEW_IDENTITY, DUMP_ORDER)
     )
-    added = {
+    parents = {
         PRODUCT.name: admission.products.selectExpr(*PRODUCT.columns),
         "dump_quarantine": _not_yet_in(warehouse, "dump_quarantine", admission.quarantine),
     }
     if CUSTOMER.name in warehouse:
-        added[CUSTOMER.name] = distinct_customers(unseen).subtract(warehouse[CUSTOMER.name])
-    added[REVIEW.name] = assign_review_ids(unseen, after=last_review_id(warehouse))
+        parents[CUSTOMER.name] = distinct_customers(unseen).subtract(warehouse[CUSTOMER.name])
+    reviews = assign_review_ids(unseen, after=last_review_id(warehouse))
     with warehouse.transaction() as transaction:
-        return transaction.append(added)
+        return transaction.append(parents) | transaction.append({REVIEW.name: reviews})
 
 
 def append_table(

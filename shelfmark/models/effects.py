@@ -66,10 +66,10 @@ def predict_helpfulness(review: DataFrame, split_day: date = SPLIT_DAY) -> DataF
 
     A share from few votes is noisy and so weighs less in training.
     """
-    judged = review.where("votes >= 1 AND helpful BETWEEN 0 AND votes").selectExpr(
+    voted = review.where("votes >= 1 AND helpful BETWEEN 0 AND votes").selectExpr(
         "*", "helpful / votes AS target", "votes / (votes + 4D) AS weight"
     )
-    return _predict_later(judged, split_day, HELPFULNESS_FACTORS, fallback=0.5).selectExpr(
+    return _predict_later(voted, split_day, HELPFULNESS_FACTORS, fallback=0.5).selectExpr(
         "id_review", "target AS helpful_share", "greatest(0, least(1, predicted)) AS predicted"
     )
 

@@ -12,7 +12,7 @@ from shelfmark.operators.joins import lookup
 from shelfmark.reports.products import RANKED
 from shelfmark.scratch import save
 
-# Made-up sightings of every word in every group, so that an unseen word rules out none.
+# Added to the count of every word in every group, so that an unseen word rules out none.
 SMOOTHING = 1.0
 
 _WORDS = r"array_distinct(regexp_extract_all(lower(title), r'[\p{L}\p{N}]+', 0))"

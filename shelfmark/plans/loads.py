@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.jobs import dashboard, load_csv, load_dump, stage_csv
-from shelfmark.reports.products import register_stats_view
+from shelfmark.reports.products import product_stats
 from shelfmark.schemas import PRODUCT
 from shelfmark.scratch import new_folder
 from shelfmark.sources.archive import restore_dump, restore_staging
@@ -18,7 +18,7 @@ def load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "load")
     dump_path = restore_dump(spark, data_dir, folder)
     warehouse = load_dump.load_catalog(spark, dump_path, f"{folder}/tables")
-    return warehouse["product"].join(register_stats_view(warehouse), "id_product")
+    return warehouse["product"].join(product_stats(warehouse), "id_product")
 
 
 def load_catalog_one_pass(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def load_catalog_one_pass(spark: SparkSession, data_dir: str) -> DataFrame:
     dump_path = restore_dump(spark, data_dir, folder)
     options = load_dump.LoadOptions(similar="seen", link="child")
     warehouse = load_dump.load_catalog(spark, dump_path, f"{folder}/tables", options)
-    return register_stats_view(warehouse)
+    return product_stats(warehouse)
 
 
 def load_dump_strict(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@ clash AS (
     SELECT file_no FROM record WHERE asin IS NOT NULL
     GROUP BY file_no, asin HAVING count(DISTINCT id_product) > 1
 ),
-judged AS (
+checked AS (
     SELECT file_no,
            (SELECT count(*) FROM record r WHERE r.file_no = f.file_no) AS record_count,
            (SELECT count(*) FROM fault r WHERE r.file_no = f.file_no) AS fault_count,
@@ -14,4 +14,4 @@ judged AS (
 )
 SELECT file_no, record_count, fault_count, asin_clashes, fault_count + asin_clashes = 0 AS loaded,
        if(loaded, ids, 0) AS products, if(loaded, review_lines, 0) AS reviews
-FROM judged
+FROM checked

@@ -1,5 +1,5 @@
 {{dump_lines}},
--- cell: every value that the grammar cuts out of a line that counts, typed and judged.
+-- cell: every value that the grammar cuts out of a line that counts, typed and checked.
 rule(kind, field, token, value_type, max_length, required) AS (
     VALUES ('Id:', 'id_product', NULL, 'id', NULL, true),
            ('ASIN:', 'asin', NULL, 'text', 20, false),

@@ -43,18 +43,18 @@ def category_scorecard(
             "sum(rating) AS stars",
             "count(rating) AS rated",
             "sum(helpful) AS helpful_votes",
-            "count(helpful) AS judged",
+            "count(helpful) AS voted",
         )
     )
     per_category = (
-        lookup(product_categories, per_product, ["id_product"], "left")
+        lookup(product_categories.distinct(), per_product, ["id_product"], "left")
         .groupBy(F.expr("id_category_son AS id_category"))
         .agg(
             *exprs(
                 "count(*) AS products",
                 "sum(reviews) AS reviews",
                 "try_divide(sum(stars), sum(rated)) AS mean_rating",
-                "try_divide(sum(helpful_votes), sum(judged)) AS mean_helpful",
+                "try_divide(sum(helpful_votes), sum(voted)) AS mean_helpful",
                 "min_by(id_product, struct(-coalesce(reviews, 0), id_product)) AS top_product",
             )
         )
@@ -78,7 +78,7 @@ def most_helpful_categories(
     Means are compared to six decimals, which no order of summing changes; ties go to the lower id.
     """
     means = (
-        lookup(product_categories, favourable_helpfulness(review), ["id_product"])
+        lookup(product_categories.distinct(), favourable_helpfulness(review), ["id_product"])
         .groupBy(F.expr("id_category_son AS id_category"))
         .agg(*exprs("count(*) AS products", "avg(mean_helpful) AS mean_helpful"))
     )

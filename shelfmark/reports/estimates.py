@@ -25,7 +25,7 @@ def category_reviewers(product_categories: DataFrame, review: DataFrame) -> Data
     )
     customers = "hll_sketch_estimate(hll_union_agg(sketch)) AS customers"
     return (
-        lookup(product_categories, per_product, ["id_product"])
+        lookup(product_categories.distinct(), per_product, ["id_product"])
         .groupBy(F.expr("id_category_son AS id_category"))
         .agg(*exprs("sum(reviews) AS reviews", customers))
     )

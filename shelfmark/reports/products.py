@@ -62,18 +62,15 @@ def product_details(
     return with_counts(product, "id_product", children)
 
 
-def product_stats(
-    product: DataFrame, review: DataFrame, product_similar: DataFrame, product_categories: DataFrame
-) -> DataFrame:
+def product_stats(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each product's id with the three counts of ``product_details``."""
-    return product_details(
-        product.select("id_product"), review, product_similar, product_categories
-    )
+    product, *children = (tables[name] for name in STATS_TABLES)
+    return product_details(product.select("id_product"), *children)
 
 
 def register_stats_view(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Offer ``product_stats`` of these tables to SQL as ``view_review``, and return it."""
-    stats = product_stats(*(tables[name] for name in STATS_TABLES))
+    stats = product_stats(tables)
     stats.createOrReplaceTempView("view_review")
     return stats
 

@@ -6,7 +6,6 @@ Windows here run over rows already summed per day or year, so the calendar bound
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfmark.functions.sql import ROWS_SO_FAR, exprs, zero_if_null
 from shelfmark.operators.frames import union_all

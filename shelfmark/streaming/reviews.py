@@ -101,11 +101,11 @@ def validate_reviews(
         customers = arrived.narrow(customer, ["id_customer"], own=["customer"])
         flagged = flag_orphans(batch, "id_product", products, "id_product")
         flagged = flag_orphans(flagged, "customer", customers, "id_customer")
-        judged = checkpoint(flagged.selectExpr(*batch.columns, verdict))
+        checked = checkpoint(flagged.selectExpr(*batch.columns, verdict))
         transaction.append(
             {
-                ACCEPTED: judged.where("verdict = 'accepted'"),
-                QUARANTINED: judged.where("verdict != 'accepted'"),
+                ACCEPTED: checked.where("verdict = 'accepted'"),
+                QUARANTINED: checked.where("verdict != 'accepted'"),
             }
         )
 

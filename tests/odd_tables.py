@@ -211,6 +211,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
         *[(40, None, 30), (50, "Lost", 98), (50, "Rival", 1), (60, "Loop", 61), (61, "Loop", 60)],
         *((n, "Chain", n - 1) for n in range(58, 50, -1)),
     ]
+    listed = [(pick([999, *ids]), pick(asins[1:])) for _ in range(80)]
 
     def numbered(rows):
         return [(10**15 * place - 5, *row) for place, row in enumerate(rows)]
@@ -223,8 +224,8 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "staged_review": numbered(staged),
         "product": [*map(product, ids), (30, "0473951586", "Looked up")],
         "categories": categories,
-        "product_categories": sorted({(pick([999, *ids]), rng.randrange(33)) for _ in range(150)}),
-        "product_similar": sorted({(pick([999, *ids]), pick(asins[1:])) for _ in range(80)}),
+        "product_categories": [(pick([999, *ids]), rng.randrange(33)) for _ in range(150)],
+        "product_similar": listed + listed[::9],
         "customer": [(name,) for name in ("", " ", "GUEST", "IDLE", "c1", "C1", "C2", "C3")],
         "review": numbered(reviews),
     }

@@ -27,7 +27,7 @@ def assert_close_counts(estimated, expected):
 
 def test_category_reviewers(spark, data_dir):
     sql = """SELECT id_category_son, count(*), count(DISTINCT customer)
-             FROM product_categories JOIN review USING (id_product)
+             FROM (SELECT DISTINCT * FROM product_categories) JOIN review USING (id_product)
              WHERE customer IS NOT NULL GROUP BY ALL"""
     assert_close_counts(
         rows_of(analytics.approx_category_reviewers(spark, data_dir)), exact(data_dir, sql)

@@ -20,7 +20,7 @@ def data_dir(request):
 def stored_graph(data_dir):
     with connect(data_dir) as tables:
         asins = dict(tables.sql("SELECT id_product, asin FROM product").fetchall())
-        listed = tables.sql("FROM product_similar").fetchall()
+        listed = tables.sql("SELECT DISTINCT * FROM product_similar").fetchall()
     owners = adjacency((asin, node) for node, asin in asins.items())
     return list(asins), [
         (src, dst) for src, asin in listed if src in asins for dst in owners[asin] - {src}

@@ -14,7 +14,6 @@ from shelfmark.jobs.load_dump import (
 )
 from shelfmark.jobs.stage_csv import stage_dump
 from shelfmark.reports.integrity import audit_catalog
-from shelfmark.reports.products import register_stats_view
 from shelfmark.sources.archive import restore_dump, restore_staging
 from shelfmark.sources.warehouse import Warehouse
 from tests.helpers import (
@@ -43,7 +42,6 @@ def test_sample_gives_six_tables_and_the_view(spark, sample, tables_dir):
 
     assert catalog_rows(warehouse) == SAMPLE_TABLES
     assert warehouse["dump_quarantine"].isEmpty()
-    register_stats_view(warehouse)
     stats = [(0, 0, 0, 0), (1, 3, 2, 5), (2, 1, 2, 2), (3, 0, 0, 0)]
     assert rows_of(spark.sql("SELECT * FROM view_review")) == stats
 

@@ -100,7 +100,7 @@ def ingest(spark, folder: Path) -> Warehouse:
     return warehouse
 
 
-def test_dump_files_are_judged_against_earlier_batches(spark, tmp_path):
+def test_dump_files_are_checked_against_earlier_batches(spark, tmp_path):
     # Made-up crawls. Product 2 clashes in the first, and stays out although its ASIN then changes.
     write_text(
         tmp_path / "inbox/a.txt", record(1, "A", "C1") + record(2, "A", "C2") + record(3, "B" * 21)
