@@ -18,7 +18,7 @@ from shelfmark.scratch import checkpoint
 ASIN_CLASH = "asin belongs to another product"
 QUARANTINE_SCHEMA = (
     "file_no BIGINT, line_no BIGINT, record_no BIGINT, id_product BIGINT, "
-    "item STRING, reason STRING"
+    "item STRING, reason STRING, source STRING"
 )
 
 
@@ -77,6 +77,11 @@ def admit(
     return Admission(products, accepted, quarantine)
 
 
+def with_source(problems: DataFrame, files: DataFrame) -> DataFrame:
+    """Add the ``source`` path of each row's file, since file numbers only hold within one load."""
+    return lookup(problems, files.select("file_no", "source"), ["file_no"], "left")
+
+
 def refused_ids(quarantine: DataFrame) -> DataFrame:
     """The ids that an earlier admission turned down for good, because of their ASIN."""
     return quarantine.where(f"reason = '{ASIN_CLASH}'").select("id_product").distinct()

@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.dump.normalize import assign_review_ids
+from shelfmark.functions.sql import exprs
 from shelfmark.operators.conflicts import first_claims, first_per_key
 from shelfmark.operators.constraints import FAULTS_IN_WORDS, flag_orphans
-from shelfmark.operators.frames import union_all, with_counts
+from shelfmark.operators.frames import union_all
 from shelfmark.operators.hierarchy import orphaned_nodes
 from shelfmark.reports.products import register_stats_view
 from shelfmark.schemas import CHILD_TABLES, PARENT_TABLES, TABLES, ForeignKey, Table
 from shelfmark.scratch import checkpoint, temporary_folder
 from shelfmark.session import map_concurrently
-from shelfmark.sources.text_files import read_staging_lines
+from shelfmark.sources.text_files import read_staging
 from shelfmark.sources.warehouse import Warehouse, create_warehouse
 from shelfmark.staging import LINE_KEY, LOAD_ORDER, parse_lines
 
@@ -40,7 +41,8 @@ def read_staged_table(
 
     The other lines replace the warehouse's table ``unreadable_<table>``, each with its reason.
     """
-    parsed = checkpoint(parse_lines(read_staging_lines(spark, staging_dir), table))
+    with temporary_folder(spark, "staging") as scratch:
+        parsed = checkpoint(parse_lines(read_staging(spark, staging_dir, scratch).lines, table))
     unreadable = parsed.where("NOT readable").selectExpr(
         *LINE_KEY, f"{FAULTS_IN_WORDS} AS reason", "line_text"
     )
@@ -58,7 +60,7 @@ def load_staging_csv(spark: SparkSession, staging_dir: str, warehouse_dir: str)
     """
     warehouse = Warehouse(spark, warehouse_dir)
     with temporary_folder(spark, "staging") as scratch, warehouse.transaction() as transaction:
-        lines = read_staging_lines(spark, staging_dir, scratch)
+        lines, files = read_staging(spark, staging_dir, scratch)
         written, rejected = {}, []
         for tables in (PARENT_TABLES, CHILD_TABLES):
             checked = map_concurrently(spark, partial(_check_table, lines, written), tables)
@@ -70,7 +72,7 @@ def load_staging_csv(spark: SparkSession, staging_dir: str, warehouse_dir: str)
             rows.selectExpr(*LINE_KEY, "reason", "line_text") for rows in rejected
         )
         transaction.replace(
-            {"csv_quarantine": quarantine, "load_summary": _summary(lines, written, quarantine)}
+            {"csv_quarantine": quarantine, "load_summary": _summary(files, written, quarantine)}
         )
     register_stats_view(warehouse)
     return warehouse
@@ -122,15 +124,20 @@ def _table_rows(checked: DataFrame, table: Table) -> DataFrame:
     return kept.selectExpr(*table.columns)
 
 
-def _summary(
-    lines: DataFrame, written: Mapping[str, DataFrame], quarantine: DataFrame
-) -> DataFrame:
+def _summary(files: DataFrame, written: Mapping[str, DataFrame], rejected: DataFrame) -> DataFrame:
+    """For each of the six file names, even if no batch has it, what became of its lines."""
     names = ", ".join(f"'{table.csv_name}'" for table in TABLES)
-    files = lines.sparkSession.sql(f"SELECT explode(array({names})) AS file_name")
-    loaded = union_all(
-        written[table.name].selectExpr(f"'{table.csv_name}' AS file_name") for table in TABLES
-    )
-    counts = {"line_count": lines, "loaded": loaded, "rejected": quarantine}
-    return with_counts(files, "file_name", counts).selectExpr(
+    tallies = [
+        files.sparkSession.sql(f"SELECT explode(array({names})) AS file_name"),
+        files.where(f"file_name IN ({names})").select("file_name", "line_count"),
+        rejected.selectExpr("file_name", "1 AS rejected"),
+        *(
+            written[table.name].selectExpr(f"'{table.csv_name}' AS file_name", "1 AS loaded")
+            for table in TABLES
+        ),
+    ]
+    sums = (f"coalesce(sum({name}), 0) AS {name}" for name in ("line_count", "loaded", "rejected"))
+    totals = union_all(tallies, pad=True).groupBy("file_name").agg(*exprs(*sums))
+    return totals.selectExpr(
         "file_name", "line_count", "loaded", "line_count - loaded - rejected AS ignored", "rejected"
     )

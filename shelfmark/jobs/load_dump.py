@@ -9,15 +9,15 @@ from typing import Literal, get_args
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.dump import audit, normalize
-from shelfmark.dump.admission import admit
+from shelfmark.dump.admission import admit, with_source
 from shelfmark.dump.records import DUMP_ORDER, ParsedDump, first_n_records, parse_dump
 from shelfmark.operators.conflicts import first_per_key
 from shelfmark.operators.constraints import shared_values
-from shelfmark.operators.frames import with_counts
+from shelfmark.operators.frames import union_all, with_counts
 from shelfmark.operators.joins import broadcast_if_small, lookup
 from shelfmark.reports.products import register_stats_view
 from shelfmark.schemas import MAX_CATEGORY_NAME, PRODUCT, PRODUCT_SIMILAR
-from shelfmark.scratch import checkpoint, checkpoint_all, temporary_folder
+from shelfmark.scratch import checkpoint, temporary_folder
 from shelfmark.sources.text_files import read_dump
 from shelfmark.sources.warehouse import Warehouse, create_warehouse
 
@@ -58,13 +58,13 @@ class LoadOptions:
 
 def parse_dump_files(
     spark: SparkSession, dump_path: str, max_records: int | None = None, with_paths: bool = True
-) -> ParsedDump:
-    """Read and parse the text files at ``dump_path``."""
+) -> tuple[ParsedDump, DataFrame]:
+    """Read and parse the text files at ``dump_path``. Also returns the list of those files."""
     with temporary_folder(spark, "dump") as scratch:
-        lines = read_dump(spark, dump_path, scratch)
+        lines, files = read_dump(spark, dump_path, scratch)
         if max_records is not None:
             lines = first_n_records(lines, max_records)
-        return parse_dump(lines, with_paths)
+        return parse_dump(lines, with_paths), files
 
 
 def load_catalog(
@@ -76,12 +76,13 @@ def load_catalog(
     key is drawn from the admitted rows, so the published tables satisfy all constraints. The
     session gets ``view_review`` over them.
     """
-    admission = admit(parse_dump_files(spark, dump_path, options.max_products))
+    dump, files = parse_dump_files(spark, dump_path, options.max_products)
+    admission = admit(dump)
+    quarantine = with_source(admission.quarantine, files)
     if options.on_error == "fail":
-        _refuse_if_any(admission.quarantine)
+        _refuse_if_any(quarantine)
     tables = _catalog_tables(admission.accepted, admission.products, options)
-    tables["dump_quarantine"] = admission.quarantine
-    warehouse = create_warehouse(spark, warehouse_dir, tables)
+    warehouse = create_warehouse(spark, warehouse_dir, {**tables, "dump_quarantine": quarantine})
     register_stats_view(warehouse)
     return warehouse
 
@@ -92,26 +93,20 @@ def load_files_strictly(spark: SparkSession, dump_path: str, warehouse_dir: str)
     The six tables get one ``file_no=N`` partition per accepted file. ``violations`` says what is
     wrong with the other files, and ``files`` has each file's verdict. All files share one job.
     """
-    with temporary_folder(spark, "dump") as scratch:
-        lines = read_dump(spark, dump_path, scratch)
-        dump = parse_dump(lines)
-        files, faults, clashes = checkpoint_all(
-            lines.select("file_no").distinct(),
-            audit.faults(dump),
-            shared_values(dump.records, ["file_no", "asin"], "id_product"),
-        )
-    counted = {"record_count": dump.records, "fault_count": faults, "asin_clashes": clashes}
-    verdicts = checkpoint(
-        with_counts(files, "file_no", counted).selectExpr(
-            "*", "fault_count + asin_clashes = 0 AS loaded"
-        )
-    )
-    violations = faults.unionByName(
-        clashes.selectExpr("file_no", "'asin' AS field", "'shared' AS problem", "asin AS raw_text"),
-        allowMissingColumns=True,
+    dump, files = parse_dump_files(spark, dump_path)
+    scope = ["file_no"]
+    clashes = shared_values(dump.records, [*scope, "asin"], "id_product").selectExpr(
+        *scope, "'asin' AS field", "'shared' AS problem", "asin AS raw_text"
     )
+    violations = checkpoint(union_all([audit.faults(dump), clashes], pad=True))
+    counts = {
+        "record_count": dump.records,
+        "fault_count": violations.where("problem != 'shared'"),
+        "asin_clashes": violations.where("problem = 'shared'"),
+    }
+    counted = with_counts(files, "file_no", counts)
+    verdicts = checkpoint(counted.selectExpr("*", "fault_count + asin_clashes = 0 AS loaded"))
 
-    scope = ["file_no"]
     sound = broadcast_if_small(verdicts.where("loaded").select(*scope))
     accepted = dump.apply(lambda rows: lookup(rows, sound, scope, "left_semi"))
     products = first_per_key(accepted.records, [*scope, "id_product"], DUMP_ORDER)
@@ -127,7 +122,7 @@ def load_files_strictly(spark: SparkSession, dump_path: str, warehouse_dir: str)
 def strict_load_summary(warehouse: Warehouse) -> DataFrame:
     """Each file's verdict from ``load_files_strictly``, and the products and reviews written."""
     written = {"products": warehouse["product"], "reviews": warehouse["review"]}
-    return with_counts(warehouse["files"], "file_no", written)
+    return with_counts(warehouse["files"].drop("source", "line_count"), "file_no", written)
 
 
 def _catalog_tables(
@@ -152,5 +147,5 @@ def _catalog_tables(
 def _refuse_if_any(quarantine: DataFrame) -> None:
     examples = quarantine.orderBy("file_no", "line_no").take(_EXAMPLES)
     if examples:
-        places = (f"file {row.file_no}, line {row.line_no}: {row.reason}" for row in examples)
+        places = (f"{row.source}, line {row.line_no}: {row.reason}" for row in examples)
         raise LoadRefused("The dump was not loaded. Its first problems:\n" + "\n".join(places))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from shelfmark.dump.admission import ASIN_CLASH, admit
+from shelfmark.dump.admission import ASIN_CLASH, admit, with_source
 from shelfmark.dump.normalize import assign_review_ids, distinct_customers
 from shelfmark.dump.records import DUMP_ORDER
 from shelfmark.jobs.load_dump import parse_dump_files
@@ -108,16 +108,17 @@ def merge_dump(warehouse: Warehouse, dump_path: str) -> dict[str, DataFrame]:
 
     If the warehouse has a customer table, the authors of those reviews are added to it.
     """
-    dump = parse_dump_files(warehouse.spark, dump_path, with_paths=False)
+    dump, files = parse_dump_files(warehouse.spark, dump_path, with_paths=False)
     admission = admit(dump, warehouse[PRODUCT.name])
     stored = Batch(dump.records).narrow(warehouse[REVIEW.name], ["id_product"])
     seen = stored.selectExpr(*REVIEW_IDENTITY).distinct()
     unseen = checkpoint(
         rows_with_new_keys(seen, admission.accepted.reviews, REVIEW_IDENTITY, DUMP_ORDER)
     )
+    rejected = with_source(admission.quarantine, files)
     parents = {
         PRODUCT.name: admission.products.selectExpr(*PRODUCT.columns),
-        "dump_quarantine": _not_yet_in(warehouse, "dump_quarantine", admission.quarantine),
+        "dump_quarantine": _not_yet_in(warehouse, "dump_quarantine", rejected),
     }
     if CUSTOMER.name in warehouse:
         parents[CUSTOMER.name] = distinct_customers(unseen).subtract(warehouse[CUSTOMER.name])
@@ -149,8 +150,6 @@ def append_table(
 
 def last_review_id(warehouse: Warehouse) -> int:
     """The highest stored review id; 0 without reviews."""
-    if REVIEW.name not in warehouse:
-        return 0
     return warehouse[REVIEW.name].selectExpr("coalesce(max(id_review), 0)").first()[0]
 
 

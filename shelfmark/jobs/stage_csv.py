@@ -23,7 +23,7 @@ def stage_dump(spark: SparkSession, dump_path: str, staging_dir: str) -> None:
     Records without a readable id are skipped and unreadable values become null. Both are listed,
     with their place, in the report ``staging_problems`` beside the datasets.
     """
-    dump = parse_dump_files(spark, dump_path)
+    dump, _ = parse_dump_files(spark, dump_path)
     write_staging_csv(_staging_rows(dump.apply(lambda rows: rows.where(HAS_ID))), staging_dir)
     effect = "IF(field = 'id_product', 'record skipped', 'value dropped') AS effect"
     problems = (

@@ -21,7 +21,7 @@ TRIAL_RECORDS = 1_000
 def split_dump_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dump's text files cut into one row per record, with its trimmed lines."""
     dump_path = restore_dump(spark, data_dir, new_folder(spark, "split"))
-    return nested.record_bodies(read_dump(spark, dump_path))
+    return nested.record_bodies(read_dump(spark, dump_path).lines)
 
 
 def parse_dump_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,21 +6,29 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import PurePosixPath
+from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from shelfmark.session import map_concurrently
 from shelfmark.sources.filesystem import Location
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder. Only a local session may fall back to a temporary one."""
+    """This application's folder under ``spark.checkpoint.dir``.
+
+    Without that setting, and with no checkpoint folder set by hand, only a local session may fall
+    back to a temporary folder.
+    """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and not context.master.startswith("local"):
-            raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="shelfmark-"))
+    shared, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if current and (not shared or _path(current).parent.match(str(_path(shared)))):
+        return current
+    if not shared and not context.master.startswith("local"):
+        raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="shelfmark-"))
     return context.getCheckpointDir()
 
 
@@ -47,6 +55,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint ``rows`` and count them in the same job."""
+    written = Observation()
+    return checkpoint(rows.observe(written, F.expr("count(*) AS rows"))), written.get["rows"]
+
+
 def checkpoint_all(*frames: DataFrame) -> list[DataFrame]:
     """Checkpoint several independent DataFrames at the same time."""
     spark = frames[0].sparkSession
@@ -64,3 +78,7 @@ def save(rows: DataFrame, folder: str | None = None) -> DataFrame:
     path = f"{folder or new_folder(spark, 'table')}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _path(location: str) -> PurePosixPath:
+    return PurePosixPath(urlparse(location).path or "/")

@@ -8,15 +8,16 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions.sql import exprs
 from shelfmark.functions.text import natural_order
-from shelfmark.operators.joins import checkpoint_for_join
+from shelfmark.operators.joins import broadcast_if_small
 from shelfmark.schemas import TABLES
-from shelfmark.scratch import save
+from shelfmark.scratch import checkpoint_counted, save
 
 # monotonically_increasing_id() keeps the task's number above this many bits.
 _ROW_BITS = 33
@@ -25,15 +26,21 @@ _STAGING_NAMES = "|".join(re.escape(table.csv_name) for table in TABLES)
 _STAGING_FILE = rf"/(?:file_name=)?({_STAGING_NAMES})(?:\.(?:gz|bz2|zst))?$"
 
 
-def with_origin(text: DataFrame) -> DataFrame:
-    """Add to a batch or streaming text scan the file and the split that each line is from."""
-    return text.selectExpr(
-        "value AS line_text", "_metadata.file_path AS path", "_metadata.file_block_start AS split"
-    )
+class TextFiles(NamedTuple):
+    """Text that has been read. Both frames start with the columns that identify a file.
+
+    Attributes:
+        lines: Each line's ``line_no`` from 1 and its ``line_text``. They lie in the reader's
+            ``scratch`` folder, and last as long as that does.
+        files: Each file's ``source`` path and ``line_count``.
+    """
+
+    lines: DataFrame
+    files: DataFrame
 
 
-def read_dump(spark: SparkSession, path: str, scratch: str | None = None) -> DataFrame:
-    """The dump at ``path``, a file or a folder, as ``(file_no, line_no, line_text)``.
+def read_dump(spark: SparkSession, path: str, scratch: str | None = None) -> TextFiles:
+    """The dump at ``path``, a file or a folder, with files identified by ``file_no``.
 
     Files are numbered from 1 in name order, with numbers in names compared by value. A folder
     of parts named ``file_no=N`` is file N.
@@ -43,16 +50,16 @@ def read_dump(spark: SparkSession, path: str, scratch: str | None = None) -> Dat
 
 def number_dump_lines(
     text: DataFrame, scratch: str | None = None, last_file_no: int = 0
-) -> DataFrame:
-    """Number the lines of a ``with_origin`` scan, as files that follow ``last_file_no``."""
+) -> TextFiles:
+    """Like ``read_dump`` for a ``with_origin`` scan of files that follow ``last_file_no``."""
     return _number_lines(text, {"file_no": _serial("source", "file_no", last_file_no)}, scratch)
 
 
-def read_staging_lines(spark: SparkSession, path: str, scratch: str | None = None) -> DataFrame:
-    """The staging CSV files under ``path`` as ``(batch_no, file_name, line_no, line_text)``.
+def read_staging(spark: SparkSession, path: str, scratch: str | None = None) -> TextFiles:
+    """The staging CSV files under ``path``, identified by ``batch_no`` and ``file_name``.
 
-    Each folder that holds files is a batch, numbered like the files of a dump. Lines of other
-    files than the six staging files get an empty ``file_name``.
+    Each folder that holds files is a batch, numbered like the files of a dump. Other files than
+    the six staging files get an empty ``file_name``.
     """
     labels = {
         "batch_no": _serial("regexp_replace(source, '/[^/]*$', '')", "batch_no"),
@@ -61,6 +68,13 @@ def read_staging_lines(spark: SparkSession, path: str, scratch: str | None = Non
     return _number_lines(_scan(spark, path), labels, scratch)
 
 
+def with_origin(text: DataFrame) -> DataFrame:
+    """Add to a batch or streaming text scan the file and the split that each line is from."""
+    return text.selectExpr(
+        "value AS line_text", "_metadata.file_path AS path", "_metadata.file_block_start AS split"
+    )
+
+
 def write_lines(lines: DataFrame, path: str, file_keys: Sequence[str]) -> None:
     """Restore numbered lines to text: one folder of ordered parts per value of ``file_keys``."""
     ordered = lines.orderBy(*file_keys, "line_no").select(*file_keys, "line_text")
@@ -76,22 +90,23 @@ def _serial(path: str, name: str, after: int = 0) -> str:
     return f"coalesce({stated}, {after} + dense_rank() OVER (ORDER BY {natural_order(path)}))"
 
 
-def _number_lines(text: DataFrame, labels: Mapping[str, str], scratch: str | None) -> DataFrame:
+def _number_lines(text: DataFrame, labels: Mapping[str, str], scratch: str | None) -> TextFiles:
     """Give each line its place in its logical file, and the ``labels`` of that file's ``source``.
 
     The text is scanned once and saved with each line's place in its task, because a second scan
     may cut different splits. Only one row per split is sorted; the lines are not shuffled.
     """
     landed = save(text.withColumn("place", F.monotonically_increasing_id()), scratch)
-    splits = (
+    in_file = f"OVER (PARTITION BY source ORDER BY {natural_order('path')}, split)"
+    splits, split_count = checkpoint_counted(
         landed.groupBy("path", "split")
         .agg(*exprs("min(place) AS first_place", "count(*) AS size"))
         .selectExpr("*", "regexp_replace(path, '/part-[0-9]+[^/]*$', '') AS source")
         .selectExpr(
+            "source",
             "first_place",
             "size",
-            f"""sum(size) OVER (PARTITION BY source ORDER BY {natural_order("path")}, split)
-                - size AS lines_before""",
+            f"sum(size) {in_file} - size AS lines_before",
             *(f"{label} AS {name}" for name, label in labels.items()),
         )
     )
@@ -99,6 +114,8 @@ def _number_lines(text: DataFrame, labels: Mapping[str, str], scratch: str | Non
         f"""shiftright(place, {_ROW_BITS}) = shiftright(first_place, {_ROW_BITS})
             AND place - first_place BETWEEN 0 AND size - 1"""
     )
-    return landed.join(checkpoint_for_join(splits), in_split).selectExpr(
+    lines = landed.join(broadcast_if_small(splits, split_count), in_split).selectExpr(
         *labels, "lines_before + place - first_place + 1 AS line_no", "line_text"
     )
+    files = splits.groupBy(*labels, "source").agg(F.expr("sum(size) AS line_count"))
+    return TextFiles(lines, files)

@@ -80,7 +80,7 @@ def key_violations(lines: DataFrame) -> DataFrame:
     product = rows[PRODUCT.name]
     shared = lookup(product, shared_values(product, ["asin"], "id_product"), ["asin"])
     found.append(shared.selectExpr("*", "'shared_asin' AS problem"))
-    return union_all(lines.selectExpr(*LINE_KEY, "problem", "group_size") for lines in found)
+    return union_all(part.selectExpr(*LINE_KEY, "problem", "group_size") for part in found)
 
 
 def foreign_key_violations(lines: DataFrame) -> DataFrame:

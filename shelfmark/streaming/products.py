@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfmark.dump.admission import QUARANTINE_SCHEMA, admit, refused_ids
+from shelfmark.dump.admission import QUARANTINE_SCHEMA, admit, refused_ids, with_source
 from shelfmark.dump.normalize import assign_review_ids
 from shelfmark.dump.records import parse_dump
 from shelfmark.functions.sql import exprs
-from shelfmark.operators.frames import count_by, with_counts
+from shelfmark.operators.frames import with_counts
 from shelfmark.reports.products import RANKED
 from shelfmark.schemas import PRODUCT, REVIEW
-from shelfmark.scratch import checkpoint, temporary_folder
+from shelfmark.scratch import temporary_folder
 from shelfmark.sources.text_files import number_dump_lines
 from shelfmark.sources.warehouse import Transaction, Warehouse
 from shelfmark.streaming.sinks import KeyedTable, start_stream
@@ -21,7 +21,7 @@ INGEST_SCHEMAS = {
     "product": f"{PRODUCT.ddl}, file_no BIGINT",
     "review": REVIEW.ddl,
     "dump_quarantine": QUARANTINE_SCHEMA,
-    "dump_files": "file_no BIGINT, lines BIGINT, reviews BIGINT",
+    "dump_files": "file_no BIGINT, source STRING, line_count BIGINT, reviews BIGINT",
 }
 
 LISTINGS = KeyedTable("listings", ["id_product"])
@@ -40,8 +40,7 @@ def ingest_dumps(feed: DataFrame, warehouse: Warehouse, every: str | None = None
         progress = warehouse["dump_files"].selectExpr("max(file_no)", "coalesce(sum(reviews), 0)")
         last_file_no, last_review_id = progress.first()
         with temporary_folder(warehouse.spark, "dump") as scratch:
-            lines = number_dump_lines(text, scratch, last_file_no or 0)
-            files = checkpoint(count_by(lines, "file_no", "lines"))
+            lines, files = number_dump_lines(text, scratch, last_file_no or 0)
             if last_file_no is not None and not files.where(f"file_no <= {last_file_no}").isEmpty():
                 raise ValueError(f"Dump files up to number {last_file_no} are loaded already")
             admission = admit(parse_dump(lines, with_paths=False), stored, refused)
@@ -50,7 +49,7 @@ def ingest_dumps(feed: DataFrame, warehouse: Warehouse, every: str | None = None
             {
                 "product": admission.products.selectExpr(*PRODUCT.columns, "file_no"),
                 "review": assign_review_ids(reviews, after=last_review_id),
-                "dump_quarantine": admission.quarantine,
+                "dump_quarantine": with_source(admission.quarantine, files),
                 "dump_files": with_counts(files, "file_no", {"reviews": reviews}),
             }
         )

@@ -69,9 +69,8 @@ def keep_review_counts(
         products = product.selectExpr("id_product", "0L AS new_reviews")
         stored = with_counts(products, "id_product", {"stored_reviews": review})
         with warehouse.transaction() as opening:
-            opening.replace(
-                {TOP_PRODUCTS: leaders(REVIEW_COUNTS.upsert(warehouse, opening, totalled(stored)))}
-            )
+            written = REVIEW_COUNTS.upsert(warehouse, opening, totalled(stored))
+            opening.replace({TOP_PRODUCTS: leaders(written)})
     streamed_so_far = count_by(feed, "id_product", "new_reviews")
     return start_stream(streamed_so_far, warehouse, REVIEW_COUNTS.name, write_batch, every)
 

@@ -102,7 +102,7 @@ def test_old_tables_stay_until_a_load_completes(spark, sample, tmp_path, tables_
     )
 
     clashing = write_text(tmp_path / "bad.txt", record(1, "A") + record(2, "A"))
-    with pytest.raises(LoadRefused, match="file 1, line 3: asin"):
+    with pytest.raises(LoadRefused, match="bad.txt, line 3: asin"):
         load_catalog(spark, clashing, tables_dir, LoadOptions(on_error="fail"))
     with stop_before_publishing():
         load_catalog(spark, sample, tables_dir)

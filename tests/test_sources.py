@@ -1,5 +1,6 @@
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock, call
 from urllib.parse import urlparse
 
 import pytest
@@ -9,7 +10,7 @@ from shelfmark.schemas import PRODUCT, TABLES
 from shelfmark.sources.csv_files import export_report_csv, scan_staging_csv, write_staging_csv
 from shelfmark.sources.filesystem import Location
 from shelfmark.sources.tables import read_catalog, read_table
-from shelfmark.sources.text_files import read_dump, read_staging_lines, write_lines
+from shelfmark.sources.text_files import read_dump, read_staging, write_lines
 from shelfmark.sources.warehouse import Warehouse, create_warehouse
 from tests.helpers import frame, rows_of, settings, sort_rows, write_text
 
@@ -28,7 +29,7 @@ def test_lines_survive_many_parts_and_splits(spark, sample_dir, tmp_path):
     )
 
     with settings(spark, MANY_SPLITS):
-        read_back = rows_of(read_dump(spark, str(tmp_path / "dump")))
+        read_back = rows_of(read_dump(spark, str(tmp_path / "dump")).lines)
     # To the reader, CR LF is one line ending.
     assert read_back == [
         (file_no, line_no, text.removesuffix("\r")) for file_no, line_no, text in expected
@@ -54,14 +55,17 @@ def test_numbers_in_file_and_part_names_compare_by_value(spark, tmp_path):
         (3, 2, ""),
         (3, 3, "f"),
     ]
-    assert rows_of(read_dump(spark, str(tmp_path))) == expected
+    lines, found = read_dump(spark, str(tmp_path))
+    assert rows_of(lines) == expected
+    names = rows_of(found, "file_no", "substring_index(source, '/', -1)", "line_count")
+    assert names == [(1, "c", 3), (2, "d9.txt", 1), (3, "d10.txt", 3)]
 
 
 def test_each_staging_folder_is_a_batch(spark, tmp_path):
     for name in ("b2/Customers.csv", "b2/Review.csv/part-0", "b10/Customers.csv", "b10/notes.txt"):
         write_text(tmp_path / name, f"{name}\r\n")
 
-    assert rows_of(read_staging_lines(spark, str(tmp_path))) == [
+    assert rows_of(read_staging(spark, str(tmp_path)).lines) == [
         (1, "Customers.csv", 1, "b2/Customers.csv"),
         (1, "Review.csv", 1, "b2/Review.csv/part-0"),
         (2, "", 1, "b10/notes.txt"),
@@ -87,7 +91,7 @@ def test_exported_numbers_pass_the_bulk_load_checks(spark, empty_dir, tmp_path):
         {**read_catalog(spark, empty_dir), "product": frame(spark, "product", rows)}, str(tmp_path)
     )
 
-    parsed = staging.parse_lines(read_staging_lines(spark, str(tmp_path)), PRODUCT)
+    parsed = staging.parse_lines(read_staging(spark, str(tmp_path)).lines, PRODUCT)
     assert rows_of(parsed.where("faults IS NULL"), *PRODUCT.columns) == rows
 
 
@@ -145,3 +149,12 @@ def test_a_cluster_gets_no_machine_local_scratch_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch.scratch_root(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize("current", [None, "file:/elsewhere/app", "hdfs://name:1/shared/app"])
+def test_the_configured_scratch_folder_is_used(current):
+    context = Mock(master="yarn", **{"getCheckpointDir.return_value": current})
+    conf = {"spark.checkpoint.dir": "hdfs:///shared/"}
+    scratch.scratch_root(SimpleNamespace(sparkContext=context, conf=conf))
+    expected = [] if "shared" in str(current) else [call("hdfs:///shared/")]
+    assert context.setCheckpointDir.call_args_list == expected
