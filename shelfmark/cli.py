@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pathlib import Path
 from typing import get_args
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from shelfmark import plans
@@ -40,8 +41,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     try:
         return 0 if args.run(build_session(args.master), args) else 1
-    except load_dump.LoadRefused as refusal:
-        print(refusal, file=sys.stderr)
+    except (load_dump.LoadRefused, AnalysisException) as error:
+        print(error, file=sys.stderr)
         return 1
 
 
@@ -76,7 +77,7 @@ def _reset(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Add a dump's new products and unseen reviews to the catalog."""
+    """Add what is new in a dump to the catalog tables."""
     return _print_sizes(merge.merge_dump(Warehouse(spark, args.warehouse), args.input))
 
 

@@ -41,9 +41,9 @@ def label_components(edges: DataFrame) -> DataFrame:
     """
     graph = save(with_self_loops(both_ways(edges)))
     labels = _first_label(graph.selectExpr("dst", "src AS label"))
-    if graph.isEmpty():
+    if (size := graph.count()) == 0:
         return labels
-    onward = broadcast_if_small(graph)
+    onward = broadcast_if_small(graph, size)
     for _ in range(RADIUS - 1):
         labels = _first_label(lookup(labels.withColumnRenamed("node", "src"), onward, ["src"]))
     labels = save(labels)

@@ -6,8 +6,7 @@ import logging
 from collections.abc import Callable, Iterable, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.functions.sql import ddl
 from shelfmark.jobs.load_dump import LoadOptions, load_catalog
@@ -66,9 +65,9 @@ def run_reports(
         report = reports[name]
         try:
             rows = spark.sql(report) if isinstance(report, str) else report(tables)
-            saved = Observation()
-            export_report_csv(rows.observe(saved, F.expr("count(*) AS rows")), name, output_dir)
-            return ReportStatus(name, saved.get["rows"], None)
+            export_report_csv(rows, name, output_dir)
+            saved = read_report_csv(spark, name, output_dir, ddl(rows))
+            return ReportStatus(name, saved.count(), None)
         except Exception as error:
             log.error("Report %s failed: %s", name, error)
             return ReportStatus(name, None, str(error))

@@ -81,7 +81,7 @@ def load_catalog(
     quarantine = with_source(admission.quarantine, files)
     if options.on_error == "fail":
         _refuse_if_any(quarantine)
-    tables = _catalog_tables(admission.accepted, admission.products, options)
+    tables = catalog_tables(admission.accepted, admission.products, options)
     warehouse = create_warehouse(spark, warehouse_dir, {**tables, "dump_quarantine": quarantine})
     register_stats_view(warehouse)
     return warehouse
@@ -110,7 +110,7 @@ def load_files_strictly(spark: SparkSession, dump_path: str, warehouse_dir: str)
     sound = broadcast_if_small(verdicts.where("loaded").select(*scope))
     accepted = dump.apply(lambda rows: lookup(rows, sound, scope, "left_semi"))
     products = first_per_key(accepted.records, [*scope, "id_product"], DUMP_ORDER)
-    tables = _catalog_tables(accepted, products, LoadOptions(), scope)
+    tables = catalog_tables(accepted, products, LoadOptions(), scope)
     warehouse = Warehouse(spark, warehouse_dir)
     with warehouse.transaction() as transaction:
         by_file = {name: rows.hint("rebalance", *scope) for name, rows in tables.items()}
@@ -125,9 +125,10 @@ def strict_load_summary(warehouse: Warehouse) -> DataFrame:
     return with_counts(warehouse["files"].drop("source", "line_count"), "file_no", written)
 
 
-def _catalog_tables(
+def catalog_tables(
     accepted: ParsedDump, products: DataFrame, options: LoadOptions, scope: Sequence[str] = ()
 ) -> dict[str, DataFrame]:
+    """The six tables' rows from an accepted dump whose similar links may point to ``products``."""
     nodes = normalize.explode_category_nodes(accepted.paths).where(
         f"coalesce(length(category_name), 0) <= {MAX_CATEGORY_NAME}"
     )

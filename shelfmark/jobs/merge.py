@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from shelfmark.dump.admission import ASIN_CLASH, admit, with_source
 from shelfmark.dump.normalize import assign_review_ids, distinct_customers
 from shelfmark.dump.records import DUMP_ORDER
-from shelfmark.jobs.load_dump import parse_dump_files
+from shelfmark.jobs.load_dump import LoadOptions, catalog_tables, parse_dump_files
 from shelfmark.operators.conflicts import first_claims, rows_with_new_keys
 from shelfmark.operators.constraints import flag_orphans
 from shelfmark.operators.hierarchy import orphaned_nodes
@@ -19,10 +19,13 @@ from shelfmark.operators.joins import Batch
 from shelfmark.operators.ordering import number_rows
 from shelfmark.schemas import (
     CATEGORIES,
+    CHILD_TABLES,
     CUSTOMER,
     MAX_CATEGORY_NAME,
     MAX_CUSTOMER_ID,
     PRODUCT,
+    PRODUCT_CATEGORIES,
+    PRODUCT_SIMILAR,
     REVIEW,
     Table,
 )
@@ -106,25 +109,40 @@ def append_reviews(warehouse: Warehouse, staged: DataFrame, batch_name: str) ->
 def merge_dump(warehouse: Warehouse, dump_path: str) -> dict[str, DataFrame]:
     """Add a crawl's new products, and its unseen reviews of products that are then stored.
 
-    If the warehouse has a customer table, the authors of those reviews are added to it.
+    Whichever of the other four tables the warehouse has get the crawl's rows with new keys.
     """
-    dump, files = parse_dump_files(warehouse.spark, dump_path, with_paths=False)
+    dump, files = parse_dump_files(
+        warehouse.spark, dump_path, with_paths=CATEGORIES.name in warehouse
+    )
     admission = admit(dump, warehouse[PRODUCT.name])
-    stored = Batch(dump.records).narrow(warehouse[REVIEW.name], ["id_product"])
-    seen = stored.selectExpr(*REVIEW_IDENTITY).distinct()
-    unseen = checkpoint(
-        rows_with_new_keys(seen, admission.accepted.reviews, REVIEW_IDENTITY, DUMP_ORDER)
+    products = admission.products.selectExpr(*PRODUCT.columns)
+    crawled = catalog_tables(
+        admission.accepted, warehouse[PRODUCT.name].union(products), LoadOptions()
     )
-    rejected = with_source(admission.quarantine, files)
-    parents = {
-        PRODUCT.name: admission.products.selectExpr(*PRODUCT.columns),
-        "dump_quarantine": _not_yet_in(warehouse, "dump_quarantine", rejected),
-    }
-    if CUSTOMER.name in warehouse:
-        parents[CUSTOMER.name] = distinct_customers(unseen).subtract(warehouse[CUSTOMER.name])
-    reviews = assign_review_ids(unseen, after=last_review_id(warehouse))
+    crawl = Batch(dump.records)
+
+    def stored(table: Table) -> DataFrame:
+        rows = warehouse[table.name]
+        return crawl.narrow(rows, ["id_product"]) if table in CHILD_TABLES else rows
+
+    def with_new_keys(*tables: Table) -> dict[str, DataFrame]:
+        return {
+            table.name: crawled[table.name].join(
+                stored(table), list(table.primary_key), "left_anti"
+            )
+            for table in tables
+            if table.name in warehouse
+        }
+
+    seen = stored(REVIEW).selectExpr(*REVIEW_IDENTITY).distinct()
+    unseen = rows_with_new_keys(seen, admission.accepted.reviews, REVIEW_IDENTITY, DUMP_ORDER)
+    reviews = assign_review_ids(checkpoint(unseen), after=last_review_id(warehouse))
+    rejected = _not_yet_in(warehouse, "dump_quarantine", with_source(admission.quarantine, files))
+    parents = {PRODUCT.name: products, **with_new_keys(CATEGORIES, CUSTOMER)}
+    children = {REVIEW.name: reviews, **with_new_keys(PRODUCT_CATEGORIES, PRODUCT_SIMILAR)}
     with warehouse.transaction() as transaction:
-        return transaction.append(parents) | transaction.append({REVIEW.name: reviews})
+        added = transaction.append(parents)
+        return added | transaction.append({**children, "dump_quarantine": rejected})
 
 
 def append_table(

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.jobs import merge
 from shelfmark.operators.frames import with_counts
-from shelfmark.schemas import CATEGORIES, CUSTOMER, PRODUCT, REVIEW, Table
+from shelfmark.reports.products import product_stats
+from shelfmark.schemas import CATEGORIES, CUSTOMER, PRODUCT, REVIEW, TABLES, Table
 from shelfmark.scratch import new_folder
 from shelfmark.sources.archive import restore_dump
 from shelfmark.sources.tables import read_table, read_tables
@@ -51,6 +52,13 @@ def merge_dump_into_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_counts(merged.selectExpr("id_product", "title", "inserted"), "id_product", counts)
 
 
+def merge_dump_into_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the dump into all six tables, categories and links too; view_review afterwards."""
+    warehouse = _copy(spark, data_dir, *TABLES)
+    merge.merge_dump(warehouse, restore_dump(spark, data_dir, new_folder(spark, "crawl")))
+    return product_stats(warehouse)
+
+
 def _copy(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
     stored = read_tables(spark, data_dir, *(table.name for table in tables))
     return create_warehouse(spark, new_folder(spark, "merge"), stored)

@@ -30,12 +30,8 @@ def write_staging_csv(tables: Mapping[str, DataFrame], folder: str) -> None:
     """Write the six tables as headerless CSV datasets in ``folder``, replacing earlier ones."""
 
     def write(table: Table) -> None:
-        # A row of one empty field is written as "", because readers skip blank lines.
-        empty = "''" if len(table.fields) == 1 else "NULL"
-        values = (
-            f"coalesce({csv_value(field)}, {empty}) AS {field.name}" for field in table.fields
-        )
-        rows = tables[table.name].selectExpr(*values)
+        values = (f"{csv_value(field)} AS {field.name}" for field in table.fields)
+        rows = _without_blank_lines(tables[table.name].selectExpr(*values))
         rows.write.csv(f"{folder}/{table.csv_name}", mode="overwrite", **_DIALECT)
 
     map_concurrently(tables["product"].sparkSession, write, TABLES)
@@ -58,7 +54,7 @@ def scan_staging_csv(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 def export_report_csv(report: DataFrame, name: str, folder: str) -> None:
     """Save a report with a header, replacing the old one. Parts in name order are in row order."""
     path = _report_path(folder, name)
-    report.write.csv(path, mode="overwrite", header=True, emptyValue="", **_DIALECT)
+    _without_blank_lines(report).write.csv(path, mode="overwrite", header=True, **_DIALECT)
 
 
 def read_report_csv(
@@ -69,6 +65,13 @@ def read_report_csv(
     return spark.read.csv(path, schema, header=True, enforceSchema=False, **_STRICT_READ)
 
 
+def _without_blank_lines(rows: DataFrame) -> DataFrame:
+    """Have a row that is a single null written as "", because readers skip blank lines."""
+    if len(rows.columns) > 1:
+        return rows
+    return rows.toDF("only").selectExpr("coalesce(STRING(`only`), '')").toDF(*rows.columns)
+
+
 def _report_path(folder: str, name: str) -> str:
     if not _REPORT_NAME.fullmatch(name):
         raise ValueError(f"A report's name has only letters, digits, '_' and '-': {name!r}")

@@ -17,7 +17,7 @@ from shelfmark.functions.sql import exprs
 from shelfmark.functions.text import natural_order
 from shelfmark.operators.joins import broadcast_if_small
 from shelfmark.schemas import TABLES
-from shelfmark.scratch import checkpoint_counted, save
+from shelfmark.scratch import checkpoint, save
 
 # monotonically_increasing_id() keeps the task's number above this many bits.
 _ROW_BITS = 33
@@ -98,7 +98,7 @@ def _number_lines(text: DataFrame, labels: Mapping[str, str], scratch: str | Non
     """
     landed = save(text.withColumn("place", F.monotonically_increasing_id()), scratch)
     in_file = f"OVER (PARTITION BY source ORDER BY {natural_order('path')}, split)"
-    splits, split_count = checkpoint_counted(
+    splits = checkpoint(
         landed.groupBy("path", "split")
         .agg(*exprs("min(place) AS first_place", "count(*) AS size"))
         .selectExpr("*", "regexp_replace(path, '/part-[0-9]+[^/]*$', '') AS source")
@@ -114,7 +114,7 @@ def _number_lines(text: DataFrame, labels: Mapping[str, str], scratch: str | Non
         f"""shiftright(place, {_ROW_BITS}) = shiftright(first_place, {_ROW_BITS})
             AND place - first_place BETWEEN 0 AND size - 1"""
     )
-    lines = landed.join(broadcast_if_small(splits, split_count), in_split).selectExpr(
+    lines = landed.join(broadcast_if_small(splits), in_split).selectExpr(
         *labels, "lines_before + place - first_place + 1 AS line_no", "line_text"
     )
     files = splits.groupBy(*labels, "source").agg(F.expr("sum(size) AS line_count"))

@@ -64,7 +64,7 @@ def test_command_line_from_dump_to_reports(spark, tmp_path, capsys):
     assert main(["run", "--input", dump, "--warehouse", tables, *output]) == 0
     assert read_csv_parts(tmp_path / "out" / f"{dashboard.TOP_REVIEWED}.csv") == [TOP_FIVE]
 
-    crawl = write_text(tmp_path / "crawl.txt", record(4, "NEW", "NEWCOMER"))
+    crawl = write_text(tmp_path / "crawl.txt", record(4, "NEW", "NEWCOMER") + "|Books[10]|New[15]")
     assert main(["merge", "--input", crawl, "--warehouse", tables]) == 0
     assert main(["audit", "--data-dir", tables]) == 0
 
@@ -75,4 +75,4 @@ def test_command_line_from_dump_to_reports(spark, tmp_path, capsys):
     assert read_csv_parts(tmp_path / "out" / "product_by_asin.csv")[-1][1][:2] == ["4", "NEW"]
 
     assert main(["query", "category_paths", "--data-dir", tables]) == 0
-    assert "|Books[10]|Subjects[11]|Nature[12]" in capsys.readouterr().out
+    assert "|Books[10]|New[15]" in capsys.readouterr().out
