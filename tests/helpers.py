@@ -95,7 +95,7 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
         expected = connection.sql(query_sql(name))
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
         assert result.dtypes == list(zip(expected.columns, types))
-        assert_same_rows(result.collect(), expected.fetchall(), f"in {data_dir}")
+        assert_same_rows(result.collect(), expected.fetchall(), f"in {name} on {data_dir}")
 
 
 @contextmanager
