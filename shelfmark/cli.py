@@ -89,6 +89,16 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> bool:
     return _print_sizes(warehouse)
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Rewrite the tables that consist of several appends. Stop any stream first."""
+    warehouse = Warehouse(spark, args.warehouse)
+    with warehouse.transaction() as transaction:
+        for name in warehouse:
+            if len(warehouse.folders(name)) > 1:
+                transaction.compact(name)
+    return _print_sizes(warehouse)
+
+
 def _export(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Write the catalog tables as staging CSV."""
     write_staging_csv(read_catalog(spark, args.data_dir), args.staging)
@@ -174,6 +184,7 @@ def _parser() -> argparse.ArgumentParser:
     add("load-csv", _load_csv, "staging", "warehouse")
     add("reset", _reset, "warehouse")
     add("merge", _merge, "input", "warehouse")
+    add("compact", _compact, "warehouse")
     add("export", _export, "data-dir", "staging")
     add("audit", _audit, "data-dir")
 

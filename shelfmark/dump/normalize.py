@@ -1,6 +1,9 @@
 """Flatten parsed records, paths and reviews into the rows of the six tables.
 
 Functions with a ``scope`` treat each value of those columns as a catalog of its own.
+
+Parsed arrays are flattened with outer explodes. For a plain one Spark infers a filter on the array
+and pushes it towards the scan, where it would parse every line twice more.
 """
 
 from __future__ import annotations
@@ -53,7 +56,7 @@ def parse_category_paths(paths: DataFrame) -> DataFrame:
 def explode_category_nodes(paths: DataFrame) -> DataFrame:
     """One row per piece with a readable id: its ``depth`` among all pieces, its id and name."""
     pieces = parse_category_paths(paths).selectExpr(
-        "* EXCEPT (pieces)", "posexplode(pieces) AS (depth, piece)"
+        "* EXCEPT (pieces)", "posexplode_outer(pieces) AS (depth, piece)"
     )
     nodes = pieces.selectExpr(
         "* EXCEPT (piece)",
@@ -92,7 +95,8 @@ def category_edges(
             "*",
             f"filter(transform(pieces, p -> {node}), n -> n.id IS NOT NULL AND {fits}) AS nodes",
         )
-        .selectExpr("*", "posexplode(nodes) AS (depth, node)")
+        .selectExpr("*", "posexplode_outer(nodes) AS (depth, node)")
+        .where("depth IS NOT NULL")
         .selectExpr(
             "file_no",
             "line_no",

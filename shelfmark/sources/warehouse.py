@@ -107,6 +107,12 @@ class Transaction:
             stored["folders"] += entry["folders"]
         return {name: _read(self._warehouse, entry) for name, entry in entries.items()}
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table's many small appends as one folder. Its applied batches stay noted."""
+        applied = self._manifest[name]["applied"]
+        self.replace({name: _read(self._warehouse, self._manifest[name]).hint("rebalance")})
+        self._manifest[name]["applied"] = applied
+
     def mark_applied(self, name: str, source: str, batch: int = 0) -> None:
         """Note that a table now holds this batch of ``source``, so that a retry can skip it."""
         self._manifest[name]["applied"][source] = batch

@@ -36,23 +36,8 @@ def ingest_dumps(feed: DataFrame, warehouse: Warehouse, every: str | None = None
     """
 
     def write_batch(text: DataFrame, transaction: Transaction) -> None:
-        stored, refused = warehouse["product"], refused_ids(warehouse["dump_quarantine"])
-        progress = warehouse["dump_files"].selectExpr("max(file_no)", "coalesce(sum(reviews), 0)")
-        last_file_no, last_review_id = progress.first()
         with temporary_folder(warehouse.spark, "dump") as scratch:
-            lines, files = number_dump_lines(text, scratch, last_file_no or 0)
-            if last_file_no is not None and not files.where(f"file_no <= {last_file_no}").isEmpty():
-                raise ValueError(f"Dump files up to number {last_file_no} are loaded already")
-            admission = admit(parse_dump(lines, with_paths=False), stored, refused)
-        reviews = admission.accepted.reviews
-        transaction.append(
-            {
-                "product": admission.products.selectExpr(*PRODUCT.columns, "file_no"),
-                "review": assign_review_ids(reviews, after=last_review_id),
-                "dump_quarantine": with_source(admission.quarantine, files),
-                "dump_files": with_counts(files, "file_no", {"reviews": reviews}),
-            }
-        )
+            transaction.append(_new_rows(text, warehouse, scratch))
 
     if "dump_files" not in warehouse:
         if any(name in warehouse for name in INGEST_SCHEMAS):
@@ -85,3 +70,20 @@ def track_latest_listings(
         LISTINGS.upsert(warehouse, transaction, changed)
 
     return start_stream(listings, warehouse, LISTINGS.name, write_batch, every)
+
+
+def _new_rows(text: DataFrame, warehouse: Warehouse, scratch: str) -> dict[str, DataFrame]:
+    progress = warehouse["dump_files"].selectExpr("max(file_no)", "coalesce(sum(reviews), 0)")
+    last_file_no, last_review_id = progress.first()
+    lines, files = number_dump_lines(text, scratch, last_file_no or 0)
+    if last_file_no is not None and not files.where(f"file_no <= {last_file_no}").isEmpty():
+        raise ValueError(f"Dump files up to number {last_file_no} are loaded already")
+    dump = parse_dump(lines, with_paths=False)
+    admission = admit(dump, warehouse["product"], refused_ids(warehouse["dump_quarantine"]))
+    reviews = admission.accepted.reviews
+    return {
+        "product": admission.products.selectExpr(*PRODUCT.columns, "file_no"),
+        "review": assign_review_ids(reviews, after=last_review_id),
+        "dump_quarantine": with_source(admission.quarantine, files),
+        "dump_files": with_counts(files, "file_no", {"reviews": reviews}),
+    }

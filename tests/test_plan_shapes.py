@@ -42,6 +42,9 @@ def test_parsing_stays_parallel_and_in_the_jvm(plan_of, name):
     assert not re.search("Python|SinglePartition|Cartesian|NestedLoop", plan_of(name))
 
 
-def test_a_staging_line_is_split_once(plan_of):
-    staging_files = 6
-    assert plan_of("check_csv_types").count("regexp_extract_all(") == staging_files
+@pytest.mark.parametrize(
+    "name, scans",
+    [("check_csv_types", 6), ("build_category_tree", 1), ("link_product_categories", 1)],
+)
+def test_a_line_is_split_once_per_scan(plan_of, name, scans):
+    assert plan_of(name).count("regexp_extract_all(") == scans

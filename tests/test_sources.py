@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 import pytest
 
 from shelfmark import scratch, staging
+from shelfmark.cli import main
 from shelfmark.schemas import PRODUCT, TABLES
 from shelfmark.sources.csv_files import export_report_csv, scan_staging_csv, write_staging_csv
 from shelfmark.sources.filesystem import Location
@@ -127,6 +128,19 @@ def test_transaction_publishes_all_or_nothing(spark, tmp_path):
     assert not create_warehouse(spark, str(tmp_path), {"a": before}).has_applied("a", "feed", 3)
 
 
+def test_compaction_keeps_rows_and_applied_batches(spark, tmp_path):
+    with Warehouse(spark, str(tmp_path)).transaction() as transaction:
+        for batch in range(3):
+            transaction.append({"a": spark.range(batch)})
+            transaction.mark_applied("a", "feed", batch)
+
+    assert main(["compact", "--warehouse", str(tmp_path)]) == 0
+
+    warehouse = Warehouse(spark, str(tmp_path))
+    assert len(warehouse.folders("a")) == 1 and warehouse.has_applied("a", "feed", 2)
+    assert rows_of(warehouse["a"]) == [(0,), (0,), (1,)]
+
+
 def test_a_writer_that_missed_a_transaction_cannot_undo_it(spark, tmp_path):
     stale = Warehouse(spark, str(tmp_path))
     create_warehouse(spark, str(tmp_path), {"a": spark.range(1)})
