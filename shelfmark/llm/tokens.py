@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache, partial
@@ -15,15 +15,17 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from shelfmark.llm.tasks import binary_array, flat_bytes, ranges, ship_library, utf8
 from shelfmark.sources.filesystem import Location
 
-REMEMBERED_WORDS = 400_000
+REMEMBERED_BYTES = 8 * 2**20
 
 _ID = np.dtype("<u4")
-_CHUNK_BYTES = 2 * 2**20
-_WORDS_AT_ONCE = 4_096
+_CHUNK_BYTES = 4 * 2**20
+_WORDS_PER_CALL = 256
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -49,7 +51,8 @@ def cut_pieces(
     spark = docs.sparkSession
     ship_library(spark)
     definition = zlib.compress(Location(spark, tokenizer_file).read_text().encode(), 1)
-    texts = docs.select(F.col(id_col).alias("doc_id"), utf8(text_col).alias("text"))
+    text = utf8(F.make_valid_utf8(F.col(text_col).cast("string")))
+    texts = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
     return texts.mapInArrow(
         partial(_cut_batches, spark.sparkContext.broadcast(definition), capacity, end_id),
@@ -68,52 +71,73 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _keeps_words_apart(self._tokenizer)
-        self._recent: dict[bytes, bytes] = {}
-        self._older: dict[bytes, bytes] = {}
+        self._token_bytes = _token_bytes(self._tokenizer)
+        self._words = self._word_ids = pa.array([], pa.binary())
+        self._uses = np.zeros(0)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all these binary texts, and the offsets at which the texts part."""
+        """The ids of all these UTF-8 texts, and the offsets at which the texts part."""
         data, offsets = flat_bytes(texts)
-        cuts = _word_cuts(data, offsets) if self._by_word else offsets
-        words = binary_array(data, np.diff(cuts)).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        encoded = self._recall(distinct) if self._by_word else list(self._tokenize(distinct))
-        ids, word_offsets = flat_bytes(pa.array(encoded, pa.large_binary()).take(words.indices))
-        return ids.view(_ID), word_offsets[np.searchsorted(cuts, offsets)] // _ID.itemsize
-
-    def _recall(self, words: list[bytes]) -> list[bytes]:
-        if len(self._recent) > REMEMBERED_WORDS // 2:
-            self._recent, self._older = {}, self._recent
-        recent, older = self._recent, self._older
-        absent = [word for word in words if word not in recent]
-        recent.update((word, older.pop(word)) for word in absent if word in older)
-        unknown = [word for word in absent if word not in recent]
-        recent.update(zip(unknown, self._tokenize(unknown)))
-        encoded = [recent[word] for word in words]
-        # Text without blanks makes long words that would fill the memory and never come again.
-        for word in unknown:
-            if len(word) > 64:
-                del recent[word]
-        return encoded
-
-    def _tokenize(self, words: list[bytes]) -> Iterator[bytes]:
-        for start in range(0, len(words), _WORDS_AT_ONCE):
-            some = [word.decode(errors="replace") for word in words[start : start + _WORDS_AT_ONCE]]
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield np.array(encoding.ids, _ID).tobytes()
-
-
-def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
-    splitter = json.loads(tokenizer.pre_tokenizer.__getstate__()) if tokenizer.pre_tokenizer else {}
-    added = tokenizer.get_added_tokens_decoder().values()
-    return (
+        if self._token_bytes is None:
+            return self._tokenize(data, offsets)
+        cuts = _word_cuts(data, offsets)
+        ids, word_offsets = flat_bytes(self._recall(binary_array(data, np.diff(cuts))))
+        return ids.view(_ID), word_offsets[cuts.searchsorted(offsets)] // _ID.itemsize
+
+    def _recall(self, words: pa.Array) -> pa.Array:
+        known = len(self._words)
+        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
+        self._words, codes = coded.dictionary, coded.indices[known:]
+        self._word_ids = pa.concat_arrays([self._word_ids, self._learn(self._words[known:])])
+        self._uses = np.pad(self._uses, (0, len(self._words) - known))
+        self._uses += np.bincount(codes.to_numpy(), minlength=len(self._words))
+        recalled = self._word_ids.take(codes)
+        if self._words.nbytes > REMEMBERED_BYTES:
+            self._forget_rare_words()
+        return recalled
+
+    def _learn(self, words: pa.Array) -> pa.Array:
+        """Encode many words per call, and part their ids by how many bytes the tokens spell."""
+        data, offsets = flat_bytes(words)
+        apart = ~np.isin(offsets, _word_cuts(data, offsets[:0]), kind="table")
+        apart[::_WORDS_PER_CALL] = apart[-1] = True
+        ids, _ = self._tokenize(data, offsets[apart])
+        bounds = self._token_bytes[ids].cumsum().searchsorted(offsets, "right")
+        return binary_array(ids, np.diff(bounds) * _ID.itemsize)
+
+    def _forget_rare_words(self) -> None:
+        sizes = np.diff(flat_bytes(self._words)[1])
+        order = np.argsort(-self._uses)
+        kept = order[sizes[order].cumsum() <= REMEMBERED_BYTES // 2]
+        self._words, self._word_ids = self._words.take(kept), self._word_ids.take(kept)
+        self._uses = 0.9 * self._uses[kept]
+
+    def _tokenize(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        texts = (data[start:end].tobytes().decode() for start, end in pairwise(offsets))
+        ids = [np.empty(0, _ID), *(np.array(encode([text])[0].ids, _ID) for text in texts)]
+        return np.concatenate(ids), np.cumsum([len(some) for some in ids])
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
+    """How many bytes each id spells, if this is a plain byte-level tokenizer."""
+    splitter, model, vocabulary = tokenizer.pre_tokenizer, tokenizer.model, tokenizer.get_vocab()
+    is_plain = (
         tokenizer.normalizer is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter["use_regex"]
-        and not splitter["add_prefix_space"]
-        and not any(token.rstrip or token.content.split() != [token.content] for token in added)
+        and isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and isinstance(model, BPE)
+        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and vocabulary.keys() >= set(ByteLevel.alphabet())
+        and all(
+            re.fullmatch("[!-~]+", token.content) and not (token.lstrip or token.rstrip)
+            for token in tokenizer.get_added_tokens_decoder().values()
+        )
     )
+    if not is_plain:
+        return None
+    return np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
 
 
 def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
