@@ -15,6 +15,8 @@ from shelfmark.llm.tasks import map_texts, matrix
 from shelfmark.scratch import save
 
 MAX_TRAINING_ROWS = 20_000
+# Every text is pooled with this many words of a typical one, so that a few words are no outlier.
+PRIOR_WORDS = 6
 
 
 @dataclass(frozen=True)
@@ -22,6 +24,7 @@ class QualityModel:
     """About 6 MB, whatever it was trained on."""
 
     contexts: np.ndarray
+    typical: np.ndarray
     network: Network
 
     def score(self, spark: SparkSession, text: Column | str) -> Column:
@@ -29,7 +32,7 @@ class QualityModel:
         return map_texts(spark, self.score_text, text, "DOUBLE")
 
     def score_text(self, text: bytes) -> float:
-        return float(self.network.probabilities(pool(self.contexts, text)))
+        return float(self.network.probabilities(_steadied(pool(self.contexts, text), self.typical)))
 
 
 def fit_quality_model(
@@ -65,4 +68,11 @@ def fit_quality_model(
     examples = save(labelled.select(F.xxhash64("doc_id").alias("turn"), "label", pooled.alias("x")))
     sample = examples.orderBy("turn", "x").limit(max_training_rows).toArrow()
     inputs = matrix(sample["x"], sum(POOLED_PARTS))
-    return QualityModel(contexts, fit_network(inputs, sample["label"].to_numpy(), POOLED_PARTS))
+    typical = np.median(inputs, axis=0) if len(inputs) else np.zeros(sum(POOLED_PARTS))
+    network = fit_network(_steadied(inputs, typical), sample["label"].to_numpy(), POOLED_PARTS)
+    return QualityModel(contexts, typical, network)
+
+
+def _steadied(pooled: np.ndarray, typical: np.ndarray) -> np.ndarray:
+    words = np.expm1(pooled[..., -1:])
+    return typical + (pooled - typical) * words / (words + PRIOR_WORDS)

@@ -56,8 +56,8 @@ def pool(contexts: np.ndarray, text: bytes) -> np.ndarray:
     """One vector for a whole text; zero if it has no words.
 
     It holds the mean context vector of the words and the mean index vector of their shapes. What a
-    mean hides follows: how many word vectors there are, how many of them differ, and how often one
-    equals the one before.
+    mean hides follows: the share of the word vectors that differ, the share that equal the one
+    before, and last the logarithm of one more than their number.
     """
     slots = word_slots(text)
     count = max(len(slots), 1)
@@ -68,7 +68,7 @@ def pool(contexts: np.ndarray, text: bytes) -> np.ndarray:
         [
             _mean(contexts, slots),
             _mean(index_vectors(SHAPE_DIMENSIONS), shapes),
-            [math.log1p(len(slots)), distinct / count, stutters / count],
+            [distinct / count, stutters / count, math.log1p(len(slots))],
         ],
         dtype=np.float32,
     )
