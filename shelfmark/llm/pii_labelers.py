@@ -119,8 +119,8 @@ def is_well_formed(kind: str, value: str) -> bool:
 
 
 def vote_on_format(text: str, span: Candidate) -> int:
-    """Regex labeler: checksums and ranges."""
-    if span.kind in ("name", "national_id"):
+    """Regex labeler: checksums and ranges. It abstains where there is nothing to check."""
+    if span.kind in ("name", "national_id") or (span.kind == "phone" and text[span.start] != "+"):
         return 0
     return 1 if is_well_formed(span.kind, text[span.start : span.end]) else -1
 
