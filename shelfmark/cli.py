@@ -13,12 +13,22 @@ from pyspark.sql import SparkSession
 
 from shelfmark import plans
 from shelfmark.dump.normalize import Link
-from shelfmark.jobs import dashboard, load_csv, load_dump, merge, stage_csv
+from shelfmark.jobs import (
+    dashboard,
+    history,
+    load_csv,
+    load_dump,
+    merge,
+    publish,
+    repair,
+    stage_csv,
+    withdraw,
+)
 from shelfmark.reports import integrity, products
 from shelfmark.schemas import TABLES
 from shelfmark.session import build_session
 from shelfmark.sources.csv_files import read_report_csv, write_staging_csv
-from shelfmark.sources.tables import read_catalog
+from shelfmark.sources.tables import SCHEMAS, read_catalog
 from shelfmark.sources.warehouse import Warehouse
 from shelfmark.streaming.feeds import read_dump_feed
 from shelfmark.streaming.products import ingest_dumps
@@ -29,8 +39,9 @@ Command = Callable[[SparkSession, argparse.Namespace], bool]
 _PATHS = {
     "input": "a dump file, or a folder of them",
     "staging": "the folder of the staging CSV files",
+    "staged": "Parquet files of staged products",
     "warehouse": "the folder of the catalog tables",
-    "output-dir": "the folder for the CSV reports; created if missing",
+    "output-dir": "the folder for the reports or pages; created if missing",
     "data-dir": "a warehouse, or a folder with one <table>.parquet per table",
 }
 _SHOWN_ROWS = 50
@@ -83,9 +94,9 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> bool:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Load dump files as they land in a folder, going on from the last run."""
-    feed = read_dump_feed(spark, args.input, args.max_files)
+    feed = read_dump_feed(spark, args.input)
     warehouse = Warehouse(spark, args.warehouse)
-    ingest_dumps(feed, warehouse, args.every).awaitTermination()
+    ingest_dumps(feed, warehouse, args.every, args.max_files).awaitTermination()
     return _print_sizes(warehouse)
 
 
@@ -99,6 +110,38 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> bool:
     return _print_sizes(warehouse)
 
 
+def _repair(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Write a copy of the catalog without loops, missing ancestors, orphans or doubled reviews."""
+    target = Warehouse(spark, args.warehouse)
+    changes = repair.repair_catalog(read_catalog(spark, args.data_dir), target)
+    changes.groupBy("table_name", "action").count().orderBy("table_name", "action").show()
+    return True
+
+
+def _withdraw(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Write a copy of the catalog without one product group, and archive what goes."""
+    target = Warehouse(spark, args.warehouse)
+    withdraw.withdraw_group(read_catalog(spark, args.data_dir), args.group, target)
+    withdraw.withdrawal_summary(target).show()
+    return True
+
+
+def _history(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Add staged products to the history of listings, which starts from the catalog's products."""
+    warehouse = Warehouse(spark, args.warehouse)
+    history.start_history(warehouse, read_catalog(spark, args.data_dir)["product"])
+    staged = spark.read.schema(SCHEMAS["staged_product"]).parquet(args.staged)
+    history.extend_history(warehouse, staged)
+    print(f"{history.read_history(warehouse).count()} versions")
+    return True
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Publish the catalog as self-contained JSON pages, and print where they are."""
+    print(publish.publish_pages(read_catalog(spark, args.data_dir), args.output_dir))
+    return True
+
+
 def _export(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Write the catalog tables as staging CSV."""
     write_staging_csv(read_catalog(spark, args.data_dir), args.staging)
@@ -187,10 +230,16 @@ def _parser() -> argparse.ArgumentParser:
     add("compact", _compact, "warehouse")
     add("export", _export, "data-dir", "staging")
     add("audit", _audit, "data-dir")
+    add("repair", _repair, "data-dir", "warehouse")
+    add("history", _history, "data-dir", "staged", "warehouse")
+    add("publish", _publish, "data-dir", "output-dir")
+
+    withdrawal = add("withdraw", _withdraw, "data-dir", "warehouse")
+    withdrawal.add_argument("--group", required=True, help="the product group, spelt exactly")
 
     ingest = add("ingest", _ingest, "input", "warehouse")
     ingest.add_argument("--every", help="keep watching at this interval, such as '1 minute'")
-    ingest.add_argument("--max-files", type=int, help="the most files to load in one batch")
+    ingest.add_argument("--max-files", type=int, help="the most files to load at once")
 
     report = add("report", _report, "data-dir", "output-dir")
     report.add_argument("--product-asin", help="also save this product's details")

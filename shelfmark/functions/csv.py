@@ -6,6 +6,7 @@ Spark's CSV parser repairs lines that break this rule; these expressions detect
 
 from __future__ import annotations
 
+from shelfmark.functions.text import BYTE_ORDER_MARK
 from shelfmark.schemas import Field
 
 # Possessive quantifiers keep matching linear and off the call stack, however long a field is.
@@ -41,3 +42,10 @@ def csv_value(field: Field) -> str:
         plain = rf"regexp_replace(format_string('%.{_ALL_DECIMALS}f', {field.name}), r'\.?0+$', '')"
         return f"IF(contains({text}, 'E'), {plain}, {text})"
     return field.name
+
+
+def lone_field(text: str) -> str:
+    """A line of one text field. It is also quoted where a reader would skip it or its first mark."""
+    wrapped = f"""concat_ws('', '"', replace({text}, '"', '""'), '"')"""
+    is_plain = rf"""{text} RLIKE r'\A(?!{BYTE_ORDER_MARK})[^,"\r\n]++\z'"""
+    return f"IF({is_plain}, {text}, {wrapped})"

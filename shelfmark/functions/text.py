@@ -10,6 +10,7 @@ _WHITE_SPACE_CODES = (
     *(0x2028, 0x2029, 0x202F, 0x205F, 0x3000),
 )
 WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_CODES))
+BYTE_ORDER_MARK = "\ufeff"
 
 # What text of each type must look like. A bare cast is laxer: it takes '2000' for a date, and
 # '1e3' or 'NaN' for a number.

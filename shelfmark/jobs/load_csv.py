@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.dump.normalize import assign_review_ids
 from shelfmark.functions.sql import exprs
+from shelfmark.jobs.load_dump import LoadRefused
 from shelfmark.operators.conflicts import first_claims, first_per_key
 from shelfmark.operators.constraints import FAULTS_IN_WORDS, flag_orphans
 from shelfmark.operators.frames import union_all
@@ -50,17 +51,24 @@ def read_staged_table(
     return parsed.where("readable").selectExpr(*LINE_KEY, *table.field_names)
 
 
-def load_staging_csv(spark: SparkSession, staging_dir: str, warehouse_dir: str) -> Warehouse:
+def load_staging_csv(
+    spark: SparkSession, staging_dir: str, warehouse_dir: str, allow_no_files: bool = False
+) -> Warehouse:
     """Replace the six tables with the rows of all staging batches under ``staging_dir``.
 
     Of the sound rows with one primary key the first is kept and the others are ignored. Lines that
     are broken, don't fit their types, take an earlier product's ASIN or refer to a row that is not
     loaded go to ``csv_quarantine`` with a reason. ``load_summary`` accounts for every line. Parents
     are written before children, and all tables are published together.
+
+    A folder without any staging file is most likely the wrong one, and is refused by default.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     with temporary_folder(spark, "staging") as scratch, warehouse.transaction() as transaction:
         lines, files = read_staging(spark, staging_dir, scratch)
+        if not allow_no_files and files.where("file_name != ''").isEmpty():
+            names = ", ".join(table.csv_name for table in TABLES)
+            raise LoadRefused(f"Nothing was loaded: {staging_dir} holds none of {names}")
         written, rejected = {}, []
         for tables in (PARENT_TABLES, CHILD_TABLES):
             checked = map_concurrently(spark, partial(_check_table, lines, written), tables)

@@ -59,7 +59,8 @@ def load_staging_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bulk-load the staging CSV files; each file's loaded, ignored and rejected lines."""
     folder = new_folder(spark, "load")
     staging_dir = restore_staging(spark, data_dir, folder)
-    return load_csv.load_staging_csv(spark, staging_dir, f"{folder}/tables")["load_summary"]
+    tables = load_csv.load_staging_csv(spark, staging_dir, f"{folder}/tables", allow_no_files=True)
+    return tables["load_summary"]
 
 
 def read_product_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmark.functions.csv import csv_value
+from shelfmark.functions.csv import csv_value, lone_field
 from shelfmark.schemas import TABLES, Table
 from shelfmark.session import map_concurrently
 
@@ -31,8 +31,12 @@ def write_staging_csv(tables: Mapping[str, DataFrame], folder: str) -> None:
 
     def write(table: Table) -> None:
         values = (f"{csv_value(field)} AS {field.name}" for field in table.fields)
-        rows = _without_blank_lines(tables[table.name].selectExpr(*values))
-        rows.write.csv(f"{folder}/{table.csv_name}", mode="overwrite", **_DIALECT)
+        rows, path = tables[table.name].selectExpr(*values), f"{folder}/{table.csv_name}"
+        if len(table.fields) == 1:
+            # The only table whose lines start with text, which Spark can't be told when to quote.
+            rows.selectExpr(lone_field(*rows.columns)).write.mode("overwrite").text(path)
+        else:
+            rows.write.csv(path, mode="overwrite", **_DIALECT)
 
     map_concurrently(tables["product"].sparkSession, write, TABLES)
 

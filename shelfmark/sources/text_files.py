@@ -10,11 +10,12 @@ import re
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions.sql import exprs
-from shelfmark.functions.text import natural_order
+from shelfmark.functions.text import BYTE_ORDER_MARK, natural_order
 from shelfmark.operators.joins import broadcast_if_small
 from shelfmark.schemas import TABLES
 from shelfmark.scratch import checkpoint, save
@@ -39,20 +40,16 @@ class TextFiles(NamedTuple):
     files: DataFrame
 
 
-def read_dump(spark: SparkSession, path: str, scratch: str | None = None) -> TextFiles:
-    """The dump at ``path``, a file or a folder, with files identified by ``file_no``.
+def read_dump(
+    spark: SparkSession, path: str | list[str], scratch: str | None = None, last_file_no: int = 0
+) -> TextFiles:
+    """The dump at ``path``, which names files or folders, with files identified by ``file_no``.
 
-    Files are numbered from 1 in name order, with numbers in names compared by value. A folder
-    of parts named ``file_no=N`` is file N.
+    Files are numbered on from ``last_file_no`` in name order, empty ones too, with numbers in names
+    compared by value. A folder of parts named ``file_no=N`` is file N.
     """
-    return number_dump_lines(_scan(spark, path), scratch)
-
-
-def number_dump_lines(
-    text: DataFrame, scratch: str | None = None, last_file_no: int = 0
-) -> TextFiles:
-    """Like ``read_dump`` for a ``with_origin`` scan of files that follow ``last_file_no``."""
-    return _number_lines(text, {"file_no": _serial("source", "file_no", last_file_no)}, scratch)
+    labels = {"file_no": _serial("source", "file_no", last_file_no)}
+    return _number_lines(_scan(spark, path), labels, scratch)
 
 
 def read_staging(spark: SparkSession, path: str, scratch: str | None = None) -> TextFiles:
@@ -68,21 +65,35 @@ def read_staging(spark: SparkSession, path: str, scratch: str | None = None) ->
     return _number_lines(_scan(spark, path), labels, scratch)
 
 
-def with_origin(text: DataFrame) -> DataFrame:
-    """Add to a batch or streaming text scan the file and the split that each line is from."""
-    return text.selectExpr(
-        "value AS line_text", "_metadata.file_path AS path", "_metadata.file_block_start AS split"
-    )
+def logical_file(path: str) -> str:
+    """SQL for the ``source`` that a physical file belongs to: itself, or its folder of parts."""
+    return f"regexp_replace(regexp_replace({path}, '/part-[0-9]+[^/]*$', ''), ':///', ':/')"
 
 
 def write_lines(lines: DataFrame, path: str, file_keys: Sequence[str]) -> None:
     """Restore numbered lines to text: one folder of ordered parts per value of ``file_keys``."""
-    ordered = lines.orderBy(*file_keys, "line_no").select(*file_keys, "line_text")
-    ordered.write.partitionBy(*file_keys).text(path)
-
-
-def _scan(spark: SparkSession, path: str) -> DataFrame:
-    return with_origin(spark.read.text(path, recursiveFileLookup=True))
+    order = [*file_keys, "line_no"]
+    ordered = lines.orderBy(*order)
+    if not lines.where(F.col("line_text").startswith(BYTE_ORDER_MARK)).isEmpty():
+        ordered = _with_signatures(ordered, file_keys).sortWithinPartitions(*order)
+    ordered.select(*file_keys, "line_text").write.partitionBy(*file_keys).text(path)
+
+
+def _with_signatures(ordered: DataFrame, file_keys: Sequence[str]) -> DataFrame:
+    """Readers drop a U+FEFF at the start of a part, so a part that starts with one gets two."""
+    parts, part = checkpoint(ordered.withColumn("task", F.spark_partition_id())), ["task", *file_keys]
+    starts = broadcast_if_small(checkpoint(parts.groupBy(part).agg(F.min("line_no").alias("top"))))
+    text = F.col("line_text")
+    at_risk = (F.col("line_no") == F.col("top")) & text.startswith(BYTE_ORDER_MARK)
+    signed = F.when(at_risk, F.concat(F.lit(BYTE_ORDER_MARK), text)).otherwise(text)
+    tasks = starts.agg(F.max("task")).first()[0] + 1
+    return parts.join(starts, part).withColumn("line_text", signed).repartitionById(tasks, "task")
+
+
+def _scan(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    return spark.read.text(path, recursiveFileLookup=True).selectExpr(
+        "value AS line_text", "_metadata.file_path AS path", "_metadata.file_block_start AS split"
+    )
 
 
 def _serial(path: str, name: str, after: int = 0) -> str:
@@ -98,10 +109,13 @@ def _number_lines(text: DataFrame, labels: Mapping[str, str], scratch: str | Non
     """
     landed = save(text.withColumn("place", F.monotonically_increasing_id()), scratch)
     in_file = f"OVER (PARTITION BY source ORDER BY {natural_order('path')}, split)"
+    listing = pa.table({"path": pa.array(text.inputFiles(), pa.string())})
     splits = checkpoint(
         landed.groupBy("path", "split")
         .agg(*exprs("min(place) AS first_place", "count(*) AS size"))
-        .selectExpr("*", "regexp_replace(path, '/part-[0-9]+[^/]*$', '') AS source")
+        # A file without lines has no split, but still needs its number.
+        .union(text.sparkSession.createDataFrame(listing).selectExpr("path", "NULL", "NULL", "0"))
+        .selectExpr("*", f"{logical_file('path')} AS source")
         .selectExpr(
             "source",
             "first_place",

@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from shelfmark.sources.filesystem import Location
 from shelfmark.sources.tables import SCHEMAS
-from shelfmark.sources.text_files import with_origin
+
+# By default Spark skips a file that is dated a week before the newest it has seen. A file that is
+# moved in keeps its date, so no age may be too great.
+_ANY_AGE = "1000000d"
+_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
 def read_feed(
@@ -20,17 +25,21 @@ def read_feed(
         # The file source watches folders and patterns, but not a file by its plain name.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return _reader(spark, max_files).schema(SCHEMAS[table]).parquet(path)
+    reader = _reader(spark, SCHEMAS[table])
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(path)
 
 
-def read_dump_feed(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
-    """Stream the lines of the dump files in ``folder``. Files must be moved in when complete.
+def read_dump_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the ``path`` of each dump file in ``folder``. Files must be moved in when complete.
 
-    Use ``max_files`` only with plain files: it could cut a folder of parts in two.
+    Dumps are ordered by name, whereas Spark would cut batches by date. So a micro-batch names all
+    new files, and the job that takes it reads them in their order.
     """
-    return with_origin(_reader(spark, max_files).text(folder, recursiveFileLookup=True))
+    files = _reader(spark, _FILE_SCHEMA).load(folder, "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("_metadata.file_path AS path")
 
 
-def _reader(spark: SparkSession, max_files: int | None):
-    reader = spark.readStream
-    return reader if max_files is None else reader.option("maxFilesPerTrigger", max_files)
+def _reader(spark: SparkSession, schema: str) -> DataStreamReader:
+    return spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)

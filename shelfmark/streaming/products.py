@@ -2,49 +2,65 @@
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfmark.dump.admission import QUARANTINE_SCHEMA, admit, refused_ids, with_source
 from shelfmark.dump.normalize import assign_review_ids
 from shelfmark.dump.records import parse_dump
 from shelfmark.functions.sql import exprs
+from shelfmark.functions.text import natural_order
 from shelfmark.operators.frames import with_counts
+from shelfmark.operators.joins import Batch
 from shelfmark.reports.products import RANKED
 from shelfmark.schemas import PRODUCT, REVIEW
-from shelfmark.scratch import temporary_folder
-from shelfmark.sources.text_files import number_dump_lines
+from shelfmark.scratch import checkpoint, temporary_folder
+from shelfmark.sources.text_files import logical_file, read_dump
 from shelfmark.sources.warehouse import Transaction, Warehouse
-from shelfmark.streaming.sinks import KeyedTable, start_stream
+from shelfmark.streaming.sinks import KeyedTable, for_each_batch, start_stream
 
 INGEST_SCHEMAS = {
     "product": f"{PRODUCT.ddl}, file_no BIGINT",
     "review": REVIEW.ddl,
     "dump_quarantine": QUARANTINE_SCHEMA,
-    "dump_files": "file_no BIGINT, source STRING, line_count BIGINT, reviews BIGINT",
+    "dump_files": "file_no BIGINT, source STRING, line_count BIGINT, reviews BIGINT, batch BIGINT",
 }
 
 LISTINGS = KeyedTable("listings", ["id_product"])
 
+_PATTERN_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
 
-def ingest_dumps(feed: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def ingest_dumps(
+    feed: DataFrame, warehouse: Warehouse, every: str | None = None, max_files: int | None = None
+) -> StreamingQuery:
     """Load the files of a ``read_dump_feed`` as they land, with the result of one full load.
 
     New products are inserted into ``product`` with their ``file_no`` and never change. Reviews are
     appended to ``review`` under the next ids, bad rows to ``dump_quarantine``, and one row per
-    file to ``dump_files``. A file that arrives after a higher-numbered one stops the stream.
+    file to ``dump_files``. Files are loaded in name order whatever their dates, at most
+    ``max_files`` in one transaction. One that sorts before a loaded file stops the stream.
     """
 
-    def write_batch(text: DataFrame, transaction: Transaction) -> None:
-        with temporary_folder(warehouse.spark, "dump") as scratch:
-            transaction.append(_new_rows(text, warehouse, scratch))
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        files = _files_to_load(batch, warehouse["dump_files"], batch_id)
+        step = max_files or len(files) or 1
+        for first in range(0, len(files), step):
+            paths = [path for parts in files[first : first + step] for path in parts]
+            with temporary_folder(warehouse.spark, "dump") as scratch:
+                with warehouse.transaction() as transaction:
+                    transaction.append(_new_rows(paths, warehouse, scratch, batch_id))
 
     if "dump_files" not in warehouse:
         if any(name in warehouse for name in INGEST_SCHEMAS):
             raise ValueError(f"{warehouse.root} holds a catalog that this stream did not load")
         with warehouse.transaction() as opening:
             opening.reset(INGEST_SCHEMAS)
-    return start_stream(feed, warehouse, "dump_files", write_batch, every)
+    return for_each_batch(feed, warehouse, "dump_files", deliver, every)
 
 
 def track_latest_listings(
@@ -54,36 +70,65 @@ def track_latest_listings(
 
     Latest means the highest ``row_no``, so a row that is delivered late overwrites nothing.
     """
-    listings = (
-        feed.groupBy("id_product")
+
+    def write_batch(batch: DataFrame, transaction: Transaction) -> None:
+        ranked = f"IF({RANKED}, salesrank, NULL) AS best_salesrank"
+        listings = _combine(batch.selectExpr("*", "row_no AS last_row_no", "1 AS sightings", ranked))
+        if LISTINGS.name in warehouse:
+            listings = checkpoint(listings)
+            stored = LISTINGS.read(warehouse, near=Batch(listings))
+            listings = _combine(listings.union(stored.join(listings, "id_product", "left_semi")))
+        LISTINGS.upsert(warehouse, transaction, listings)
+
+    return start_stream(feed, warehouse, LISTINGS.name, write_batch, every)
+
+
+def _combine(listings: DataFrame) -> DataFrame:
+    return (
+        listings.groupBy("id_product")
         .agg(
             *exprs(
-                "max(struct(row_no AS last_row_no, title, salesrank, avg_rating)) AS latest",
-                "count(*) AS sightings",
-                f"min(IF({RANKED}, salesrank, NULL)) AS best_salesrank",
+                "max(struct(last_row_no, title, salesrank, avg_rating)) AS latest",
+                "sum(sightings) AS sightings",
+                "min(best_salesrank) AS best_salesrank",
             )
         )
         .selectExpr("id_product", "latest.*", "sightings", "best_salesrank")
     )
 
-    def write_batch(changed: DataFrame, transaction: Transaction) -> None:
-        LISTINGS.upsert(warehouse, transaction, changed)
 
-    return start_stream(listings, warehouse, LISTINGS.name, write_batch, every)
+def _files_to_load(batch: DataFrame, loaded: DataFrame, batch_id: int) -> list[list[str]]:
+    """The parts of each file in name order, but for those that this batch loaded before a stop."""
+    place = f"struct({natural_order('source')})"
+    last = loaded.selectExpr(f"max({place})").scalar()
+    files = (
+        batch.groupBy(*exprs(f"{logical_file('path')} AS source"))
+        .agg(*exprs("collect_list(path) AS parts"))
+        .join(loaded.where(f"batch = {batch_id}"), "source", "left_anti")
+        .withColumn("is_late", F.expr(place) <= last)
+        .orderBy(*exprs(place))
+        .collect()
+    )
+    if files and files[0].is_late:
+        raise ValueError(f"{files[0].source} does not follow the files that are loaded already")
+    return [[_PATTERN_CHARACTER.sub(r"\\\g<0>", unquote(part)) for part in f.parts] for f in files]
 
 
-def _new_rows(text: DataFrame, warehouse: Warehouse, scratch: str) -> dict[str, DataFrame]:
+def _new_rows(
+    paths: list[str], warehouse: Warehouse, scratch: str, batch_id: int
+) -> dict[str, DataFrame]:
     progress = warehouse["dump_files"].selectExpr("max(file_no)", "coalesce(sum(reviews), 0)")
     last_file_no, last_review_id = progress.first()
-    lines, files = number_dump_lines(text, scratch, last_file_no or 0)
+    lines, files = read_dump(warehouse.spark, paths, scratch, last_file_no or 0)
     if last_file_no is not None and not files.where(f"file_no <= {last_file_no}").isEmpty():
         raise ValueError(f"Dump files up to number {last_file_no} are loaded already")
     dump = parse_dump(lines, with_paths=False)
     admission = admit(dump, warehouse["product"], refused_ids(warehouse["dump_quarantine"]))
     reviews = admission.accepted.reviews
+    counted = with_counts(files, "file_no", {"reviews": reviews})
     return {
         "product": admission.products.selectExpr(*PRODUCT.columns, "file_no"),
         "review": assign_review_ids(reviews, after=last_review_id),
         "dump_quarantine": with_source(admission.quarantine, files),
-        "dump_files": with_counts(files, "file_no", {"reviews": reviews}),
+        "dump_files": counted.selectExpr("*", f"{batch_id}L AS batch"),
     }

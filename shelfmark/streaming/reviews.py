@@ -1,7 +1,7 @@
 """Streams over a feed of staged reviews.
 
 A review counts however late it comes, so none of these uses a watermark. What a stream must
-remember is either a small aggregate in Spark's state store, or is read back from its own tables.
+remember is read back from its own tables, so no executor holds state that grows with the catalog.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ TOP_PRODUCTS = "top_products"
 ACCEPTED = "accepted_reviews"
 QUARANTINED = "quarantined_reviews"
 DISTINCT = "distinct_reviews"
+STORED_BY_DAY = "stored_reviews_by_day"
 WEEKLY_RATINGS = "weekly_ratings"
 LATE = "late_reviews"
 FEED_CLOCK = "feed_clock"
@@ -55,12 +56,11 @@ def keep_review_counts(
         total = "stored_reviews + new_reviews AS downloaded"
         return counts.selectExpr("id_product", "stored_reviews", "new_reviews", total)
 
-    def write_batch(streamed: DataFrame, transaction: Transaction) -> None:
-        streamed = checkpoint(streamed)
-        known = REVIEW_COUNTS.read(warehouse, near=Batch(streamed)).drop("new_reviews")
-        changed = REVIEW_COUNTS.upsert(
-            warehouse, transaction, totalled(known.join(streamed, "id_product"))
-        )
+    def write_batch(batch: DataFrame, transaction: Transaction) -> None:
+        arrived = checkpoint(count_by(batch, "id_product", "arrived"))
+        known = REVIEW_COUNTS.read(warehouse, near=Batch(arrived)).join(arrived, "id_product")
+        raised = known.withColumn("new_reviews", F.expr("new_reviews + arrived"))
+        changed = REVIEW_COUNTS.upsert(warehouse, transaction, totalled(raised))
         rivals = leaders(changed).unionByName(warehouse[TOP_PRODUCTS])
         latest = rivals.groupBy("id_product").agg(F.expr("max(downloaded) AS downloaded"))
         transaction.replace({TOP_PRODUCTS: leaders(latest)})
@@ -71,8 +71,7 @@ def keep_review_counts(
         with warehouse.transaction() as opening:
             written = REVIEW_COUNTS.upsert(warehouse, opening, totalled(stored))
             opening.replace({TOP_PRODUCTS: leaders(written)})
-    streamed_so_far = count_by(feed, "id_product", "new_reviews")
-    return start_stream(streamed_so_far, warehouse, REVIEW_COUNTS.name, write_batch, every)
+    return start_stream(feed.select("id_product"), warehouse, REVIEW_COUNTS.name, write_batch, every)
 
 
 def current_review_counts(warehouse: Warehouse) -> DataFrame:
@@ -120,22 +119,36 @@ def verdicts(warehouse: Warehouse) -> DataFrame:
 def pass_distinct_reviews(
     feed: DataFrame, warehouse: Warehouse, review: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Append to ``DISTINCT`` each review that is neither stored nor passed on already."""
+    """Append to ``DISTINCT`` each review that is neither stored nor passed on already.
+
+    The stored reviews are copied once, when the stream first starts, to ``STORED_BY_DAY``. Both
+    tables are sorted by day, so that a batch reads only the parts that hold its own days.
+    """
     fields = REVIEW.field_names
 
     def write_batch(batch: DataFrame, transaction: Transaction) -> None:
         arrived = checkpoint(batch.selectExpr(*fields).distinct())
-        known = review.selectExpr(*fields)
-        if DISTINCT in warehouse:
-            known = known.unionByName(warehouse[DISTINCT])
-        repeats = Batch(arrived).narrow(known, fields).distinct()
-        transaction.append(
-            {DISTINCT: lookup(arrived, repeats, fields, "left_anti", nulls_match=True)}
-        )
+        repeats = Batch(arrived).narrow(seen_on_days_of(arrived, warehouse), fields)
+        new = lookup(arrived, repeats, fields, "left_anti", nulls_match=True)
+        transaction.append({DISTINCT: new.sortWithinPartitions("data_review")})
 
+    if STORED_BY_DAY not in warehouse:
+        by_day = review.selectExpr(*fields).repartitionByRange("data_review", *fields).distinct()
+        with warehouse.transaction() as opening:
+            opening.reset({DISTINCT: REVIEW.staging_ddl})
+            opening.replace({STORED_BY_DAY: by_day.sortWithinPartitions("data_review")})
     return start_stream(feed, warehouse, DISTINCT, write_batch, every)
 
 
+def seen_on_days_of(batch: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The stored and passed reviews of a batch's days, which the calendar bounds in number."""
+    day = F.col("data_review")
+    days, undated = batch.agg(F.collect_set(day.cast("string")), F.count_if(day.isNull())).first()
+    seen = warehouse[STORED_BY_DAY].union(warehouse[DISTINCT])
+    wanted = day.isin([F.lit(text).cast("date") for text in days])
+    return seen.where(wanted | day.isNull() if undated else wanted)
+
+
 def keep_weekly_group_ratings(
     feed: DataFrame, warehouse: Warehouse, product: DataFrame, every: str | None = None
 ) -> StreamingQuery:
@@ -176,12 +189,14 @@ def flag_late_reviews(
 ) -> StreamingQuery:
     """Append to ``LATE`` the reviews dated over ``max_days`` before any that arrived earlier.
 
-    Files must arrive in ``row_no`` order; inside a batch any order will do. The latest date so
-    far is carried from batch to batch in the one-row table ``FEED_CLOCK``.
+    Inside a batch any order will do, but a batch that goes back behind an earlier one's ``row_no``
+    stops the stream. The one-row table ``FEED_CLOCK`` carries the latest date and row so far.
     """
 
     def write_batch(batch: DataFrame, transaction: Transaction) -> None:
-        carried = warehouse[FEED_CLOCK].first().feed_date if FEED_CLOCK in warehouse else None
+        carried, last_row = warehouse[FEED_CLOCK].first() if FEED_CLOCK in warehouse else (None, None)
+        if last_row is not None and not batch.where(f"row_no <= {last_row}").isEmpty():
+            raise ValueError(f"Reviews up to row {last_row} have been judged already")
         before_batch = F.lit(carried).cast("date")
         dated = batch.where("data_review IS NOT NULL").selectExpr(
             "row_no", "id_product", "data_review"
@@ -192,7 +207,10 @@ def flag_late_reviews(
             .selectExpr("*", "datediff(feed_date, data_review) AS days_behind")
             .where(f"days_behind > {max_days:d}")
         )
-        clock = dated.agg(F.greatest(F.max("data_review"), before_batch).alias("feed_date"))
+        clock = batch.agg(
+            F.greatest(F.max("data_review"), before_batch).alias("feed_date"),
+            F.greatest(F.max("row_no"), F.lit(last_row).cast("long")).alias("row_no"),
+        )
         transaction.append({LATE: late})
         transaction.replace({FEED_CLOCK: clock})
 

@@ -24,23 +24,34 @@ def start_stream(
     """Hand each micro-batch to ``write_batch``, which must write ``table`` and may write others.
 
     The batch's number is published in the same transaction as its rows, so a batch that Spark
-    replays after a stop is skipped. The stream's checkpoint lies in the warehouse. It runs at the
-    interval ``every``, such as '1 minute', or else takes all that has arrived and stops.
+    replays after a stop is skipped.
     """
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         if warehouse.has_applied(table, "stream", batch_id):
-            # Stateful operators upstream only commit their state if the batch is computed.
-            batch.write.format("noop").mode("append").save()
             return
         with warehouse.transaction() as transaction:
             write_batch(batch, transaction)
             transaction.mark_applied(table, "stream", batch_id)
 
+    return for_each_batch(rows, warehouse, table, deliver, every)
+
+
+def for_each_batch(
+    rows: DataFrame,
+    warehouse: Warehouse,
+    table: str,
+    deliver: Callable[[DataFrame, int], None],
+    every: str | None = None,
+) -> StreamingQuery:
+    """Hand each micro-batch and its number to ``deliver``, and the last one again after a stop.
+
+    The stream's checkpoint lies in the warehouse, under the name of its ``table``. It runs at the
+    interval ``every``, such as '1 minute', or else takes all that has arrived and stops.
+    """
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     return (
-        rows.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{warehouse.root}/_checkpoints/{table}")
+        rows.writeStream.option("checkpointLocation", f"{warehouse.root}/_checkpoints/{table}")
         .trigger(**trigger)
         .foreachBatch(deliver)
         .start()

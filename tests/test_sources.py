@@ -7,13 +7,15 @@ import pytest
 
 from shelfmark import scratch, staging
 from shelfmark.cli import main
+from shelfmark.jobs.load_dump import load_files_strictly, strict_load_summary
 from shelfmark.schemas import PRODUCT, TABLES
+from shelfmark.session import session_settings
 from shelfmark.sources.csv_files import export_report_csv, scan_staging_csv, write_staging_csv
 from shelfmark.sources.filesystem import Location
 from shelfmark.sources.tables import read_catalog, read_table
 from shelfmark.sources.text_files import read_dump, read_staging, write_lines
 from shelfmark.sources.warehouse import Warehouse, create_warehouse
-from tests.helpers import frame, rows_of, settings, sort_rows, write_text
+from tests.helpers import frame, rows_of, sort_rows, write_text
 
 MANY_PARTS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 MANY_SPLITS = {"spark.sql.files.maxPartitionBytes": "60000", "spark.sql.files.openCostInBytes": "0"}
@@ -21,7 +23,7 @@ MANY_SPLITS = {"spark.sql.files.maxPartitionBytes": "60000", "spark.sql.files.op
 
 def test_lines_survive_many_parts_and_splits(spark, sample_dir, tmp_path):
     lines = read_table(spark, sample_dir, "dump_lines")
-    with settings(spark, MANY_PARTS):
+    with session_settings(spark, MANY_PARTS):
         write_lines(lines.repartition(5), str(tmp_path / "dump"), ["file_no"])
     expected, parts = rows_of(lines), sorted(tmp_path.glob("dump/*/part-*"))
     assert len(parts) > len({part.parent for part in parts})
@@ -29,7 +31,7 @@ def test_lines_survive_many_parts_and_splits(spark, sample_dir, tmp_path):
         f"{row[2]}\n" for row in expected
     )
 
-    with settings(spark, MANY_SPLITS):
+    with session_settings(spark, MANY_SPLITS):
         read_back = rows_of(read_dump(spark, str(tmp_path / "dump")).lines)
     # To the reader, CR LF is one line ending.
     assert read_back == [
@@ -37,6 +39,34 @@ def test_lines_survive_many_parts_and_splits(spark, sample_dir, tmp_path):
     ]
 
 
+def test_a_byte_order_mark_at_the_start_of_a_line_survives(spark, tmp_path):
+    rows = [(1 + n // 50, 1 + n % 50, "\ufeff" * (1 + n % 2) + f"Id: {n}") for n in range(150)]
+    with session_settings(spark, MANY_PARTS):
+        write_lines(frame(spark, "dump_lines", rows), str(tmp_path / "dump"), ["file_no"])
+    assert rows_of(read_dump(spark, str(tmp_path / "dump")).lines) == rows
+
+
+@pytest.mark.parametrize("first", ["\ufeffz", None])
+def test_any_customer_may_start_a_staging_file(spark, empty_dir, tmp_path, first):
+    rows = [(first,), (" a ",), ('q"\n,',), ("#",)]
+    customers = frame(spark, "customer", rows).coalesce(1)
+    write_staging_csv({**read_catalog(spark, empty_dir), "customer": customers}, str(tmp_path))
+    assert rows_of(scan_staging_csv(spark, str(tmp_path))["customer"]) == sort_rows(rows)
+
+
+def test_a_file_without_bytes_keeps_its_number(spark, tmp_path):
+    for name, text in (("a 1.txt", "Id: 1\n"), ("b é.txt", ""), ("c.txt", "Id: 2\n")):
+        write_text(tmp_path / "dump" / name, text)
+    tables = load_files_strictly(spark, str(tmp_path / "dump"), str(tmp_path / "tables"))
+    assert rows_of(strict_load_summary(tables), "file_no", "products") == [(1, 1), (2, 0), (3, 1)]
+
+
+def test_a_folder_without_staging_files_replaces_nothing(spark, tmp_path):
+    write_text(tmp_path / "staging/product.csv", "1,A,,,,,\n")
+    arguments = ["--staging", f"{tmp_path}/staging", "--warehouse", f"{tmp_path}/tables"]
+    assert main(["load-csv", *arguments]) == 1 and not (tmp_path / "tables").exists()
+
+
 def test_numbers_in_file_and_part_names_compare_by_value(spark, tmp_path):
     files = {
         "d10.txt": "e\r\n\r\nf",

@@ -1,6 +1,9 @@
 """Streams fed in several deliveries and stopped on the way must end like one batch query."""
 
+import os
+import time
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,7 +15,14 @@ from shelfmark.sources.tables import read_tables, table_path
 from shelfmark.sources.warehouse import Warehouse
 from shelfmark.streaming import products, reviews
 from shelfmark.streaming.feeds import read_dump_feed, read_feed
-from tests.helpers import assert_matches_sql, frame, rows_of, stop_before_publishing, write_text
+from tests.helpers import (
+    arrow_table,
+    assert_matches_sql,
+    frame,
+    rows_of,
+    stop_before_publishing,
+    write_text,
+)
 from tests.sample_dump import record
 
 # For each query: its job, the stored tables that the job takes, and how to read its result.
@@ -92,14 +102,67 @@ def test_batches_and_restarts_do_not_change_the_result(spark, odd_dir, tmp_path,
     assert_matches_sql(result(Warehouse(spark, output)), name, odd_dir)
 
 
-def ingest(spark, folder: Path) -> Warehouse:
+def backdate(path: Path | str, days: int) -> None:
+    os.utime(path, (time.time() - days * 86_400,) * 2)
+
+
+def deliver_reviews(spark, folder: Path, job, rows, age_days: int = 0, **stored) -> Warehouse:
+    (folder / "inbox").mkdir(exist_ok=True)
+    path = folder / "inbox" / f"{rows[0][0]}.parquet"
+    pq.write_table(arrow_table("staged_review", rows), path)
+    backdate(path, age_days)
     warehouse = Warehouse(spark, str(folder / "tables"))
-    products.ingest_dumps(
-        read_dump_feed(spark, str(folder / "inbox")), warehouse
-    ).awaitTermination()
+    job(read_feed(spark, str(path.parent), "staged_review"), warehouse, **stored).awaitTermination()
     return warehouse
 
 
+def test_a_file_dated_a_year_back_arrives_exactly_once(spark, tmp_path):
+    for row_no, age_days in enumerate([0, 365, 0]):
+        rows = [(row_no, 1, date(2025, 1, 1), "C1")]
+        warehouse = deliver_reviews(spark, tmp_path, reviews.keep_review_sprees, rows, age_days)
+    assert rows_of(reviews.SPREES.read(warehouse), "reviews") == [(3,)]
+
+
+def test_late_reviews_refuse_a_batch_behind_an_earlier_one(spark, tmp_path):
+    deliver_reviews(spark, tmp_path, reviews.flag_late_reviews, [(7, 1, date(2025, 6, 1)), (9,)])
+    with pytest.raises(Exception, match="up to row 9"):
+        deliver_reviews(spark, tmp_path, reviews.flag_late_reviews, [(8, 1, date(2025, 1, 1))])
+
+
+def test_a_batch_reads_only_the_stored_reviews_of_its_days(spark, tmp_path, capsys):
+    stored = frame(spark, "review", [(day, 1, date(2024, 1, day)) for day in range(1, 29)])
+    rows = [(1, 1, date(2024, 1, 5)), (2, 2, date(2024, 1, 5))]
+    warehouse = deliver_reviews(spark, tmp_path, reviews.pass_distinct_reviews, rows, review=stored)
+
+    seen = reviews.seen_on_days_of(frame(spark, "staged_review", rows), warehouse)
+    seen.explain("formatted")
+    assert rows_of(seen, "id_product") == [(1,), (2,)]
+    assert capsys.readouterr().out.count("EqualTo(data_review,2024-01-05)") == 2
+
+
+def ingest(spark, folder: Path, max_files: int | None = None) -> Warehouse:
+    warehouse = Warehouse(spark, str(folder / "tables"))
+    feed = read_dump_feed(spark, str(folder / "inbox"))
+    products.ingest_dumps(feed, warehouse, max_files=max_files).awaitTermination()
+    return warehouse
+
+
+@pytest.mark.parametrize("max_files", [None, 1])
+def test_dump_files_load_in_name_order_whatever_their_dates(spark, tmp_path, max_files):
+    write_text(tmp_path / "inbox/day 1.txt", record(1, "A"))
+    ingest(spark, tmp_path, max_files)
+    backdate(write_text(tmp_path / "inbox/day 9.txt", record(2, "NINE", "C1")), 365)
+    backdate(write_text(tmp_path / "inbox/day 10.txt", record(2, "TEN", "C2")), 400)
+
+    warehouse = ingest(spark, tmp_path, max_files)
+
+    assert rows_of(warehouse["product"], "asin", "file_no") == [("A", 1), ("NINE", 2)]
+    assert rows_of(warehouse["review"], "id_review", "customer") == [(1, "C1"), (2, "C2")]
+    write_text(tmp_path / "inbox/day 2.txt", record(3, "C"))
+    with pytest.raises(Exception, match="does not follow"):
+        ingest(spark, tmp_path, max_files)
+
+
 def test_dump_files_are_checked_against_earlier_batches(spark, tmp_path):
     # Made-up crawls. Product 2 clashes in the first, and stays out although its ASIN then changes.
     write_text(
@@ -127,7 +190,7 @@ def test_a_dump_file_out_of_order_stops_the_stream(spark, tmp_path):
     write_text(tmp_path / "inbox/file_no=5/part-0", record(1, "A"))
     ingest(spark, tmp_path)
     write_text(tmp_path / "inbox/file_no=4/part-0", record(2, "B"))
-    with pytest.raises(Exception, match="up to number 5"):
+    with pytest.raises(Exception, match="file_no=4 does not follow"):
         ingest(spark, tmp_path)
 
 
