@@ -69,7 +69,7 @@ def prose(seed: int, words: int) -> str:
 def junk(seed: int, words: int) -> str:
     plain = prose(seed, words).split()
     styles = ([f"{word.upper()}!!" for word in plain], [f"{word}###" for word in plain])
-    return " ".join([*styles, plain[:1] * words][seed % 3])
+    return " ".join([*styles, ["".join(plain[:3])] * words][seed % 3])
 
 
 def odd_tables() -> dict[str, list[tuple]]:
