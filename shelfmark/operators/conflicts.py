@@ -19,18 +19,10 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame
 def rows_with_new_keys(
     stored: DataFrame, staged: DataFrame, keys: Sequence[str], order: str
 ) -> DataFrame:
-    """The first staged row of each key that ``stored`` lacks."""
+    """What ``INSERT ... ON CONFLICT DO NOTHING`` adds: the first staged row of each new key."""
     return first_per_key(staged, keys, order).join(stored, list(keys), "left_anti")
 
 
-def insert_ignore_conflicts(
-    stored: DataFrame, staged: DataFrame, keys: Sequence[str], order: str
-) -> DataFrame:
-    """The table after ``INSERT ... ON CONFLICT DO NOTHING``: stored rows win, then earlier ones."""
-    added = rows_with_new_keys(stored, staged, keys, order)
-    return stored.unionByName(added.select(*stored.columns))
-
-
 def first_claims(
     rows: DataFrame, column: str, key: str, order: str, stored: DataFrame | None = None
 ) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.sql import zero_if_null
 
+COUNT_BLOCK = 4_096
+
 
 def union_all(frames: Iterable[DataFrame], pad: bool = False) -> DataFrame:
     """All rows of all frames, matched by column name. With ``pad``, a missing column is null."""
@@ -50,3 +52,13 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     spark = rows.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+
+
+def count_up(rows: DataFrame, last: str, name: str) -> DataFrame:
+    """Repeat each row with the numbers from 1 to its SQL ``last``, at least 1, as ``name``.
+
+    A long count is cut into blocks first, which are dealt over the cluster.
+    """
+    blocks = rows.selectExpr("*", f"explode(sequence(1L, {last}, {COUNT_BLOCK})) AS _first")
+    numbers = f"explode(sequence(_first, least(_first + {COUNT_BLOCK - 1}, {last}))) AS {name}"
+    return spread(blocks, *blocks.columns).selectExpr(*rows.columns, numbers)

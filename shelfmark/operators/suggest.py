@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.operators.conflicts import first_per_key
-from shelfmark.operators.frames import count_by, with_counts
+from shelfmark.functions.sql import exprs
+from shelfmark.operators.frames import count_by, count_up, with_counts
 from shelfmark.operators.joins import lookup
 from shelfmark.operators.ordering import number_within_groups, top_k_per_group
+from shelfmark.scratch import save
 
 LONG_LIST = 256
 
@@ -43,27 +44,33 @@ def _votes_beside_long_lists(
 ) -> DataFrame:
     """Exact votes for every item that can make an owner's top ``k``.
 
-    An item that only the owner's longest list names has one vote and loses ties to lower items, so
-    it can only win from among that list's first ``k`` unknown ones. The other lists are expanded,
-    and their items are looked up in the longest.
+    Owners with the same long lists form a circle, whose items are ranked once. An item that none of
+    an owner's short lists names can only win from among that ranking's first ``k`` unknown ones.
+    The short lists are expanded, and their items are looked up in the ranking.
     """
-    longest = first_per_key(lookup(seeds, long_lists, ["via"]), ["owner"], "length DESC, via")
-    places = number_within_groups(
-        lookup(lists, long_lists, ["via"], "left_semi"), ["via"], ["item"], "place"
+    long_seeds = save(lookup(seeds, long_lists, ["via"]))
+    # 128 bits name a set of lists without gathering it in one row.
+    circle = "struct(bit_xor(xxhash64(via)), bit_xor(xxhash64(via, via))) AS circle"
+    members = save(long_seeds.groupBy("owner").agg(*exprs(circle, "sum(length) AS length")))
+    speakers = members.groupBy("circle").agg(F.expr("min(owner) AS owner"))
+    tallies = (
+        lookup(lookup(long_seeds, speakers, ["owner"]), lists, ["via"])
+        .groupBy("circle", "item")
+        .agg(*exprs("count(*) AS long_votes", "-count(*) AS deficit"))
     )
-    wanted = with_counts(longest, "owner", {"skip": known}).selectExpr(
-        "owner", "via", f"explode(sequence(1, least(length, skip + {k}))) AS place"
-    )
-    heads = lookup(wanted, places, ["via", "place"]).selectExpr("owner", "item", "0 AS vote")
-    others = lookup(seeds.join(longest, ["owner", "via"], "left_anti"), lists, ["via"])
-    partial = (
-        others.selectExpr("owner", "item", "1 AS vote")
+    rankings = number_within_groups(tallies, ["circle"], ["deficit", "item"], "place")
+    skipping = with_counts(members, "owner", {"skip": known})
+    wanted = count_up(skipping, f"least(length, skip + {k:d})", "place")
+    heads = lookup(wanted, rankings, ["circle", "place"]).selectExpr("owner", "item", "0 AS vote")
+    short_votes = (
+        lookup(lookup(seeds, long_lists, ["via"], "left_anti"), lists, ["via"])
+        .selectExpr("owner", "item", "1 AS vote")
         .union(heads)
         .groupBy("owner", "item")
         .agg(F.expr("sum(vote) AS votes"))
     )
-    probes = lookup(partial, longest.drop("length"), ["owner"], "left")
-    # Owners without a long list all have a null via; the item keeps them spread.
-    return lookup(probes, places, ["via", "item"], "left").selectExpr(
-        "owner", "item", "votes + INT(place IS NOT NULL) AS votes"
+    probes = lookup(short_votes, members.drop("length"), ["owner"], "left")
+    # Owners without a long list all have a null circle; the item keeps them spread.
+    return lookup(probes, rankings, ["circle", "item"], "left").selectExpr(
+        "owner", "item", "votes + coalesce(long_votes, 0) AS votes"
     )

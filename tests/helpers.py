@@ -98,22 +98,6 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
         assert_same_rows(result.collect(), expected.fetchall(), f"in {name} on {data_dir}")
 
 
-@contextmanager
-def settings(spark, changes: dict[str, str]):
-    """Session settings for the length of a ``with`` block."""
-    before = {key: spark.conf.get(key, None) for key in changes}
-    for key, value in changes.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def write_text(path: Path, text: str) -> str:
     """Write a file with exactly these line endings, and return its path."""
     path.parent.mkdir(parents=True, exist_ok=True)

@@ -1,8 +1,9 @@
 from shelfmark.cli import main
 from shelfmark.jobs import dashboard
 from shelfmark.reports.products import STATS_TABLES, product_by_asin
+from shelfmark.session import session_settings
 from shelfmark.sources.tables import read_catalog, read_tables
-from tests.helpers import frame, read_csv_parts, rows_of, settings, write_data_folder, write_text
+from tests.helpers import frame, read_csv_parts, rows_of, write_data_folder, write_text
 from tests.sample_dump import SAMPLE, SAMPLE_TABLES, record
 
 TOP_FIVE = [
@@ -38,7 +39,7 @@ def test_a_failed_report_does_not_stop_the_others(spark, tmp_path):
 
 def test_ranking_parts_in_name_order_are_in_rank_order(spark, sample_dir, tmp_path):
     tables = read_tables(spark, sample_dir, "product", "review")
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         dashboard.export_review_ranking(**tables, output_dir=str(tmp_path))
 
     parts = read_csv_parts(tmp_path / "review_ranking.csv")

@@ -14,13 +14,13 @@ from shelfmark.jobs.load_dump import (
 )
 from shelfmark.jobs.stage_csv import stage_dump
 from shelfmark.reports.integrity import audit_catalog
+from shelfmark.session import session_settings
 from shelfmark.sources.archive import restore_dump, restore_staging
 from shelfmark.sources.warehouse import Warehouse
 from tests.helpers import (
     catalog_rows,
     read_csv_parts,
     rows_of,
-    settings,
     stop_before_publishing,
     write_text,
 )
@@ -48,7 +48,7 @@ def test_sample_gives_six_tables_and_the_view(spark, sample, tables_dir):
 
 def test_line_endings_indents_and_tiny_splits_change_nothing(spark, tmp_path, tables_dir):
     text = "\r\n".join(f"\t{line}" for line in SAMPLE.splitlines()[3:] if line)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "50"}):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "50"}):
         warehouse = load_catalog(spark, write_text(tmp_path / "a dump.txt", text), tables_dir)
     assert catalog_rows(warehouse) == SAMPLE_TABLES
 

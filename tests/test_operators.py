@@ -9,10 +9,11 @@ import pytest
 
 from shelfmark.graph.components import label_components
 from shelfmark.operators import conflicts, hierarchy, joins, ordering, overlap
-from shelfmark.operators.frames import count_by
-from shelfmark.operators.suggest import suggest
+from shelfmark.operators.frames import COUNT_BLOCK, count_by, count_up
+from shelfmark.operators.suggest import _votes_beside_long_lists, suggest
+from shelfmark.session import session_settings
 from tests.brute_force import connected_groups, groups_of
-from tests.helpers import frame, rows_of, settings, sort_rows
+from tests.helpers import frame, rows_of, sort_rows
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -28,7 +29,7 @@ def test_lookup_lets_spark_split_a_hot_key(spark):
     rows = spark.range(0, 90_000, 1, 8).selectExpr(
         "IF(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS load"
     )
-    with settings(spark, tiny_partitions):
+    with session_settings(spark, tiny_partitions):
         joined = joins.lookup(rows, count_by(rows, "key", "n"), ["key"])
         result = joined.groupBy("key").max("n", "load").orderBy("key").limit(1)
         assert result.collect()[0][1] == 30_000
@@ -58,8 +59,8 @@ def test_insert_ignores_conflicts(spark):
     staged = frame(
         spark, "n INT, id INT, name STRING", [(1, 1, "late"), (3, 2, "second"), (2, 2, None)]
     )
-    merged = conflicts.insert_ignore_conflicts(stored, staged, ["id"], "n")
-    assert rows_of(merged) == [(1, "stored"), (2, None)]
+    added = conflicts.rows_with_new_keys(stored, staged, ["id"], "n")
+    assert rows_of(added, "id", "name") == [(2, None)]
 
 
 def test_numbers_and_running_maxima_cross_partitions(spark):
@@ -73,7 +74,7 @@ def test_numbers_and_running_maxima_cross_partitions(spark):
     places = [(n, seen.update([key]) or seen[key]) for n, key, _ in rows]
     maxima = [None, *accumulate((value for *_, value in rows[:-1]), max)]
 
-    with settings(spark, MANY_PARTITIONS):
+    with session_settings(spark, MANY_PARTITIONS):
         numbered = ordering.number_rows(table, ["n"], "id", after=10)
         assert rows_of(numbered, "n", "id") == [(n, n + 11) for n in range(400)]
         running = ordering.with_earlier_max(table, ["n"], "value", "top")
@@ -176,3 +177,23 @@ def test_suggestions_are_exact_beside_long_lists(spark, long_list):
         long_list=long_list,
     )
     assert rows_of(found, "owner", "pos", "item", "votes") == sort_rows(expected)
+
+
+def test_votes_stay_linear_beside_three_long_lists(spark):
+    seeds = spark.range(6_000).selectExpr("id DIV 3 AS owner", "id % 3 AS via")
+    lists = spark.range(6_000).selectExpr("id % 3 AS via", "id DIV 3 * (1 + id % 3) AS item")
+    known = frame(spark, "owner BIGINT, item BIGINT", [])
+    votes = _votes_beside_long_lists(seeds, lists, count_by(lists, "via", "length"), known, k=3)
+    assert rows_of(count_by(votes, "item", "owners")) == [(0, 2_000), (6, 2_000), (12, 2_000)]
+
+
+def test_repeated_rows_add_no_tile(spark):
+    rows = spark.range(200_000).selectExpr("id % 200 AS id", "'shared' AS name")
+    members = overlap.Sets(rows, "id", ["name"]).members
+    assert [side.count() for side in overlap._tiles(members, members)] == [200, 200]
+
+
+def test_counting_up_crosses_blocks(spark):
+    lasts = [1, COUNT_BLOCK, 2 * COUNT_BLOCK + 1]
+    counted = count_up(frame(spark, "last BIGINT", [(last,) for last in lasts]), "last", "n")
+    assert rows_of(counted) == [(last, n + 1) for last in lasts for n in range(last)]
