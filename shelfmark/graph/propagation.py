@@ -1,59 +1,64 @@
 """Spread the lowest label along directed edges until nothing changes.
 
 Only labels that just fell are sent on, and several hops share one Spark job, in which the edges
-are shuffled or broadcast once. If the labels are still moving after a few such passes, they are
-crawling along chains; from then on every pass adds shortcuts of twice the length along them.
+are shuffled or broadcast once. Nodes whose labels can fall no further leave the graph with their
+edges. Once few labels move per hop, they are crawling along chains; from then on every pass adds
+shortcuts of twice the length, so the number of passes is logarithmic in a chain's length.
 """
 
 from __future__ import annotations
 
-from itertools import count
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.sql import exprs
 from shelfmark.graph.links import degrees
+from shelfmark.operators.frames import union_all
 from shelfmark.operators.joins import broadcast_if_small, lookup
-from shelfmark.scratch import save
+from shelfmark.scratch import Slot, save
 
 HOPS_PER_PASS = 7
-PASSES_BEFORE_SHORTCUTS = 7
+
+# A wave that grows by more than this factor in a pass, or holds over that fraction of the nodes, is
+# flooding a well-linked part, where shortcuts would cost much and save little.
+FLOOD = 8
 
 # Shortcuts lead only over nodes with at most this many ways through, which keeps their number
-# linear. A link of a two-way chain has four.
-THIN = 4
+# linear. In a two-way chain that is five links wide, a node has twenty ways in and twenty out.
+THIN = 400
 
 
-def spread_lowest(
-    labels: DataFrame, edges: DataFrame, message: str = "label", leap: bool = False
-) -> DataFrame:
+def spread_lowest(labels: DataFrame, edges: DataFrame, message: str = "label") -> DataFrame:
     """Each node's lowest label among its own and all that reach it.
 
     Args:
         labels: ``(node, label)`` for every node. A null label is above all others.
         edges: Stored ``(src, dst, length)`` rows: real edges of length 1, and one of length 0 from
             every node to itself.
-        message: SQL for what an edge makes of its source's ``label``.
-        leap: Whether labels are nodes that reach their holder. A node then also adopts its label's
-            label after each pass, which saves many hops.
+        message: SQL for what an edge makes of its source's ``label``; never something lower.
     """
     labels = labels.selectExpr("node", "label", "label IS NOT NULL AS fresh")
-    longest, graph = edges.where("length = 1"), broadcast_if_small(edges)
-    for passes in count(1):
-        labels = save(_relax(labels, graph, message))
-        if labels.where("fresh").isEmpty():
-            return labels.drop("fresh")
-        if leap:
-            leaps = labels.selectExpr("node AS label", "label AS leap")
-            labels = lookup(labels, leaps, ["label"], "left").selectExpr(
-                "node", "leap AS label", "fresh OR leap < label AS fresh"
-            )
-        if passes >= PASSES_BEFORE_SHORTCUTS and not longest.isEmpty():
-            longest = save(_doubled(longest))
-            edges = edges.unionByName(longest)
+    graph, settled, reach, moving = broadcast_if_small(edges), [], 1, 0
+    with ExitStack() as stack:
+        label_slot, edge_slot = (stack.enter_context(Slot(edges.sparkSession)) for _ in range(2))
+        while True:
+            labels, moved_before = label_slot.put(_relax(labels, graph, message)), moving
+            size, moving = labels.selectExpr("count(*)", "count_if(fresh)").first()
+            if not moving:
+                label_slot.keep()
+                return union_all([*settled, labels]).drop("fresh")
+            if moving > FLOOD * moved_before or moving > size / FLOOD:
+                continue
+            # No message is below the lowest label that still moves.
+            floor = labels.where("fresh").agg(F.min("label")).scalar()
+            is_settled = (~F.col("fresh") & (F.col("label") <= floor)).eqNullSafe(True)
+            settled.append(save(labels.where(is_settled)))
+            labels = labels.where(~is_settled).withColumn("fresh", F.expr("label IS NOT NULL"))
+            left = _among(edges, broadcast_if_small(labels.select("node"), size))
+            edges, reach = edge_slot.put(_with_shortcuts(edge_slot.put(left), reach)), 2 * reach
             graph = broadcast_if_small(edges)
-            labels = labels.withColumn("fresh", F.expr("label IS NOT NULL"))
 
 
 def _relax(labels: DataFrame, edges: DataFrame, message: str) -> DataFrame:
@@ -79,9 +84,26 @@ def _relax(labels: DataFrame, edges: DataFrame, message: str) -> DataFrame:
     )
 
 
-def _doubled(edges: DataFrame) -> DataFrame:
-    thin = degrees(edges).where(f"DOUBLE(incoming) * outgoing <= {THIN}").selectExpr("node AS via")
-    second = lookup(edges.selectExpr("src AS via", "dst"), thin, ["via"], "left_semi")
-    walks = lookup(edges.withColumnRenamed("dst", "via"), second, ["via"])
-    shortcuts = walks.selectExpr("src", "dst", "try_multiply(length, 2) AS length")
-    return shortcuts.where("src != dst AND length IS NOT NULL").distinct()
+def _among(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    for end in ("src", "dst"):
+        edges = lookup(edges, nodes.toDF(end), [end], "left_semi")
+    return edges
+
+
+def _with_shortcuts(edges: DataFrame, reach: int) -> DataFrame:
+    """Join the edges of the two greatest lengths, up to ``reach``, into those of twice that.
+
+    A pair that some shorter walk connects gets no shortcut, so a chain gains equally few each time.
+    """
+    longest = edges.where(f"length >= {reach - 1}")
+    thin = degrees(longest).where(f"DOUBLE(incoming) * outgoing <= {THIN}").select("node")
+    second = lookup(longest.toDF("node", "dst", "onward"), thin, ["node"], "left_semi")
+    walks = lookup(longest.toDF("src", "node", "length"), second, ["node"])
+    return (
+        edges.selectExpr("*", "true AS known")
+        .union(walks.selectExpr("src", "dst", "BIGINT(length) + onward", "false"))
+        .groupBy("src", "dst")
+        .agg(*exprs("min(length) AS length", "bool_or(known) AS known"))
+        .where(f"known OR length >= {2 * reach - 1}")
+        .drop("known")
+    )

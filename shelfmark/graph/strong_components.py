@@ -2,29 +2,26 @@
 
 All nodes of a component agree on their first ancestor and on their first descendant, in any fixed
 order of the nodes. Where both are the same node, that node's component is found. The other nodes
-fall into pieces by the pair, and an edge between two pieces is on no cycle. Small pieces are
-finished inside tasks, and large ones are split again.
+fall into pieces by the pair, and an edge between two pieces is on no cycle. What is left is split
+again. The smaller it gets, the more orders are tried at once, so it crumbles in a few steps.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from shelfmark.functions.sql import exprs
 from shelfmark.graph.components import cover_products
 from shelfmark.graph.links import degrees, product_links, with_end_values, with_self_loops
 from shelfmark.graph.propagation import spread_lowest
-from shelfmark.operators.frames import count_by, union_all
+from shelfmark.operators.frames import union_all
 from shelfmark.operators.joins import lookup
 from shelfmark.scratch import save
 from shelfmark.session import map_concurrently
 
-# A piece with at most this many edges is finished inside one task.
-LOCAL_EDGES = 100_000
+# However small the graph, one step may work on copies of it with this many edges in all.
+STEP_EDGES = 10_000
+MAX_ORDERS = 64
 
 _LOWEST = -(2**63)
 
@@ -35,84 +32,54 @@ def similar_strong_components(product: DataFrame, product_similar: DataFrame) ->
     return cover_products(product, labels, "id_component", "component_size")
 
 
-def label_strong_components(edges: DataFrame, local_edges: int = LOCAL_EDGES) -> DataFrame:
+def label_strong_components(edges: DataFrame, max_orders: int = MAX_ORDERS) -> DataFrame:
     """``(node, label)`` for at least the nodes on cycles; those that reach each other share one."""
-    found = []
-    is_small = f"size <= {local_edges}"
-    while True:
-        graph = save(with_self_loops(edges))
-        ends = save(_first_above_and_below(graph))
-        settled = ends.where("above = below")
-        names = settled.groupBy("above").agg(F.expr("min(node) AS label"))
-        found.append(lookup(settled, names, ["above"]).select("node", "label"))
-
-        inner = save(_edges_within_pieces(graph, ends.where("above != below")))
-        small, large = inner.selectExpr(
-            f"count_if({is_small})", f"count_if(NOT {is_small})"
-        ).first()
-        if small:
-            found.append(_finish_locally(inner.where(is_small), small // local_edges))
-        if not large:
-            return save(union_all(found))
-        edges = inner.where(f"NOT {is_small}")
-
-
-def _first_above_and_below(graph: DataFrame) -> DataFrame:
-    """``(node, above, below)``: the places of each node's first ancestor and descendant.
-
-    The order is scrambled by a hash, which on one 64-bit value is a permutation. It starts at a
-    node with many links both in and out, since that most likely lies in a big component.
+    edges = save(edges.where("src != dst").select("src", "dst"))
+    found, budget = [edges.selectExpr("src AS node", "src AS label").limit(0)], STEP_EDGES
+    while size := edges.count():
+        budget = max(budget, size)
+        graph = save(with_self_loops(_trimmed(edges)))
+        ends = save(_first_above_and_below(graph, min(budget // size, max_orders)))
+        settled = ends.where("root IS NOT NULL")
+        names = settled.groupBy("root").agg(*exprs("min(node) AS label"))
+        found.append(lookup(settled, names, ["root"]).select("node", "label"))
+        inner = with_end_values(graph.where("src != dst"), ends.where("root IS NULL"), "piece")
+        edges = save(inner.where("src_piece = dst_piece").select("src", "dst"))
+    return save(union_all(found))
+
+
+def _trimmed(edges: DataFrame) -> DataFrame:
+    """Without the edges of nodes that have no way in or no way out."""
+    passable = degrees(edges).where("incoming > 0 AND outgoing > 0")
+    return with_end_values(edges, passable, "incoming").select("src", "dst")
+
+
+def _first_above_and_below(graph: DataFrame, orders: int) -> DataFrame:
+    """``(node, root, piece)``; ``root`` is a node that is first both above and below, if any is.
+
+    Each order works on a copy of the graph. It is scrambled by a hash, which on one 64-bit value is
+    a permutation. The first starts at a node with many links both in and out, since that most likely
+    lies in a big component. Two pieces that share a hash are merely split again as one.
     """
-    busiest = "max(struct(least(incoming, outgoing), xxhash64(node) AS code)).code"
+    busiest = "max(struct(DOUBLE(incoming - 1) * (outgoing - 1), xxhash64(node) AS code)).code"
     key = (degrees(graph).selectExpr(busiest).first()[0] or 0) ^ _LOWEST
-    places = graph.where("src = dst").selectExpr("src AS node", f"xxhash64(src) ^ {key}L AS place")
+    copies = graph.selectExpr("*", f"explode(sequence(0, {orders - 1})) AS copy")
+
+    def place(node: str) -> str:
+        code = f"xxhash64({node} ^ shiftleft(BIGINT(copy), 48)) ^ {key}L"
+        return code if orders == 1 else f"struct({code} AS code, copy)"
+
+    places = copies.where("src = dst").selectExpr("src AS node", f"{place('src')} AS place")
 
     def first_reaching(ends: tuple[str, str]) -> DataFrame:
-        edges = graph.selectExpr(*(f"xxhash64({end}) ^ {key}L" for end in ends), "INT(src != dst)")
+        edges = copies.selectExpr(*map(place, ends), "INT(src != dst)")
         start = places.selectExpr("place AS node", "place AS label")
-        return spread_lowest(start, edges.toDF("src", "dst", "length"), leap=True)
+        return spread_lowest(start, edges.toDF("src", "dst", "length"))
 
     ways = [("src", "dst"), ("dst", "src")]
     above, below = map_concurrently(graph.sparkSession, first_reaching, ways)
     both = above.toDF("place", "above").join(below.toDF("place", "below"), "place")
-    return places.join(both, "place").drop("place")
-
-
-def _edges_within_pieces(graph: DataFrame, ends: DataFrame) -> DataFrame:
-    """``(src, dst, piece, size)``. Two pieces that share a hash are merely solved as one."""
-    pieces = ends.selectExpr("node", "xxhash64(above, below) AS piece")
-    inner = (
-        with_end_values(graph.where("src != dst"), pieces, "piece")
-        .where("src_piece = dst_piece")
-        .selectExpr("src", "dst", "src_piece AS piece")
+    root, piece = "min(IF(above = below, above, NULL))", "bit_xor(xxhash64(above, below))"
+    return (
+        places.join(both, "place").groupBy("node").agg(*exprs(f"{root} AS root", f"{piece} AS piece"))
     )
-    return lookup(inner, count_by(inner, "piece", "size"), ["piece"])
-
-
-def _finish_locally(edges: DataFrame, full_bins: int) -> DataFrame:
-    bins = full_bins + edges.sparkSession.sparkContext.defaultParallelism
-
-    def finish(piece: pa.Table) -> pa.Table:
-        """Kosaraju's two searches. Defined here so that executors need not import the package."""
-        onward, backward = defaultdict(list), defaultdict(list)
-        for src, dst in zip(piece["src"].to_pylist(), piece["dst"].to_pylist()):
-            onward[src].append(dst)
-            backward[dst].append(src)
-
-        def search(starts: Iterable[int], links: dict[int, list[int]]) -> Iterator[tuple[int, int]]:
-            seen = set()
-            for start in starts:
-                path = [] if start in seen else [start]
-                while path:
-                    seen.add(path[-1])
-                    if not links[path[-1]]:
-                        yield path.pop(), start
-                    elif (node := links[path[-1]].pop()) not in seen:
-                        path.append(node)
-
-        finished = [node for node, _ in search(list(onward), onward)]
-        labels = dict(search(reversed(finished), backward))
-        return pa.table({"node": list(labels), "label": list(labels.values())})
-
-    binned = edges.selectExpr("src", "dst", f"pmod(piece, {bins}) AS bin")
-    return binned.groupBy("bin").applyInArrow(finish, "node BIGINT, label BIGINT")

@@ -73,5 +73,35 @@ def save(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class Slot:
+    """Holds the latest table of an iteration, and frees each one as soon as the next is saved."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder: str | None = None
+
+    def put(self, rows: DataFrame) -> DataFrame:
+        """Save ``rows``, which may be computed from the table that they replace."""
+        folder = new_folder(self._spark, "pass")
+        saved = save(rows, folder)
+        self._free()
+        self._folder = folder
+        return saved
+
+    def keep(self) -> None:
+        """Let the current table last until the application ends."""
+        self._folder = None
+
+    def __enter__(self) -> Slot:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._free()
+
+    def _free(self) -> None:
+        if self._folder is not None:
+            Location(self._spark, self._folder).remove_temporary_folder()
+
+
 def _path(location: str) -> PurePosixPath:
     return PurePosixPath(urlparse(location).path or "/")

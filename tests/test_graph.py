@@ -1,11 +1,14 @@
 import random
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 
-from shelfmark.graph import components, strong_components
+from shelfmark.graph import components, propagation, strong_components
 from shelfmark.graph.distances import nearest_target
 from shelfmark.plans import graph
+from shelfmark.scratch import scratch_root
+from shelfmark.sources.filesystem import Location
 from tests.brute_force import adjacency, connected_groups, distances, groups_of, strong_groups
 from tests.helpers import assert_same_rows, connect, frame, rows_of
 
@@ -84,16 +87,29 @@ def test_components_of_long_chains_and_a_hub(spark):
     assert groups_of(labels.collect()) == connected_groups(edges)
 
 
-@pytest.mark.parametrize("local_edges", [4, strong_components.LOCAL_EDGES])
-def test_strong_components_of_a_long_ring_and_a_chain_of_cycles(spark, local_edges):
+def test_strong_components_of_a_long_ring_and_a_chain_of_cycles(spark):
     ring = [(n, (n + 1) % 500) for n in range(500)]
     cycles = [(n, n + 1) for n in range(499, 560)] + [(n + 2, n) for n in range(500, 558, 4)]
-    labels = strong_components.label_strong_components(
-        frame(spark, EDGES, ring + cycles), local_edges
-    )
+    labels = strong_components.label_strong_components(frame(spark, EDGES, ring + cycles))
     assert groups_of(labels.collect()) == strong_groups(ring + cycles)
 
 
+def test_a_wide_chain_takes_few_passes_and_frees_them(spark, monkeypatch):
+    relax = Mock(wraps=propagation._relax)
+    monkeypatch.setattr(propagation, "_relax", relax)
+    edges = [(n, n - step) for n in range(5_000) for step in (1, 2, 3) if n >= step]
+    nodes = frame(spark, "node BIGINT, is_target BOOLEAN", [(n, n == 0) for n in range(5_000)])
+
+    def stored_passes() -> int:
+        return sum(name.startswith("pass-") for name in Location(spark, scratch_root(spark)).names())
+
+    before = stored_passes()
+    reached = nearest_target(nodes, frame(spark, EDGES, edges))
+
+    assert rows_of(reached) == [(n, -(-n // 3), 0) for n in range(5_000)]
+    assert relax.call_count <= 11 and stored_passes() == before + 1
+
+
 def test_nearest_target_along_long_two_way_chains(spark):
     ids = random.Random(4).sample(range(10_000), 1_301)
     edges = [*zip(ids[1:], ids), *zip(ids[:900], ids[1:]), (ids[700], ids[650])]
