@@ -22,8 +22,7 @@ def classify_product_group(product: DataFrame) -> DataFrame:
     """Predict each titled product's group from its title's words, by multinomial naive Bayes.
 
     The model is only counts, so each product's own contribution is subtracted before it is scored.
-    That is leave-one-out validation at the cost of one fit. The groups in the running are those
-    that share a word with the title, and the largest two.
+    That is leave-one-out validation at the cost of one fit. Every group is scored.
     """
     titled = product.where("title IS NOT NULL")
     # The empty word stands in every title, so its count is the size of the group.
@@ -38,14 +37,13 @@ def classify_product_group(product: DataFrame) -> DataFrame:
         )
     )
     counts = save(
-        mentions.where("prod_group IS NOT NULL")
-        .groupBy(*exprs("word", "prod_group AS candidate"))
-        .agg(*exprs("count(*) AS titles", "sum(length) AS words"))
+        mentions.groupBy(*exprs("word", "prod_group AS candidate")).agg(
+            *exprs("count(*) AS titles", "sum(length) AS words")
+        )
     )
     groups = counts.where("word = ''")
-    largest = groups.orderBy(F.desc("titles"), "candidate").limit(2)
     model = lookup(
-        counts.where("word != ''").union(largest).drop("words"),
+        counts.drop("words"),
         groups.selectExpr("candidate", "titles AS group_titles", "words AS group_words"),
         ["candidate"],
     )
@@ -65,7 +63,7 @@ def classify_product_group(product: DataFrame) -> DataFrame:
             )
         )
     )
-    best = first_per_key(scores, ["id_product"], "score DESC, candidate")
+    best = first_per_key(scores, ["id_product"], "round(score, 9) DESC, candidate")
     return titled.join(best, "id_product", "left").selectExpr(
         "id_product", "prod_group", "candidate AS predicted_group"
     )

@@ -112,6 +112,17 @@ def test_classifier_equals_one_refit_per_product(spark):
     ) == expected
 
 
+def test_a_products_own_group_never_changes_its_prediction(spark):
+    long_title = " ".join("abcdefghij")
+    others = [(long_title, "A")] * 3 + [(long_title, "B")] * 2 + [("k", "C")] * 2
+
+    def predicted(own_group: str | None) -> str:
+        rows = [(n, None, *row) for n, row in enumerate([("x y z", own_group), *others])]
+        return rows_of(product_groups.classify_product_group(frame(spark, "product", rows)))[0][2]
+
+    assert {predicted(group) for group in ("A", "B", "C", "D", None)} == {"C"}
+
+
 def test_a_lone_example_teaches_others_but_not_itself(spark):
     product = frame(
         spark, "product", [(1, None, "one", "Book"), (2, None, "two"), (3, None, None, "Toy")]
