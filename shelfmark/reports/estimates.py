@@ -79,18 +79,12 @@ def vote_quantiles(review: DataFrame, product: DataFrame) -> DataFrame:
 def heavy_hitters(review: DataFrame, one_in: int = 1_000) -> DataFrame:
     """The customers and products that hold at least one in ``one_in`` of all reviews.
 
-    A frequent-items sketch names at most ``2 * one_in`` suspects of each kind and misses no heavy
-    one. Only those are then counted, so neither pass shuffles a row per customer or product.
+    This one needs no sketch: a count that each task starts on its own rows is exact and parallel.
     """
-    items = review.selectExpr("customer", "CAST(id_product AS STRING) AS product")
-    suspects = (
-        items.freqItems(["customer", "product"], support=1 / (2 * one_in))
-        .selectExpr("explode(map('customer', customer_freqItems, 'product', product_freqItems))")
-        .selectExpr("key AS kind", "explode(value) AS item")
-    )
+    items = "stack(2, 'customer', customer, 'product', STRING(id_product)) AS (kind, item)"
     return (
-        items.selectExpr("stack(2, 'customer', customer, 'product', product) AS (kind, item)")
-        .join(F.broadcast(suspects), ["kind", "item"], "left_semi")
+        review.selectExpr(items)
+        .where("item IS NOT NULL")
         .groupBy("kind", "item")
         .agg(F.expr("count(*) AS reviews"))
         .where(f"reviews * {one_in:d} >= {review.count()}")

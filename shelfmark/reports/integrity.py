@@ -2,38 +2,65 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from shelfmark.operators.constraints import check_foreign_keys, check_keys
+from shelfmark.functions.sql import exprs
 from shelfmark.operators.frames import union_all
-from shelfmark.schemas import TABLES, Table
+from shelfmark.schemas import TABLES, ForeignKey, Table
+
+# For each rule and its columns, SQL for the number of rows that break it.
+Tallies = dict[tuple[str, str], str]
 
 
 def audit_catalog(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per key, foreign key and length limit, with the number of rows that break it."""
+    """One row per key, foreign key and length limit, with the number of rows that break it.
+
+    Nothing is joined: each key takes one grouping, and a table's lengths take one scan together.
+    """
     return union_all(
-        offenders.selectExpr(
-            f"'{table.name}' AS table_name",
-            f"'{rule}' AS rule",
-            f"'{columns}' AS column_names",
-            "count(*) AS violations",
-        )
+        _report(table, rows, tallies)
         for table in TABLES
-        for rule, columns, offenders in _checks(table, tables)
+        for rows, tallies in _checks(table, tables)
+        if tallies
     )
 
 
-def _checks(table: Table, tables: Mapping[str, DataFrame]) -> Iterator[tuple[str, str, DataFrame]]:
+def _checks(table: Table, tables: Mapping[str, DataFrame]) -> Iterator[tuple[DataFrame, Tallies]]:
     rows = tables[table.name]
-    primary_key = table.primary_key or (table.serial,)
-    yield "primary_key", ",".join(primary_key), check_keys(rows, primary_key)
+    yield _repeats(rows, "primary_key", table.primary_key or (table.serial,))
     for column in table.unique:
-        yield "unique", column, check_keys(rows, [column], nullable=True)
+        yield _repeats(rows.where(f"{column} IS NOT NULL"), "unique", [column])
     for key in table.foreign_keys:
-        orphans = check_foreign_keys(rows, key.column, tables[key.parent], key.parent_column)
-        yield "foreign_key", key.column, orphans
-    for field in table.fields:
-        if field.max_length is not None:
-            yield "max_length", field.name, rows.where(f"length({field.name}) > {field.max_length}")
+        yield _orphans(rows, key, tables[key.parent])
+    yield rows, {
+        ("max_length", field.name): f"count_if(length({field.name}) > {field.max_length})"
+        for field in table.fields
+        if field.max_length is not None
+    }
+
+
+def _repeats(rows: DataFrame, rule: str, key: Sequence[str]) -> tuple[DataFrame, Tallies]:
+    broken = " OR ".join(["count > 1", *(f"{column} IS NULL" for column in key)])
+    return rows.groupBy(*key).count(), {(rule, ",".join(key)): f"sum(IF({broken}, count, 0))"}
+
+
+def _orphans(rows: DataFrame, key: ForeignKey, parent: DataFrame) -> tuple[DataFrame, Tallies]:
+    values = (
+        rows.selectExpr(f"{key.column} AS value", "1 AS is_child")
+        .union(parent.selectExpr(key.parent_column, "0"))
+        .where("value IS NOT NULL")
+        .groupBy("value")
+        .agg(*exprs("sum(is_child) * min(is_child) AS orphans"))
+    )
+    return values, {("foreign_key", key.column): "sum(orphans)"}
+
+
+def _report(table: Table, rows: DataFrame, tallies: Tallies) -> DataFrame:
+    each = (
+        f"struct('{rule}' AS rule, '{columns}' AS column_names, coalesce({count}, 0) AS violations)"
+        for (rule, columns), count in tallies.items()
+    )
+    summed = rows.selectExpr(f"array({', '.join(each)}) AS rules")
+    return summed.selectExpr(f"'{table.name}' AS table_name", "inline(rules)")

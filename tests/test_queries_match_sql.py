@@ -2,11 +2,22 @@
 
 import pytest
 
+from shelfmark.operators import joins
 from shelfmark.plans import all_queries, queries_with_sql
-from shelfmark.session import map_concurrently
+from shelfmark.session import map_concurrently, session_settings
 from tests.helpers import assert_matches_sql
 
 QUERIES = all_queries()
+JOIN_HEAVY = (
+    "load_catalog",
+    "merge_dump_into_all_tables",
+    "withdraw_product_group",
+    "category_subtree_totals",
+    "co_reviewed_pairs",
+    "similar_components",
+    "hops_to_best_seller",
+    "stream_distinct_reviews",
+)
 
 
 @pytest.mark.parametrize("name", queries_with_sql())
@@ -17,6 +28,15 @@ def test_query_matches_its_sql(spark, sample_dir, odd_dir, empty_dir, name):
     map_concurrently(spark, compare, [odd_dir, empty_dir, sample_dir])
 
 
+def test_the_plans_of_large_inputs_give_the_same_rows(spark, odd_dir, monkeypatch):
+    def compare(name: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, odd_dir), name, odd_dir)
+
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        map_concurrently(spark, compare, JOIN_HEAVY)
+
+
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - set(queries_with_sql())))
 def test_other_queries_give_no_rows_for_empty_tables(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []
