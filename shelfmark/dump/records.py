@@ -16,7 +16,7 @@ from shelfmark.functions import dump as grammar
 from shelfmark.functions.sql import EARLIER_ROWS, ROWS_SO_FAR, exprs
 from shelfmark.functions.text import read_as, tokens, trimmed
 from shelfmark.operators.constraints import check_types
-from shelfmark.operators.ordering import line_chunk
+from shelfmark.operators.ordering import line_chunk, number_in_line_order
 from shelfmark.schemas import MAX_ASIN, MAX_CUSTOMER_ID, MAX_GROUP, MAX_TITLE, Field
 from shelfmark.scratch import checkpoint
 
@@ -132,7 +132,8 @@ def parse_review_lines(lines: DataFrame) -> DataFrame:
 def first_n_records(lines: DataFrame, n: int) -> DataFrame:
     """The lines up to the end of the dump's ``n``-th record, so that the rest is never parsed."""
     starts = lines.where(_opens_record("line_text")).select("file_no", "line_no")
-    following = starts.orderBy("file_no", "line_no").offset(n).first()
+    numbered = number_in_line_order(starts, "file_no", "nth")
+    following = numbered.where(f"nth = {n + 1:d}").drop("nth").first()
     if following is None:
         return lines
     file_no, line_no = following

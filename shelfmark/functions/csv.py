@@ -45,7 +45,7 @@ def csv_value(field: Field) -> str:
 
 
 def lone_field(text: str) -> str:
-    """A line of one text field. It is also quoted where a reader would skip it or its first mark."""
+    """A line of one text field. It is also quoted where a reader would skip it or its U+FEFF."""
     wrapped = f"""concat_ws('', '"', replace({text}, '"', '""'), '"')"""
     is_plain = rf"""{text} RLIKE r'\A(?!{BYTE_ORDER_MARK})[^,"\r\n]++\z'"""
     return f"IF({is_plain}, {text}, {wrapped})"

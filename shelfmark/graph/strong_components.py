@@ -58,7 +58,7 @@ def _first_above_and_below(graph: DataFrame, orders: int) -> DataFrame:
     """``(node, root, piece)``; ``root`` is a node that is first both above and below, if any is.
 
     Each order works on a copy of the graph. It is scrambled by a hash, which on one 64-bit value is
-    a permutation. The first starts at a node with many links both in and out, since that most likely
+    a permutation. The first starts at a node with many links both in and out, which most likely
     lies in a big component. Two pieces that share a hash are merely split again as one.
     """
     busiest = "max(struct(DOUBLE(incoming - 1) * (outgoing - 1), xxhash64(node) AS code)).code"
@@ -80,6 +80,5 @@ def _first_above_and_below(graph: DataFrame, orders: int) -> DataFrame:
     above, below = map_concurrently(graph.sparkSession, first_reaching, ways)
     both = above.toDF("place", "above").join(below.toDF("place", "below"), "place")
     root, piece = "min(IF(above = below, above, NULL))", "bit_xor(xxhash64(above, below))"
-    return (
-        places.join(both, "place").groupBy("node").agg(*exprs(f"{root} AS root", f"{piece} AS piece"))
-    )
+    by_node = places.join(both, "place").groupBy("node")
+    return by_node.agg(*exprs(f"{root} AS root", f"{piece} AS piece"))

@@ -55,7 +55,7 @@ def extend_history(warehouse: Warehouse, staged: DataFrame) -> None:
 
 
 def read_history(warehouse: Warehouse) -> DataFrame:
-    """One row per version. It holds from row ``valid_from`` until row ``valid_to``; null is open."""
+    """One row per version, valid from row ``valid_from`` until row ``valid_to``; null is open."""
     return warehouse[PAST].unionByName(CURRENT.read(warehouse))
 
 

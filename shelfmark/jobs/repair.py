@@ -33,8 +33,8 @@ def repair_catalog(tables: Mapping[str, DataFrame], target: Warehouse) -> DataFr
 
     A category is 'rooted' if its father is unknown or it is the lowest on a loop of fathers. A link
     or review that names something unknown is dropped as an 'orphan', and a review that only differs
-    from an earlier one by its id as a 'repeat'; both go whole to ``<table>_quarantine``. A product's
-    missing links to the ancestors of its categories are 'added'. Nothing is published unless all
+    from an earlier one by its id as a 'repeat'; both go whole to ``<table>_quarantine``. Missing
+    links to the ancestors of a product's categories are 'added'. Nothing is published unless all
     foreign keys then hold, and repairing the copy changes nothing.
     """
     categories = _rooted(tables[CATEGORIES.name])
@@ -51,7 +51,8 @@ def repair_catalog(tables: Mapping[str, DataFrame], target: Warehouse) -> DataFr
     changes.append(_changes(PRODUCT_CATEGORIES, added, "'added'"))
 
     with target.transaction() as transaction:
-        _require_foreign_keys(transaction.replace(repaired | dropped | {CHANGES: union_all(changes)}))
+        written = transaction.replace(repaired | dropped | {CHANGES: union_all(changes)})
+        _require_foreign_keys(written)
     return target[CHANGES]
 
 
@@ -62,7 +63,8 @@ def _rooted(categories: DataFrame) -> DataFrame:
     # A node is on a loop if it is above its father. The nodes above it are then just that loop.
     looping = nodes.join(above.toDF("parent", "node", "distance"), ["node", "parent"], "left_semi")
     lowest = looping.join(above.where("ancestor < node"), "node", "left_anti")
-    cut = lowest.union(nodes.where("node = parent")).selectExpr("node AS id_category", "true AS cut")
+    own_fathers = nodes.where("node = parent")
+    cut = lowest.union(own_fathers).selectExpr("node AS id_category", "true AS cut")
     flagged = flag_orphans(categories, "id_category_father", categories, "id_category")
     return save(
         flagged.join(cut, "id_category", "left")

@@ -93,16 +93,15 @@ def review_totals_by_group_year(review: DataFrame, product: DataFrame) -> DataFr
     distinct counts would shuffle every review twelve times. Instead each product and customer is
     marked once per cell of each grain, and the cube only adds up those marks.
     """
-    grouped = with_product_group(review, product, "left").selectExpr(
-        "id_product", "customer", "rating", "prod_group", "year(data_review) AS review_year"
-    )
-    volumes = grouped.groupBy(*_CELL).agg(
-        *exprs("count(*) AS reviews", "sum(rating) AS stars", "count(rating) AS rated")
+    dated = review.selectExpr("*", "year(data_review) AS review_year")
+    sums = {"reviews": "count(*)", "stars": "sum(rating)", "rated": "count(rating)"}
+    per_product = dated.groupBy("id_product", "review_year").agg(
+        *exprs(*(f"{total} AS {name}" for name, total in sums.items()))
     )
+    per_customer = with_product_group(dated, product, "left").select("customer", *_CELL).distinct()
     parts = [
-        volumes,
-        _first_sightings(grouped, "id_product"),
-        _first_sightings(grouped, "customer"),
+        _first_sightings(with_product_group(per_product, product, "left"), "id_product", *sums),
+        _first_sightings(per_customer, "customer"),
     ]
 
     def by_grain(template: str) -> str:
@@ -127,21 +126,22 @@ def review_totals_by_group_year(review: DataFrame, product: DataFrame) -> DataFr
     )
 
 
-def _first_sightings(rows: DataFrame, column: str) -> DataFrame:
-    """Per group and year, as ``<column>_<grain>``: the values that the grain first sees there."""
+def _first_sightings(rows: DataFrame, column: str, *summed: str) -> DataFrame:
+    """Per group and year, as ``<column>_<grain>``: the values that the grain first sees there.
+
+    ``rows`` has each value once per group and year. The columns ``summed`` are added up too.
+    """
     coarser = {f"{column}_{grain}": keys for grain, keys in _GRAINS.items() if keys != _CELL}
     in_order = f"ORDER BY {', '.join(_CELL)}"
     sightings = (
         f"row_number() OVER (PARTITION BY {', '.join([column, *keys])} {in_order}) AS {name}"
         for name, keys in coarser.items()
     )
-    firsts = (f"count_if({name} = 1) AS {name}" for name in coarser)
+    firsts = (f"count(IF({name} = 1, {column}, NULL)) AS {name}" for name in coarser)
+    sums = (f"sum({name}) AS {name}" for name in summed)
     return (
-        rows.where(f"{column} IS NOT NULL")
-        .select(column, *_CELL)
-        .distinct()
-        .repartition(column)
-        .selectExpr(*_CELL, *sightings)
+        rows.repartition(column)
+        .selectExpr("*", *sightings)
         .groupBy(*_CELL)
-        .agg(*exprs(f"count(*) AS {column}_group_year", *firsts))
+        .agg(*exprs(f"count({column}) AS {column}_group_year", *firsts, *sums))
     )

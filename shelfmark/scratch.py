@@ -19,7 +19,7 @@ def scratch_root(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
     Without that setting, and with no checkpoint folder set by hand, only a local session may fall
-    back to a temporary folder.
+    back to a temporary folder, which is removed when the application ends.
     """
     context = spark.sparkContext
     shared, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
@@ -27,7 +27,10 @@ def scratch_root(spark: SparkSession) -> str:
         return current
     if not shared and not context.master.startswith("local"):
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="shelfmark-"))
+    if not shared:
+        shared = f"file:{tempfile.gettempdir()}/shelfmark-{uuid.uuid4().hex}"
+        Location(spark, shared).make_temporary_folder()
+    context.setCheckpointDir(shared)
     return context.getCheckpointDir()
 
 

@@ -81,7 +81,8 @@ def write_lines(lines: DataFrame, path: str, file_keys: Sequence[str]) -> None:
 
 def _with_signatures(ordered: DataFrame, file_keys: Sequence[str]) -> DataFrame:
     """Readers drop a U+FEFF at the start of a part, so a part that starts with one gets two."""
-    parts, part = checkpoint(ordered.withColumn("task", F.spark_partition_id())), ["task", *file_keys]
+    part = ["task", *file_keys]
+    parts = checkpoint(ordered.withColumn("task", F.spark_partition_id()))
     starts = broadcast_if_small(checkpoint(parts.groupBy(part).agg(F.min("line_no").alias("top"))))
     text = F.col("line_text")
     at_risk = (F.col("line_no") == F.col("top")) & text.startswith(BYTE_ORDER_MARK)

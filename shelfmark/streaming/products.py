@@ -73,7 +73,8 @@ def track_latest_listings(
 
     def write_batch(batch: DataFrame, transaction: Transaction) -> None:
         ranked = f"IF({RANKED}, salesrank, NULL) AS best_salesrank"
-        listings = _combine(batch.selectExpr("*", "row_no AS last_row_no", "1 AS sightings", ranked))
+        sighted = batch.selectExpr("*", "row_no AS last_row_no", "1 AS sightings", ranked)
+        listings = _combine(sighted)
         if LISTINGS.name in warehouse:
             listings = checkpoint(listings)
             stored = LISTINGS.read(warehouse, near=Batch(listings))

@@ -71,7 +71,8 @@ def keep_review_counts(
         with warehouse.transaction() as opening:
             written = REVIEW_COUNTS.upsert(warehouse, opening, totalled(stored))
             opening.replace({TOP_PRODUCTS: leaders(written)})
-    return start_stream(feed.select("id_product"), warehouse, REVIEW_COUNTS.name, write_batch, every)
+    reviewed = feed.select("id_product")
+    return start_stream(reviewed, warehouse, REVIEW_COUNTS.name, write_batch, every)
 
 
 def current_review_counts(warehouse: Warehouse) -> DataFrame:
@@ -194,7 +195,8 @@ def flag_late_reviews(
     """
 
     def write_batch(batch: DataFrame, transaction: Transaction) -> None:
-        carried, last_row = warehouse[FEED_CLOCK].first() if FEED_CLOCK in warehouse else (None, None)
+        has_clock = FEED_CLOCK in warehouse
+        carried, last_row = warehouse[FEED_CLOCK].first() if has_clock else (None, None)
         if last_row is not None and not batch.where(f"row_no <= {last_row}").isEmpty():
             raise ValueError(f"Reviews up to row {last_row} have been judged already")
         before_batch = F.lit(carried).cast("date")

@@ -101,7 +101,8 @@ def test_a_wide_chain_takes_few_passes_and_frees_them(spark, monkeypatch):
     nodes = frame(spark, "node BIGINT, is_target BOOLEAN", [(n, n == 0) for n in range(5_000)])
 
     def stored_passes() -> int:
-        return sum(name.startswith("pass-") for name in Location(spark, scratch_root(spark)).names())
+        names = Location(spark, scratch_root(spark)).names()
+        return sum(name.startswith("pass-") for name in names)
 
     before = stored_passes()
     reached = nearest_target(nodes, frame(spark, EDGES, edges))

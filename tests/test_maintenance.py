@@ -80,7 +80,8 @@ def test_a_withdrawal_survives_stops_and_reruns(spark, data_dir, tmp_path):
 
 
 def test_a_history_grown_in_overlapping_runs_has_every_version_once(spark, data_dir, tmp_path):
-    warehouse, staged = Warehouse(spark, str(tmp_path)), read_table(spark, data_dir, "staged_product")
+    warehouse = Warehouse(spark, str(tmp_path))
+    staged = read_table(spark, data_dir, "staged_product")
     history.start_history(warehouse, read_table(spark, data_dir, "product").where("id_product < 3"))
     for rows in (staged.where("row_no <= 30"), staged, staged):
         history.extend_history(warehouse, rows)

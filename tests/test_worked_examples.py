@@ -52,7 +52,8 @@ Id: x
 ASIN: GONE
 categories: 2
 Id: 9""".split("\n")
-JAN_1, JAN_29, JAN_30, MARCH = date(2023, 1, 1), date(2023, 1, 29), date(2023, 1, 30), date(2024, 3, 5)
+JAN_1, JAN_29, JAN_30 = (date(2023, 1, day) for day in (1, 29, 30))
+MARCH = date(2024, 3, 5)
 REVIEWS = [
     *[(1, JAN_1, "ann", 5, 2, 2)] * 5,
     *[(1, JAN_29, "bo", 2)] * 5,
@@ -127,7 +128,7 @@ EXPECTED = {
 def data_dir(tmp_path_factory):
     return write_data_folder(
         tmp_path_factory.mktemp("worked"),
-        csv_lines=[(1, name, *line) for name in CSV_FILES for line in enumerate(CSV_FILES[name], 1)],
+        csv_lines=[(1, name, *row) for name in CSV_FILES for row in enumerate(CSV_FILES[name], 1)],
         dump_lines=[(1, *line) for line in enumerate(DUMP, 1)],
         product=[
             (1, "A", None, "Book", None, 1),
