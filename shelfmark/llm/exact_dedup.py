@@ -53,7 +53,7 @@ class Snapshot:
         )
 
     def screen(self, digests: DataFrame) -> DataFrame:
-        """The distinct ``digests`` that this snapshot may hold: all it does, and very few others."""
+        """The distinct ``digests`` that this snapshot may hold: all it does, and few others."""
         shards = self.filters.agg(F.max("shards")).first()[0] or 1
         with_filters = _by_shard(digests, shards).cogroup(self.filters.groupBy("shard"))
         return with_filters.applyInArrow(_passing, "digest BINARY")
@@ -75,7 +75,7 @@ def find_copies(
 
 
 def normalise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id``, the text's ``n_chars``, its ``body`` without white space and that one's ``digest``."""
+    """``doc_id``, ``n_chars``, the ``body`` without white space, and the body's ``digest``."""
     stripped = map_texts(docs.sparkSession, _strip, text_col, "body BINARY, digest BINARY")
     return docs.select(
         F.col(id_col).alias("doc_id"),

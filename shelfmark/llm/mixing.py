@@ -136,7 +136,7 @@ def _round_up(nodes: DataFrame, width: int, fan_in: int) -> DataFrame:
 
 
 def _meet(level: int, state: Column, challenger: Column) -> Column:
-    """One of two fractions takes all the mass it can hold, with odds that keep both expectations."""
+    """One of two fractions takes all the mass it can, with odds that keep both expectations."""
     holder, whole = state["fraction"], state["whole"]
     total = holder["mass"] + challenger["mass"]
     most, least = F.least(holder["size"], total), F.greatest(total - challenger["size"], F.lit(0))

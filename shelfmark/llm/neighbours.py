@@ -1,7 +1,7 @@
 """Approximate nearest neighbours by inner product, in one robust-pruned graph per shard.
 
 Vectors are dealt to shards by a hash, so that copies and dense clusters spread evenly. Blocks of
-queries search every shard, what they find is scored exactly, and Spark keeps the best of all shards.
+queries search every shard, what they find is scored exactly, and Spark keeps the best overall.
 """
 
 from __future__ import annotations

@@ -76,7 +76,7 @@ def _forward(parameters: list[np.ndarray], inputs: np.ndarray) -> tuple[np.ndarr
 
 
 def _train(inputs: np.ndarray, labels: np.ndarray, parts: Sequence[int]) -> Network:
-    """Minimise the cross-entropy with Adam, after giving every part of the inputs a variance of 1."""
+    """Minimise the cross-entropy with Adam, after scaling each part of the inputs to variance 1."""
     centre, variances = inputs.mean(axis=0, dtype=float), inputs.var(axis=0, dtype=float)
     spreads = np.sqrt(np.add.reduceat(variances, np.cumsum(parts) - parts))
     scale = np.repeat(np.where(spreads > 1e-6, spreads, 1), parts)

@@ -87,7 +87,7 @@ def fill_bins(stock: Mapping[int, int], capacity: int) -> Iterator[tuple[list[in
 
 
 def fullest_combination(lengths: Sequence[int], stock: Mapping[int, int], room: int) -> list[int]:
-    """The pieces, of these ascending lengths, with the largest sum within ``room``; long ones first."""
+    """The pieces of these ascending lengths that fill ``room`` best, long ones preferred."""
     within_room, sums, steps = (2 << room) - 1, 1, []
     for index in reversed(range(bisect_right(lengths, room))):
         length = lengths[index]

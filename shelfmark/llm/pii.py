@@ -41,7 +41,7 @@ class SpanModel:
     weights: np.ndarray
 
     def accepted_profiles(self, threshold: float) -> np.ndarray:
-        """For every possible profile, whether it is personal data with at least that probability."""
+        """For every possible profile, whether its probability reaches the threshold."""
         return sigmoid(_features(np.arange(math.prod(_PROFILE))) @ self.weights) >= threshold
 
 
@@ -77,7 +77,7 @@ def redact(
 
 
 def profiled_candidates(content: bytes) -> list[tuple[str, int, int, bool, int]]:
-    """``(kind, start, end, is_base, profile)`` of the candidates that some labeler speaks for."""
+    """``(kind, start, end, is_base, profile)`` of spans that get a vote for, or two against."""
     text, found = content.decode(errors="replace"), []
     for span in candidates(text):
         votes = [labeler(text, span) for labeler in LABELERS]
@@ -97,7 +97,8 @@ def fit_span_model(profiles: np.ndarray, counts: np.ndarray) -> SpanModel:
     soft_labels = sigmoid(votes @ vote_weights)
     # The classifier also sees each candidate with one labeler at a time struck out. So it has to
     # learn from the traits, and reaches spans on which some labeler abstains.
-    views = [features, *(features * (np.arange(features.shape[1]) != k) for k in range(votes.shape[1]))]
+    strikes = 1 - np.eye(len(LABELERS), features.shape[1])
+    views = [features, *(features * strike for strike in strikes)]
     shares = np.concatenate([counts / 2, np.tile(counts / 2 / len(LABELERS), len(LABELERS))])
     start = np.pad(vote_weights, (0, sum(TRAIT_SIZES)))
     weights = _fit_logistic(np.vstack(views), np.tile(soft_labels, len(views)), shares, start)

@@ -19,8 +19,8 @@ def _words(text: str) -> frozenset[str]:
 
 
 # Gazetteers: what speaks for a span of each kind, and what against it.
-TOP_LEVEL_DOMAINS = _words("at au be br ca ch com de edu es eu fr gov info io it mx net nl org uk us")
-ROLE_MAILBOXES = _words("abuse admin contact info no-reply noreply postmaster sales support webmaster")
+TOP_LEVEL_DOMAINS = _words("at au be br ca ch com de edu es eu fr gov io it mx net nl org uk us")
+ROLE_MAILBOXES = _words("abuse admin contact info no-reply noreply postmaster sales support")
 NON_PUBLIC_NETWORKS = ("0.", "10.", "127.", "169.254.", "192.168.", "255.", "fe80:")
 CARD_ISSUERS = ("34", "35", "36", "37", "4", "51", "52", "53", "54", "55", "6011", "62", "65")
 CALLING_CODES = ("+1", "+31", "+33", "+34", "+39", "+41", "+43", "+44", "+49", "+52", "+55", "+61")

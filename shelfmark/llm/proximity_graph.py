@@ -39,7 +39,9 @@ def build_graph(points: np.ndarray, degree: int, beam: int, alpha: float) -> np.
     return np.column_stack([graph, np.roll(nodes, -1)])
 
 
-def beam_search(points: np.ndarray, graph: np.ndarray, queries: np.ndarray, beam: int) -> np.ndarray:
+def beam_search(
+    points: np.ndarray, graph: np.ndarray, queries: np.ndarray, beam: int
+) -> np.ndarray:
     """For each query the ``beam`` nearest nodes found, nearest first; -1 where there are fewer."""
     step = max(min(_BATCH, _VISIT_FLAGS // len(graph)), 1)
     batches = (queries[start : start + step] for start in range(0, len(queries), step))
@@ -58,7 +60,8 @@ def robust_prune(
     kept = np.empty((len(nodes), degree), np.int32)
     for place in range(degree):
         nearest = distances.argmin(axis=1)
-        kept[:, place] = np.where(distances[rows, nearest] < np.inf, candidates[rows, nearest], nodes)
+        any_left = distances[rows, nearest] < np.inf
+        kept[:, place] = np.where(any_left, candidates[rows, nearest], nodes)
         distances[between[rows, nearest] <= distances] = np.inf
         distances[rows, nearest] = np.inf
     return kept

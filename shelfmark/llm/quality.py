@@ -28,7 +28,7 @@ class QualityModel:
     network: Network
 
     def score(self, spark: SparkSession, text: Column | str) -> Column:
-        """The probability of label 1, from the whole text and nothing else. Null counts as empty."""
+        """The probability of label 1, from the whole text alone. Null counts as empty."""
         return map_texts(spark, self.score_text, text, "DOUBLE")
 
     def score_text(self, text: bytes) -> float:

@@ -39,7 +39,7 @@ _BEYOND_ASCII = bytes(range(0x80, 0x100))
 
 
 def context_vectors(docs: DataFrame, text_col: str = "text") -> np.ndarray:
-    """One unit vector per slot, from all neighbouring words of all texts; zero for an unused slot."""
+    """One unit vector per slot, from all neighbouring words of all texts; zero if it is unused."""
     ship_library(docs.sparkSession)
     partial_sums = docs.select(utf8(text_col).alias("text")).mapInArrow(
         _sum_contexts, "slot BIGINT, context ARRAY<BIGINT>"

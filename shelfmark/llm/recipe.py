@@ -30,16 +30,17 @@ _ROW_GROUP_BYTES = 128 * 2**20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of the data folder. One small file, which Spark can't split, is dealt to all cores."""
+    """A table of the data folder. A small file, which Spark can't split, is dealt to the cores."""
     table = spark.read.parquet(f"{data_dir}/{name}.parquet")
     location = Location(spark, f"{data_dir}/{name}.parquet")
     if location.is_file() and 2 * _MIN_TASK_BYTES <= (size := location.size()) <= _ROW_GROUP_BYTES:
-        return table.repartition(min(size // _MIN_TASK_BYTES, spark.sparkContext.defaultParallelism))
+        cores = spark.sparkContext.defaultParallelism
+        return table.repartition(min(size // _MIN_TASK_BYTES, cores))
     return table
 
 
 def is_held_out() -> Column:
-    """True for the quarter of all ``doc_id`` whose labels are kept for evaluation; false for null."""
+    """True for the quarter of all ``doc_id`` whose labels only serve evaluation; false for null."""
     return F.expr("crc32(CAST(doc_id AS STRING)) % 4 <=> 2")
 
 

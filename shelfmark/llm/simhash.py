@@ -85,7 +85,7 @@ def group_fingerprints(rows: DataFrame, radius: int, bucket_rows: int = BUCKET_R
 
 
 def block_masks(radius: int, buckets: int) -> list[int]:
-    """Masks, wide enough to fill the buckets, of which linked fingerprints agree on at least one."""
+    """Masks, wide enough to fill the buckets, such that linked fingerprints agree on one."""
     agreeing = 1
     while 2 ** (64 * agreeing // (radius + agreeing)) < buckets:
         agreeing += 1

@@ -25,7 +25,9 @@ SHARD_SEGMENTS = 200_000
 MAX_FREQUENT_PREFIXES = 500_000
 
 _DOCUMENT = ["doc", "variant"]
-_SPAN = pa.schema({"doc": pa.int64(), "variant": pa.int32(), "start": pa.int32(), "end": pa.int32()})
+_SPAN = pa.schema(
+    {"doc": pa.int64(), "variant": pa.int32(), "start": pa.int32(), "end": pa.int32()}
+)
 # A span with its text, and the offset of the anchor there. One without text is known to go; one
 # without an anchor is a single window.
 _SEGMENT = pa.schema([*_SPAN, ("anchor", pa.int32()), ("text", pa.binary())])
@@ -48,7 +50,7 @@ def remove_repeats(
 
     A byte goes if it lies in a string of ``min_length`` bytes that also starts earlier: in a
     document with a smaller id, or further up in the same one. Strings are judged on the input and
-    never cross documents. A cut may split a character; ``make_valid_utf8`` turns ``kept`` into text.
+    never cross documents. A cut may split a character; ``make_valid_utf8`` makes ``kept`` text.
 
     A null text is empty, and a null id comes last. Different texts under one id are documents of
     their own, ordered by a hash. Repeated rows are one document, and each gets its result. An empty
@@ -105,8 +107,8 @@ def _segments(sampling: Sampling, batches: Iterator[pa.RecordBatch]) -> Iterator
             row, place, first, last = (values[wanted] for values in anchors)
             start, lengths = first - offsets[row], last - first + sampling.min_length
             text = binary_array(data[ranges(first, lengths)], lengths)
-            document = batch.select(_DOCUMENT).take(row).columns
-            yield pa.table([*document, start, start + lengths, place - first, text], schema=_SEGMENT)
+            span = [*batch.select(_DOCUMENT).take(row).columns, start, start + lengths]
+            yield pa.table([*span, place - first, text], schema=_SEGMENT)
 
 
 def _compare(sampling: Sampling, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,8 +169,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first in range(0, len(batch), _TEXTS_AT_ONCE):
             some = batch.slice(first, _TEXTS_AT_ONCE)
-            kept, removed = zip(*map(_cut_text, some["text"].to_pylist(), some["spans"].to_pylist()))
-            yield pa.record_batch([some["doc_id"], kept, removed], schema=_RESULT)
+            results = map(_cut_text, some["text"].to_pylist(), some["spans"].to_pylist())
+            yield pa.record_batch([some["doc_id"], *zip(*results)], schema=_RESULT)
 
 
 def _cut_text(text: bytes, spans: list[int] | None) -> tuple[bytes, list[tuple[int, int]]]:

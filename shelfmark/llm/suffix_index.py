@@ -130,7 +130,7 @@ class LevelFamily:
             matches.append(facing.compress(equal & (facing["count"] == 1)))
         counts = earlier + np.add.reduceat(ordered["count"], firsts, dtype=np.int64)
         array["count"] = np.minimum(counts, np.iinfo(np.int32).max)
-        matches.append(ordered.compress(np.repeat(counts > 1, np.diff(firsts, append=len(ordered)))))
+        matches.append(ordered.compress((counts > 1).repeat(np.diff(firsts, append=len(ordered)))))
 
         while self.levels and len(self.levels[-1]).bit_length() <= len(array).bit_length():
             merged, firsts = _sort(np.concatenate([array, self.levels.pop()]))
@@ -142,7 +142,10 @@ class LevelFamily:
 
 @dataclass(frozen=True)
 class SuffixIndex:
-    """The stored ``levels`` of all shards, the anchors with ``matches``, and ``frequent`` prefixes."""
+    """The stored ``levels`` of all shards, and what adding to them has shown.
+
+    ``matches`` are spans in which every anchor has a match, and ``frequent`` the common prefixes.
+    """
 
     sampling: Sampling
     shards: int
@@ -203,14 +206,15 @@ def index_texts(
     matches = reports.where("kind = 'match'").select("doc", "variant", "start")
     if earlier:
         rewritten = levels.groupBy("shard").agg(F.min("level").alias("lowest"))
-        kept = earlier.levels.join(rewritten, "shard", "left").where("(level < lowest) IS NOT FALSE")
-        levels, matches = levels.unionByName(kept.drop("lowest")), matches.union(earlier.matches)
+        older = earlier.levels.join(rewritten, "shard", "left")
+        levels = levels.unionByName(older.where("lowest IS NULL OR level < lowest").drop("lowest"))
+        matches = matches.union(earlier.matches)
     prefixes = reports.where("kind = 'frequent'").selectExpr("content AS prefix", "count")
     return SuffixIndex(sampling, shards, levels if extendable else None, matches, prefixes)
 
 
 def _sort(suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Suffixes in lexicographic order, and where each prefix first stands. Sorted runs are merged."""
+    """Suffixes in lexicographic order, and where each prefix begins. Sorted runs are merged."""
     ordered = suffixes.take(np.argsort(suffixes["prefix"], kind="stable"))
     return ordered, np.flatnonzero(np.append(True, ordered["prefix"][1:] != ordered["prefix"][:-1]))
 

@@ -30,10 +30,10 @@ def judge_urls(
     default: str = "allow",
     prefix_bytes: int = PREFIX_BYTES,
 ) -> DataFrame:
-    """``(page_id, host, path, rule, verdict)`` for every row, under ``(host, path, verdict)`` rules.
+    """``(page_id, host, path, rule, verdict)`` per row, under ``(host, path, verdict)`` rules.
 
     The host follows the first ``://`` and has A-Z lower-cased; the path ends at ``?`` or ``#``. A
-    rule fits its host and all subdomains, if the path starts with the rule's. The longest rule wins,
+    rule fits its host and all subdomains, if the path starts with the rule's. The longest wins,
     then the one with the longer host, then ``block``. A rule without a host or verdict is ignored,
     and one with a null path fits every path.
 

@@ -48,7 +48,7 @@ def test_every_source_ends_within_half_a_document_of_its_target(spark, corpus):
 
 def test_rounding_is_unbiased_and_independent_of_partitioning(spark):
     # One document stands for a third of all rows.
-    docs = frame(spark, SIZED, [(n if n % 3 else 0, "s", (1, 10, 100)[n % 3]) for n in range(9_000)])
+    docs = frame(spark, SIZED, [(n if n % 3 else 0, "s", 10 ** (n % 3)) for n in range(9_000)])
 
     def mixed(rows):
         chosen = mix_sources(rows, F.col("words"), [1], budget=0.3, fan_in=24)

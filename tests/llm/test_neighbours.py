@@ -38,7 +38,8 @@ def test_small_tables_are_searched_exactly(spark, request, name):
 
 
 def test_recall_and_scores_on_the_sample(spark, sample_dir):
-    expected = {(a, b, score) for a, _, b, score in brute_force(stored_rows(sample_dir, "embeddings"))}
+    exact = brute_force(stored_rows(sample_dir, "embeddings"))
+    expected = {(query_id, vec_id, score) for query_id, _, vec_id, score in exact}
     found = rows_of(queries.nearest_neighbours(spark, sample_dir), "query_id", "vec_id", "score")
     assert len(found) == len(expected) and len(expected & set(found)) > 0.97 * len(expected)
 
@@ -55,7 +56,8 @@ def test_recall_over_shards_with_a_dense_cluster_and_unequal_lengths(spark):
     assert rows_of(index, "explode(vec_ids)") == [(n,) for n in range(6_000)]
     scores = vectors[::20] @ vectors.T
     scores[np.arange(300), np.arange(300) * 20] = -np.inf
-    expected = {(20 * n, other) for n, row in enumerate(np.argsort(-scores)[:, :20]) for other in row}
+    nearest = np.argsort(-scores)[:, :20]
+    expected = {(20 * n, other) for n, row in enumerate(nearest) for other in row}
     assert len(expected & set(rows_of(found, "query_id", "vec_id"))) > 0.95 * len(expected)
 
 

@@ -50,11 +50,13 @@ def test_pieces_are_right_and_fill_nearly_the_fewest_sequences(spark, corpus):
 def test_remembered_words_give_the_ids_of_whole_texts(monkeypatch, name):
     monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 5_000)
     draw, encoder = random.Random(6), tokens.Encoder(definition(name))
-    parts = [*"ab7.'é語😀    \n\n\t\r\0\x1c\x85\xa0\u1680\u2003\u2028\u3000", "'s", "<|endoftext|>", "z" * 70]
+    parts = [*"ab7.'é語😀    \n\n\t\r\0\x1c\x85\xa0\u1680\u2003\u2028\u3000"]
+    parts += ["'s", "<|endoftext|>", "z" * 70]
     for _ in range(5):
         texts = ["".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(400)]
         ids, bounds = encoder.encode(pa.array([text.encode() for text in texts]))
-        assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == plain_ids(texts, name)
+        found = [ids[start:end].tolist() for start, end in pairwise(bounds)]
+        assert found == plain_ids(texts, name)
 
 
 def test_sequences_of_several_groups_hold_every_document_whole(spark):

@@ -68,10 +68,10 @@ def test_base_spans_equal_the_patterns_and_only_real_data_is_added(spark, corpus
         cards = (m for m in re.finditer("[0-9]{16}", text or "") if plain_base_spans(m[0]))
         allowed[doc_id] |= {f"card:{m.start()}:{m.end()}" for m in cards} - set(listed.split(","))
 
-    found = [
-        (*row[:-1], ",".join(span for span in row.spans.split(",") if span not in allowed[row.doc_id]))
-        for row in queries.personal_data(spark, corpus).collect()
-    ]
+    found = []
+    for row in queries.personal_data(spark, corpus).collect():
+        others = (span for span in row.spans.split(",") if span not in allowed[row.doc_id])
+        found.append((*row[:-1], ",".join(others)))
     assert sort_rows(found) == sort_rows(expected)
 
 

@@ -27,7 +27,7 @@ def test_held_out_labels_are_predicted(spark, sample_dir):
 
 def test_odd_rows_are_scored_and_held_out_labels_have_no_effect(spark, odd_corpus, tmp_path):
     tables = odd_tables()
-    flipped = [(n, 1 - label if is_held_out(n) and label else label) for n, label in tables["labels"]]
+    flipped = [(n, int(not label) if is_held_out(n) else label) for n, label in tables["labels"]]
     altered = write_corpus(tmp_path, documents=tables["documents"][::-1], labels=flipped)
 
     rows = rows_of(queries.quality_scores(spark, odd_corpus))

@@ -21,7 +21,8 @@ def plain_fingerprint(text: str | None) -> int:
 
 def plain_components(rows) -> list[tuple]:
     values = {value for _, value in rows}
-    groups = connected_groups([(a, b) for a, b in combinations(values, 2) if (a ^ b).bit_count() <= 4])
+    links = [(a, b) for a, b in combinations(values, 2) if (a ^ b).bit_count() <= 4]
+    groups = connected_groups(links)
     label = {value: value for value in values} | {v: min(group) for group in groups for v in group}
     named = sorted((row for row in rows if row[0] is not None), reverse=True)
     names = {label[value]: doc_id for doc_id, value in named}
@@ -29,7 +30,7 @@ def plain_components(rows) -> list[tuple]:
 
 
 def test_components_equal_brute_force(spark, corpus):
-    rows = [(doc_id, plain_fingerprint(text)) for doc_id, text, _ in stored_rows(corpus, "documents")]
+    rows = [(n, plain_fingerprint(text)) for n, text, _ in stored_rows(corpus, "documents")]
     assert rows_of(queries.simhash_components(spark, corpus)) == sort_rows(plain_components(rows))
 
 

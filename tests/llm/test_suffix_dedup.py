@@ -40,10 +40,10 @@ def patchwork(seed: int, count: int) -> list[tuple[int, str]]:
 
 
 def test_removed_bytes_equal_brute_force(spark, corpus):
-    expected = []
-    for doc_id, kept, runs in brute_force([row[:2] for row in stored_rows(corpus, "documents")], 100):
-        gone = sum(end - start for start, end in runs)
-        expected.append((doc_id, len(kept) + gone, gone, len(runs), hashlib.sha256(kept).hexdigest()))
+    docs, expected = [row[:2] for row in stored_rows(corpus, "documents")], []
+    for doc_id, kept, runs in brute_force(docs, 100):
+        gone, digest = sum(end - start for start, end in runs), hashlib.sha256(kept).hexdigest()
+        expected.append((doc_id, len(kept) + gone, gone, len(runs), digest))
     assert rows_of(queries.repeated_passages(spark, corpus)) == sort_rows(expected)
 
 
@@ -70,7 +70,8 @@ def test_an_index_grown_in_deliveries_equals_brute_force(spark, width, frequent)
 
 def test_levels_stay_sorted_and_merge_like_a_binary_counter():
     family, draw = LevelFamily(), random.Random(3)
-    suffixes = np.array([(draw.randbytes(32), n, 0, 0, 1) for n in range(176)], Sampling(100).suffix)
+    rows = [(draw.randbytes(32), n, 0, 0, 1) for n in range(176)]
+    suffixes = np.array(rows, Sampling(100).suffix)
     for batch in np.split(suffixes, 11):
         assert len(family.add(batch)) == 0
 

@@ -8,7 +8,7 @@ from tests.helpers import frame, rows_of
 from tests.llm.corpus import assert_matches_sql
 
 PAGES = "page_id BIGINT, url STRING, html STRING"
-ROWS = [(1, "http://a.test/ 1", "copy"), (2, None, "é"), (3, "http://c.test", "copy"), (4, None, "é")]
+ROWS = [(1, "http://a.test/ 1", "copy"), (2, None, "é"), (3, "urn:c", "copy"), (4, None, "é")]
 
 
 @pytest.fixture(scope="module")
