@@ -10,8 +10,7 @@ from shelfmark.dump.records import (
     PRODUCT_FIELDS,
     RECORD_KEY,
     ParsedDump,
-    parse_attributes,
-    scan_records,
+    parse_counted_attributes,
 )
 from shelfmark.functions.sql import exprs
 from shelfmark.operators.conflicts import first_per_key
@@ -45,20 +44,14 @@ def faults(dump: ParsedDump) -> DataFrame:
 
 def declared_count_mismatches(lines: DataFrame) -> DataFrame:
     """One row per record and declared count that differs from what the record holds."""
-    held = (
-        scan_records(lines, ["path", "review"])
-        .groupBy(*RECORD_KEY)
-        .agg(*exprs("count_if(kind = 'path') AS paths", "count_if(kind = 'review') AS reviews"))
-    )
     checks = """stack(4,
         'similar', declared_similar, CAST(size(similar) AS BIGINT),
-        'categories', declared_categories, coalesce(paths, 0),
-        'downloaded', declared_downloaded, coalesce(reviews, 0),
-        'total', total_review, coalesce(reviews, 0)
+        'categories', declared_categories, paths,
+        'downloaded', declared_downloaded, reviews,
+        'total', total_review, reviews
     ) AS (check_name, declared, counted)"""
     return (
-        parse_attributes(lines)
-        .join(held, list(RECORD_KEY), "left")
+        parse_counted_attributes(lines)
         .selectExpr(*RECORD_KEY, "id_product", checks)
         .where("declared != counted")
         .selectExpr(*RECORD_KEY, "check_name", "id_product", "declared", "counted")

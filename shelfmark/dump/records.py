@@ -119,6 +119,13 @@ def parse_attributes(lines: DataFrame, kinds: Sequence[str] = grammar.ATTRIBUTE_
     return _attributes(scan_records(lines, ["id", *kinds]))
 
 
+def parse_counted_attributes(lines: DataFrame) -> DataFrame:
+    """``parse_attributes`` with each record's ``paths`` and ``reviews`` counted on the way."""
+    placed = scan_records(lines, [*grammar.ATTRIBUTE_KINDS, "path", "review"])
+    text = "IF(kind IN ('path', 'review'), NULL, text) AS text"
+    return _attributes(placed.selectExpr(*PLACE, "kind", text), counted=["path", "review"])
+
+
 def path_lines(lines: DataFrame) -> DataFrame:
     """One row per category path: its place and its ``text``."""
     return scan_records(lines, ["path"]).drop("kind")
@@ -163,12 +170,13 @@ def _carried_into_chunks(lines: DataFrame, chunk: str) -> DataFrame:
     )
 
 
-def _attributes(attribute_lines: DataFrame) -> DataFrame:
+def _attributes(attribute_lines: DataFrame, counted: Sequence[str] = ()) -> DataFrame:
     kinds = grammar.ATTRIBUTE_KINDS
     last_lines = attribute_lines.groupBy(*RECORD_KEY).agg(
         *exprs(
             *(f"max(IF(kind = '{kind}', line_no, NULL)) AS {kind}_line" for kind in kinds),
             *(f"max_by(text, IF(kind = '{kind}', line_no, NULL)) AS {kind}_text" for kind in kinds),
+            *(f"count_if(kind = '{kind}') AS {kind}s" for kind in counted),
         )
     )
     raw = last_lines.selectExpr(
@@ -179,6 +187,7 @@ def _attributes(attribute_lines: DataFrame) -> DataFrame:
         *RECORD_KEY,
         "id_line AS line_no",
         *(f"{kind}_line" for kind in kinds),
+        *(f"{kind}s" for kind in counted),
         f"{grammar.short_value('id_text')} AS raw_id_product",
         f"{grammar.short_value('asin_text')} AS raw_asin",
         f"{grammar.long_value('title_text')} AS raw_title",

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from shelfmark.functions.sql import exprs
-from shelfmark.operators.joins import lookup
 from shelfmark.operators.ordering import top_k_per_group
 
 
@@ -29,11 +28,14 @@ def first_claims(
     """The rows that keep ``column`` unique: no stored or earlier row has their value.
 
     Nulls never clash. They are told apart by the rows' unique ``key``, which also spreads them.
+    Stored values enter as claims that come first, so that one shuffle settles everything.
     """
-    first = first_per_key(rows, [column, f"IF({column} IS NULL, {key}, NULL)"], order)
+    claim = [column, f"IF({column} IS NULL, {key}, NULL)"]
     if stored is None:
-        return first
-    return lookup(first, stored.select(column).distinct(), [column], "left_anti")
+        return first_per_key(rows, claim, order)
+    held = stored.where(f"{column} IS NOT NULL").selectExpr(column, "true AS _held")
+    claims = rows.unionByName(held, allowMissingColumns=True)
+    return first_per_key(claims, claim, f"_held DESC, {order}").where("_held IS NULL").drop("_held")
 
 
 def distinct_rows(rows: DataFrame, columns: Sequence[str], order: str) -> DataFrame:
