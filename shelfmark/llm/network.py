@@ -31,17 +31,19 @@ class Network:
         return sigmoid(self.logits(inputs) / self.temperature)
 
 
-def fit_network(inputs: np.ndarray, labels: np.ndarray, parts: Sequence[int]) -> Network:
+def fit_network(
+    inputs: np.ndarray, labels: np.ndarray, parts: Sequence[int], prior: float = 0.5
+) -> Network:
     """Learn labels of 0 and 1 from inputs whose columns come in ``parts`` of these widths.
 
     The temperature is the one that best explains each row's label by a network that has not seen
     that row (Guo et al., 2017). Unless both labels occur, every input gets the same probability:
-    the share of ones, after adding one row of each label.
+    the share of ones, after adding two rows with the ``prior`` share.
     """
     ones = int(labels.sum())
     zeros = len(labels) - ones
     if not ones or not zeros:
-        width, odds = inputs.shape[1], (ones + 1) / (zeros + 1)
+        width, odds = inputs.shape[1], (ones + 2 * prior) / (zeros + 2 * (1 - prior))
         constant = [np.zeros((width, 1)), np.zeros(1), np.zeros(1), np.log(odds)]
         return Network(np.zeros(width), np.ones(width), constant)
     folds = np.empty(len(labels), int)

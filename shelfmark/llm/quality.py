@@ -17,6 +17,8 @@ from shelfmark.scratch import save
 MAX_TRAINING_ROWS = 20_000
 # Every text is pooled with this many words of a typical one, so that a few words are no outlier.
 PRIOR_WORDS = 6
+# The share of documents that is taken to be good until labels say otherwise.
+PRIOR_SHARE = 0.75
 
 
 @dataclass(frozen=True)
@@ -49,7 +51,7 @@ def fit_quality_model(
     The network sees at most ``max_training_rows`` documents, chosen by a hash of their ids. Labels
     other than 0 and 1 are ignored, and so are ids that are null, labelled both ways or without a
     document. A repeated label counts once, and a repeated document every time. With no labels, or
-    no documents, every text scores 0.5.
+    no documents, every text scores ``PRIOR_SHARE``.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     contexts = context_vectors(texts)
@@ -69,7 +71,8 @@ def fit_quality_model(
     sample = examples.orderBy("turn", "x").limit(max_training_rows).toArrow()
     inputs = matrix(sample["x"], sum(POOLED_PARTS))
     typical = np.median(inputs, axis=0) if len(inputs) else np.zeros(sum(POOLED_PARTS))
-    network = fit_network(_steadied(inputs, typical), sample["label"].to_numpy(), POOLED_PARTS)
+    is_good = sample["label"].to_numpy()
+    network = fit_network(_steadied(inputs, typical), is_good, POOLED_PARTS, PRIOR_SHARE)
     return QualityModel(contexts, typical, network)
 
 

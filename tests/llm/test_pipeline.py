@@ -63,3 +63,8 @@ def test_deduplication_stages_take_raw_rows_too(spark, odd_corpus, stage, droppe
 
 def test_an_empty_corpus_gives_no_sequences(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).collect() == []
+
+
+def test_nothing_is_rejected_without_labels(spark, odd_corpus, empty_corpus):
+    docs = read_table(spark, odd_corpus, "documents")
+    assert ids_of(corpus_pipeline.keep_good_documents(spark, docs, empty_corpus)) == ids_of(docs)
