@@ -20,7 +20,7 @@ from shelfmark.scratch import save
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows whose text the quality classifier rejects. Without any label, that is all."""
+    """Drop the rows whose text the quality classifier rejects. Without any label, none goes."""
     score = recipe.quality_score(docs, recipe.read_table(spark, sf_dir, "labels"))
     return docs.where(score >= recipe.MIN_QUALITY)
 
