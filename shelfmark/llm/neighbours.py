@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.llm.proximity_graph import beam_search, build_graph
-from shelfmark.llm.tasks import list_array, matrix, ranges, ship_library
+from shelfmark.llm.tasks import list_array, matrix, prepare_workers, ranges
 from shelfmark.operators.frames import spread
 from shelfmark.operators.joins import broadcast_if_small, lookup
 from shelfmark.operators.ordering import top_k_per_group
@@ -48,7 +48,7 @@ def build_index(
     a few long vectors would otherwise make all short ones look alike. Searching costs in
     proportion to the number of shards, so make them as large as a task's memory allows.
     """
-    ship_library(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     length = "aggregate(vector, 0D, (so_far, x) -> hypot(so_far, x))"
     band = f"CAST(round(log(4, least({length}, 1e308))) AS INT) AS band"
     rows = save(_usable(vectors, id_col, vector_col).selectExpr("*", band))
@@ -77,7 +77,7 @@ def search_index(
     with its best score. Queries that ``build_index`` would leave out get no rows; so do all if the
     index is empty. A shard with no more than ``beam`` nodes is searched exhaustively.
     """
-    ship_library(index.sparkSession)
+    prepare_workers(index.sparkSession)
     rows = save(_usable(queries, id_col, vector_col))
     blocks = _counts(rows, ["dimensions"], block_queries)
     shards = broadcast_if_small(save(index.select(_SHARD).distinct()))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.llm.tasks import ship_library
+from shelfmark.llm.tasks import prepare_workers
 from shelfmark.operators.frames import spread
 from shelfmark.scratch import save
 
@@ -31,7 +31,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIEC
     Repeated rows are packed as often as they come, and an empty table gives no rows. A length that
     is null, below 1 or above ``capacity`` fails the job; ``tokens.cut_pieces`` makes none.
     """
-    ship_library(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     rows = save(
         pieces.drop("sequence_id", "offset").select(
             F.struct("*").alias("row"),

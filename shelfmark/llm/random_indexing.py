@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.llm.tasks import bundles, list_array, matrix, scramble, ship_library, utf8
+from shelfmark.llm.tasks import bundles, list_array, matrix, prepare_workers, scramble, utf8
 
 SLOTS = 2**15
 CONTEXT_DIMENSIONS = 48
@@ -40,7 +40,7 @@ _BEYOND_ASCII = bytes(range(0x80, 0x100))
 
 def context_vectors(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     """One unit vector per slot, from all neighbouring words of all texts; zero if it is unused."""
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     partial_sums = docs.select(utf8(text_col).alias("text")).mapInArrow(
         _sum_contexts, "slot BIGINT, context ARRAY<BIGINT>"
     )

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.graph.components import label_components
-from shelfmark.llm.tasks import map_texts, ship_library
+from shelfmark.llm.tasks import map_texts, prepare_workers
 from shelfmark.operators.frames import spread
 from shelfmark.operators.joins import broadcast_if_small, lookup
 from shelfmark.scratch import save
@@ -97,7 +97,7 @@ def block_masks(radius: int, buckets: int) -> list[int]:
 
 def _spanning_links(distinct: DataFrame, radius: int, bucket_rows: int) -> DataFrame:
     """``(src, dst)`` pairs of fingerprints that connect the same components as all links do."""
-    ship_library(distinct.sparkSession)
+    prepare_workers(distinct.sparkSession)
     buckets = max(-(-distinct.count() // bucket_rows), 1)
     masks = F.lit(block_masks(radius, buckets)).cast("array<bigint>")
     placed = distinct.withColumn("mask", F.explode(masks)).selectExpr(

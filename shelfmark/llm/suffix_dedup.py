@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfmark.llm.suffix_index import Sampling, SuffixIndex, index_texts, keyed_texts
-from shelfmark.llm.tasks import binary_array, bundles, flat_bytes, ranges, shard_count, ship_library
+from shelfmark.llm.tasks import binary_array, bundles, flat_bytes, ranges, shard_count, prepare_workers
 
 SHARD_SEGMENTS = 200_000
 MAX_FREQUENT_PREFIXES = 500_000
@@ -63,7 +63,7 @@ def remove_repeats(
 def cut_matches(texts: DataFrame, index: SuffixIndex) -> DataFrame:
     """``remove_repeats`` for ``keyed_texts`` that the ``index`` already holds."""
     spark = texts.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     # Segments meet by their anchor's prefix. Those of a frequent prefix meet window by window
     # instead, which spreads them over all tasks and gives the same result.
     top = index.frequent.orderBy(F.desc("count")).limit(MAX_FREQUENT_PREFIXES).toArrow()

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shelfmark.llm.tasks import binary_array, bundles, flat_bytes, shard_count, ship_library, utf8
+from shelfmark.llm.tasks import binary_array, bundles, flat_bytes, shard_count, prepare_workers, utf8
 from shelfmark.scratch import save
 from shelfmark.session import session_settings
 
@@ -184,7 +184,7 @@ def index_texts(
     spark, sampling = texts.sparkSession, Sampling(min_length)
     if earlier and (earlier.levels is None or earlier.sampling != sampling):
         raise ValueError("The earlier index must be extendable and have the same min_length")
-    ship_library(spark)
+    prepare_workers(spark)
     size = texts.selectExpr("sum(length(text))").first()[0] or 0
     shards = earlier.shards if earlier else shards or shard_count(spark, size, SHARD_TEXT_BYTES)
     # A suffix that is known to match needs no index, so it may go to any shard.

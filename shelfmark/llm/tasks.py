@@ -21,11 +21,24 @@ from shelfmark.sources.filesystem import Location
 
 Part = TypeVar("Part", bound=Sized)
 
+BATCH_BYTES = 4 * 2**20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LIBRARY = Path(__file__).resolve().parents[1]
 _supplied_contexts = weakref.WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Ready a session for these operators, and give it small Arrow batches unless it has a size.
+
+    A batch exists several times over, outside the JVM's heap and in Python, on every core.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Let executors import this library, also those that start later or don't have it installed."""
     context = spark.sparkContext
     if context in _supplied_contexts or not _LIBRARY.is_dir():
@@ -56,7 +69,7 @@ def map_texts(
     spark: SparkSession, function: Callable[[bytes], Any], text: Column | str, result: str
 ) -> Column:
     """The column of SQL type ``result`` that ``function`` makes of each text's bytes."""
-    ship_library(spark)
+    prepare_workers(spark)
     result_type = DataType.fromDDL(result)
     arrow_type = to_arrow_type(result_type)
 

@@ -6,7 +6,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -18,13 +18,12 @@ from tokenizers import Tokenizer
 from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
-from shelfmark.llm.tasks import binary_array, flat_bytes, ranges, ship_library, utf8
+from shelfmark.llm.tasks import binary_array, flat_bytes, prepare_workers, ranges, utf8
 from shelfmark.sources.filesystem import Location
 
 REMEMBERED_BYTES = 8 * 2**20
 
 _ID = np.dtype("<u4")
-_CHUNK_BYTES = 4 * 2**20
 _WORDS_PER_CALL = 256
 
 
@@ -49,7 +48,7 @@ def cut_pieces(
     Every row is a document of its own, also where its id is null or repeated.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     definition = zlib.compress(Location(spark, tokenizer_file).read_text().encode(), 1)
     text = utf8(F.make_valid_utf8(F.col(text_col).cast("string")))
     texts = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"))
@@ -151,24 +150,18 @@ def _word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_cut)
 
 
-@lru_cache(maxsize=1)
-def _worker_encoder(definition: bytes) -> Encoder:
-    # Spark already runs one task per core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(zlib.decompress(definition).decode())
-
-
 def _cut_batches(
     definition: Broadcast, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    # Spark already runs one task per core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    encoder = None
     for batch in batches:
-        encoder = _worker_encoder(definition.value)
-        _, offsets = flat_bytes(batch["text"])
-        _, firsts = np.unique(offsets[:-1] // _CHUNK_BYTES, return_index=True)
-        for first, end in pairwise([*firsts.tolist(), len(batch)]):
-            ids, bounds = encoder.encode(batch["text"][first:end])
-            ended = np.insert(ids, bounds[1:], end_id)
-            yield _pieces(batch["doc_id"][first:end], ended, np.diff(bounds) + 1, capacity)
+        encoder = encoder or Encoder(zlib.decompress(definition.value).decode())
+        ids, bounds = encoder.encode(batch["text"])
+        ended = np.insert(ids, bounds[1:], end_id)
+        yield _pieces(batch["doc_id"], ended, np.diff(bounds) + 1, capacity)
+        pa.default_memory_pool().release_unused()
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfmark.functions.sql import exprs
-from shelfmark.llm.tasks import shard_count, ship_library, utf8
+from shelfmark.llm.tasks import prepare_workers, shard_count, utf8
 from shelfmark.operators.joins import broadcast_if_small, lookup
 from shelfmark.scratch import save
 
@@ -96,7 +96,7 @@ def write_archives(
     attempts that succeeded.
     """
     spark = pages.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     rows = pages.select(
         F.col(id_col).cast("long").alias("page_id"),
         F.make_valid_utf8(F.col(url_col).cast("string")).alias("url"),
@@ -130,7 +130,7 @@ def read_records(selected: DataFrame, folder: str, max_gap: int = MAX_GAP) -> Da
     fails the job.
     """
     spark = selected.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     extent = "struct(file, offset, length)"
     responses = (
         read_index(spark, folder)
