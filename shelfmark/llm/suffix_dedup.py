@@ -18,8 +18,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shelfmark.llm.suffix_index import Sampling, SuffixIndex, index_texts, keyed_texts
-from shelfmark.llm.tasks import binary_array, bundles, flat_bytes, ranges, shard_count, prepare_workers
+from shelfmark.llm.suffix_index import (
+    Sampling,
+    SuffixIndex,
+    in_fixed_order,
+    index_texts,
+    keyed_texts,
+)
+from shelfmark.llm.tasks import (
+    binary_array,
+    bundles,
+    flat_bytes,
+    prepare_workers,
+    ranges,
+    shard_count,
+)
 
 SHARD_SEGMENTS = 200_000
 MAX_FREQUENT_PREFIXES = 500_000
@@ -71,16 +84,21 @@ def cut_matches(texts: DataFrame, index: SuffixIndex) -> DataFrame:
     meeting_point = f"coalesce(substring(text, anchor + 1, {index.sampling.depth}), text)"
     route = F.expr(f"IF(text IS NULL, xxhash64(doc, start), xxhash64({meeting_point}))")
 
-    anchors = index.matches.groupBy(_DOCUMENT).agg(F.collect_set("start").alias("anchors"))
-    spans = (
-        texts.join(anchors, _DOCUMENT)
+    segments = index.matches.selectExpr(f"sum(ceil((end - start) / {index.sampling.spacing}))")
+    repeats = (
+        in_fixed_order(texts.join(_per_document(index.matches), _DOCUMENT))
         .mapInArrow(partial(_send, index.sampling, frequent), from_arrow_schema(_SEGMENT))
-        .repartition(shard_count(spark, index.matches.count(), SHARD_SEGMENTS), route)
+        .repartition(shard_count(spark, segments.first()[0] or 0, SHARD_SEGMENTS), route)
         .mapInArrow(partial(_compare, index.sampling), from_arrow_schema(_SPAN))
-        .groupBy(_DOCUMENT)
-        .agg(F.expr("collect_set(shiftleft(CAST(start AS BIGINT), 32) + end) AS spans"))
     )
-    return texts.join(spans, _DOCUMENT, "left").mapInArrow(_cut, from_arrow_schema(_RESULT))
+    marked = texts.join(_per_document(repeats), _DOCUMENT, "left")
+    return marked.mapInArrow(_cut, from_arrow_schema(_RESULT))
+
+
+def _per_document(spans: DataFrame) -> DataFrame:
+    """Each document's ``spans``, with a start in the upper and an end in the lower 32 bits."""
+    packed = "collect_set(shiftleft(CAST(start AS BIGINT), 32) + end) AS spans"
+    return spans.groupBy(_DOCUMENT).agg(F.expr(packed))
 
 
 def _send(
@@ -100,11 +118,11 @@ def _send(
 def _segments(sampling: Sampling, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     for batch in batches:
         data, offsets = flat_bytes(batch["text"])
-        counts, starts = batch["anchors"].value_lengths(), batch["anchors"].flatten()
-        matched = np.sort(offsets[:-1].repeat(counts.to_numpy()) + starts.to_numpy())
+        bases = offsets[:-1].repeat(batch["spans"].value_lengths().to_numpy())
+        edges = np.sort(np.divmod(batch["spans"].flatten().to_numpy(), 2**32) + bases)
         for anchors in sampling.anchors(data, offsets):
-            wanted = matched.take(matched.searchsorted(anchors.place), mode="clip") == anchors.place
-            row, place, first, last = (values[wanted] for values in anchors)
+            opened, closed = (side.searchsorted(anchors.place, "right") for side in edges)
+            row, place, first, last = (values[opened > closed] for values in anchors)
             start, lengths = first - offsets[row], last - first + sampling.min_length
             text = binary_array(data[ranges(first, lengths)], lengths)
             span = [*batch.select(_DOCUMENT).take(row).columns, start, start + lengths]
@@ -137,11 +155,22 @@ def _sift(segments: pa.Table) -> tuple[pa.Table, pa.Table]:
     order = np.lexsort((within, doc, codes))
     earliest = order[np.diff(codes[order], prepend=-1) > 0]
     later = (doc != doc[earliest][codes]) | (within != within[earliest][codes])
-    spans = segments.select(_SPAN.names).filter(later)
+    spans = _joined(segments.select(_SPAN.names).filter(later))
     nothing = [pa.nulls(len(spans), pa.int32()), pa.nulls(len(spans), pa.binary())]
     return segments.take(earliest), pa.table([*spans.columns, *nothing], schema=_SEGMENT)
 
 
+def _joined(spans: pa.Table) -> pa.Table:
+    """Make one span of those in a row that each continue the one before."""
+    if not len(spans):
+        return spans
+    doc, variant, start, end = (column.to_numpy() for column in spans.columns)
+    onward = (start[:-1] <= start[1:]) & (start[1:] <= end[:-1]) & (end[:-1] <= end[1:])
+    breaks = ~onward | (np.diff(doc) != 0) | (np.diff(variant) != 0)
+    opening = spans.drop_columns("end").filter(np.append(True, breaks))
+    return opening.append_column("end", [end[np.append(breaks, True)]])
+
+
 def _prefixes(segments: pa.Table, sampling: Sampling) -> np.ndarray:
     data, offsets = flat_bytes(segments["text"])
     padded = data if len(data) else np.zeros(sampling.depth, np.uint8)

@@ -23,14 +23,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shelfmark.llm.tasks import binary_array, bundles, flat_bytes, shard_count, prepare_workers, utf8
+from shelfmark.llm.tasks import (
+    binary_array,
+    bundles,
+    flat_bytes,
+    prepare_workers,
+    shard_count,
+    utf8,
+)
 from shelfmark.scratch import save
 from shelfmark.session import session_settings
 
 SHARD_TEXT_BYTES = 24 * 2**20
 FREQUENT = 4_096
 
-# What a shard reports: a "match" at (doc, variant, start), a "frequent" prefix as content with its
+# What a shard reports: a "match" as a span of a document, a "frequent" prefix as content with its
 # count, or a "level" with its suffix array as content.
 _REPORT = pa.schema(
     {
@@ -38,6 +45,7 @@ _REPORT = pa.schema(
         "doc": pa.int64(),
         "variant": pa.int32(),
         "start": pa.int32(),
+        "end": pa.int32(),
         "count": pa.int32(),
         "level": pa.int32(),
         "content": pa.binary(),
@@ -75,6 +83,11 @@ class Sampling:
     def depth(self) -> int:
         return min(max(self.min_length // 3, 8), 32)
 
+    @property
+    def spacing(self) -> int:
+        """The mean distance between anchors."""
+        return (self.min_length - self.depth) // 2 + 1
+
     @property
     def suffix(self) -> np.dtype:
         """A suffix's first bytes, its position, and how many with those bytes it stands for."""
@@ -165,6 +178,11 @@ def keyed_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     )
 
 
+def in_fixed_order(texts: DataFrame) -> DataFrame:
+    """For a task that combines nearby rows: run again after a loss, it must send just the same."""
+    return texts.sortWithinPartitions("doc", "variant")
+
+
 def index_texts(
     texts: DataFrame,
     min_length: int,
@@ -189,21 +207,23 @@ def index_texts(
     shards = earlier.shards if earlier else shards or shard_count(spark, size, SHARD_TEXT_BYTES)
     # A suffix that is known to match needs no index, so it may go to any shard.
     home = f"pmod(hash(IF(matched, content, substring(content, 1, {sampling.depth}))), {shards})"
-    arrivals = texts.mapInArrow(partial(_sample, sampling), "matched BOOLEAN, content BINARY")
+    arrivals = in_fixed_order(texts).mapInArrow(
+        partial(_sample, sampling), "matched BOOLEAN, content BINARY"
+    )
     arrivals = arrivals.selectExpr(f"{home} AS shard", "CAST(NULL AS INT) AS level", "content")
     if earlier:
         dealt = arrivals.unionByName(earlier.levels).repartitionById(shards, "shard")
         dealt = dealt.sortWithinPartitions(F.asc_nulls_last("level"))
     else:
         dealt = arrivals.repartitionById(shards, "shard")
-    expected = 2 * size // (min_length - sampling.depth + 2) // shards
+    expected = size // sampling.spacing // shards
     grow = partial(_grow_family, sampling, expected // _BATCHES + 1, extendable, frequent)
     reports = dealt.mapInArrow(grow, from_arrow_schema(_REPORT))
     with session_settings(spark, _DROP_SHUFFLE_FILES):
         reports = save(reports.withColumn("shard", F.spark_partition_id()), folder)
 
     levels = reports.where("kind = 'level'").select("shard", "level", "content")
-    matches = reports.where("kind = 'match'").select("doc", "variant", "start")
+    matches = reports.where("kind = 'match'").select("doc", "variant", "start", "end")
     if earlier:
         rewritten = levels.groupBy("shard").agg(F.min("level").alias("lowest"))
         older = earlier.levels.join(rewritten, "shard", "left")
@@ -220,13 +240,21 @@ def _sort(suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sample(sampling: Sampling, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The anchors' suffixes. Of nearby ones with the same prefix, the first stands for all."""
+    """The anchors' suffixes. Of nearby ones with the same prefix, the first stands for all.
+
+    The others are known to match. A run of them is sent as one, with minus its extent as ``count``.
+    """
     for some in bundles(_suffixes(sampling, batches), _COMBINED_AT_ONCE):
         suffixes = np.concatenate(some)
         codes = _fixed_width(suffixes["prefix"]).dictionary_encode().indices.to_numpy()
         is_first = np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
-        suffixes["count"] = np.bincount(codes)[codes] * is_first
-        yield pa.record_batch({"matched": ~is_first, "content": _fixed_width(suffixes)})
+        new_text = (np.diff(suffixes["doc"]) != 0) | (np.diff(suffixes["variant"]) != 0)
+        breaks = new_text | (np.diff(suffixes["start"]) < 0) | is_first[1:] | is_first[:-1]
+        opens, closes = np.append(True, breaks), np.append(breaks, True)
+        sent, matched = suffixes.compress(opens), ~is_first[opens]
+        extents = suffixes["start"][closes] + 1 - sent["start"]
+        sent["count"] = np.where(matched, -extents, np.bincount(codes)[codes[opens]])
+        yield pa.record_batch({"matched": matched, "content": _fixed_width(sent)})
 
 
 def _suffixes(sampling: Sampling, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -257,11 +285,12 @@ def _grow_family(
             family.levels.append(np.frombuffer(content.as_py(), sampling.suffix))
         family.untouched += stored
         suffixes = flat_bytes(table["content"][stored:])[0].view(sampling.suffix)
-        matches = [suffixes.compress(suffixes["count"] == 0)]
+        matches = [suffixes.compress(suffixes["count"] < 0)]
         if len(new := suffixes.compress(suffixes["count"] > 0)):
             matches += map(family.add, np.array_split(new, max(len(new) // batch_size, 1)))
         found = np.concatenate(matches)
-        yield _report("match", doc=found["doc"], variant=found["variant"], start=found["start"])
+        position = {name: found[name] for name in ("doc", "variant", "start")}
+        yield _report("match", **position, end=found["start"] + np.maximum(-found["count"], 1))
     for number, level in enumerate(family.levels):
         common = level.compress(level["count"] >= frequent)
         yield _report("frequent", count=common["count"], content=_fixed_width(common["prefix"]))

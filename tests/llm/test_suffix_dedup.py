@@ -80,3 +80,10 @@ def test_levels_stay_sorted_and_merge_like_a_binary_counter():
     again = suffixes[[5, 170]]
     again["doc"] += 1_000
     assert sorted(family.add(again)["doc"]) == [5, 170, 1_005, 1_170]
+
+
+def test_a_very_long_run_of_one_letter_gives_few_matches(spark):
+    texts = keyed_texts(frame(spark, DOCS, [(1, "z" * 1_000_000)]))
+    index = index_texts(texts, 100, shards=2)
+    assert index.matches.count() < 20
+    assert rows_of(cut_matches(texts, index)) == [(1, b"z", [(1, 1_000_000)])]
