@@ -14,7 +14,7 @@ import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -92,7 +92,7 @@ def write_archives(
     blanks and control characters in a URL are percent-encoded there, but not in the index. An
     empty table gives an empty index.
 
-    Every attempt of a task writes files with new names, and the index names only those of the
+    Every attempt of a task writes one file with a new name, and the index names only those of the
     attempts that succeeded.
     """
     spark = pages.sparkSession
@@ -113,7 +113,7 @@ def write_archives(
     records = lookup(rows, broadcast_if_small(originals), ["content"], "left").selectExpr(
         "page_id", "url", "payload", "IF(page_id <=> original, NULL, original) AS refers_to"
     )
-    index = records.mapInArrow(partial(_write_files, folder, date), from_arrow_schema(INDEX))
+    index = records.mapInArrow(partial(_write_file, folder, date), from_arrow_schema(INDEX))
     index.write.parquet(f"{folder}/index")
     return read_index(spark, folder)
 
@@ -171,29 +171,29 @@ def coalesce_extents(extents: Iterable[Extent], max_gap: int) -> list[list[Exten
     return runs
 
 
-def _write_files(
+def _write_file(
     folder: str, date: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    store, root = _open_store(folder)
+    if (first := next(batches, None)) is None:
+        return
+    (store, root), file = _open_store(folder), f"archives/{uuid.uuid4().hex}.warc.gz"
     store.create_dir(f"{root}/archives")
-    for batch in batches:
-        file, entries = f"archives/{uuid.uuid4().hex}.warc.gz", []
-        with store.open_output_stream(f"{root}/{file}", None, READ_BYTES) as stream:
-            for values in zip(*batch.columns):
-                page_id, url, payload, refers_to = (value.as_py() for value in values)
-                entry = {
-                    "page_id": page_id,
-                    "url": url,
-                    "record_type": "response" if refers_to is None else "revisit",
-                    "refers_to": refers_to,
-                    "payload_digest": _digest(payload),
-                    "payload_bytes": len(payload),
-                    "file": file,
-                    "offset": stream.tell(),
-                }
-                member = zlib.compress(_format_record(entry, payload, date), 1, _GZIP)
-                entries.append(entry | {"length": stream.write(member)})
-        yield pa.RecordBatch.from_pylist(entries, INDEX)
+    with store.open_output_stream(f"{root}/{file}", None, READ_BYTES) as stream:
+        for batch in chain([first], batches):
+            entries = [_append(stream, page, date) | {"file": file} for page in batch.to_pylist()]
+            yield pa.RecordBatch.from_pylist(entries, INDEX)
+
+
+def _append(stream: pa.NativeFile, page: dict, date: str) -> dict:
+    payload = page.pop("payload")
+    entry = page | {
+        "record_type": "response" if page["refers_to"] is None else "revisit",
+        "payload_digest": _digest(payload),
+        "payload_bytes": len(payload),
+        "offset": stream.tell(),
+    }
+    member = zlib.compress(_format_record(entry, payload, date), 1, _GZIP)
+    return entry | {"length": stream.write(member)}
 
 
 def _read_batches(
