@@ -18,7 +18,7 @@ from shelfmark.functions.text import read_as, tokens, trimmed
 from shelfmark.operators.constraints import check_types
 from shelfmark.operators.ordering import line_chunk, number_in_line_order
 from shelfmark.schemas import MAX_ASIN, MAX_CUSTOMER_ID, MAX_GROUP, MAX_TITLE, Field
-from shelfmark.scratch import checkpoint
+from shelfmark.scratch import checkpoint, save
 
 DUMP_ORDER = "file_no, line_no"
 RECORD_KEY = ("file_no", "record_no")
@@ -63,14 +63,19 @@ class ParsedDump:
         return ParsedDump(step(self.records), step(self.paths), step(self.reviews))
 
 
-def parse_dump(lines: DataFrame, with_paths: bool = True) -> ParsedDump:
-    """Parse a dump in one shuffle and store the result, for jobs with several outputs."""
+def parse_dump(lines: DataFrame, with_paths: bool = True, scratch: str | None = None) -> ParsedDump:
+    """Parse a dump in one shuffle and store the result, for jobs with several outputs.
+
+    It is stored by kind of line, in ``scratch`` if given, so each output reads only what it needs.
+    """
     kinds = [*grammar.ATTRIBUTE_KINDS, "review", *(["path"] if with_paths else [])]
-    parsed = checkpoint(_with_review_fields(scan_records(lines, kinds)))
+    part = "IF(kind IN ('path', 'review'), kind, 'attribute') AS part"
+    typed = _with_review_fields(scan_records(lines, kinds)).selectExpr("*", part)
+    parsed = save(typed, scratch, partition_by=["part"])
     return ParsedDump(
-        records=checkpoint(_attributes(parsed.where("kind NOT IN ('path', 'review')"))),
-        paths=parsed.where("kind = 'path'").selectExpr(*PLACE, "text"),
-        reviews=parsed.where("kind = 'review'").drop("kind", "text"),
+        records=checkpoint(_attributes(parsed.where("part = 'attribute'"))),
+        paths=parsed.where("part = 'path'").selectExpr(*PLACE, "text"),
+        reviews=parsed.where("part = 'review'").drop("kind", "text", "part"),
     )
 
 

@@ -20,7 +20,7 @@ from shelfmark.scratch import save
 from shelfmark.session import map_concurrently
 
 # However small the graph, one step may work on copies of it with this many edges in all.
-STEP_EDGES = 10_000
+STEP_EDGES = 20_000
 MAX_ORDERS = 64
 
 _LOWEST = -(2**63)

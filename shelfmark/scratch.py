@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import PurePosixPath
 from urllib.parse import urlparse
@@ -64,7 +64,7 @@ def checkpoint_all(*frames: DataFrame) -> list[DataFrame]:
     return map_concurrently(spark, checkpoint, frames)
 
 
-def save(rows: DataFrame, folder: str | None = None) -> DataFrame:
+def save(rows: DataFrame, folder: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like ``checkpoint``, but as a Parquet table in ``folder`` or in a new scratch folder.
 
     It costs more to write. In return later plans prune its columns and know its true size,
@@ -72,7 +72,7 @@ def save(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{folder or new_folder(spark, 'table')}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

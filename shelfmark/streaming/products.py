@@ -123,7 +123,7 @@ def _new_rows(
     lines, files = read_dump(warehouse.spark, paths, scratch, last_file_no or 0)
     if last_file_no is not None and not files.where(f"file_no <= {last_file_no}").isEmpty():
         raise ValueError(f"Dump files up to number {last_file_no} are loaded already")
-    dump = parse_dump(lines, with_paths=False)
+    dump = parse_dump(lines, with_paths=False, scratch=scratch)
     admission = admit(dump, warehouse["product"], refused_ids(warehouse["dump_quarantine"]))
     reviews = admission.accepted.reviews
     counted = with_counts(files, "file_no", {"reviews": reviews})
