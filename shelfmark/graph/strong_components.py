@@ -23,8 +23,6 @@ from shelfmark.session import map_concurrently
 STEP_EDGES = 20_000
 MAX_ORDERS = 64
 
-_LOWEST = -(2**63)
-
 
 def similar_strong_components(product: DataFrame, product_similar: DataFrame) -> DataFrame:
     """Each product's set of products that all reach each other: its lowest id and its size."""
@@ -58,15 +56,12 @@ def _first_above_and_below(graph: DataFrame, orders: int) -> DataFrame:
     """``(node, root, piece)``; ``root`` is a node that is first both above and below, if any is.
 
     Each order works on a copy of the graph. It is scrambled by a hash, which on one 64-bit value is
-    a permutation. The first starts at a node with many links both in and out, which most likely
-    lies in a big component. Two pieces that share a hash are merely split again as one.
+    a permutation. Two pieces that share a hash are merely split again as one.
     """
-    busiest = "max(struct(DOUBLE(incoming - 1) * (outgoing - 1), xxhash64(node) AS code)).code"
-    key = (degrees(graph).selectExpr(busiest).first()[0] or 0) ^ _LOWEST
     copies = graph.selectExpr("*", f"explode(sequence(0, {orders - 1})) AS copy")
 
     def place(node: str) -> str:
-        code = f"xxhash64({node} ^ shiftleft(BIGINT(copy), 48)) ^ {key}L"
+        code = f"xxhash64({node} ^ shiftleft(BIGINT(copy), 48))"
         return code if orders == 1 else f"struct({code} AS code, copy)"
 
     places = copies.where("src = dst").selectExpr("src AS node", f"{place('src')} AS place")
