@@ -71,20 +71,20 @@ def _identity() -> Column:
 
 def _keep(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """One row for every identity that is kept; only repeated rows are grouped to choose it."""
-    kept = save(
+    exceptions = save(
         decisions.groupBy(F.col("doc_id").alias("identity"))
         .agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
-        .where("kept")
+        .where("NOT kept OR rows > 1")
     )
-    count, repeated = kept.agg(F.count("*"), F.count_if(F.col("rows") > 1)).first()
+    count, repeated = exceptions.agg(F.count("*"), F.count_if("kept")).first()
     rows = docs.select(_identity().alias("identity"), F.struct("*").alias("row"))
 
-    def rows_of(identities: DataFrame, size: int) -> DataFrame:
-        return lookup(rows, broadcast_if_small(identities, size), ["identity"], "left_semi")
+    def joined(identities: DataFrame, size: int, how: str) -> DataFrame:
+        return lookup(rows, broadcast_if_small(identities, size), ["identity"], how)
 
-    chosen = rows_of(kept.where("rows = 1"), count - repeated).select("row")
+    chosen = joined(exceptions, count, "left_anti").select("row")
     if repeated:
-        rivals = rows_of(kept.where("rows > 1"), repeated)
+        rivals = joined(exceptions.where("kept"), repeated, "left_semi")
         first = top_k_per_group(rivals, ["identity"], "xxhash64(CAST(row AS STRING))", 1)
         chosen = chosen.union(first.select("row"))
     return chosen.select("row.*")
