@@ -1,6 +1,7 @@
 """CSV datasets in the dialect that SQL databases bulk-load: UTF-8, quotes doubled, null empty.
 
-Each dataset is a folder of part files, so that it is written and read in parallel.
+Each dataset is a folder of part files, so that it is written and read in parallel. One that is
+replaced stays readable until its successor is complete, and is then kept under ``_versions``.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfmark.functions.csv import csv_value, lone_field
 from shelfmark.schemas import TABLES, Table
 from shelfmark.session import map_concurrently
+from shelfmark.sources.filesystem import superseding
 
 _DIALECT = {
     "encoding": "UTF-8",
@@ -28,23 +30,25 @@ _REPORT_NAME = re.compile(r"[^\W_][\w-]*")
 
 def write_staging_csv(tables: Mapping[str, DataFrame], folder: str) -> None:
     """Write the six tables as headerless CSV datasets in ``folder``, replacing earlier ones."""
+    spark = tables["product"].sparkSession
 
     def write(table: Table) -> None:
         values = (f"{csv_value(field)} AS {field.name}" for field in table.fields)
-        rows, path = tables[table.name].selectExpr(*values), f"{folder}/{table.csv_name}"
-        if len(table.fields) == 1:
-            # The only table whose lines start with text, which Spark can't be told when to quote.
-            rows.selectExpr(lone_field(*rows.columns)).write.mode("overwrite").text(path)
-        else:
-            rows.write.csv(path, mode="overwrite", **_DIALECT)
+        rows = tables[table.name].selectExpr(*values)
+        with superseding(spark, f"{folder}/{table.csv_name}") as path:
+            if len(table.fields) == 1:
+                # Only this table's lines start with text, which Spark can't be told when to quote.
+                rows.selectExpr(lone_field(*rows.columns)).write.text(path)
+            else:
+                rows.write.csv(path, **_DIALECT)
 
-    map_concurrently(tables["product"].sparkSession, write, TABLES)
+    map_concurrently(spark, write, TABLES)
 
 
 def scan_staging_csv(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Read six trusted staging datasets by position into typed tables; fail on a malformed row.
 
-    Quoted line breaks are allowed. For files that may be dirty, use ``read_staging_lines`` and
+    Quoted line breaks are allowed. For files that may be dirty, use ``read_staging`` and
     ``shelfmark.staging``, which tell what is wrong with each line.
     """
     return {
@@ -57,8 +61,8 @@ def scan_staging_csv(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 def export_report_csv(report: DataFrame, name: str, folder: str) -> None:
     """Save a report with a header, replacing the old one. Parts in name order are in row order."""
-    path = _report_path(folder, name)
-    _without_blank_lines(report).write.csv(path, mode="overwrite", header=True, **_DIALECT)
+    with superseding(report.sparkSession, _report_path(folder, name)) as path:
+        _without_blank_lines(report).write.csv(path, header=True, **_DIALECT)
 
 
 def read_report_csv(

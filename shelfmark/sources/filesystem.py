@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
+VERSIONS = "_versions"
+
 
 class Location:
     """A file or folder on any file system that the session can reach."""
@@ -52,6 +57,14 @@ class Location:
         if self.exists() or not self._fs.rename(draft, self._path):
             raise FileExistsError(self._path.toString())
 
+    def move_to(self, path: str) -> None:
+        """Give this file or folder a new path on the same file system, which must be free."""
+        target = self._new_path(path)
+        if self._fs.exists(target):
+            raise FileExistsError(path)
+        if not self._fs.rename(self._path, target):
+            raise OSError(f"Could not move {self._path.toString()} to {path}")
+
     def make_temporary_folder(self) -> None:
         """Create this folder, which must be new, and have it removed when the application ends."""
         if self.exists():
@@ -63,3 +76,22 @@ class Location:
         """Remove this folder early, provided that ``make_temporary_folder`` made it in this run."""
         if self._fs.cancelDeleteOnExit(self._path):
             self._fs.delete(self._path, True)
+
+
+@contextmanager
+def superseding(spark: SparkSession, path: str) -> Iterator[str]:
+    """A free path for the ``with`` block to write a dataset to, which then is the one at ``path``.
+
+    An earlier dataset stays in place until the block has succeeded. From then on it is kept in
+    ``_versions`` beside it, a name that Spark's readers skip. Nothing is ever deleted.
+    """
+    current = Location(spark, path)
+    if not current.exists():
+        yield path
+        return
+    folder, _, name = path.rpartition("/")
+    change = f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
+    draft, earlier = (f"{folder}/{VERSIONS}/{name}-{change}.{end}" for end in ("draft", "earlier"))
+    yield draft
+    current.move_to(earlier)
+    Location(spark, draft).move_to(path)
