@@ -33,6 +33,11 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def can_broadcast(rows: int) -> bool:
+    """Whether a table of so many short rows may be sent to every executor."""
+    return rows <= BROADCAST_ROWS
+
+
 def broadcast_if_small(table: DataFrame, rows: int | None = None) -> DataFrame:
     """Mark a stored table of short rows for broadcast if it has at most ``BROADCAST_ROWS``.
 
@@ -40,7 +45,7 @@ def broadcast_if_small(table: DataFrame, rows: int | None = None) -> DataFrame:
     ``rows`` are counted unless the caller already has.
     """
     counted = table.count() if rows is None else rows
-    return F.broadcast(table) if counted <= BROADCAST_ROWS else table
+    return F.broadcast(table) if can_broadcast(counted) else table
 
 
 class Batch:
@@ -48,7 +53,7 @@ class Batch:
 
     def __init__(self, rows: DataFrame):
         self.rows = rows
-        self._is_small = rows.count() <= BROADCAST_ROWS
+        self._is_small = can_broadcast(rows.count())
 
     def narrow(self, table: DataFrame, keys: Sequence[str], own: Sequence[str] = ()) -> DataFrame:
         """At least the rows of ``table`` whose ``keys`` occur here, by default under those names.
