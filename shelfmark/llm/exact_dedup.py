@@ -22,7 +22,7 @@ from shelfmark.functions.sql import exprs
 from shelfmark.llm.fuse_filter import FuseFilter
 from shelfmark.llm.tasks import map_texts
 from shelfmark.operators.frames import union_all
-from shelfmark.operators.joins import broadcast_if_small, lookup
+from shelfmark.operators.joins import broadcast_if_small, can_broadcast, lookup
 from shelfmark.scratch import new_folder, save, temporary_folder
 
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -100,8 +100,8 @@ def add_snapshot(
 
         positives = [save(snapshot.screen(digests), scratch) for snapshot in earlier]
         repeated = digests.where("count > 1").select("digest")
-        suspects = save(_buckets(texts, union_all([repeated, *positives])), scratch)
-        stored = [_buckets(snapshot.texts, hits) for snapshot, hits in zip(earlier, positives)]
+        suspects = save(fetch_buckets(texts, union_all([repeated, *positives]), scratch), scratch)
+        stored = [fetch_buckets(old.texts, hits, scratch) for old, hits in zip(earlier, positives)]
         _origins(suspects, stored).write.parquet(f"{folder}/origins")
     return Snapshot.open(spark, folder)
 
@@ -126,10 +126,22 @@ def copy_groups(snapshots: Sequence[Snapshot]) -> DataFrame:
     )
 
 
-def _buckets(texts: DataFrame, digests: DataFrame) -> DataFrame:
-    """The stored texts with these digests."""
+def fetch_buckets(texts: DataFrame, digests: DataFrame, scratch: str) -> DataFrame:
+    """The ``texts`` of one snapshot that have these digests.
+
+    Digests that are too many to broadcast meet only the digest column. Each row they find becomes
+    a bit in a mask for 64 rows, and the masks pick the texts. So in a snapshot of up to about 64
+    times the broadcast limit no text is shuffled here, however many are wanted. In a larger one the
+    join on masks has no hot key.
+    """
     rows = texts.select("digest", "body", "place")
-    return lookup(rows, broadcast_if_small(digests), ["digest"], "left_semi")
+    if can_broadcast(digests.count()):
+        return lookup(rows, F.broadcast(digests), ["digest"], "left_semi")
+    word, bit = "place.row DIV 64 AS word", "shiftleft(1L, INT(place.row % 64))"
+    wanted = lookup(rows.drop("body"), digests, ["digest"], "left_semi")
+    masks = save(wanted.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bit}) AS mask")), scratch)
+    masked = rows.selectExpr("*", word).join(broadcast_if_small(masks), "word")
+    return masked.where(f"(mask & {bit}) != 0").select(rows.columns)
 
 
 def _origins(suspects: DataFrame, stored: Sequence[DataFrame]) -> DataFrame:

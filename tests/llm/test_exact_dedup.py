@@ -2,8 +2,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfmark.llm.exact_dedup import Snapshot, add_snapshot, copy_groups, normalise
+from shelfmark.llm.exact_dedup import Snapshot, add_snapshot, copy_groups, fetch_buckets, normalise
 from shelfmark.llm.fuse_filter import FuseFilter
+from shelfmark.operators import joins
+from shelfmark.session import session_settings
 from tests.helpers import frame, rows_of
 from tests.llm.corpus import DOCS, assert_matches_sql
 
@@ -39,3 +41,22 @@ def test_reopened_snapshots_tell_colliding_digests_apart_by_their_bytes(spark, t
     assert keepers == {1: 3, 3: 3, 5: 3, 2: 2, 4: 2, 9: 2, 6: 7, 7: 7, 8: 8, 10: 10, 11: 11}
     incoming = earlier[1].texts.select("digest").distinct()
     assert rows_of(earlier[0].screen(incoming)) == [(b"2",)]
+
+
+@pytest.mark.parametrize("limit, shuffled", [(1_000, False), (20, False), (-1, True)])
+def test_texts_stay_in_place_until_even_the_masks_are_too_many_to_broadcast(
+    spark, tmp_path, monkeypatch, capsys, limit, shuffled
+):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", limit)
+    texts = spark.range(900, numPartitions=3).selectExpr(
+        "named_struct('snapshot', 0, 'row', monotonically_increasing_id()) AS place",
+        "BINARY(STRING(id % 450)) AS digest",
+        "BINARY(STRING(id)) AS body",
+    )
+    digests = spark.range(0, 600, 3).selectExpr("BINARY(STRING(id)) AS digest")
+
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        fetched = fetch_buckets(texts, digests.union(digests), str(tmp_path))
+        fetched.explain()
+        assert rows_of(fetched, "INT(STRING(body))") == [(n,) for n in range(0, 900, 3)]
+    assert ("hashpartitioning" in capsys.readouterr().out) == shuffled
