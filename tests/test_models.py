@@ -188,6 +188,17 @@ def test_every_customer_gets_ten_unreviewed_products_if_there_are_that_many(odd)
         assert list(scores) == sorted(scores, reverse=True)
 
 
+def test_one_shared_customer_makes_a_taste_unless_they_review_everything(spark):
+    seen = [(n, customer) for n in range(400) for customer in (f"C{n // 2}", "GUEST")]
+    rows = [(n, p, None, customer, 5) for n, (p, customer) in enumerate([*seen, (398, "NEW")])]
+    product = frame(spark, "product", [(n,) for n in range(400)])
+
+    best = recommend_products(frame(spark, "review", rows), product, k=2).where("customer = 'NEW'")
+
+    first, second = best.orderBy("pos").collect()
+    assert first.id_product == 399 and first.score > second.score
+
+
 def propose(tables, product_similar):
     return predict_similar_links(
         tables["product"], product_similar, tables["product_categories"], tables["review"]
