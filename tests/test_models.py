@@ -1,6 +1,7 @@
 """The models on held-out data, and proof that they don't peek at it."""
 
 import math
+import random
 import re
 from collections import Counter
 
@@ -229,3 +230,29 @@ def test_each_product_without_a_list_gets_five_other_products(odd, lists):
     for product, _, similar, asin, probability in rows:
         assert similar != product and asin is not None and asin == asins[similar]
         assert 0 <= probability <= 1
+
+
+def test_proposals_equal_scoring_all_pairs_by_every_shared_customer(spark):
+    draw, ids = random.Random(2), range(40)
+    histories = [draw.sample(ids, size) for size in (30, 18, 9, *[2, 3] * 10)]
+    categories = [draw.sample(ids, size) for size in (25, 15, 8)]
+
+    def margin(src: int, dst: int) -> float:
+        shares = [1 / len(shelf) for shelf in histories if src in shelf and dst in shelf]
+        smallest = min(len(shelf) for shelf in (ids, *categories) if src in shelf and dst in shelf)
+        values = (1 + len(shares), 1 + 10 * sum(shares), len(ids) / smallest)
+        return sum(round(4 * math.log(value)) for value in values)
+
+    seen = [(p, None, f"C{n}") for n, shelf in enumerate(histories) for p in shelf] * 2
+    proposed = predict_similar_links(
+        frame(spark, "product", [(n, f"A{n}") for n in ids]),
+        frame(spark, "product_similar", []),
+        frame(spark, "product_categories", [(p, n) for n in range(3) for p in categories[n]]),
+        frame(spark, "review", [(n, *row) for n, row in enumerate(seen)]),
+    )
+
+    assert rows_of(proposed, "id_product", "pos", "id_similar") == [
+        (src, pos, dst)
+        for src in ids
+        for pos, (_, dst) in enumerate(sorted((-margin(src, n), n) for n in ids if n != src)[:5], 1)
+    ]
