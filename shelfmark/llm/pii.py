@@ -77,14 +77,13 @@ def redact(
 
 
 def profiled_candidates(content: bytes) -> list[tuple[str, int, int, bool, int]]:
-    """``(kind, start, end, is_base, profile)`` of spans that get a vote for, or two against."""
+    """``(kind, start, end, is_base, profile)`` of every candidate, whatever its votes."""
     text, found = content.decode(errors="replace"), []
     for span in candidates(text):
         votes = [labeler(text, span) for labeler in LABELERS]
-        if 1 in votes or votes.count(-1) > 1:
-            digits = (*(vote + 1 for vote in votes), *traits(text, span))
-            profile = int(np.ravel_multi_index(digits, _PROFILE))
-            found.append((span.kind, span.start, span.end, span.is_base, profile))
+        digits = (*(vote + 1 for vote in votes), *traits(text, span))
+        profile = int(np.ravel_multi_index(digits, _PROFILE))
+        found.append((span.kind, span.start, span.end, span.is_base, profile))
     return found
 
 

@@ -111,3 +111,24 @@ def test_reliabilities_are_recovered_from_agreement_alone():
     votes *= random_numbers.random((50_000, 4)) < 0.7
     estimated = pii.estimate_reliabilities(*np.unique(votes, axis=0, return_counts=True))
     assert estimated == pytest.approx(truth, abs=0.015)
+
+
+def test_the_classifier_judges_a_span_on_which_all_labelers_abstain(spark):
+    # The numbers are made up for the test.
+    texts = ["try 415.555.0171", *(f"call 202-555-01{n:02d}" for n in range(100))]
+    docs = frame(spark, DOCS, enumerate(texts))
+
+    found, model = pii.find_personal_data(docs)
+
+    first = "doc_id = 0"
+    assert rows_of(found.where(first), "inline(spans)") == [("phone", 4, 16, False)]
+    assert docs.where(first).select(pii.redact(spark, "text", model)).first()[0] == "try <phone>"
+
+
+def test_a_lone_vote_against_is_profiled_like_a_lone_vote_for():
+    # The number is made up for the test.
+    voted_for, voted_against = (
+        pii.profiled_candidates(cue + b" 415.555.0171") for cue in (b"phone", b"order")
+    )
+    assert [span[:4] for span in voted_for + voted_against] == [("phone", 6, 18, False)] * 2
+    assert voted_for != voted_against
