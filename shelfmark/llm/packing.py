@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.llm.tasks import prepare_workers
-from shelfmark.operators.frames import spread
+from shelfmark.llm.tasks import prepare_workers, ranges
+from shelfmark.operators.frames import count_by, spread
 from shelfmark.scratch import save
 
 GROUP_PIECES = 100_000
@@ -26,8 +26,9 @@ GROUP_PIECES = 100_000
 def pack_pieces(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIECES) -> DataFrame:
     """Give every row a ``sequence_id`` and a gapless ``offset`` there, by its ``length``.
 
-    Other columns are kept, except any with those two names. Pieces are dealt at random into groups
-    of about ``group_pieces``, which are packed apart at the price of about one sequence each.
+    Other columns are kept, except any with those two names. All sequences are planned at once, from
+    the number of pieces of each length. Groups of about ``group_pieces`` then take their places in
+    that plan side by side, so their size has no bearing on the number of sequences.
     Repeated rows are packed as often as they come, and an empty table gives no rows. A length that
     is null, below 1 or above ``capacity`` fails the job; ``tokens.cut_pieces`` makes none.
     """
@@ -39,15 +40,24 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIEC
             F.monotonically_increasing_id().alias("row_no"),
         )
     )
-    groups = max(-(-rows.count() // group_pieces), 1)
+    lengths = rows.selectExpr(f"IF(length BETWEEN 1 AND {capacity:d}, length, NULL) AS length")
+    stock = dict(count_by(lengths, "length", "pieces").collect())
+    if None in stock:
+        raise ValueError(f"Every piece needs a length from 1 to {capacity}")
+    runs = _plan_runs(stock, capacity)
+
+    groups = max(-(-sum(stock.values()) // group_pieces), 1)
     dealt = rows.selectExpr("row_no", "length", f"pmod(xxhash64(row_no), {groups:d}) AS lot")
+    earlier = "sum(count) OVER (PARTITION BY length ORDER BY lot) - count AS earlier"
+    shares = save(dealt.groupBy("lot", "length").count().selectExpr("lot", "length", earlier))
 
-    def place(lot: pa.Table) -> pa.Table:
-        return _place(lot, capacity)
+    def place(lot: pa.Table, share: pa.Table) -> pa.Table:
+        return _place(lot, share, runs)
 
     places = (
         spread(dealt, "lot")
         .groupBy("lot")
+        .cogroup(spread(shares, "lot").groupBy("lot"))
         .applyInArrow(place, "row_no BIGINT, sequence_id BIGINT, offset BIGINT")
     )
     return rows.join(places, "row_no").select("row.*", "sequence_id", "offset")
@@ -104,20 +114,36 @@ def fullest_combination(lengths: Sequence[int], stock: Mapping[int, int], room:
     return chosen[::-1]
 
 
-def _place(lot: pa.Table, capacity: int) -> pa.Table:
+def _plan_runs(stock: Mapping[int, int], capacity: int) -> np.ndarray:
+    """Rows of ``(length, first sequence, sequences, offset, pieces in each)``, ordered by length.
+
+    Like sequences share their rows, so the plan grows with the capacity and not with the stock.
+    """
+    runs, first = [], 0
+    for content, bins in fill_bins(stock, capacity):
+        offset = 0
+        for length, count in Counter(content).items():
+            runs.append((length, first, bins, offset, count))
+            offset += length * count
+        first += bins
+    return np.array(sorted(runs), np.int64).reshape(-1, 5)
+
+
+def _place(lot: pa.Table, share: pa.Table, runs: np.ndarray) -> pa.Table:
+    """Give a lot's pieces the slots of their length that follow those of the ``earlier`` lots."""
+    run_lengths, first_sequences, bins, offsets, counts = runs.T
+    run_starts = np.cumsum(bins * counts) - bins * counts
     lot = lot.sort_by([("length", "ascending"), ("row_no", "ascending")])
-    row_nos = lot["row_no"].to_numpy()
-    lengths, firsts, counts = np.unique(lot["length"], return_index=True, return_counts=True)
-    if lengths[0] < 1 or lengths[-1] > capacity:
-        raise ValueError(f"Every piece needs a length from 1 to {capacity}")
-    unused = dict(zip(lengths.tolist(), firsts.tolist()))
-    sequence_ids, offsets = np.empty_like(row_nos), np.empty_like(row_nos)
-    for content, bins in fill_bins(dict(zip(lengths.tolist(), counts.tolist())), capacity):
-        # A sequence takes the number of its first row, which no other group has.
-        names, offset = row_nos[unused[content[0]] :][:bins], 0
-        for length in content:
-            taken = slice(unused[length], unused[length] + bins)
-            sequence_ids[taken], offsets[taken] = names, offset
-            unused[length] += bins
-            offset += length
-    return pa.table({"row_no": row_nos, "sequence_id": sequence_ids, "offset": offsets})
+    lengths, sizes = np.unique(lot["length"], return_counts=True)
+    earlier = share.sort_by("length")["earlier"].to_numpy()
+    first_slots = run_starts[np.searchsorted(run_lengths, lengths)] + earlier
+    slots = ranges(first_slots, sizes)
+    run = np.searchsorted(run_starts, slots, side="right") - 1
+    ahead, sequence = np.divmod(slots - run_starts[run], bins[run])
+    return pa.table(
+        {
+            "row_no": lot["row_no"],
+            "sequence_id": first_sequences[run] + sequence,
+            "offset": offsets[run] + ahead * run_lengths[run],
+        }
+    )

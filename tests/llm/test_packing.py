@@ -84,3 +84,18 @@ def test_no_subset_is_fuller_than_the_combination_found():
 def test_bins_are_perfect_where_taking_the_longest_that_fits_is_not():
     stock = {7: 100, 5: 100, 4: 200, 3: 200}
     assert list(fill_bins(stock, 13)) == [([7, 3, 3], 100), ([5, 4, 4], 100)]
+
+
+def test_many_groups_need_no_more_sequences_than_one(spark):
+    lengths = random.Random(8).choices(range(1, 129), k=600)
+    pieces = spark.createDataFrame(pa.table({"piece": range(600), "length": lengths}))
+
+    rows = pack_pieces(pieces, 128, group_pieces=20).collect()
+
+    assert sorted(row[:2] for row in rows) == list(enumerate(lengths))
+    filled = Counter()
+    for row in sorted(rows, key=lambda row: row.offset):
+        assert row.offset == filled[row.sequence_id]
+        filled[row.sequence_id] += row.length
+    assert max(filled.values()) <= 128
+    assert len(filled) == sum(bins for _, bins in fill_bins(Counter(lengths), 128))
