@@ -4,25 +4,33 @@ All nodes of a component agree on their first ancestor and on their first descen
 order of the nodes. Where both are the same node, that node's component is found. The other nodes
 fall into pieces by the pair, and an edge between two pieces is on no cycle. What is left is split
 again. The smaller it gets, the more orders are tried at once, so it crumbles in a few steps.
+
+Spreading labels takes many hops, so a large graph is shrunk first, by steps of a few hops each.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfmark.functions.sql import exprs
-from shelfmark.graph.components import cover_products
+from shelfmark.graph.components import cover_products, label_components
 from shelfmark.graph.links import degrees, product_links, with_end_values, with_self_loops
 from shelfmark.graph.propagation import spread_lowest
 from shelfmark.operators.frames import union_all
-from shelfmark.operators.joins import lookup
+from shelfmark.operators.joins import broadcast_if_small, lookup
 from shelfmark.scratch import save
 from shelfmark.session import map_concurrently
 
 # However small the graph, one step may work on copies of it with this many edges in all.
 STEP_EDGES = 20_000
+# Beyond this many edges in all, more copies cost more than the steps that they save.
+MAX_STEP_EDGES = 200_000
 MAX_ORDERS = 64
 
+# Shrinking goes on while it leaves at most this share of the edges.
+SHRINK = 0.75
+
 
 def similar_strong_components(product: DataFrame, product_similar: DataFrame) -> DataFrame:
     """Each product's set of products that all reach each other: its lowest id and its size."""
@@ -32,10 +40,71 @@ def similar_strong_components(product: DataFrame, product_similar: DataFrame) ->
 
 def label_strong_components(edges: DataFrame, max_orders: int = MAX_ORDERS) -> DataFrame:
     """``(node, label)`` for at least the nodes on cycles; those that reach each other share one."""
-    edges = save(edges.where("src != dst").select("src", "dst"))
+    edges, removed = _shrunk(save(edges.where("src != dst").select("src", "dst")))
+    labels = _split(edges, max_orders).where("node != label")
+    for ways in reversed(removed):
+        on_cycles = _relabelled(ways, labels).where("src = dst").select("node", "src").distinct()
+        labels = labels.union(save(on_cycles))
+    return save(labels.union(labels.selectExpr("label AS node", "label").distinct()))
+
+
+def _shrunk(edges: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """A smaller graph whose nodes reach each other as before, and the nodes removed by each step.
+
+    Those are given as ``(node, src, dst)``: the node is in any component that holds both ends.
+    """
+    removed, size = [], edges.count()
+    while size > STEP_EDGES:
+        edges = save(_trimmed(edges))
+        for step in (_merge_mutual, _bypass_thin, _bypass_thin):
+            edges, ways = step(edges)
+            edges = save(edges.where("src != dst").distinct())
+            removed.append(ways)
+        size, before = edges.count(), size
+        if size > SHRINK * before:
+            break
+    return edges, removed
+
+
+def _merge_mutual(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Merge the nodes that link to each other, which often makes new mutual links."""
+    reverse = edges.where("src > dst").selectExpr("dst AS src", "src AS dst")
+    mutual = edges.where("src < dst").join(reverse, ["src", "dst"], "left_semi")
+    labels = save(label_components(mutual).where("node != label"))
+    moved = _relabelled(edges, broadcast_if_small(labels))
+    return moved, labels.selectExpr("node", "label AS src", "label AS dst")
+
+
+def _bypass_thin(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Replace nodes by the ways through them where that adds no edges, but never two neighbours."""
+    few_ways = "DOUBLE(incoming) * outgoing <= incoming + outgoing"
+    thin = save(degrees(edges).where(few_ways).selectExpr("node", "xxhash64(node) AS turn"))
+    waiting = with_end_values(edges, broadcast_if_small(thin), "turn").selectExpr(
+        "IF(src_turn > dst_turn, src, dst) AS node"
+    )
+    chosen = broadcast_if_small(save(thin.select("node").join(waiting, "node", "left_anti")))
+    into, out, kept = (
+        lookup(edges, chosen.toDF(end), [end], how)
+        for end, how in (("dst", "left_semi"), ("src", "left_semi"), ("src", "left_anti"))
+    )
+    ways = save(lookup(into.toDF("src", "node"), out.toDF("node", "dst"), ["node"]))
+    kept = lookup(kept, chosen.toDF("dst"), ["dst"], "left_anti")
+    return kept.union(ways.select("src", "dst")), ways
+
+
+def _relabelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """Replace ``src`` and ``dst`` by their labels, where they have one."""
+    for end in ("src", "dst"):
+        found = lookup(rows, labels.toDF(end, "label"), [end], "left")
+        rows = found.withColumn(end, F.coalesce("label", end)).drop("label")
+    return rows
+
+
+def _split(edges: DataFrame, max_orders: int) -> DataFrame:
+    """``(node, label)`` for at least the nodes on cycles; a label is a node of its component."""
     found, budget = [edges.selectExpr("src AS node", "src AS label").limit(0)], STEP_EDGES
     while size := edges.count():
-        budget = max(budget, size)
+        budget = max(budget, min(size, MAX_STEP_EDGES))
         graph = save(with_self_loops(_trimmed(edges)))
         ends = save(_first_above_and_below(graph, min(budget // size, max_orders)))
         settled = ends.where("root IS NOT NULL")
@@ -57,11 +126,17 @@ def _first_above_and_below(graph: DataFrame, orders: int) -> DataFrame:
 
     Each order works on a copy of the graph. It is scrambled by a hash, which on one 64-bit value is
     a permutation. Two pieces that share a hash are merely split again as one.
+
+    The first order starts at the node with the most ways both in and out. That is likely to be in
+    the largest component, which would otherwise be passed over until one of its nodes came first.
     """
+    central = "max(struct(least(incoming, outgoing), node)).node"
+    pivot = degrees(graph).selectExpr(central).first()[0] or 0
+    pivot_first = f"(xxhash64(BIGINT({pivot:d})) ^ shiftleft(1L, 63))"
     copies = graph.selectExpr("*", f"explode(sequence(0, {orders - 1})) AS copy")
 
     def place(node: str) -> str:
-        code = f"xxhash64({node} ^ shiftleft(BIGINT(copy), 48))"
+        code = f"xxhash64({node} ^ shiftleft(BIGINT(copy), 48)) ^ {pivot_first}"
         return code if orders == 1 else f"struct({code} AS code, copy)"
 
     places = copies.where("src = dst").selectExpr("src AS node", f"{place('src')} AS place")

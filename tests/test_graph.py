@@ -123,3 +123,19 @@ def test_nearest_target_along_long_two_way_chains(spark):
     assert rows_of(
         nearest_target(nodes, frame(spark, EDGES, edges))
     ) == [(-1, None, None), *sorted(expected)]
+
+
+def test_a_large_graph_is_shrunk_before_labels_are_spread(spark, monkeypatch):
+    spreading = Mock(wraps=strong_components._first_above_and_below)
+    monkeypatch.setattr(strong_components, "_first_above_and_below", spreading)
+    monkeypatch.setattr(strong_components, "STEP_EDGES", 400)
+    draw = random.Random(7)
+    rings = [(n, n - n % 20 + (n + 1) % 20) for n in range(600)]
+    chain = [(n, n + 1) for n in range(599, 900)]
+    tangles = [(n, n + draw.randint(-4, 9)) for n in range(900, 1_400) for _ in range(2)]
+    edges = rings + chain + tangles
+
+    labels = strong_components.label_strong_components(frame(spark, EDGES, edges))
+
+    assert groups_of(labels.collect()) == strong_groups(edges)
+    assert all(call.args[0].where("src != dst").count() <= 400 for call in spreading.mock_calls)
