@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from shelfmark.functions.sql import exprs
 from shelfmark.operators.constraints import check_foreign_keys, flag_orphans
-from shelfmark.operators.frames import union_all
+from shelfmark.operators.frames import count_by, spread, union_all
 from shelfmark.operators.hierarchy import ancestors
 from shelfmark.operators.joins import broadcast_if_small, lookup
 from shelfmark.schemas import (
@@ -79,30 +79,52 @@ def _rooted(categories: DataFrame) -> DataFrame:
 
 
 def _with_reasons(tables: Mapping[str, DataFrame], table: Table) -> DataFrame:
-    """A table's rows, repeated pairs once, each with the ``reason`` to drop it if there is one."""
-    rows = tables[table.name] if table.serial else tables[table.name].distinct()
-    for key in table.foreign_keys:
-        parents = tables[key.parent].select(key.parent_column).distinct()
-        rows = flag_orphans(rows, key.column, parents, key.parent_column)
-    reason = "NULL"
+    """A table's rows, repeated pairs once, each with the ``reason`` to drop it if there is one.
+
+    Faults are found among distinct keys and hashes. While they are few, no whole row is shuffled
+    to meet them.
+    """
+    stored = tables[table.name]
     if table.serial:
-        originals = (
-            tables[table.name]
-            .groupBy(table.field_names)
-            .agg(*exprs(f"min({table.serial}) AS original", "count(*) AS copies"))
-            .where("copies > 1")
-        )
-        rows = lookup(rows, originals, table.field_names, "left", nulls_match=True)
-        reason = f"IF({table.serial} > original, 'repeat', NULL)"
-    is_orphan = " OR ".join(f"unknown_{key.column}" for key in table.foreign_keys)
+        rows, reason = _with_repeats(stored, table), "IF(repeats, 'repeat', NULL)"
+    else:
+        rows, reason = spread(stored, "id_product", size=stored.count()).distinct(), "NULL"
+    for key in table.foreign_keys:
+        named = stored.select(key.column).dropna().distinct()
+        known = tables[key.parent].selectExpr(f"{key.parent_column} AS {key.column}").distinct()
+        found = named.join(known.selectExpr("*", "true AS known"), key.column, "left")
+        unknown = found.where("known IS NULL").selectExpr(key.column, f"true AS no_{key.column}")
+        rows = lookup(rows, broadcast_if_small(save(unknown)), [key.column], "left")
+    is_orphan = " OR ".join(f"no_{key.column}" for key in table.foreign_keys)
     return save(rows.selectExpr(*table.columns, f"IF({is_orphan}, 'orphan', {reason}) AS reason"))
 
 
+def _with_repeats(rows: DataFrame, table: Table) -> DataFrame:
+    """Add whether each row ``repeats`` one with a lower id. Rows that share a hash are compared."""
+    hashed = rows.selectExpr("*", f"xxhash64({', '.join(table.field_names)}) AS hash")
+    shared = save(count_by(hashed, "hash", "copies").where("copies > 1").select("hash"))
+    suspect = broadcast_if_small(shared.selectExpr("hash", "true AS suspect"))
+    marked = save(lookup(hashed, suspect, ["hash"], "left").drop("hash"))
+    suspects = marked.where("suspect")
+    originals = suspects.groupBy(table.field_names).agg(*exprs(f"min({table.serial}) AS original"))
+    compared = lookup(suspects, originals, table.field_names, nulls_match=True)
+    return union_all([marked.where("suspect IS NULL"), compared], pad=True).selectExpr(
+        *rows.columns, f"{table.serial} > original AS repeats"
+    )
+
+
 def _missing_links(filed: DataFrame, categories: DataFrame) -> DataFrame:
+    """The links to ancestors that ``filed`` lacks; a product's are all found in one task."""
     above = ancestors(_as_nodes(categories)).selectExpr("node AS id_category_son", "ancestor")
-    implied = lookup(filed, broadcast_if_small(above), ["id_category_son"])
-    wanted = implied.selectExpr("id_product", "ancestor AS id_category_son").distinct()
-    return save(wanted.join(filed, PRODUCT_CATEGORIES.columns, "left_anti"))
+    itself = categories.selectExpr("id_category AS id_category_son", "id_category AS ancestor")
+    by_product = spread(filed, "id_product", size=filed.count())
+    return save(
+        lookup(by_product, broadcast_if_small(above.union(itself)), ["id_category_son"])
+        .groupBy("id_product", "ancestor")
+        .agg(*exprs("bool_or(ancestor = id_category_son) AS present"))
+        .where("NOT present")
+        .selectExpr("id_product", "ancestor AS id_category_son")
+    )
 
 
 def _as_nodes(categories: DataFrame) -> DataFrame:
@@ -119,7 +141,7 @@ def _changes(table: Table, rows: DataFrame, action: str) -> DataFrame:
 def _require_foreign_keys(tables: Mapping[str, DataFrame]) -> None:
     def orphans(table: Table):
         for key in table.foreign_keys:
-            child, parent = tables[table.name], tables[key.parent]
+            child, parent = tables[table.name].select(key.column).distinct(), tables[key.parent]
             found = check_foreign_keys(child, key.column, parent, key.parent_column)
             yield found.selectExpr(f"'{table.name}.{key.column}' AS broken")
 
