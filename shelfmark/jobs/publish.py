@@ -11,16 +11,17 @@ Readers follow the highest marker, so a set replaces the one before at once or n
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.functions.sql import exprs
 from shelfmark.graph.links import product_links
-from shelfmark.operators.frames import with_counts
+from shelfmark.operators.frames import count_by, spread
 from shelfmark.operators.joins import broadcast_if_small, lookup
-from shelfmark.operators.ordering import number_within_groups
+from shelfmark.operators.ordering import WINDOW_ROWS, number_within_groups
 from shelfmark.schemas import PRODUCT, REVIEW
+from shelfmark.scratch import save
 from shelfmark.sources.filesystem import Location
 
 PAGE_REVIEWS = 50
@@ -50,25 +51,33 @@ def product_pages(tables: Mapping[str, DataFrame], page_reviews: int = PAGE_REVI
 
     Every page repeats the product, its most specific categories and the products that it lists.
     """
-    product, review = tables["product"], tables["review"]
-    similar = "struct(dst AS id_product, dst_asin AS asin, dst_title AS title)"
-    similars = (
-        product_links(product, tables["product_similar"], "asin", "title")
-        .groupBy(*exprs("src AS id_product"))
-        .agg(*exprs(f"sort_array(collect_list({similar})) AS similars"))
-    )
-    headers = (
-        with_counts(product, "id_product", {"review_count": review})
-        .join(_leaves(tables["product_categories"], tables["categories"]), "id_product", "left")
-        .join(similars, "id_product", "left")
-    )
-    unreviewed = product.join(review.select("id_product").distinct(), "id_product", "left_anti")
-    pages = _review_pages(review, page_reviews).unionByName(
-        unreviewed.selectExpr("id_product", "1 AS page_no"), allowMissingColumns=True
-    )
-    return lookup(pages, headers, ["id_product"]).selectExpr(
+    review = tables["review"].where("id_product IS NOT NULL")
+    aged = review.selectExpr("*", f"coalesce(-unix_date(data_review), {2**31 - 1}) AS age")
+    counts, size = save(count_by(review, "id_product", "review_count")), review.count()
+    size += tables["product_categories"].count() + tables["product"].count()
+    busy = broadcast_if_small(counts.where(f"review_count > {WINDOW_ROWS}").select("id_product"))
+
+    def of_usual(rows: DataFrame) -> DataFrame:
+        return spread(lookup(rows, busy, ["id_product"], "left_anti"), "id_product", size=size)
+
+    def of_busy(rows: DataFrame) -> DataFrame:
+        return lookup(rows, busy, ["id_product"], "left_semi")
+
+    # Most reviews are shuffled once, to be numbered, paged and given their header in one task.
+    # Only those of busy products are numbered by a distributed sort.
+    order = "data_review DESC NULLS LAST, id_review"
+    place = f"row_number() OVER (PARTITION BY id_product ORDER BY {order}) AS place"
+    usual_pages = _review_pages(of_usual(review).selectExpr("*", place), page_reviews)
+    pages = _headers(tables, counts, of_usual).join(usual_pages.hint("merge"), "id_product", "left")
+    if not busy.isEmpty():
+        placed = number_within_groups(of_busy(aged), ["id_product"], ["age", "id_review"], "place")
+        listing = {**tables, "product_similar": of_busy(tables["product_similar"])}
+        headers = _headers(listing, counts, of_busy)
+        busy_pages = lookup(_review_pages(placed, page_reviews), headers, ["id_product"])
+        pages = pages.unionByName(busy_pages)
+    return pages.selectExpr(
         *PRODUCT.columns,
-        "page_no",
+        "coalesce(page_no, 1) AS page_no",
         f"INT(greatest(ceil(review_count / {page_reviews:d}), 1)) AS page_count",
         *(f"coalesce({name}, array()) AS {name}" for name in ("leaves", "similars", "reviews")),
     )
@@ -89,6 +98,25 @@ def page_digests(pages: DataFrame) -> DataFrame:
     )
 
 
+def _headers(
+    tables: Mapping[str, DataFrame], counts: DataFrame, pick: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """What all pages of a product repeat, for the products whose rows ``pick`` keeps."""
+    similar = "struct(dst AS id_product, dst_asin AS asin, dst_title AS title)"
+    links = product_links(tables["product"], tables["product_similar"], "asin", "title")
+    similars = (
+        pick(links.selectExpr("src AS id_product", "dst", "dst_asin", "dst_title"))
+        .groupBy("id_product")
+        .agg(*exprs(f"sort_array(collect_list({similar})) AS similars"))
+    )
+    leaves = _leaves(pick(tables["product_categories"]), tables["categories"])
+    headers = pick(tables["product"])
+    # A grouped part comes first, since Spark would partition a join of two bare shuffles anew.
+    for part in (leaves, similars, pick(counts)):
+        headers = headers.join(part.hint("merge"), "id_product", "left")
+    return headers
+
+
 def _leaves(product_categories: DataFrame, categories: DataFrame) -> DataFrame:
     """Of the categories that each product is filed under, those that are father to no other."""
     filed = product_categories.toDF("id_product", "id_category")
@@ -107,10 +135,7 @@ def _leaves(product_categories: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
-def _review_pages(review: DataFrame, page_reviews: int) -> DataFrame:
-    age = f"coalesce(-unix_date(data_review), {2**31 - 1}) AS age"
-    aged = review.where("id_product IS NOT NULL").selectExpr("*", age)
-    placed = number_within_groups(aged, ["id_product"], ["age", "id_review"], "place")
+def _review_pages(placed: DataFrame, page_reviews: int) -> DataFrame:
     whole = f"struct({', '.join(REVIEW.columns)}) AS review"
     return placed.groupBy(
         *exprs("id_product", f"INT((place - 1) DIV {page_reviews:d}) + 1 AS page_no")
