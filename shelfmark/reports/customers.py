@@ -10,14 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.sql import exprs, zero_if_null
+from shelfmark.operators.joins import lookup_in_lots
 from shelfmark.operators.ordering import top_k_per_group
 from shelfmark.reports.reviews import with_product_group
 
 
 def top_reviewers_per_group(review: DataFrame, product: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` customers with the most reviews in each product group, ties by customer id."""
+    authored = review.select("id_product", "customer").dropna()
     counts = (
-        with_product_group(review.where("customer IS NOT NULL"), product)
+        lookup_in_lots(authored, product.select("id_product", "prod_group"), ["id_product"])
         .where("prod_group IS NOT NULL")
         .groupBy("prod_group", "customer")
         .agg(F.expr("count(*) AS reviews"))
