@@ -1,8 +1,11 @@
 """Shared reviewers of links whose products have more reviews than one task should hold."""
 
-from shelfmark.operators import frames
+import pytest
+
+from shelfmark.operators import frames, overlap
+from shelfmark.plans import analytics
 from shelfmark.reports.affinity import link_shared_reviewers
-from tests.helpers import frame, rows_of
+from tests.helpers import assert_matches_sql, frame, rows_of
 from tests.workload import workload
 
 
@@ -18,3 +21,54 @@ def test_shared_reviewers_are_counted_in_tasks_of_bounded_size(spark, monkeypatc
 
     assert rows == [(0, 1, 1, 1 / 3), (0, 2, 2, 1.0), (0, 100, 0, 0.0)]
     assert 0 < work["most_rows_per_task"] <= 2 * frames.TASK_ROWS
+
+
+def test_large_audiences_are_compared_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(frames, "TASK_ROWS", 2_000)
+    customer = "concat('C', id DIV 4 + id % 4 * 2500) AS customer"
+    review = spark.range(0, 40_000, 1, 2).selectExpr("id % 4 AS id_product", customer)
+    audiences = overlap.Sets(review, "id_product", ["customer"])
+    links = frame(spark, "a BIGINT, b BIGINT", [(0, 1), (0, 2), (0, 3), (0, 4), (1, 0)])
+
+    with workload(spark) as work:
+        counted = overlap.count_shared(audiences.with_sizes(links), audiences)
+        rows = rows_of(counted, "a", "b", "shared")
+
+    assert rows == [(0, 1, 7_500), (0, 2, 5_000), (0, 3, 2_500), (0, 4, 0), (1, 0, 7_500)]
+    assert 0 < work["most_rows_per_task"] <= 2 * frames.TASK_ROWS
+
+
+def test_audiences_without_repeats_are_gathered_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(frames, "TASK_ROWS", 2_000)
+    customer = "concat('C', id DIV 200) AS customer"
+    review = spark.range(0, 40_000, 1, 2).selectExpr("id % 200 AS id_product", customer)
+
+    with workload(spark) as work:
+        audiences = overlap.Sets(review, "id_product", ["customer"])
+
+    assert rows_of(audiences.sizes) == [(n, 200) for n in range(200)]
+    assert 0 < work["most_rows_per_task"] <= 2 * frames.TASK_ROWS
+
+
+def test_much_listed_products_lose_no_shared_reviewer_in_lots(spark, monkeypatch):
+    monkeypatch.setattr(frames, "TASK_ROWS", 40)
+    audiences = {n: {"guest", f"C{n}", f"C{n % 7}", f"only{n}"} for n in range(3, 100)}
+    audiences |= {0: {"guest", *(f"C{n}" for n in range(60))}, 1: {"guest", "C3"}, 2: set()}
+    links = sorted({(n, hub) for n in audiences for hub in range(3) if n != hub})
+    reviews = [(n, customer) for n in audiences for customer in audiences[n]]
+    review = frame(spark, "id_product BIGINT, customer STRING", reviews + reviews[::5])
+    product = frame(spark, "product", [(n, f"A{n}") for n in audiences])
+    listed = frame(spark, "product_similar", [(a, f"A{b}") for a, b in links])
+
+    def expected(a, b):
+        shared = len(audiences[a] & audiences[b])
+        return a, b, shared, shared / len(audiences[a] | audiences[b])
+
+    rows = rows_of(link_shared_reviewers(product, listed, review))
+    assert rows == [expected(a, b) for a, b in links]
+
+
+@pytest.mark.parametrize("name", ["link_shared_reviewers", "co_reviewed_pairs", "edition_families"])
+def test_reports_on_audiences_are_the_same_in_lots(spark, sample_dir, monkeypatch, name):
+    monkeypatch.setattr(frames, "TASK_ROWS", 2_000)
+    assert_matches_sql(getattr(analytics, name)(spark, sample_dir), name, sample_dir)
